@@ -1,0 +1,253 @@
+"""From the grid of decoded workbooks to the two clean master tables.
+
+Senders repeat rows and whole files without limit, so everything here is reduced by aggregates
+that combine before the shuffle. No window runs over a raw file or market.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from paytide.functions.choices import first_match
+from paytide.functions.file_names import MONTHLY, SYSTEMS, is_report, pattern_rank
+from paytide.functions.numeric import lakh_to_million, round_binary, round_measure
+from paytide.functions.parsing import (
+    parse_count,
+    parse_month,
+    parse_number,
+    parse_sheet_month,
+    strip_space,
+)
+from paytide.functions.systems import SYSTEM_NAMES
+from paytide.operators.picking import keep_first
+from paytide.operators.series import FIGURES, series_metrics
+from paytide.operators.shares import SHARES, market_share
+
+OK = "ok"
+MONTHLY_SHEET_WIDTH = 4
+
+# The row label of each system in an indicator sheet, and where such a sheet keeps things.
+INDICATOR_LABELS = {
+    "2.6 UPI @": "UPI",
+    "2.3 IMPS": "IMPS",
+    "2.5 NEFT": "NEFT",
+    "1.1 Customer Transactions": "RTGS",
+    "4.1.1 PoS based $": "Credit_Card",
+    "4.2.1 PoS based $": "Debit_Card",
+}
+LABEL_CELL, VOLUME_CELL, VALUE_CELL = 1, 5, 9
+LAST_INDICATOR_ROW = 60
+
+
+def read_monthly_sheets(grid: DataFrame) -> DataFrame:
+    """The typed data rows of monthly workbooks, each with a ``status``.
+
+    The status is the first of ``bad_width`` (the sheet is not four columns wide, so nothing in it
+    is trusted), ``bad_month``, ``bad_count`` (a number of banks that is not whole) and ``ok``.
+    """
+    sheets = grid.where((F.col("sheet_index") == 0) & is_report(F.col("file_path"), MONTHLY))
+    misshapen = (
+        sheets.groupBy("file_path")
+        .agg((F.max(F.size("cells")) != MONTHLY_SHEET_WIDTH).alias("_misshapen"))
+        .where("_misshapen")
+    )
+    rows = sheets.where(F.col("row_no") > 1).select(
+        "file_path",
+        "market_id",
+        "row_no",
+        parse_month(F.get("cells", 0)).alias("report_month"),
+        *(parse_number(F.get("cells", cell)).alias(name) for cell, name in enumerate(FIGURES, 1)),
+    )
+    banks, trusted = F.col("banks_live"), F.isnull("_misshapen")
+    status = first_match(
+        [
+            (~trusted, "bad_width"),
+            (F.isnull("report_month"), "bad_month"),
+            (banks.isNotNull() & parse_count(banks).isNull(), "bad_count"),
+        ],
+        default=OK,
+    )
+    return (
+        rows.distinct()
+        .join(misshapen, "file_path", "left")
+        .select(
+            "file_path",
+            "market_id",
+            "row_no",
+            F.when(trusted, F.col("report_month")).alias("report_month"),
+            F.when(trusted, parse_count(banks)).alias("banks_live"),
+            F.when(trusted, F.col("volume_mn")).alias("volume_mn"),
+            F.when(trusted, F.col("value_cr")).alias("value_cr"),
+            status.alias("status"),
+        )
+    )
+
+
+def usable_rows(sheet_rows: DataFrame) -> DataFrame:
+    """The rows of ``read_monthly_sheets`` that are ``ok``."""
+    return sheet_rows.where(F.col("status") == OK).drop("status")
+
+
+def rejected_rows(sheet_rows: DataFrame) -> DataFrame:
+    """The other rows of ``read_monthly_sheets``, with their status as ``reject_reason``."""
+    return sheet_rows.where(F.col("status") != OK).withColumnRenamed("status", "reject_reason")
+
+
+def first_reports(usable: DataFrame) -> DataFrame:
+    """One row per market and month: where workbooks overlap, the first by path and row wins."""
+    return keep_first(usable, ["market_id", "report_month"], ["file_path", "row_no"])
+
+
+def round_figures(series: DataFrame) -> DataFrame:
+    """Round volume and value. This comes last, because growth is taken from the full digits."""
+    return series.withColumns({name: round_measure(F.col(name)) for name in ("volume_mn", "value_cr")})
+
+
+def monthly_master(sheet_rows: DataFrame) -> DataFrame:
+    """One clean series per market from the result of ``read_monthly_sheets``."""
+    figures = first_reports(usable_rows(sheet_rows)).select("market_id", "report_month", *FIGURES)
+    return round_figures(series_metrics(figures))
+
+
+def report_overlap_conflicts(sheet_rows: DataFrame) -> DataFrame:
+    """The months that are reported more than once, the copy that wins, and how far they differ."""
+    versions = (
+        usable_rows(sheet_rows)
+        .groupBy("market_id", "report_month")
+        .agg(
+            F.count("*").alias("copies"),
+            F.count_distinct("file_path").alias("file_count"),
+            F.count_distinct(F.struct(*FIGURES)).alias("versions"),
+            F.min(F.struct("file_path", "row_no", "volume_mn")).alias("kept"),
+            F.min("volume_mn").alias("min_volume_mn"),
+            F.max("volume_mn").alias("max_volume_mn"),
+        )
+    )
+    return versions.where(F.col("copies") > 1).select(
+        "market_id",
+        "report_month",
+        "copies",
+        "file_count",
+        "versions",
+        *(F.col("kept")[name].alias(f"kept_{name}") for name in ("file_path", "row_no", "volume_mn")),
+        "min_volume_mn",
+        "max_volume_mn",
+    )
+
+
+def indicator_files(grid: DataFrame, cards_by_label: bool = False) -> DataFrame:
+    """One row per indicator workbook: its month, and the labelled rows it holds as ``matches``.
+
+    The month comes from the name of the first sheet and the figures from the active one. Only the
+    first sixty rows count, which also bounds ``matches``. Publishers have renumbered the two card
+    labels, so the first card row is credit and later ones are debit, unless ``cards_by_label``.
+    """
+    label = strip_space(F.get("cells", LABEL_CELL))
+    system = first_match((label == text, name) for text, name in INDICATOR_LABELS.items())
+    match = F.struct(
+        "row_no",
+        system.alias("payment_system"),
+        parse_number(F.get("cells", VOLUME_CELL)).alias("volume_lakh"),
+        parse_number(F.get("cells", VALUE_CELL)).alias("value_cr"),
+    )
+    counts = F.col("is_active") & (F.col("row_no") <= LAST_INDICATOR_ROW) & label.isin(*INDICATOR_LABELS)
+    files = _dated_files(grid, F.sort_array(F.collect_set(F.when(counts, match))).alias("matches"))
+    return files if cards_by_label else files.withColumn("matches", _cards_by_position(F.col("matches")))
+
+
+def extract_labelled_rows(files: DataFrame) -> DataFrame:
+    """The matches of ``indicator_files`` as rows; ``is_last`` marks the one that counts."""
+    marked = F.transform(
+        "matches",
+        lambda match: match.withField("is_last", _last_match(match.payment_system).row_no == match.row_no),
+    )
+    return files.select("file_path", "market_id", F.inline(marked)).select(
+        "file_path", "market_id", "row_no", "payment_system", *_published_figures(), "is_last"
+    )
+
+
+def undated_files(files: DataFrame) -> DataFrame:
+    """The ``indicator_files`` whose first sheet names no month."""
+    return files.where(F.isnull("report_month")).select(
+        "file_path", "market_id", "month_label", F.lit("bad_sheet_month").alias("reject_reason")
+    )
+
+
+def payment_systems_master(files: DataFrame) -> DataFrame:
+    """Six rows with shares per market and month, from the first of its ``indicator_files``.
+
+    That file wins whole: a system it lacks stays null even if a later file has it.
+    """
+    winners = keep_first(
+        files.where(F.isnotnull("report_month")),
+        ["market_id", "report_month"],
+        [pattern_rank(F.col("file_path"), SYSTEMS), "file_path"],
+    )
+    identity = ["market_id", "report_month", "month_label", "payment_system"]
+    panel = (
+        winners.withColumn("payment_system", F.explode(F.lit(list(SYSTEM_NAMES))))
+        .withColumn("match", _last_match(F.col("payment_system")))
+        .select(*identity, "match.volume_lakh", "match.value_cr")
+        .select(*identity, *_published_figures())
+    )
+    return market_share(panel).select(*panel.columns, *SHARES)
+
+
+def report_layout_drift(grid: DataFrame) -> DataFrame:
+    """Where each label sits in each month's indicator workbooks, including past the last row read."""
+    label = F.when(F.col("is_active"), strip_space(F.get("cells", LABEL_CELL)))
+    positions = F.array(
+        *(
+            F.struct(F.lit(text).alias("label"), F.min(F.when(label == text, F.col("row_no"))).alias("row_no"))
+            for text in INDICATOR_LABELS
+        )
+    )
+    row_no = F.col("row_no")
+    return (
+        _dated_files(grid, positions.alias("positions"))
+        .where(F.isnotnull("report_month"))
+        .select("report_month", F.inline("positions"))
+        .groupBy("report_month", "label")
+        .agg(
+            F.count("*").alias("file_count"),
+            F.count_if(row_no <= LAST_INDICATOR_ROW).alias("files_found"),
+            F.count_if(row_no > LAST_INDICATOR_ROW).alias("files_too_low"),
+            F.count_if(row_no.isNull()).alias("files_missing"),
+            F.min(row_no).alias("min_row_no"),
+            F.max(row_no).alias("max_row_no"),
+        )
+    )
+
+
+def _dated_files(grid: DataFrame, summary: Column) -> DataFrame:
+    """Reduce each indicator workbook to one aggregate and the month that its first sheet names."""
+    first_sheet = F.when(F.col("sheet_index") == 0, F.col("sheet_name"))
+    return (
+        grid.where(is_report(F.col("file_path"), SYSTEMS))
+        .groupBy("file_path", "market_id")
+        .agg(F.max(first_sheet).alias("month_label"), summary)
+        .withColumn("report_month", parse_sheet_month(F.col("month_label")))
+    )
+
+
+def _cards_by_position(matches: Column) -> Column:
+    def is_card(match: Column) -> Column:
+        return match.payment_system.isin("Credit_Card", "Debit_Card")
+
+    def assign(match: Column) -> Column:
+        is_first = match.row_no == F.get(F.filter(matches, is_card), 0).row_no
+        card = F.when(is_first, "Credit_Card").otherwise("Debit_Card")
+        return F.when(is_card(match), match.withField("payment_system", card)).otherwise(match)
+
+    return F.transform(matches, assign)
+
+
+def _last_match(system: Column) -> Column:
+    """A system listed twice takes its later row."""
+    return F.try_element_at(F.filter("matches", lambda match: match.payment_system == system), F.lit(-1))
+
+
+def _published_figures() -> list[Column]:
+    return [
+        lakh_to_million(F.col("volume_lakh")).alias("volume_mn"),
+        round_binary(F.col("value_cr")).alias("value_cr"),
+    ]
