@@ -6,8 +6,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paytide.jobs.warehouse import load_warehouse
+from paytide.operators.star import conform_to_schema
+from paytide.schemas import MONTHLY_MASTER_COLUMNS, SYSTEMS_MASTER_COLUMNS
 from paytide.session import cached, run_together
-from paytide.sources.csv_files import monthly_records, news_records, read_csv_files
+from paytide.sources.csv_files import monthly_records, news_records, read_csv_files, read_headed_csv
+from paytide.sources.filesystem import Location
+from paytide.sources.landing import DEFAULT_MARKET
 from paytide.sources.store import Store
 
 logger = logging.getLogger(__name__)
@@ -26,6 +31,20 @@ def import_news_csv(spark: SparkSession, exports: str, output: str) -> Store:
     return _publish(news_records(read_csv_files(spark, exports, "news")), NEWS_RECORDS, output)
 
 
+def load_csv_masters(spark: SparkSession, monthly: str, systems: str, articles: str | None, location: str) -> Store:
+    """Load the warehouse from masters that another tool saved, with tagged articles if they exist.
+
+    Columns are matched by name. Files without a ``market_id`` describe the default market.
+    """
+
+    def master(path: str, columns: str) -> DataFrame:
+        return conform_to_schema(read_headed_csv(spark, path), columns, {"market_id": DEFAULT_MARKET})
+
+    has_news = articles is not None and Location(spark, articles).exists()
+    news = read_headed_csv(spark, articles, multi_line=True) if has_news else None
+    return load_warehouse(master(monthly, MONTHLY_MASTER_COLUMNS), master(systems, SYSTEMS_MASTER_COLUMNS), news, location)
+
+
 def _publish(records: DataFrame, name: str, output: str) -> Store:
     is_accepted = F.isnull("reject_reason")
     evidence = ["record_no", "record", "reject_reason"]

@@ -62,6 +62,8 @@ def exact_percentiles(
         exact = position(fraction)
         low = F.max(F.when(holds(F.floor(exact)), F.col("value")))
         high = F.max(F.when(holds(F.ceil(exact)), F.col("value")))
-        return low + (high - low) * F.max(exact - F.floor(exact))
+        way = F.max(exact - F.floor(exact))
+        # Starting from the nearer end keeps float error from carrying the result past either.
+        return F.when(way < 0.5, low + (high - low) * way).otherwise(high - (high - low) * (1 - way))
 
     return candidates.groupBy(*by).agg(*(interpolated(p).alias(name) for name, p in fractions.items()))

@@ -99,9 +99,8 @@ def check_news_rows(articles: DataFrame, dates: DataFrame) -> DataFrame:
         max_length("source_too_long", "source", MAX_LABEL_LENGTH),
         max_length("fraud_type_too_long", "fraud_type", MAX_LABEL_LENGTH),
     ]
-    available = conform_to_schema(
-        articles.withColumnRenamed("url", "article_url"), _ARTICLE_COLUMNS, {"fraud_type": NOT_FRAUD}
-    )
+    renamed = articles.withColumnsRenamed({"url": "article_url", "date": "date_text"})
+    available = conform_to_schema(renamed, _ARTICLE_COLUMNS, {"fraud_type": NOT_FRAUD})
     dated = available.withColumn("article_month", truncate_to_month(F.col("date_text")))
     return lookup_date_key(dated, dates, "article_month").withColumn("reject_reason", reject_reason(rules))
 

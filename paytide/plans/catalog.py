@@ -26,12 +26,13 @@ def named_queries() -> dict[str, Query]:
     }
 
 
-def sql_definitions() -> dict[str, str]:
+def sql_definitions(**stand_ins: str) -> dict[str, str]:
     """Self-contained DuckDB SQL over views of the feeds, for each query that has a definition.
 
-    A file names the definitions that it builds on in a ``-- uses:`` line.
+    A file names the definitions that it builds on in a ``-- uses:`` line. ``stand_ins`` replace
+    definitions by name, for example to run the analyses on stored rows instead of the feeds.
     """
-    texts = {path.stem: path.read_text(encoding="utf-8") for path in _FOLDER.glob("*/*.sql")}
+    texts = {path.stem: path.read_text(encoding="utf-8") for path in _FOLDER.glob("*/*.sql")} | stand_ins
 
     def needed(name: str) -> list[str]:
         uses = " ".join(re.findall(r"^-- uses: (.+)$", texts[name], re.MULTILINE)).split()

@@ -32,6 +32,14 @@ FEEDS = {
     "fraud_taxonomy": "priority bigint, fraud_type string, keywords array<string>",
 }
 
+MONTHLY_MASTER_COLUMNS = """
+    market_id bigint, report_month date, banks_live bigint, volume_mn double, value_cr double,
+    volume_mom_pct double, value_mom_pct double, avg_txn_value_rs double, volume_yoy_pct double,
+    financial_year string"""
+SYSTEMS_MASTER_COLUMNS = """
+    market_id bigint, report_month date, month_label string, payment_system string,
+    volume_mn double, value_cr double, share_of_volume_pct double, share_of_value_pct double"""
+
 # Stored facts also carry a unique ``id`` and a ``created_at`` time.
 WAREHOUSE = {
     "dim_date": """

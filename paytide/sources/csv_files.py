@@ -55,6 +55,14 @@ def read_csv_files(spark: SparkSession, path: str, dataset: str) -> DataFrame:
     )
 
 
+def read_headed_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+    """Trusted CSV files that share one header, as text columns named by it.
+
+    Large files are split between tasks, unless ``multi_line`` allows line breaks in fields.
+    """
+    return spark.read.csv(path, header=True, escape='"', multiLine=multi_line, enforceSchema=False, mode="FAILFAST")
+
+
 def monthly_records(files: DataFrame) -> DataFrame:
     """Every record of monthly files, typed, with its text and its ``reject_reason``, if any."""
     records = _records(files)

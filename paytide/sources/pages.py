@@ -80,6 +80,7 @@ _TOKEN = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
+_SELF_CLOSING = (" /", '"/', "'/")
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
 
@@ -119,7 +120,7 @@ class _Page:
             elif tag:
                 element = _Element(tag, attributes, len(self.nodes) + 1)
                 self.nodes.append(element)
-                if tag in _VOID_TAGS:
+                if tag in _VOID_TAGS or attributes == "/" or attributes.endswith(_SELF_CLOSING):
                     element.end = element.first
                 else:
                     open_elements.append(element)
