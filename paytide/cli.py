@@ -12,8 +12,8 @@ from paytide.jobs import cleaning, detection, imports, publishing, refresh, repo
 from paytide.jobs.news import extract_fraud_news
 from paytide.jobs.warehouse import table_row_counts
 from paytide.plans.catalog import named_queries
-from paytide.schemas import FEEDS
 from paytide.session import build_session, stage
+from paytide.sources.feeds import scan_parquet
 from paytide.sources.formats import FORMATS
 from paytide.sources.jdbc import mirror_store
 from paytide.sources.landing import is_packed
@@ -34,7 +34,7 @@ def news(spark: SparkSession, pages: str, output: str) -> None:
 def tables(spark: SparkSession, reports: str, output: str) -> None:
     """Export the tables of a folder of PDF reports, or of a Parquet table of extracted ones."""
     if is_packed(reports):
-        extracted = spark.read.schema(FEEDS["report_tables"]).parquet(reports)
+        extracted = scan_parquet(spark, reports, "report_tables")
     else:
         extracted = stage(extract_pdf_tables(spark, reports))
     report_tables.export_tables(extracted, output)
@@ -62,7 +62,7 @@ def detect(spark: SparkSession, warehouse: str, output: str) -> None:
 
 def report(spark: SparkSession, detected: str, output: str, events: str | None = None) -> None:
     """Publish the risk team's list, the summary and the chart data from the output of detect."""
-    calendar = spark.read.schema(FEEDS["known_events"]).parquet(events) if events else None
+    calendar = scan_parquet(spark, events, "known_events") if events else None
     detection.publish_anomaly_reports(spark, detected, output, calendar)
 
 

@@ -24,13 +24,15 @@ def file_name(file_path: Column) -> Column:
 
 def pattern_rank(file_path: Column, kind: str) -> Column:
     """The position, from 1, of the kind's first pattern that the file name matches, else null."""
-    name = file_name(file_path)
-    return first_match(
-        (name.like(re.sub(r"[\\%_]", r"\\\g<0>", pattern).replace("*", "%")), rank)
-        for rank, pattern in enumerate(REPORT_PATTERNS[kind], start=1)
-    )
+    ranked = enumerate(REPORT_PATTERNS[kind], start=1)
+    return first_match((_is_named(file_path, pattern), rank) for rank, pattern in ranked)
 
 
-def is_report(file_path: Column, kind: str) -> Column:
-    """Whether the file is named like a report of this kind."""
-    return pattern_rank(file_path, kind).isNotNull()
+def is_report(file_path: Column, *kinds: str) -> Column:
+    """Whether the file is named like a report of one of the kinds."""
+    return _is_named(file_path, *(pattern for kind in kinds for pattern in REPORT_PATTERNS[kind]))
+
+
+def _is_named(file_path: Column, *patterns: str) -> Column:
+    choices = "|".join(".*?".join(map(re.escape, pattern.split("*"))) for pattern in patterns)
+    return file_name(file_path).rlike(rf"(?s)\A(?:{choices})\z")

@@ -35,9 +35,14 @@ def month_name(day: Column) -> Column:
     return F.element_at(F.lit(list(MONTH_NAMES)), F.month(day))
 
 
+def fiscal_start_year(day: Column, first_month: int = APRIL) -> Column:
+    """The calendar year in which the day's financial year began."""
+    return F.year(day) - (F.month(day) < first_month).cast("int")
+
+
 def fiscal_year_label(day: Column, first_month: int = APRIL) -> Column:
     """The financial year, written like ``FY2024-25``."""
-    start = F.year(day) - (F.month(day) < first_month).cast("int")
+    start = fiscal_start_year(day, first_month)
     end = F.lpad(((start + 1) % 100).cast("string"), 2, "0")
     return F.concat(F.lit("FY"), start.cast("string"), F.lit("-"), end)
 

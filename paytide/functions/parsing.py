@@ -11,7 +11,8 @@ WHITE_SPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
-# Spark's casts also accept text such as "1d", "Infinity" or "2025-3", so shapes are checked first.
+# Shapes are checked before casting. Spark's casts also accept text such as "1d" or "2025-3", and
+# one that fails costs an exception.
 INTEGER_SHAPE = r"[+-]?[0-9]+"
 NUMBER_SHAPE = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 DECIMAL_SHAPE = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]{1,3})?"
@@ -24,10 +25,12 @@ _PRINTED_DATE = (
     r"|([A-Za-z]{3,9}) ([0-9]{1,2}), ([0-9]{4})"
     r"|([0-9]{1,2}) ([A-Za-z]{3,9}) ([0-9]{4}))\p{IsWhite_Space}*+\z|\A.*"
 )
-_AS_YEAR_MONTH_DAY = "$1$6$9 $2$4$8 $3$5$7"
+_AS_YEAR_MONTH_DAY = "0$1$6$9 $2$4$8 0$3$5$7"
 
-_FULL_NAMES = [name.lower() for name in MONTH_NAMES]
-_PRINTED_MONTHS = _FULL_NAMES + [name[:3] for name in _FULL_NAMES] + [f"{n:02}" for n in range(1, 13)]
+_FULL_NAMES = {name.lower(): number for number, name in enumerate(MONTH_NAMES, start=1)}
+_PRINTED_MONTHS = {
+    spelling: number for name, number in _FULL_NAMES.items() for spelling in (name, name[:3], f"{number:02}")
+}
 
 
 def strip_space(text: Column) -> Column:
@@ -43,7 +46,7 @@ def cast_shaped(text: Column, shape: str, data_type: str) -> Column:
 def parse_number(text: Column) -> Column:
     """A finite double from text such as ``₹19,78,353.23``, however its digits are grouped."""
     bare = F.regexp_replace(text, r"[,₹\p{IsWhite_Space}]", "")
-    number = F.regexp_extract(bare, rf"\A{NUMBER_SHAPE}\z", 0).try_cast("double")
+    number = cast_shaped(bare, NUMBER_SHAPE, "double")
     return F.when(F.abs(number) < float("inf"), number)
 
 
@@ -66,17 +69,17 @@ def parse_sheet_month(sheet_name: Column) -> Column:
 def truncate_to_month(date_text: Column) -> Column:
     """The first day of the month of a printed date, provided that the day exists."""
     parts = F.split(F.regexp_replace(date_text, _PRINTED_DATE, _AS_YEAR_MONTH_DAY), " ")
-    start = _month_start(parts[0], parts[1], _PRINTED_MONTHS)
-    return F.when(parts[2].try_cast("int").between(1, F.day(F.last_day(start))), start)
+    year, day = parts[0].cast("int"), parts[2].cast("int")
+    start = _month_start(year, parts[1], _PRINTED_MONTHS)
+    return F.when((F.least(year, day) > 0) & (day <= F.day(F.last_day(start))), start)
 
 
 def _named_month(text: Column, separator: str) -> Column:
-    shaped = F.regexp_extract(text, rf"\A[A-Za-z]{{3,9}}{separator}[0-9]{{4}}\z", 0)
-    name, year = F.substring_index(shaped, separator, 1), F.substring_index(shaped, separator, -1)
-    return _month_start(year, name, _FULL_NAMES)
+    is_shaped = text.rlike(rf"\A[A-Za-z]{{3,9}}{separator}(?!0000)[0-9]{{4}}\z")
+    name, year = F.substring_index(text, separator, 1), F.substring_index(text, separator, -1)
+    return F.when(is_shaped, _month_start(year.try_cast("int"), name, _FULL_NAMES))
 
 
-def _month_start(year: Column, month: Column, spellings: list[str]) -> Column:
-    """``spellings`` holds one or more runs of twelve lower-case ways to write the months."""
-    position = F.nullifzero(F.array_position(F.lit(spellings), F.lower(month)).cast("int"))
-    return F.make_date(F.nullifzero(year.try_cast("int")), (position - 1) % 12 + 1, F.lit(1))
+def _month_start(year: Column, month: Column, spellings: dict[str, int]) -> Column:
+    numbers = F.expr("map({})".format(", ".join(f"'{text}', {number}" for text, number in spellings.items())))
+    return F.make_date(year, F.try_element_at(numbers, F.lower(month)), F.lit(1))

@@ -34,6 +34,11 @@ def is_tracked(system_name: Column) -> Column:
     return system_name.isin(*SYSTEM_NAMES)
 
 
+def system_id(system_name: Column) -> Column:
+    """The key of a tracked system, and null for any other text."""
+    return first_match((system_name == system.system_name, system.system_id) for system in PAYMENT_SYSTEMS)
+
+
 def system_category(system_name: Column) -> Column:
     """The category of a tracked system, and null for any other text."""
     return first_match(

@@ -1,19 +1,16 @@
 """Importing CSV exports: accepted records are typed, and the rest are quarantined as written."""
 
 import logging
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from paytide.jobs.warehouse import load_warehouse
 from paytide.operators.star import conform_to_schema
 from paytide.schemas import MONTHLY_MASTER_COLUMNS, SYSTEMS_MASTER_COLUMNS
-from paytide.session import cached, run_together
 from paytide.sources.csv_files import monthly_records, news_records, read_csv_files, read_headed_csv
 from paytide.sources.filesystem import Location
 from paytide.sources.landing import DEFAULT_MARKET
-from paytide.sources.store import Store
+from paytide.sources.store import Store, rejection
 
 logger = logging.getLogger(__name__)
 
@@ -22,12 +19,12 @@ NEWS_RECORDS = "news_records"
 
 
 def import_monthly_csv(spark: SparkSession, exports: str, output: str) -> Store:
-    """Publish the records of the monthly files in ``exports``, and ``rejected_monthly_records``."""
+    """Publish the records of the monthly files in ``exports``, with their quarantine."""
     return _publish(monthly_records(read_csv_files(spark, exports, "monthly")), MONTHLY_RECORDS, output)
 
 
 def import_news_csv(spark: SparkSession, exports: str, output: str) -> Store:
-    """Publish the records of the news files in ``exports``, if any, and ``rejected_news_records``."""
+    """Publish the records of the news files in ``exports``, if any, with their quarantine."""
     return _publish(news_records(read_csv_files(spark, exports, "news")), NEWS_RECORDS, output)
 
 
@@ -46,17 +43,11 @@ def load_csv_masters(spark: SparkSession, monthly: str, systems: str, articles:
 
 
 def _publish(records: DataFrame, name: str, output: str) -> Store:
-    is_accepted = F.isnull("reject_reason")
-    evidence = ["record_no", "record", "reject_reason"]
+    evidence = rejection("file_path", "record_no", "record", "reject_reason")
+    checked = records.select("*", evidence).drop("record_no", "record", "reject_reason")
     store = Store(records.sparkSession, output)
-    with store.revise() as draft, cached(records.withColumn("record", F.when(~is_accepted, F.col("record")))) as rows:
-        accepted, rejected = run_together(
-            store.spark,
-            [
-                partial(draft.replace, name, rows.where(is_accepted).drop(*evidence)),
-                partial(draft.replace, f"rejected_{name}", rows.where(~is_accepted).select("file_path", *evidence)),
-            ],
-        )
-        draft.notes[name] = {"accepted": accepted["rows"], "rejected": rejected["rows"]}
+    with store.revise() as draft:
+        counts = draft.replace_checked(name, checked)
+        draft.notes[name] = {"accepted": counts["rows"], "rejected": counts["rejected"]}
     logger.info("%s: %s", name, store.notes[name])
     return store

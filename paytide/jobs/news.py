@@ -49,14 +49,13 @@ def extract_fraud_news(spark: SparkSession, pages: str, output: str, layout: Lay
 
 
 def merge_article_archive(articles: DataFrame, archive: str) -> Store:
-    """Insert new stories and update known ones. Only the stories in this load are rewritten."""
+    """Insert new stories and update known ones. Loading the same articles again changes nothing."""
     store = Store(articles.sparkSession, archive)
-    sightings = store.with_stored(STORIES, news.as_stories(articles), ["url"])
     with store.revise() as draft:
         run_together(
             store.spark,
             [
-                partial(draft.upsert, STORIES, news.merge_stories(sightings), ["url"]),
+                partial(draft.merge, STORIES, news.as_stories(articles), ["url"], news.merge_stories),
                 partial(draft.upsert, REJECTED_ARTICLES, news.unarchivable_articles(articles), ["article_id"]),
             ],
         )

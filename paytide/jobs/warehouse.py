@@ -1,7 +1,7 @@
 """Loading the star schema, and reading it back.
 
 A load writes new dimensions and facts, checks their keys, and only then publishes them, all at
-once. Rows that a fact cannot hold go to ``rejected_<fact>`` with a reason and never stop the load.
+once. Rows that a fact cannot hold are quarantined with a reason and never stop the load.
 """
 
 import logging
@@ -10,6 +10,7 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from paytide.operators import star
 from paytide.operators.constraints import References, Rule, Unique, count_violations, not_null
@@ -17,14 +18,16 @@ from paytide.operators.news import with_fraud_type
 from paytide.operators.series import series_metrics
 from paytide.operators.shares import SHARES, counts_in_shares, market_share
 from paytide.schemas import WAREHOUSE
-from paytide.session import cached, literal_table, run_together
-from paytide.sources.store import Draft, Snapshot, Store
+from paytide.session import literal_table, run_together
+from paytide.sources.store import Draft, Snapshot, Store, rejection
 
 logger = logging.getLogger(__name__)
 
 DATES, SYSTEMS = "dim_date", "dim_payment_system"
 MONTHLY_FACT, SYSTEMS_FACT, NEWS_FACT = FACTS = ("fact_upi_monthly", "fact_payment_systems", "fact_news_sentiment")
 
+_FACT_KEYS = {MONTHLY_FACT: ("market_id", "date_id"), SYSTEMS_FACT: ("market_id", "date_id", "system_id"), NEWS_FACT: ()}
+
 
 class ConstraintViolation(ValueError):
     """A load would have broken a key of the warehouse, so nothing was published."""
@@ -77,30 +80,29 @@ def load_warehouse(
         def write(fact: str) -> None:
             if fact in facts and fact in checks:
                 _write_fact(draft, fact, checks[fact]())
+            elif fact in store:
+                _relink(store, draft, fact)
             else:
-                _carry_over(store, draft, fact)
+                logger.info("%s has no input and is created empty.", fact)
+                draft.create(fact, StructType.fromDDL(f"id bigint, {WAREHOUSE[fact]}, created_at timestamp_ntz"))
+                return
+            verify_keys(draft, fact)
 
         run_together(spark, [partial(write, fact) for fact in FACTS])
-        broken = key_violations(draft).where(F.col("violations") > 0).collect()
-        if broken:
-            raise ConstraintViolation("; ".join(f"{row.table_name}.{row.rule}: {row.violations}" for row in broken))
     return store
 
 
-def key_violations(warehouse: Snapshot) -> DataFrame:
-    """For each fact: how many rows lack a key, repeat one, or point at no dimension row."""
-    date_known = References("date_known", "date_id", warehouse.read(DATES))
-    system_known = References("system_known", "system_id", warehouse.read(SYSTEMS))
-
-    def keyed_by(*key: str) -> list[Rule]:
-        return [not_null("key_not_null", *key), Unique("key_unique", key), date_known]
-
-    rules = {
-        MONTHLY_FACT: keyed_by("market_id", "date_id"),
-        SYSTEMS_FACT: [*keyed_by("market_id", "date_id", "system_id"), system_known],
-        NEWS_FACT: [date_known],
-    }
-    return reduce(DataFrame.union, (count_violations(fact, warehouse.read(fact), rules[fact]) for fact in FACTS))
+def verify_keys(warehouse: Snapshot, fact: str) -> None:
+    """Raise if rows of a fact lack their key, repeat it, or point at no dimension row."""
+    key = _FACT_KEYS[fact]
+    rules: list[Rule] = [References("date_known", "date_id", warehouse.read(DATES))]
+    if key:
+        rules += [not_null("key_not_null", *key), Unique("key_unique", key)]
+    if "system_id" in key:
+        rules.append(References("system_known", "system_id", warehouse.read(SYSTEMS)))
+    broken = [row for row in count_violations(fact, warehouse.read(fact), rules).collect() if row.violations]
+    if broken:
+        raise ConstraintViolation("; ".join(f"{fact}.{row.rule}: {row.violations} rows" for row in broken))
 
 
 def table_row_counts(warehouse: Snapshot) -> DataFrame:
@@ -139,30 +141,14 @@ def read_drill_across(warehouse: Snapshot) -> DataFrame:
 
 
 def _write_fact(draft: Draft, fact: str, checked: DataFrame) -> None:
-    is_accepted = F.isnull("reject_reason")
-    undated = F.count_if(F.col("reject_reason") == "no_date_key").alias("undated")
-    with cached(checked) as rows:
-        stored, rejected = run_together(
-            draft.spark,
-            [
-                partial(draft.replace, fact, _as_stored(rows.where(is_accepted), fact)),
-                partial(draft.replace, f"rejected_{fact}", rows.where(~is_accepted), measures=[undated]),
-            ],
-        )
-    draft.notes[fact] = {"rows": stored["rows"], "rejected": rejected["rows"], "no_date_key": rejected["undated"]}
+    undated = F.count_if(F.col("rejection.reject_reason") == "no_date_key").alias("no_date_key")
+    draft.notes[fact] = draft.replace_checked(fact, star.as_fact(checked, fact, rejection(*checked.columns)), [undated])
     logger.info("%s: %s", fact, draft.notes[fact])
 
 
-def _as_stored(rows: DataFrame, fact: str) -> DataFrame:
-    return star.with_row_ids(star.conform_to_schema(rows, WAREHOUSE[fact])).withColumn("created_at", F.localtimestamp())
-
-
-def _carry_over(earlier: Snapshot, draft: Draft, fact: str) -> None:
-    """Keep a fact that is not reloaded consistent with the new calendar, or create it empty."""
-    logger.info("%s is not reloaded.", fact)
-    if fact not in earlier:
-        draft.replace(fact, _as_stored(literal_table(draft.spark, [], WAREHOUSE[fact]), fact))
-        return
+def _relink(earlier: Snapshot, draft: Draft, fact: str) -> None:
+    """Give a fact that is not reloaded the date keys of the new calendar."""
+    logger.info("%s has no input and keeps its rows.", fact)
     rows = earlier.read(fact)
     if fact == NEWS_FACT:
         relinked = star.lookup_date_key(rows.drop("date_id"), draft.read(DATES), "article_month")

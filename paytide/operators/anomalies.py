@@ -40,8 +40,8 @@ _FEATURE_TABLE = (
 _THRESHOLD_ACCURACY = 2000
 
 
-def anomaly_features(series: DataFrame, keys: Keys = MARKET) -> DataFrame:
-    """The complete months of each series, with the five model features.
+def anomaly_features(series: DataFrame, keys: Keys = MARKET, keep: Sequence[str] = ()) -> DataFrame:
+    """The complete months of each series, with the five model features and the ``keep`` columns.
 
     The features describe change rather than size, because a large month in a growing series is
     normal. The ticket size is compared only among months that have growth figures, so a series
@@ -59,7 +59,7 @@ def anomaly_features(series: DataFrame, keys: Keys = MARKET) -> DataFrame:
             }
         )
         .dropna(subset=["volume_mn", "value_cr", "banks_live", "avg_txn_delta"])
-        .select(*keys, *_FEATURE_TABLE)
+        .select(*keys, *_FEATURE_TABLE, *keep)
     )
 
 
@@ -130,15 +130,15 @@ def detect_anomalies(
 ) -> DataFrame:
     """Flag each series' unusual months with its own isolation forest.
 
-    The ``z_score`` of volume growth is added for the reader; it plays no part in the flag.
+    The ``z_score`` of volume growth, and the ``mean_growth`` that it is measured from, are added for
+    the reader and play no part in the flag. Columns beyond the features are carried along.
     """
-    scored = score_each_series(standardize(features, keys), SCALED_FEATURES, keys, settings)
-    return with_zscores(contamination_flag(scored, keys, contamination), keys).select(
-        *features.columns,
-        "anomaly_score",
-        "anomaly_raw",
-        "anomaly_flag",
-        (F.rint("z_hundredths") / 100).alias("z_score"),
+    measured = with_zscores(features, keys).select(
+        *features.columns, (F.rint("z_hundredths") / 100).alias("z_score"), F.col("avg_growth").alias("mean_growth")
+    )
+    scored = score_each_series(measured, FEATURES, keys, contamination, settings)
+    return with_flags(scored, F.col("threshold")).select(
+        *features.columns, "anomaly_score", "anomaly_raw", "anomaly_flag", "z_score", "mean_growth"
     )
 
 
@@ -154,12 +154,13 @@ def explain_anomalies(
     the work. ``contribution_pct`` is a feature's share of all halvings in the very trees that
     raised the flag, and ``deviation`` says how far, and which way, its value is from the usual.
     """
-    scored = score_each_series(standardize(features, keys), SCALED_FEATURES, keys, settings, explain=True)
-    total = sum(F.col(f"{name}_credit") for name in SCALED_FEATURES)
+    scaled_months = standardize(features.select(*keys, "report_month", *FEATURES), keys)
+    scored = score_each_series(scaled_months, FEATURES, keys, contamination, settings, explain=True)
+    total = sum(F.col(f"{name}_credit") for name in FEATURES)
     shares = F.array(
         *(
             F.struct(
-                percent_of(F.col(f"{scaled}_credit"), total).alias("contribution_pct"),
+                percent_of(F.col(f"{name}_credit"), total).alias("contribution_pct"),
                 F.lit(name).alias("feature"),
                 F.col(name).cast("double").alias("feature_value"),
                 F.col(scaled).alias("deviation"),
@@ -168,7 +169,7 @@ def explain_anomalies(
         )
     )
     return (
-        contamination_flag(scored, keys, contamination)
+        with_flags(scored, F.col("threshold"))
         .where(is_anomaly())
         .select(*keys, "report_month", "anomaly_raw", F.posexplode(F.sort_array(shares, asc=False)))
         .select(

@@ -1,9 +1,8 @@
 """Run NumPy code over many short series at once.
 
 ``applyInPandas`` starts afresh for every group, which costs more than the arithmetic when a group
-is a few dozen months. Here Spark packs each series into one row, so that a single Arrow batch
-carries thousands of them. The calendar bounds a packed row, and the result is still partitioned by
-series, so later windows need no shuffle.
+is a few dozen months. Here Spark partitions and sorts the rows by series as it does for a window,
+usually reusing a window's shuffle, and each task works through them thousands of series at a time.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -12,13 +11,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
-from paytide.operators.series import Keys
+from paytide.operators.series import Keys, by_month
 
 Kernel = Callable[[np.ndarray], np.ndarray]
 
-# Blocks of about this many rows keep a kernel's working arrays in the processor's cache.
-_BLOCK_ROWS = 2**15
+# Rows that a task holds at a time; enough for many series to share each length.
+_CHUNK_ROWS = 2**16
 
 
 def apply_to_series(
@@ -27,46 +27,64 @@ def apply_to_series(
     inputs: Sequence[Column],
     kernel: Kernel,
     outputs: Sequence[str],
-    block_rows: int = _BLOCK_ROWS,
+    block_rows: int = _CHUNK_ROWS,
 ) -> DataFrame:
     """Add the double columns ``outputs``, computed by ``kernel`` from the non-null ``inputs``.
 
-    The kernel gets series of equal length, in month order, as an array of shape (series, months,
-    inputs), and returns one of shape (series, months, outputs). NaN in it becomes null.
+    The kernel gets series of equal length, about ``block_rows`` rows in all and each in month order,
+    as an array of shape (series, months, inputs). It returns one of shape (series, months, outputs),
+    in which NaN stands for null.
     """
-    names = [f"_input_{position}" for position in range(len(inputs))]
-    fields = ", ".join(f"{name} double" for name in outputs)
-
-    @F.arrow_udf(f"array<struct<{fields}>>")
-    def run_kernel(*packed: pa.Array) -> pa.Array:
-        lengths = packed[0].value_lengths().to_numpy()
-        values = np.column_stack([column.flatten().to_numpy() for column in packed])
-        results = np.empty((len(values), len(outputs)))
-        for rows in equal_length_blocks(lengths, block_rows):
-            results[rows] = kernel(values[rows])
-        columns = [pa.array(result, from_pandas=True) for result in results.T]
-        offsets = pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int32())
-        return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(columns, list(outputs)))
-
-    carried = series.drop(*keys, "report_month").columns
-    month = F.struct(
-        "report_month", *carried, *(value.cast("double").alias(name) for value, name in zip(inputs, names))
-    )
-    return (
-        series.groupBy(*keys)
-        .agg(F.sort_array(F.collect_list(month)).alias("_months"))
-        .withColumn("_results", run_kernel(*(F.col("_months")[name] for name in names)))
-        .select(*keys, F.inline(F.arrays_zip("_months", "_results")))
-        .select(*keys, "_months.*", "_results.*")
-        .select(*series.columns, *outputs)
+    columns = series.columns
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in _whole_series(batches):
+            starts = np.flatnonzero(chunk["_position"].to_numpy() == 1)
+            values = np.column_stack([column.to_numpy() for column in chunk.columns[len(columns) : -1]])
+            results = np.empty((len(chunk), len(outputs)))
+            for rows in equal_length_blocks(np.diff(starts, append=len(chunk)), block_rows):
+                results[rows] = kernel(values[rows])
+            yield from with_doubles(chunk.select(columns), outputs, results).to_batches()
+
+    prepared = series.select(
+        "*",
+        *(value.cast("double").alias(f"_input_{position}") for position, value in enumerate(inputs)),
+        F.row_number().over(by_month(keys)).alias("_position"),
     )
+    return prepared.sortWithinPartitions(*keys, "report_month").mapInArrow(run, schema_with_doubles(series, outputs))
 
 
-def equal_length_blocks(lengths: np.ndarray, block_rows: int = _BLOCK_ROWS) -> Iterator[np.ndarray]:
+def equal_length_blocks(lengths: np.ndarray, block_rows: int = _CHUNK_ROWS) -> Iterator[np.ndarray]:
     """For consecutive runs of the given lengths, matrices of row numbers with one run per line."""
     starts = np.cumsum(lengths) - lengths
-    for length in np.unique(lengths[lengths > 0]):
+    for length in np.unique(lengths):
         same = starts[lengths == length]
         step = max(1, block_rows // length)
         for first in range(0, len(same), step):
             yield same[first : first + step, None] + np.arange(length)
+
+
+def with_doubles(rows: pa.Table, names: Sequence[str], values: np.ndarray) -> pa.Table:
+    """Append the columns of a matrix, with null for NaN."""
+    for name, column in zip(names, values.T):
+        rows = rows.append_column(name, pa.array(column, from_pandas=True))
+    return rows
+
+
+def schema_with_doubles(rows: DataFrame, names: Sequence[str]) -> StructType:
+    """The Spark schema of what ``with_doubles`` returns."""
+    return StructType([*rows.schema, *(StructField(name, DoubleType()) for name in names)]).toNullable()
+
+
+def _whole_series(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Regroup sorted batches into chunks that never end inside a series."""
+    pending: list[pa.RecordBatch] = []
+    for batch in batches:
+        pending.append(batch)
+        complete = sum(map(len, pending)) - batch["_position"][-1].as_py()
+        if complete >= _CHUNK_ROWS:
+            rows = pa.Table.from_batches(pending)
+            yield rows.slice(0, complete)
+            pending = rows.slice(complete).to_batches()
+    if pending:
+        yield pa.Table.from_batches(pending)

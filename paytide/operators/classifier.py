@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paytide.functions.fraud import NOT_FRAUD, tag_fraud_type
+from paytide.session import with_columns_once
 
 # Phrases are hashed into this many buckets. With the limit on labels, that bounds the model
 # whatever the size of the archive, so it can be broadcast.
@@ -62,14 +63,15 @@ def classify(articles: DataFrame, labels: list[str], weights: DataFrame) -> Data
 
 
 def _with_buckets(articles: DataFrame) -> DataFrame:
-    """One row per distinct phrase bucket of each headline."""
-    words = F.col("_words")
-    phrases = F.concat(
-        F.transform(words, lambda word: F.hash(word)),
-        F.transform(words, lambda word, position: F.hash(word, F.get(words, position + 1))),
-        F.array(F.hash(F.lit(0), tag_fraud_type(F.col("headline")))),
+    """One row per phrase of each headline, with its ``bucket``."""
+    headline, token = F.col("headline"), F.col("token")
+    tag = F.concat(F.lit("#"), tag_fraud_type(headline))
+    tokens = F.concat(F.regexp_extract_all(F.lower(headline), F.lit(r"[\p{L}\p{M}]+"), 0), F.array(tag))
+    # The tag comes last and has no successor to pair with, so the prior takes that place.
+    following = F.get("tokens", F.col("position") + 1)
+    pair = F.when(following.isNull(), _PRIOR).otherwise(F.pmod(F.hash(token, following), F.lit(BUCKETS)))
+    return (
+        with_columns_once(articles, {"tokens": tokens})
+        .select("*", F.posexplode("tokens").alias("position", "token"))
+        .select(*articles.columns, F.explode(F.array(F.pmod(F.hash(token), F.lit(BUCKETS)), pair)).alias("bucket"))
     )
-    buckets = F.array_distinct(F.transform(phrases, lambda phrase: F.pmod(phrase, F.lit(BUCKETS))))
-    return articles.withColumn(
-        "_words", F.regexp_extract_all(F.lower("headline"), F.lit(r"[\p{L}\p{M}]+"), 0)
-    ).select(*articles.columns, F.explode(F.array_append(buckets, _PRIOR)).alias("bucket"))

@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from paytide.operators import trees
-from paytide.operators.batched import apply_to_series
+from paytide.operators.batched import apply_to_series, schema_with_doubles, with_doubles
 from paytide.operators.series import Keys
+from paytide.operators.zscores import MARGIN
 from paytide.session import stage
 
 # Models of up to this many nodes, about 50 MB, are broadcast; larger ones are shuffled to their rows.
@@ -27,7 +28,7 @@ MAX_BROADCAST_NODES = 1_000_000
 ROWS_PER_SCORING_TASK = 500_000
 
 _NODE_COLUMNS = "tree_no int, node_no int, depth int, row_count int, feature string, split_value double"
-_SCORE_COLUMNS = "mean_path_length double, score double"
+_SCORE_COLUMNS = ("mean_path_length", "score")
 # Row-and-tree pairs handled at a time, few enough to stay in the processor's cache.
 _PAIRS_PER_BLOCK = 2**15
 
@@ -64,7 +65,8 @@ def fit_forests(
 
     points = rows.select(*by, *row_key, *(F.col(name).cast("double") for name in features))
     pool = _training_pool(points, row_key, by, settings).distinct()
-    return pool.groupBy(*by).applyInArrow(fit, _extended(rows.select(*by), _NODE_COLUMNS))
+    schema = StructType([*pool.select(*by).schema.toNullable(), *StructType.fromDDL(_NODE_COLUMNS)])
+    return pool.groupBy(*by).applyInArrow(fit, schema)
 
 
 def score_rows(
@@ -75,24 +77,24 @@ def score_rows(
     max_broadcast_nodes: int = MAX_BROADCAST_NODES,
 ) -> DataFrame:
     """Add ``mean_path_length`` and ``score`` from each group's forest; null if it has none."""
-    schema = _extended(rows, _SCORE_COLUMNS)
-    if model.count() > max_broadcast_nodes:
+    schema = schema_with_doubles(rows, _SCORE_COLUMNS)
+    nodes = model.limit(max_broadcast_nodes + 1).toArrow()
+    if len(nodes) > max_broadcast_nodes:
         return _score_by_shuffle(rows, model, features, by, schema)
-    nodes = model.toArrow()
     forests = rows.sparkSession.sparkContext.broadcast(
         {group: nodes.take(members) for group, members in _groups(nodes, by)}
     )
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorers: dict[tuple, _Scorer] = {}
-        for batch in batches:
+        for batch in map(pa.table, batches):
             points, results = _points(batch, features), np.full((len(batch), 2), np.nan)
-            for group, members in _groups(pa.table(batch), by):
+            for group, members in _groups(batch, by):
                 if group in forests.value:
                     if group not in scorers:
                         scorers[group] = _Scorer(forests.value[group], features)
                     results[members] = scorers[group](points[members])
-            yield _with_scores(batch, results)
+            yield from with_doubles(batch, _SCORE_COLUMNS, results).to_batches()
 
     return rows.mapInArrow(score, schema)
 
@@ -101,35 +103,39 @@ def score_each_series(
     series: DataFrame,
     features: Sequence[str],
     keys: Keys,
+    contamination: float,
     settings: ForestSettings = ForestSettings(),
     explain: bool = False,
 ) -> DataFrame:
-    """Add the ``score`` of each month in a forest grown on its own series; null for a lone month.
+    """Add each month's ``score`` in a forest grown on the standardized features of its own series.
 
-    With ``explain``, also add ``<feature>_credit``: how many times, on average over the trees,
-    splits on that feature halved the months that this one still had to be told apart from.
+    ``threshold`` is the ``contamination`` percentile of the series' scores; both are null for a lone
+    month. With ``explain``, also add ``<feature>_credit``: how many times, on average over the
+    trees, splits on that feature halved the months that this one still had to be told apart from.
     """
-    outputs = ["score", *(f"{name}_credit" for name in features if explain)]
-    draws = trees.make_draws(settings.trees, settings.sample_size, len(features), settings.seed)
+    outputs = ["score", "threshold", *(f"{name}_credit" for name in features if explain)]
 
     def grow_and_score(block: np.ndarray) -> np.ndarray:
         count, months, width = block.shape
+        results = np.full((count, months, len(outputs)), np.nan)
         if months < 2:
-            return np.full((count, months, len(outputs)), np.nan)
+            return results
         if months > settings.sample_size and count > 1:
             return np.concatenate([grow_and_score(one[None]) for one in block])
+        points = _standardized(block).reshape(-1, width)
         own = trees.draw_samples(months, settings.trees, settings.sample_size, settings.seed)
         samples = (own[:, None, :] + months * np.arange(count)[:, None]).reshape(len(own), -1)
-        levels, slots = trees.grow(block.reshape(-1, width), samples, draws)
+        levels, slots = trees.grow(points, samples, draws)
         if months > len(own):
-            slots = trees.locate(levels, block[0])
-        slots = slots.reshape(months, count, settings.trees)
-        results = _score(trees.path_lengths(levels).take(slots).mean(axis=2, keepdims=True), len(own))
+            slots = trees.locate(levels, points)
+        slots = slots.reshape(months, count, settings.trees).swapaxes(0, 1)
+        results[:, :, 0] = _score(trees.path_lengths(levels).take(slots).mean(axis=2), len(own))
+        results[:, :, 1] = np.quantile(results[:, :, 0], contamination, axis=1, keepdims=True)
         if explain:
-            credit = trees.isolation_credit(levels, width).take(slots, axis=0).mean(axis=2)
-            results = np.concatenate([results, credit], axis=2)
-        return results.swapaxes(0, 1)
+            results[:, :, 2:] = trees.isolation_credit(levels, width).take(slots, axis=0).mean(axis=2)
+        return results
 
+    draws = trees.make_draws(settings.trees, settings.sample_size, len(features), settings.seed)
     inputs = [F.col(name) for name in features]
     return apply_to_series(series, keys, inputs, grow_and_score, outputs, _PAIRS_PER_BLOCK // settings.trees)
 
@@ -147,7 +153,7 @@ class _Scorer:
         for depth in range(depths.max() + 1):
             here, width = depths == depth, (tree_no.max() + 1) * 2**depth
             slots = (tree_no[here] - 1) * 2**depth + node_no[here]
-            level = trees.Level(np.zeros(width, np.intp), np.zeros(width, np.intp), np.full(width, np.inf))
+            level = trees.leaves(np.zeros(width, np.intp))
             level.size[slots], level.feature[slots] = sizes[here], used[here]
             level.split[slots] = np.where(np.isnan(splits[here]), np.inf, splits[here])
             self.levels.append(level)
@@ -197,16 +203,22 @@ def _score_by_shuffle(
         results = np.full((len(part), 2), np.nan)
         if len(part) and len(nodes):
             results = _Scorer(nodes, features)(_points(part, features))
-        return _with_scores(part.drop_columns("_part"), results)
+        return with_doubles(part.drop_columns("_part"), _SCORE_COLUMNS, results)
 
     return parts.groupBy(*by, "_part").cogroup(copies.groupBy(*by, "_part")).applyInArrow(score, schema)
 
 
+def _standardized(block: np.ndarray) -> np.ndarray:
+    """Centre and scale each series' features; those that vary by float error alone become 0."""
+    spread = block.std(axis=1, keepdims=True)
+    return (block - block.mean(axis=1, keepdims=True)) / np.where(spread < MARGIN, np.inf, spread)
+
+
 def _score(mean_path_length: np.ndarray, sample_size: int) -> np.ndarray:
     return -np.exp2(-mean_path_length / trees.expected_path(sample_size))
 
 
-def _points(rows: pa.Table | pa.RecordBatch, features: Sequence[str]) -> np.ndarray:
+def _points(rows: pa.Table, features: Sequence[str]) -> np.ndarray:
     return np.column_stack([rows[name].cast(pa.float64()).to_numpy() for name in features])
 
 
@@ -222,11 +234,6 @@ def _groups(rows: pa.Table, by: Sequence[str]) -> Iterator[tuple[tuple, np.ndarr
         yield tuple(group.values()), members.values.to_numpy()
 
 
-def _with_scores(rows: pa.Table | pa.RecordBatch, results: np.ndarray) -> pa.Table | pa.RecordBatch:
-    mean, score = (pa.array(column, from_pandas=True) for column in results.T)
-    return rows.append_column("mean_path_length", mean).append_column("score", score)
-
-
 def _node_table(levels: list[trees.Level], features: Sequence[str]) -> pa.Table:
     tables = []
     for depth, level in enumerate(levels):
@@ -242,7 +249,3 @@ def _node_table(levels: list[trees.Level], features: Sequence[str]) -> pa.Table:
         }
         tables.append(pa.table(columns))
     return pa.concat_tables(tables)
-
-
-def _extended(rows: DataFrame, columns: str) -> StructType:
-    return StructType([*rows.schema, *StructType.fromDDL(columns)]).toNullable()

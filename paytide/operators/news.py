@@ -8,7 +8,7 @@ from paytide.functions.labels import is_anomaly
 from paytide.functions.numeric import percent_of
 from paytide.functions.parsing import truncate_to_month
 from paytide.operators.series import descending_rank
-from paytide.session import literal_table, stage
+from paytide.session import literal_table, stage, with_columns_once
 
 ALL_FRAUD = "all_fraud"
 NEWS_LAGS = (-1, 0, 1)
@@ -20,7 +20,12 @@ CRAWL_PAGE_COLUMNS = ("crawl_id", "page_no", "page_id")
 
 def with_fraud_type(articles: DataFrame) -> DataFrame:
     """Add the ``fraud_type`` that the built-in keywords give each headline."""
-    return articles.withColumn("fraud_type", tag_fraud_type(F.col("headline")))
+    return with_columns_once(articles, {"fraud_type": tag_fraud_type(F.col("headline"))})
+
+
+def with_article_month(articles: DataFrame) -> DataFrame:
+    """Add the ``article_month`` of each printed date; null if it cannot be read."""
+    return with_columns_once(articles, {"article_month": truncate_to_month(F.col("date_text"))})
 
 
 def page_articles(parsed_pages: DataFrame) -> DataFrame:
@@ -39,9 +44,7 @@ def page_articles(parsed_pages: DataFrame) -> DataFrame:
 
 def fraud_type_counts(tagged: DataFrame) -> DataFrame:
     """The number of articles of each fraud type, largest first."""
-    # A plain filter on the type would be pushed below the tagging and repeat it for every row.
-    fraud_articles = F.when(F.col("fraud_type") != NOT_FRAUD, F.count("*"))
-    counts = tagged.groupBy("fraud_type").agg(fraud_articles.alias("article_count")).dropna()
+    counts = tagged.where(F.col("fraud_type") != NOT_FRAUD).groupBy("fraud_type").agg(F.count("*").alias("article_count"))
     return counts.withColumn("count_rank", descending_rank("article_count", ())).orderBy("count_rank", "fraud_type")
 
 
@@ -50,7 +53,7 @@ def fraud_news_monthly(tagged: DataFrame) -> DataFrame:
 
     Articles without a readable date form one null month.
     """
-    counts = tagged.groupBy(truncate_to_month(F.col("date_text")).alias("article_month"), "fraud_type").agg(
+    counts = with_article_month(tagged).groupBy("article_month", "fraud_type").agg(
         F.count("*").alias("article_count"), F.count_distinct(F.nullif("url", F.lit(""))).alias("story_count")
     )
     month_total = F.sum("article_count").over(Window.partitionBy("article_month"))
@@ -64,16 +67,17 @@ def news_anomaly_correlation(tagged: DataFrame, zscores: DataFrame) -> DataFrame
     """
     rates = zscores.groupBy("report_month").agg(F.avg(is_anomaly().cast("int")).alias("rate"))
     news = (
-        tagged.groupBy(truncate_to_month(F.col("date_text")).alias("news_month"), "fraud_type")
+        with_article_month(tagged)
+        .groupBy("article_month", "fraud_type")
         .count()
-        .groupBy("news_month")
+        .groupBy("article_month")
         .agg(F.map_from_entries(F.collect_list(F.struct("fraud_type", "count"))).alias("by_type"))
     )
     counts = {name: F.coalesce(F.try_element_at("by_type", F.lit(name)), F.lit(0)) for name in FRAUD_KEYWORDS}
     counts[ALL_FRAUD] = sum(counts.values())
     pairs = (
         rates.withColumn("lag_months", F.explode(F.lit(list(NEWS_LAGS))))
-        .join(F.broadcast(news), F.add_months("report_month", "lag_months") == F.col("news_month"), "left")
+        .join(F.broadcast(news), F.add_months("report_month", "lag_months") == F.col("article_month"), "left")
         .withColumns(counts)
         .unpivot(["lag_months", "rate"], list(counts), "fraud_type", "articles")
     )

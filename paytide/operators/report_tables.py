@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from paytide.functions.labels import table_slug
 from paytide.functions.parsing import parse_month, parse_number, strip_space
+from paytide.session import with_columns_once
 
 PRIMARY = "primary"
 FALLBACK = "fallback"
@@ -54,18 +55,15 @@ def report_tables_to_series(kept: DataFrame) -> DataFrame:
         return F.array_position(starts, True).cast("int") - 1
 
     columns = {name: leftmost(name) for name in ("month", "volume", "value")}
-    located = kept.withColumns(columns).where(F.least(*columns) >= 0)
-    return (
-        _explode_rows(located)
-        .select(
-            "source_file",
-            "table_name",
-            "row_no",
-            parse_month(F.get("cells", "month")).alias("report_month"),
-            parse_number(F.get("cells", "volume")).alias("volume_mn"),
-            parse_number(F.get("cells", "value")).alias("value_cr"),
-        )
-        .dropna(subset="report_month")
+    located = with_columns_once(kept, columns).where(F.least(*columns) >= 0)
+    dated = with_columns_once(_explode_rows(located), {"report_month": parse_month(F.get("cells", "month"))})
+    return dated.dropna(subset="report_month").select(
+        "source_file",
+        "table_name",
+        "row_no",
+        "report_month",
+        parse_number(F.get("cells", "volume")).alias("volume_mn"),
+        parse_number(F.get("cells", "value")).alias("value_cr"),
     )
 
 

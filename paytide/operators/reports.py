@@ -5,7 +5,7 @@ The calendar of known events has at most one row per month, so it is broadcast.
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paytide.functions.fiscal import fiscal_month
@@ -17,11 +17,14 @@ from paytide.functions.labels import (
     month_label,
     point_label,
     signed_percent,
+    zscore_flag,
 )
 from paytide.functions.numeric import hundredths, percent_of
+from paytide.operators.anomalies import FEATURES, anomaly_features, detect_anomalies
 from paytide.operators.percentiles import exact_percentiles
 from paytide.operators.picking import top_per_group
 from paytide.operators.series import MARKET, MONTH_KEY, Keys
+from paytide.operators.zscores import with_zscores
 from paytide.schemas import FEEDS
 from paytide.session import literal_table, stage
 
@@ -90,18 +93,22 @@ def anomaly_chart_series(scored: DataFrame, keys: Keys = MARKET) -> DataFrame:
         "volume_mn",
         growth,
         "z_score",
-        (F.avg(hundredths(growth)).over(Window.partitionBy(*keys)) / 100).alias("mean_growth"),
+        "mean_growth",
         growth_class(F.col("anomaly_flag"), growth).alias("growth_class"),
         F.when(is_anomaly(), point_label(month, F.col("z_score"))).alias("point_label"),
     )
 
 
-def detector_agreement(scored: DataFrame, zscores: DataFrame, events: DataFrame) -> DataFrame:
-    """Per month, how many markets the forest and the z-score flag, and how often they agree."""
-    forest, zscore = F.col("forest"), F.col("zscore")
+def detector_agreement(series: DataFrame, events: DataFrame) -> DataFrame:
+    """Per month, how many markets the forest and the z-score flag, and how often they agree.
+
+    The z-score's flag is carried through the forest, so the two need not be joined.
+    """
+    flagged = with_zscores(series).withColumn("zscore_flag", zscore_flag(F.col("z_hundredths") / 100))
+    features = anomaly_features(flagged, keep=["zscore_flag"]).select(*MONTH_KEY, *FEATURES, "zscore_flag")
+    forest, zscore = is_anomaly(), is_anomaly("zscore_flag")
     months = (
-        scored.select(*MONTH_KEY, is_anomaly().alias("forest"))
-        .join(zscores.select(*MONTH_KEY, is_anomaly().alias("zscore")), MONTH_KEY)
+        detect_anomalies(features)
         .groupBy("report_month")
         .agg(
             F.count("*").alias("market_count"),

@@ -55,13 +55,6 @@ def earliest_reports(revisions: DataFrame) -> DataFrame:
     return keep_first(_dated(revisions).where(~F.col("is_withdrawn")), MONTH_KEY, _ARRIVAL)
 
 
-def newer_than_stored(messages: DataFrame, stored: DataFrame) -> DataFrame:
-    """Of one message per month, those that are later than what is stored for it."""
-    known = stored.select(*MONTH_KEY, F.struct(*_ARRIVAL).alias("_stored"))
-    is_newer = F.isnull("_stored") | (F.struct(*_ARRIVAL) > F.col("_stored"))
-    return messages.join(known, MONTH_KEY, "left").where(is_newer).drop("_stored")
-
-
 def series_changes(stored: DataFrame, messages: DataFrame, replace: bool = True) -> DataFrame:
     """The rows of a stored series that change under one message per month, with ``change_kind``.
 

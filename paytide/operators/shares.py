@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paytide.functions.fiscal import fiscal_quarter, fiscal_year_label, month_index
+from paytide.functions.fiscal import APRIL, fiscal_quarter, fiscal_start_year, fiscal_year_label, month_index
 from paytide.functions.numeric import hundredths, percent_of, round_measure
-from paytide.functions.systems import is_tracked, system_category
+from paytide.functions.systems import SYSTEM_NAMES, is_tracked, system_category, system_id
 from paytide.operators.series import MARKET, Keys
 
 SHARES = ("share_of_volume_pct", "share_of_value_pct")
@@ -58,30 +58,44 @@ def share_shift(panel: DataFrame, keys: Keys = MARKET) -> DataFrame:
 def fiscal_subtotals(figures: DataFrame) -> DataFrame:
     """Totals over all markets by year or quarter, for all systems, each category and each system.
 
-    Rows are first reduced to one per market, quarter and system, so that the six groupings
-    multiply a third as many.
+    Counting distinct markets inside six groupings would multiply every row by six. Instead each of a
+    year's 24 cells, a quarter of a system, gets a bit, and a market's year is reduced to the bits of
+    the cells it reported. It counts towards every subtotal that shares a bit with it.
     """
-    month = F.col("report_month")
-    quarters = (
-        figures.where(counts_in_shares())
-        .groupBy("market_id", F.trunc(month, "quarter").alias("report_month"), "payment_system")
-        .agg(F.sum("volume_mn").alias("volume_mn"), F.sum("value_cr").alias("value_cr"))
-        .withColumns(
-            {
-                "financial_year": fiscal_year_label(month),
-                "quarter": fiscal_quarter(month),
-                "system_category": system_category(F.col("payment_system")),
-                "system_name": F.col("payment_system"),
-            }
-        )
+    month, system = F.col("report_month"), F.col("payment_system")
+    cells = figures.where(counts_in_shares()).withColumns(
+        {
+            "year": fiscal_start_year(month),
+            "quarter": fiscal_quarter(month),
+            "bit": F.call_function("shiftleft", F.lit(1), fiscal_quarter(month) * len(SYSTEM_NAMES) - system_id(system)),
+        }
     )
+    sums = [F.sum(name).alias(name) for name in ("volume_mn", "value_cr")]
     groupings = [
         [*period, *systems]
-        for period in (["financial_year"], ["financial_year", "quarter"])
-        for systems in ([], ["system_category"], ["system_category", "system_name"])
+        for period in (["year"], ["year", "quarter"])
+        for systems in ([], ["system_category"], ["system_category", "payment_system"])
     ]
-    return quarters.groupingSets(groupings, *groupings[-1]).agg(
-        F.coalesce(F.sum("volume_mn"), F.lit(0)).cast("decimal(22,2)").alias("volume_mn"),
-        F.coalesce(F.sum("value_cr"), F.lit(0)).cast("decimal(25,2)").alias("value_cr"),
-        F.count_distinct("market_id").alias("market_count"),
+    fifty_per_year = (
+        cells.groupBy("year", "quarter", system, "bit")
+        .agg(*sums)
+        .withColumn("system_category", system_category(system))
+        .groupingSets(groupings, *groupings[-1])
+        .agg(*sums, F.bit_or("bit").alias("covered"))
+    )
+    patterns = cells.groupBy("year", "market_id").agg(F.bit_or("bit").alias("reported")).groupBy("year", "reported").count()
+    return (
+        patterns.join(F.broadcast(fifty_per_year), "year")
+        .where("covered & reported != 0")
+        .groupBy(*fifty_per_year.columns)
+        .agg(F.sum("count").alias("market_count"))
+        .select(
+            fiscal_year_label(F.make_date("year", F.lit(APRIL), F.lit(1))).alias("financial_year"),
+            "quarter",
+            "system_category",
+            system.alias("system_name"),
+            F.coalesce("volume_mn", F.lit(0)).cast("decimal(22,2)").alias("volume_mn"),
+            F.coalesce("value_cr", F.lit(0)).cast("decimal(25,2)").alias("value_cr"),
+            "market_count",
+        )
     )

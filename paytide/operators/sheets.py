@@ -21,6 +21,7 @@ from paytide.functions.systems import SYSTEM_NAMES
 from paytide.operators.picking import keep_first
 from paytide.operators.series import FIGURES, series_metrics
 from paytide.operators.shares import SHARES, market_share
+from paytide.session import with_columns_once
 
 OK = "ok"
 MONTHLY_SHEET_WIDTH = 4
@@ -141,16 +142,13 @@ def indicator_files(grid: DataFrame, cards_by_label: bool = False) -> DataFrame:
     first sixty rows count, which also bounds ``matches``. Publishers have renumbered the two card
     labels, so the first card row is credit and later ones are debit, unless ``cards_by_label``.
     """
-    label = strip_space(F.get("cells", LABEL_CELL))
-    system = first_match((label == text, name) for text, name in INDICATOR_LABELS.items())
-    match = F.struct(
-        "row_no",
-        system.alias("payment_system"),
-        parse_number(F.get("cells", VOLUME_CELL)).alias("volume_lakh"),
-        parse_number(F.get("cells", VALUE_CELL)).alias("value_cr"),
-    )
-    counts = F.col("is_active") & (F.col("row_no") <= LAST_INDICATOR_ROW) & label.isin(*INDICATOR_LABELS)
-    files = _dated_files(grid, F.sort_array(F.collect_set(F.when(counts, match))).alias("matches"))
+    system = first_match((F.col("label") == text, name) for text, name in INDICATOR_LABELS.items())
+    counts = F.col("label").isin(*INDICATOR_LABELS) & (F.col("row_no") <= LAST_INDICATOR_ROW)
+    figure_cells = {"volume_lakh": VOLUME_CELL, "value_cr": VALUE_CELL}
+    texts = _labelled(grid).withColumns({name: F.when(counts, F.get("cells", at)) for name, at in figure_cells.items()})
+    rows = with_columns_once(texts, {name: parse_number(F.col(name)) for name in figure_cells})
+    match = F.when(counts, F.struct("row_no", system.alias("payment_system"), *figure_cells))
+    files = _dated_files(rows, F.sort_array(F.collect_set(match)).alias("matches"))
     return files if cards_by_label else files.withColumn("matches", _cards_by_position(F.col("matches")))
 
 
@@ -194,16 +192,13 @@ def payment_systems_master(files: DataFrame) -> DataFrame:
 
 def report_layout_drift(grid: DataFrame) -> DataFrame:
     """Where each label sits in each month's indicator workbooks, including past the last row read."""
-    label = F.when(F.col("is_active"), strip_space(F.get("cells", LABEL_CELL)))
-    positions = F.array(
-        *(
-            F.struct(F.lit(text).alias("label"), F.min(F.when(label == text, F.col("row_no"))).alias("row_no"))
-            for text in INDICATOR_LABELS
-        )
-    )
     row_no = F.col("row_no")
+
+    def position(text: str) -> Column:
+        return F.struct(F.lit(text).alias("label"), F.min(F.when(F.col("label") == text, row_no)).alias("row_no"))
+
     return (
-        _dated_files(grid, positions.alias("positions"))
+        _dated_files(_labelled(grid), F.array(*map(position, INDICATOR_LABELS)).alias("positions"))
         .where(F.isnotnull("report_month"))
         .select("report_month", F.inline("positions"))
         .groupBy("report_month", "label")
@@ -218,15 +213,17 @@ def report_layout_drift(grid: DataFrame) -> DataFrame:
     )
 
 
-def _dated_files(grid: DataFrame, summary: Column) -> DataFrame:
-    """Reduce each indicator workbook to one aggregate and the month that its first sheet names."""
+def _labelled(grid: DataFrame) -> DataFrame:
+    """The rows of indicator workbooks. Those of the active sheet have a ``label``."""
+    label = F.when(F.col("is_active"), strip_space(F.get("cells", LABEL_CELL)))
+    return grid.where(is_report(F.col("file_path"), SYSTEMS)).withColumn("label", label)
+
+
+def _dated_files(rows: DataFrame, summary: Column) -> DataFrame:
+    """Reduce each workbook to one aggregate and the month that its first sheet names."""
     first_sheet = F.when(F.col("sheet_index") == 0, F.col("sheet_name"))
-    return (
-        grid.where(is_report(F.col("file_path"), SYSTEMS))
-        .groupBy("file_path", "market_id")
-        .agg(F.max(first_sheet).alias("month_label"), summary)
-        .withColumn("report_month", parse_sheet_month(F.col("month_label")))
-    )
+    files = rows.groupBy("file_path", "market_id").agg(F.max(first_sheet).alias("month_label"), summary)
+    return files.withColumn("report_month", parse_sheet_month(F.col("month_label")))
 
 
 def _cards_by_position(matches: Column) -> Column:

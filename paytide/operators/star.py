@@ -8,13 +8,13 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from paytide.functions.fiscal import calendar_parts
 from paytide.functions.fraud import NOT_FRAUD
-from paytide.functions.parsing import truncate_to_month
 from paytide.functions.systems import PAYMENT_SYSTEMS
 from paytide.operators.constraints import fits, max_length, not_null, reject_reason
+from paytide.operators.news import with_article_month
 from paytide.operators.series import FIGURES, GROWTH, METRICS
 from paytide.operators.shares import SHARES
 from paytide.schemas import WAREHOUSE
@@ -29,16 +29,14 @@ _ARTICLE_COLUMNS = """
 
 def conform_to_schema(rows: DataFrame, schema: str, defaults: Mapping[str, object] | None = None) -> DataFrame:
     """Select and cast the declared columns. NaN becomes null, and an absent column its default."""
-    types = dict(rows.dtypes)
+    present = set(rows.columns)
 
-    def source(name: str) -> Column:
-        if name not in types:
-            return F.lit((defaults or {}).get(name))
-        return F.nanvl(name, F.lit(None)) if types[name] in ("float", "double") else F.col(name)
+    def conformed(field: StructField) -> Column:
+        source = F.col(field.name) if field.name in present else F.lit((defaults or {}).get(field.name))
+        value = source.cast(field.dataType)
+        return (F.nanvl(value, F.lit(None)) if field.dataType == DoubleType() else value).alias(field.name)
 
-    return rows.select(
-        *(source(field.name).cast(field.dataType).alias(field.name) for field in StructType.fromDDL(schema))
-    )
+    return rows.select(*map(conformed, StructType.fromDDL(schema)))
 
 
 def dim_date(*feeds: DataFrame) -> DataFrame:
@@ -100,11 +98,16 @@ def check_news_rows(articles: DataFrame, dates: DataFrame) -> DataFrame:
         max_length("fraud_type_too_long", "fraud_type", MAX_LABEL_LENGTH),
     ]
     renamed = articles.withColumnsRenamed({"url": "article_url", "date": "date_text"})
-    available = conform_to_schema(renamed, _ARTICLE_COLUMNS, {"fraud_type": NOT_FRAUD})
-    dated = available.withColumn("article_month", truncate_to_month(F.col("date_text")))
+    dated = with_article_month(conform_to_schema(renamed, _ARTICLE_COLUMNS, {"fraud_type": NOT_FRAUD}))
     return lookup_date_key(dated, dates, "article_month").withColumn("reject_reason", reject_reason(rules))
 
 
+def as_fact(checked: DataFrame, fact: str, *more: Column) -> DataFrame:
+    """Checked rows in a fact's stored shape. A value that does not fit, in a rejected row, is null."""
+    declared = (F.col(field.name).try_cast(field.dataType) for field in StructType.fromDDL(WAREHOUSE[fact]))
+    return with_row_ids(checked.select(*declared, F.localtimestamp().alias("created_at"), *more))
+
+
 def with_row_ids(rows: DataFrame) -> DataFrame:
     """Put a unique ``id`` first. Ids leave gaps, so that no task has to count the others' rows."""
     return rows.select((F.monotonically_increasing_id() + 1).alias("id"), "*")

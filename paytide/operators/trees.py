@@ -29,6 +29,11 @@ class Draws(NamedTuple):
     feature_order: np.ndarray
     cut: np.ndarray
 
+    def at_depth(self, depth: int) -> "Draws":
+        """The draws of one depth, in slot order."""
+        numbers = slice(2**depth, 2 ** (depth + 1))
+        return Draws(self.feature_order[:, :, numbers].reshape(len(self.feature_order), -1), self.cut[:, numbers].ravel())
+
 
 def depth_limit(sample_size: int) -> int:
     """The base-2 logarithm of the sample size, rounded up."""
@@ -44,7 +49,7 @@ def expected_path(size: np.ndarray | int) -> np.ndarray:
 def make_draws(trees: int, sample_size: int, features: int, seed: int) -> Draws:
     random = np.random.default_rng(seed)
     nodes = 2 ** depth_limit(sample_size)
-    return Draws(random.random((features, trees, nodes)).argsort(axis=0), random.random((trees, nodes)))
+    return Draws(random.random((features, trees, nodes)).argsort(axis=0).astype(np.int16), random.random((trees, nodes)))
 
 
 def draw_samples(rows: int, trees: int, sample_size: int, seed: int) -> np.ndarray:
@@ -61,43 +66,59 @@ def grow(points: np.ndarray, samples: np.ndarray, draws: Draws) -> tuple[list[Le
     The columns may hold several forests side by side, and each forest uses the same draws.
     """
     sample_size, trees = samples.shape
-    values, row_starts = points.ravel(), (samples * points.shape[1]).ravel()
-    slot = np.tile(np.arange(trees), sample_size)
-    size = np.full(trees, sample_size)
+    values, row_starts = points.astype(float).ravel(), (samples * points.shape[1]).ravel()
+    slot, size = np.tile(np.arange(trees), sample_size), np.full(trees, sample_size)
     levels = []
     for depth in range(depth_limit(sample_size)):
-        feature, split = np.zeros(len(size), np.intp), np.full(len(size), np.inf)
-        low, high = np.full(len(size), np.inf), np.full(len(size), -np.inf)
-        numbers = slice(2**depth, 2 ** (depth + 1))
-        cuts = draws.cut[:, numbers].ravel()
-
-        # A node tries its features in random order until one varies; if none does, it is a leaf.
-        trying, members, value = np.flatnonzero(size > 1), slice(None), np.empty(len(slot))
-        for choices in draws.feature_order[:, :, numbers]:
-            feature[trying] = choices.ravel()[trying % len(cuts)]
-            low[trying], high[trying] = np.inf, -np.inf
-            at = slot[members]
-            value[members] = tried = values.take(row_starts[members] + feature.take(at))
-            np.minimum.at(low, at, tried)
-            np.maximum.at(high, at, tried)
-            varies = low[trying] < high[trying]
-            chosen, trying = trying[varies], trying[~varies]
-            cut = low[chosen] + cuts[chosen % len(cuts)] * (high[chosen] - low[chosen])
-            split[chosen] = np.where(cut < high[chosen], cut, low[chosen])
-            if not len(trying):
-                break
-            is_trying = np.zeros(len(size), bool)
-            is_trying[trying] = True
-            again = np.flatnonzero(is_trying.take(at))
-            members = again if isinstance(members, slice) else members[again]
-
-        levels.append(Level(size, feature, split))
-        slot = 2 * slot + (value > split.take(slot))
-        size = np.bincount(slot, minlength=2 * len(size)) * np.repeat(split < np.inf, 2)
-    levels.append(Level(size, np.zeros(len(size), np.intp), np.full(len(size), np.inf)))
+        level, value = _split_nodes(values, row_starts, slot, size, draws.at_depth(depth))
+        levels.append(level)
+        slot = slot + slot + (value > level.split.take(slot))
+        size = np.bincount(slot, minlength=2 * len(size))
+        size[::2] *= level.split < np.inf
+    levels.append(leaves(size))
     return levels, slot.reshape(samples.shape)
 
 
+def leaves(size: np.ndarray) -> Level:
+    """A level in which nothing is split."""
+    return Level(size, np.zeros(len(size), np.intp), np.full(len(size), np.inf))
+
+
+def _split_nodes(
+    values: np.ndarray, row_starts: np.ndarray, slot: np.ndarray, size: np.ndarray, draws: Draws
+) -> tuple[Level, np.ndarray]:
+    """Choose the splits of one depth, and give each sample's value of its node's feature.
+
+    A node tries its features in random order until one varies among its rows. If none does, it is
+    a leaf. Few nodes need a second try, so only their rows are looked at again.
+    """
+    level = leaves(size)
+    low, high = np.zeros(len(size)), np.zeros(len(size))
+    trying, members = np.flatnonzero(size > 1), np.arange(len(slot))
+    draw, value = trying % len(draws.cut), None
+    for choices in draws.feature_order:
+        level.feature[trying], low[trying], high[trying] = choices.take(draw), np.inf, -np.inf
+        tried = values.take(row_starts + level.feature.take(slot))
+        if value is None:
+            value = tried
+        else:
+            value[members] = tried
+        np.minimum.at(low, slot, tried)
+        np.maximum.at(high, slot, tried)
+
+        least, greatest = low.take(trying), high.take(trying)
+        cut, constant = least + draws.cut.take(draw) * (greatest - least), least == greatest
+        level.split[trying] = np.where(constant, np.inf, np.where(cut < greatest, cut, least))
+        if not constant.any():
+            break
+        trying, draw = trying[constant], draw[constant]
+        is_trying = np.zeros(len(size), bool)
+        is_trying[trying] = True
+        again = np.flatnonzero(is_trying.take(slot))
+        members, slot, row_starts = members[again], slot[again], row_starts[again]
+    return level, value
+
+
 def locate(levels: list[Level], points: np.ndarray) -> np.ndarray:
     """The bottom slot of every point (rows) in every tree (columns)."""
     values, row_starts = points.ravel(), np.arange(0, points.size, points.shape[1])[:, None]

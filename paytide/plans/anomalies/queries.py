@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from paytide.jobs import detection, models
 from paytide.operators import anomalies, reports, robust
 from paytide.operators.analyses import zscore_anomalies
-from paytide.operators.series import MONTH_KEY, in_market_ranges, series_metrics
+from paytide.operators.series import MONTH_KEY, series_metrics
 from paytide.operators.zscores import MARGIN
 from paytide.session import scratch_folder, stage
 from paytide.sources.feeds import read_feed
@@ -24,14 +24,13 @@ def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def detect_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each market's months, flagged by its own isolation forest, with z-scores, as saved."""
     store = detection.detect_in_series(_series(spark, data_dir), scratch_folder(spark, "anomalies"))
-    return store.read(detection.SCORED_MONTHS)
+    return store.read(detection.SCORED_MONTHS).drop("mean_growth")
 
 
 def anomaly_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flagged months for a risk team, with direction and known cause, by market and month."""
-    series = series_metrics(in_market_ranges(read_feed(spark, data_dir, "monthly_figures")))
-    scored = anomalies.detect_anomalies(anomalies.anomaly_features(series))
-    return reports.anomaly_report(scored, _events(spark, data_dir)).orderBy(MONTH_KEY)
+    # Sorting samples its input first, which would grow every forest twice unless it is staged.
+    return stage(reports.anomaly_report(_detected(spark, data_dir), _events(spark, data_dir))).orderBy(MONTH_KEY)
 
 
 def anomaly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +40,7 @@ def anomaly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def anomaly_chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data of the anomaly chart: volume, growth, its mean, bar classes and labels."""
-    return reports.anomaly_chart_series(_detected(spark, data_dir))
+    return reports.anomaly_chart_series(_detected(spark, data_dir, "volume_mn"))
 
 
 def explain_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +50,7 @@ def explain_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detector_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the z-score and the forest agree in each month, beside the known events."""
-    return reports.detector_agreement(_detected(spark, data_dir), _zscores(spark, data_dir), _events(spark, data_dir))
+    return reports.detector_agreement(_series(spark, data_dir), _events(spark, data_dir))
 
 
 def isolation_forest_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,8 +100,9 @@ def _series(spark: SparkSession, data_dir: str) -> DataFrame:
     return series_metrics(read_feed(spark, data_dir, "monthly_figures"))
 
 
-def _detected(spark: SparkSession, data_dir: str) -> DataFrame:
-    return anomalies.detect_anomalies(anomaly_features(spark, data_dir))
+def _detected(spark: SparkSession, data_dir: str, *carried: str) -> DataFrame:
+    features = anomaly_features(spark, data_dir).select(*MONTH_KEY, *anomalies.FEATURES, *carried)
+    return anomalies.detect_anomalies(features)
 
 
 def _zscores(spark: SparkSession, data_dir: str) -> DataFrame:

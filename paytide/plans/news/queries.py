@@ -62,7 +62,7 @@ def retag_with_taxonomy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_article_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive of one row per story, after loading first the history and then the rest."""
-    articles, archive = _articles(spark, data_dir), scratch_folder(spark, "archive")
+    articles, archive = read_feed(spark, data_dir, "news_articles"), scratch_folder(spark, "archive")
     is_current = F.coalesce(F.col("scraped_at").cast("date") >= CURRENT_FROM, F.lit(False))
     news_jobs.merge_article_archive(articles.where(~is_current), archive)
     return news_jobs.merge_article_archive(articles.where(is_current), archive).read(news_jobs.STORIES)
@@ -79,7 +79,7 @@ def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _articles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_feed(spark, data_dir, "news_articles")
+    return read_documents(spark, feed_path(data_dir, "news_articles"), "news_articles")
 
 
 def _tagged(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,13 @@
 """The Spark session and the few execution helpers that jobs share."""
 
 import tempfile
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paytide.sources.filesystem import Location
@@ -21,6 +21,7 @@ def build_session(app_name: str = "paytide") -> SparkSession:
         SparkSession.builder.appName(app_name)
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()
     )
 
@@ -66,6 +67,15 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
         return [future.result() for future in futures]
 
 
+def with_columns_once(frame: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add costly columns so that they are worked out once per row, however they are used later.
+
+    Catalyst pushes a filter on a computed column below the projection, and thereby repeats the
+    computation for every mention. It does not push one through a generator, even of a single value.
+    """
+    return frame.withColumns(columns).withColumns({name: F.explode_outer(F.array(name)) for name in columns})
+
+
 def literal_table(spark: SparkSession, rows: Sequence[Sequence[object]], schema: str) -> DataFrame:
     """A few constant rows as a frame that needs no Python worker and has a known, tiny size."""
     values = F.array(*(F.struct(*(F.lit(value) for value in row)) for row in rows))

@@ -5,38 +5,45 @@ from pyspark.sql import DataFrame, SparkSession
 from paytide.schemas import FEEDS
 from paytide.sources.filesystem import Location
 
-# Parquet is split between tasks by row group, and a row group usually holds this much.
-ROW_GROUP_BYTES = 128 * 2**20
-# Less compressed input than this is not worth a task of its own.
-_TASK_BYTES = 64 * 2**10
+_KIB, _MIB = 2**10, 2**20
+# A Parquet file is split between tasks by row group, and a row group may hold this much.
+_ROW_GROUP_BYTES = 128 * _MIB
+# The least compressed input that is worth a task. Text and documents cost far more per byte.
+_TASK_BYTES = 512 * _KIB
+_TEXT_TASK_BYTES = 64 * _KIB
+_TEXT_FEEDS = ("workbook_files", "csv_files", "news_pages", "news_articles")
 
 
 def feed_path(data_dir: str, feed: str) -> str:
     return f"{data_dir.rstrip('/')}/{feed}.parquet"
 
 
+def scan_parquet(spark: SparkSession, path: str, feed: str) -> DataFrame:
+    """Parquet files with the declared schema of one of the feeds in ``schemas.FEEDS``."""
+    return spark.read.schema(FEEDS[feed]).parquet(path)
+
+
 def read_feed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
-    """One of the feeds in ``schemas.FEEDS``, with its declared schema."""
-    return spark.read.schema(FEEDS[feed]).parquet(feed_path(data_dir, feed))
+    """A feed of a data folder."""
+    return scan_parquet(spark, feed_path(data_dir, feed), feed)
 
 
-def read_optional_feed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame | None:
-    """``read_feed``, or None when the data folder has no such feed."""
-    return read_feed(spark, data_dir, feed) if Location(spark, feed_path(data_dir, feed)).exists() else None
+def has_feed(spark: SparkSession, data_dir: str, feed: str) -> bool:
+    return Location(spark, feed_path(data_dir, feed)).exists()
 
 
 def read_documents(spark: SparkSession, path: str, feed: str) -> DataFrame:
-    """A Parquet table of whole documents, such as workbooks or pages, ready for parallel decoding.
+    """A Parquet table of texts or whole files, with a unique first column, ready for parsing.
 
-    Decoding costs far more than reading. A table with fewer row groups than there are cores would
-    leave cores idle, so it is spread out; a larger one is not shuffled.
+    Parsing costs far more than reading. A table that may have fewer row groups than there are cores
+    would leave cores idle, so it is spread out; a larger one is not shuffled.
     """
-    documents = spark.read.schema(FEEDS[feed]).parquet(path)
-    size = Location(spark, path).size()
-    tasks = useful_tasks(spark, size)
-    return documents.repartition(tasks) if tasks > 1 + size // ROW_GROUP_BYTES else documents
+    documents, size = scan_parquet(spark, path, feed), Location(spark, path).size()
+    tasks = useful_tasks(spark, size, feed)
+    return documents.repartition(tasks, documents.columns[0]) if tasks > 1 + size // _ROW_GROUP_BYTES else documents
 
 
-def useful_tasks(spark: SparkSession, size: int) -> int:
-    """How many cores it is worth spreading ``size`` bytes of Parquet over."""
-    return max(1, min(spark.sparkContext.defaultParallelism, size // _TASK_BYTES))
+def useful_tasks(spark: SparkSession, size: int, feed: str) -> int:
+    """How many cores it is worth spreading ``size`` bytes of a feed over."""
+    task_bytes = _TEXT_TASK_BYTES if feed in _TEXT_FEEDS else _TASK_BYTES
+    return max(1, min(spark.sparkContext.defaultParallelism, size // task_bytes))

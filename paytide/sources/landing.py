@@ -3,10 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paytide.functions.choices import any_of
 from paytide.functions.file_names import REPORT_PATTERNS, file_name, is_report, pattern_rank
 from paytide.schemas import FEEDS
-from paytide.sources.feeds import read_documents
+from paytide.sources.feeds import read_documents, scan_parquet
 from paytide.sources.filesystem import Location
 
 IGNORED = "ignored"
@@ -32,7 +31,7 @@ def read_landing(spark: SparkSession, path: str, for_decoding: bool = True) -> D
     if is_packed(path) and for_decoding:
         return _packed_files(read_documents(spark, path, "workbook_files"))
     if is_packed(path):
-        return _packed_files(spark.read.schema(FEEDS["workbook_files"]).parquet(path))
+        return _packed_files(scan_parquet(spark, path, "workbook_files"))
     scan = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     return _loose_files(scan.load(path), path)
 
@@ -68,7 +67,7 @@ def scan_report_files(files: DataFrame) -> DataFrame:
 
 def report_files(files: DataFrame, *kinds: str) -> DataFrame:
     """The files named like a report of one of the kinds."""
-    return files.where(any_of(is_report(F.col("file_path"), kind) for kind in kinds))
+    return files.where(is_report(F.col("file_path"), *kinds))
 
 
 def _packed_files(table: DataFrame) -> DataFrame:

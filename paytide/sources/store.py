@@ -8,7 +8,7 @@ lists what a retention policy may expire. A folder takes one writer at a time.
 
 import json
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial, reduce
@@ -24,15 +24,20 @@ from paytide.sources.formats import read_files, write_files
 
 # Beyond this many folders of upserts, a table is rewritten as one so that reads stay cheap.
 MAX_UPSERT_FOLDERS = 32
+# Merging in more new rows than this share of a table costs more than rewriting the table.
+REWRITE_SHARE = 0.2
+
+Measures = dict[str, Any]
 
 
 @dataclass(frozen=True)
 class _Table:
-    """Where a table's rows are: ``folders``, overridden per ``key`` by ``upserts``, newest last."""
+    """A table is the ``rows`` in its ``folders``, overridden per ``key`` by ``upserts``, newest last."""
 
     schema: dict
-    file_format: str
-    folders: list[str]
+    file_format: str = "parquet"
+    folders: list[str] = field(default_factory=list)
+    rows: int = 0
     key: list[str] = field(default_factory=list)
     upserts: list[str] = field(default_factory=list)
 
@@ -73,22 +78,22 @@ class Snapshot:
             return rows
         marked = StructType(list(schema)).add("_cleared", "boolean")
         upserts = (
-            scan([folder], marked).withColumn("_age", F.lit(age))
-            for age, folder in enumerate(reversed(table.upserts))
+            scan([folder], marked).withColumn("_order", F.lit(order)) for order, folder in enumerate(table.upserts)
         )
-        changes = wanted(reduce(DataFrame.unionByName, upserts))
-        newest = changes.withColumn(
-            "_rank", F.rank().over(Window.partitionBy(*table.key).orderBy("_age"))
-        ).where((F.col("_rank") == 1) & ~F.col("_cleared"))
+        changes = newest = wanted(reduce(DataFrame.unionByName, upserts))
+        if len(table.upserts) > 1:
+            last = F.max("_order").over(Window.partitionBy(*table.key))
+            newest = changes.withColumn("_last", last).where("_order = _last")
         untouched = _filter_by_keys(rows, changes.select(*table.key), "left_anti")
-        return untouched.unionByName(newest.select(*schema.names))
+        return untouched.unionByName(newest.where("NOT _cleared").select(*schema.names))
+
+    def read_rejected(self, name: str) -> DataFrame:
+        """The rows that ``replace_checked`` kept out of a table, each with its ``reject_reason``."""
+        return self.read(f"rejected_{name}").select("rejection.*")
 
     def with_stored(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """``rows``, together with those stored rows, if any, that share a key with one of them."""
-        if name not in self:
-            return rows
-        stored = self.read(name, matching=rows.select(*key).distinct())
-        return rows.union(stored.select(*rows.columns))
+        """``rows``, together with the stored rows that share a key with one of them."""
+        return rows.union(self.read(name, matching=rows.select(*key).distinct()).select(*rows.columns))
 
     def _table(self, name: str) -> _Table:
         if name not in self._tables:
@@ -100,7 +105,15 @@ class Snapshot:
 
 
 class Draft(Snapshot):
-    """The next version while it is being written. Only its own reads see the changes."""
+    """The next version while it is being written. Only its own reads see the changes.
+
+    Where a method takes ``measures``, those aggregates are taken while writing, at no extra pass,
+    and returned by name together with the count of ``rows``.
+    """
+
+    def create(self, name: str, schema: StructType) -> None:
+        """Declare an empty table."""
+        self._tables[name] = _Table(schema.jsonValue())
 
     def replace(
         self,
@@ -110,32 +123,39 @@ class Draft(Snapshot):
         partition_by: Sequence[str] = (),
         unless_empty: bool = False,
         measures: Sequence[Column] = (),
-    ) -> dict[str, Any]:
-        """Make ``rows`` the whole table, and return ``rows`` (their count) and other measures.
+    ) -> Measures:
+        """Make ``rows`` the whole table. With ``unless_empty``, no rows leave an existing one alone."""
+        folder, measured = self._write(name, rows, file_format, partition_by, measures)
+        if measured["rows"] or not unless_empty or name not in self:
+            self._tables[name] = _Table(rows.schema.jsonValue(), file_format, [folder], measured["rows"])
+        return measured
+
+    def replace_checked(self, name: str, checked: DataFrame, measures: Sequence[Column] = ()) -> Measures:
+        """Replace a table and its quarantine, ``rejected_<name>``, in one pass over ``checked``.
 
-        The measures are aggregates taken while writing, at no extra pass. With ``unless_empty``,
-        an empty frame leaves an existing table as it is.
+        Rows whose ``rejection`` is null make up the table. The others are counted as ``rejected``, and
+        ``read_rejected`` returns their evidence.
         """
-        observation = Observation()
-        observed = rows.observe(observation, F.count("*").alias("rows"), *measures)
-        folder = self._write(name, observed, file_format, partition_by)
-        measured = observation.get
-        if measured["rows"] or not unless_empty or name not in self:
-            self._tables[name] = _Table(rows.schema.jsonValue(), file_format, [folder])
+        routed = checked.withColumn("outcome", F.when(F.isnull("rejection"), "accepted").otherwise("rejected"))
+        rejections = F.count("rejection").alias("rejected")
+        folder, measured = self._write(name, routed, "parquet", ["outcome"], [rejections, *measures])
+        measured["rows"] -= measured["rejected"]
+        for table, outcome, part, count in (
+            (name, "accepted", checked.drop("rejection"), measured["rows"]),
+            (f"rejected_{name}", "rejected", checked.select("rejection"), measured["rejected"]),
+        ):
+            folders = [f"{folder}/outcome={outcome}"] if count else []
+            self._tables[table] = _Table(part.schema.jsonValue(), folders=folders, rows=count)
         return measured
 
-    def append(self, name: str, rows: DataFrame) -> int:
-        """Add rows to a table, creating it if need be, and return their count."""
-        earlier = self._tables.get(name)
-        added = self.replace(name, rows, unless_empty=True)["rows"]
-        if earlier and added:
-            folders = earlier.folders + self._tables[name].folders
-            self._tables[name] = replace(earlier, folders=folders)
-        return added
-
-    def upsert(
-        self, name: str, rows: DataFrame, key: Sequence[str], cleared: DataFrame | None = None
-    ) -> None:
+    def append(self, name: str, rows: DataFrame) -> None:
+        """Add rows to a table, creating it if need be."""
+        table = self._tables.get(name, _Table(rows.schema.jsonValue()))
+        folder, measured = self._write(name, rows)
+        folders = [*table.folders, folder] if measured["rows"] else table.folders
+        self._tables[name] = replace(table, folders=folders, rows=table.rows + measured["rows"])
+
+    def upsert(self, name: str, rows: DataFrame, key: Sequence[str], cleared: DataFrame | None = None) -> None:
         """Let ``rows`` replace all stored rows with the same key, writing only the change.
 
         Keys listed in ``cleared`` lose their stored rows even if ``rows`` has none for them.
@@ -148,17 +168,36 @@ class Draft(Snapshot):
             markers = cleared.select(*key, F.lit(True).alias("_cleared"))
             change = change.unionByName(markers, allowMissingColumns=True)
         table = self._tables[name]
-        upserts = [*table.upserts, self._write(name, change, table.file_format)]
-        self._tables[name] = replace(table, key=list(key), upserts=upserts)
-        if len(upserts) > MAX_UPSERT_FOLDERS:
-            self.replace(name, self.read(name))
+        folder, measured = self._write(name, change, table.file_format)
+        if measured["rows"]:
+            self._tables[name] = replace(table, key=list(key), upserts=[*table.upserts, folder])
+        if len(self._tables[name].upserts) > MAX_UPSERT_FOLDERS:
+            self.replace(name, self.read(name), table.file_format)
+
+    def merge(self, name: str, rows: DataFrame, key: Sequence[str], combine: Callable[[DataFrame], DataFrame]) -> None:
+        """Fold ``rows`` into a table. ``combine`` turns the old and new rows of keys into what they hold now.
+
+        A small load touches only its own keys, and a large one rewrites the table in a single pass.
+        """
+        if name not in self:
+            self.replace(name, combine(rows))
+        elif rows.count() > REWRITE_SHARE * self._tables[name].rows:
+            self.replace(name, combine(rows.union(self.read(name).select(*rows.columns))))
+        else:
+            self.upsert(name, combine(self.with_stored(name, rows, key)), key)
 
     def _write(
-        self, name: str, rows: DataFrame, file_format: str, partition_by: Sequence[str] = ()
-    ) -> str:
-        folder = f"{name}/{uuid.uuid4().hex}"
-        write_files(rows, f"{self.root}/{folder}", file_format, partition_by)
-        return folder
+        self,
+        name: str,
+        rows: DataFrame,
+        file_format: str = "parquet",
+        partition_by: Sequence[str] = (),
+        measures: Sequence[Column] = (),
+    ) -> tuple[str, Measures]:
+        folder, observation = f"{name}/{uuid.uuid4().hex}", Observation()
+        observed = rows.observe(observation, F.count("*").alias("rows"), *measures)
+        write_files(observed, f"{self.root}/{folder}", file_format, partition_by)
+        return folder, observation.get
 
 
 class Store(Snapshot):
@@ -188,11 +227,9 @@ class Store(Snapshot):
 
     def superseded(self) -> list[str]:
         """The data folders that the latest version does not use. Ask while no job is writing."""
-        unused = []
-        for name in self.names():
-            folder, current = Location(self.spark, f"{self.root}/{name}"), set(self.paths(name))
-            unused += sorted({f"{folder.path}/{entry}" for entry in folder.names()} - current)
-        return unused
+        used = {tuple(path.split("/")[:2]) for table in self._tables.values() for path in table.folders + table.upserts}
+        written = [(name, entry) for name in self.names() for entry in Location(self.spark, f"{self.root}/{name}").names()]
+        return [f"{self.root}/{name}/{entry}" for name, entry in written if (name, entry) not in used]
 
 
 def publish(root: str, tables: Mapping[str, DataFrame], file_format: str = "parquet") -> Store:
@@ -203,8 +240,12 @@ def publish(root: str, tables: Mapping[str, DataFrame], file_format: str = "parq
     return store
 
 
+def rejection(*evidence: str) -> Column:
+    """The column that ``replace_checked`` routes by: the evidence of rows with a ``reject_reason``."""
+    return F.when(F.isnotnull("reject_reason"), F.struct(*evidence)).alias("rejection")
+
+
 def _filter_by_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     """A semi or anti join on all columns of ``keys`` in which null equals null."""
-    renamed = keys.select(*(F.col(name).alias(f"_key_{name}") for name in keys.columns))
-    same = [F.col(name).eqNullSafe(F.col(f"_key_{name}")) for name in keys.columns]
-    return rows.join(renamed, same, how)
+    renamed = keys.toDF(*(f"_key_{name}" for name in keys.columns))
+    return rows.join(renamed, [F.equal_null(name, f"_key_{name}") for name in keys.columns], how)

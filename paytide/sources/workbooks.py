@@ -17,6 +17,7 @@ _GRID_SCHEMA = """
     file_path string, market_id bigint, sheet_index int, sheet_name string, is_active boolean,
     row_no int, cells array<string>, error string"""
 _ROWS_PER_BATCH = 20_000
+_WHOLE_PART_BYTES = 2**20
 _LAST_COLUMN = 16_384
 
 # What a damaged archive, damaged XML or a dangling reference inside either can raise.
@@ -102,7 +103,10 @@ def _workbook_rows(content: bytes) -> Iterator[SheetRow]:
 
 
 def _elements(archive: zipfile.ZipFile, part: str, tag: str) -> Iterator[Element]:
-    """Stream a part's elements of one kind, so that a long sheet is never held as a whole tree."""
+    """A part's elements of one kind. A large part is streamed rather than held as a whole tree."""
+    if archive.getinfo(part).file_size <= _WHOLE_PART_BYTES:
+        yield from ElementTree.fromstring(archive.read(part)).iter(tag)
+        return
     with archive.open(part) as xml:
         for _, element in ElementTree.iterparse(xml):
             if element.tag == tag:

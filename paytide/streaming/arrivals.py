@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paytide.schemas import FEEDS
 from paytide.session import scratch_folder
-from paytide.sources.feeds import ROW_GROUP_BYTES, feed_path, read_feed, useful_tasks
+from paytide.sources.feeds import feed_path, read_feed, scan_parquet, useful_tasks
 from paytide.sources.filesystem import Location
 
 
@@ -16,12 +16,16 @@ def stream_feed(spark: SparkSession, folder: str, feed: str, files_per_batch: in
 
 
 def replay_feed(spark: SparkSession, data_dir: str, feed: str, batches: int = 3) -> DataFrame:
-    """All rows of a stored feed as a stream of several batches, in no particular order.
+    """All rows of a stored feed as a stream of several batches, to backfill a streaming job.
 
-    A replay backfills a new streaming job, and rehearses it against late and scattered arrivals.
+    A feed of many files is streamed where it lies. One with too few is first copied into smaller
+    files in scratch storage, without a shuffle.
     """
-    batch_bytes = Location(spark, feed_path(data_dir, feed)).size() // batches
-    files_per_batch = max(useful_tasks(spark, batch_bytes), math.ceil(batch_bytes / ROW_GROUP_BYTES))
-    folder = f"{scratch_folder(spark, 'replay')}/{feed}"
-    read_feed(spark, data_dir, feed).repartition(batches * files_per_batch).write.parquet(folder)
-    return stream_feed(spark, folder, feed, files_per_batch)
+    folder, rows = feed_path(data_dir, feed), read_feed(spark, data_dir, feed)
+    if len(rows.inputFiles()) < batches:
+        files = batches * useful_tasks(spark, Location(spark, folder).size() // batches, feed)
+        folder = f"{scratch_folder(spark, 'replay')}/{feed}"
+        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / files)).parquet(folder)
+    files = len(scan_parquet(spark, folder, feed).inputFiles())
+    per_batch = math.ceil(files / batches) if files >= batches**2 else max(1, files // batches)
+    return stream_feed(spark, folder, feed, per_batch)

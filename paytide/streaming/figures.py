@@ -1,7 +1,7 @@
 """Streams that keep published figures current: workbooks, revisions and system shares.
 
-Each batch is merged with the stored rows of the markets or months that it names, and only those
-are written again. The outcome depends on what has arrived, never on when or in which batch.
+Each batch is merged with the stored rows of the markets or months that it names. The outcome
+depends on what has arrived, never on when or in which batch.
 """
 
 from functools import partial
@@ -36,12 +36,10 @@ def ingest_workbooks(files: DataFrame, location: str, interval: str | None = Non
 
     def apply_batch(batch: DataFrame, draft: Draft) -> None:
         with cached(batch) as decoded, cached(sheets.read_monthly_sheets(decoded)) as rows:
-            reports = sheets.usable_rows(rows)
-            master = series_metrics(sheets.first_reports(draft.with_stored(LIVE_MASTER, reports, MARKET)))
             run_together(
                 draft.spark,
                 [
-                    partial(draft.upsert, LIVE_MASTER, master, MARKET),
+                    partial(draft.merge, LIVE_MASTER, sheets.usable_rows(rows), MARKET, _first_reports_with_growth),
                     partial(draft.append, REJECTED_SHEET_ROWS, sheets.rejected_rows(rows)),
                     partial(draft.append, UNREADABLE_FILES, unreadable_files(decoded)),
                 ],
@@ -67,12 +65,10 @@ def upsert_revisions(
         publish(location, {LIVE_FIGURES: revisions.as_unrevised(first_figures.select(*MONTH_KEY, *FIGURES))})
 
     def apply_batch(batch: DataFrame, draft: Draft) -> None:
-        stored = draft.read(LIVE_FIGURES, matching=batch.select(*MONTH_KEY).distinct())
-        newer = revisions.newer_than_stored(revisions.latest_revisions(batch), stored)
         run_together(
             draft.spark,
             [
-                partial(draft.upsert, LIVE_FIGURES, newer, MONTH_KEY),
+                partial(draft.merge, LIVE_FIGURES, batch, MONTH_KEY, revisions.latest_revisions),
                 partial(draft.upsert, REJECTED_REVISIONS, revisions.undated_revisions(batch), ["revision_id"]),
             ],
         )
@@ -89,18 +85,27 @@ def track_system_shares(figures: DataFrame, location: str, interval: str | None
     """Maintain ``live_system_panel``: a late system corrects its month's shares and ranks."""
 
     def apply_batch(batch: DataFrame, draft: Draft) -> None:
-        months = draft.with_stored(LIVE_PANEL, batch.where(counts_in_shares()), MONTH_KEY)
-        panel = market_share(months).select(
-            *batch.columns,
-            *SHARES,
-            descending_rank("volume_mn", MONTH_KEY).alias("volume_rank"),
-            F.count("*").over(Window.partitionBy(*MONTH_KEY)).cast("int").alias("systems_reported"),
-        )
         reason = F.when(F.isnull("report_month"), "no_month").otherwise("unknown_system")
         rejected = batch.where(~counts_in_shares()).withColumn("reject_reason", reason)
         run_together(
             draft.spark,
-            [partial(draft.upsert, LIVE_PANEL, panel, MONTH_KEY), partial(draft.append, REJECTED_SYSTEM_ROWS, rejected)],
+            [
+                partial(draft.merge, LIVE_PANEL, batch.where(counts_in_shares()), MONTH_KEY, _shares_and_ranks),
+                partial(draft.append, REJECTED_SYSTEM_ROWS, rejected),
+            ],
         )
 
     return start_stream(figures, location, apply_batch, interval)
+
+
+def _first_reports_with_growth(reports: DataFrame) -> DataFrame:
+    return series_metrics(sheets.first_reports(reports))
+
+
+def _shares_and_ranks(figures: DataFrame) -> DataFrame:
+    return market_share(figures).select(
+        *figures.columns,
+        *SHARES,
+        descending_rank("volume_mn", MONTH_KEY).alias("volume_rank"),
+        F.count("*").over(Window.partitionBy(*MONTH_KEY)).cast("int").alias("systems_reported"),
+    )

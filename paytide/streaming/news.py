@@ -33,15 +33,17 @@ def follow_fraud_news(
                 .groupBy(*_DAY_KEY)
                 .agg(F.count("*").alias("article_count"), F.count_distinct("page_id").alias("page_count"))
             )
-            counts = (
-                draft.with_stored(DAILY_COUNTS, added, _DAY_KEY)
-                .groupBy(*_DAY_KEY)
-                .agg(F.sum("article_count").alias("article_count"), F.sum("page_count").alias("page_count"))
-            )
             run_together(
                 draft.spark,
-                [partial(draft.append, LIVE_ARTICLES, articles), partial(draft.upsert, DAILY_COUNTS, counts, _DAY_KEY)],
+                [
+                    partial(draft.append, LIVE_ARTICLES, articles),
+                    partial(draft.merge, DAILY_COUNTS, added, _DAY_KEY, _add_up),
+                ],
             )
 
     articles = page_articles(parse_pages(pages, ARTICLE_PAGE_COLUMNS, layout))
     return start_stream(articles, location, apply_batch, interval)
+
+
+def _add_up(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(*_DAY_KEY).agg(*(F.sum(name).alias(name) for name in ("article_count", "page_count")))

@@ -5,6 +5,7 @@ not finish. The store publishes a batch's changes and its number in one step, so
 repeated after it was published is recognised and changes nothing.
 """
 
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
@@ -21,6 +22,8 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# Streams that start side by side must not undo each other's settings.
+_STARTING = threading.Lock()
 
 
 def start_stream(
@@ -50,7 +53,7 @@ def start_stream(
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(apply_once).outputMode(output_mode).trigger(**trigger)
-    with _defaults(spark, _STATE_DEFAULTS):
+    with _STARTING, _defaults(spark, _STATE_DEFAULTS):
         return writer.option("checkpointLocation", f"{store.root}/_checkpoint").start()
 
 

@@ -49,7 +49,7 @@ def test_a_bad_monthly_record_is_quarantined_and_costs_no_other(spark, tmp_path)
 
     accepted = ("monthly/a b.csv", 9000000001, date(2025, 3, 4), None, Decimal("-1.01"), None)
     assert_same_rows(store.read(imports.MONTHLY_RECORDS), [accepted] * 2)
-    assert_same_rows(store.read("rejected_monthly_records").select("record", "reject_reason"), refused.items())
+    assert_same_rows(store.read_rejected(imports.MONTHLY_RECORDS).select("record", "reject_reason"), refused.items())
     assert store.notes[imports.MONTHLY_RECORDS] == {"accepted": 2, "rejected": len(refused)}
 
 
@@ -68,7 +68,7 @@ def test_news_columns_are_matched_per_file(spark, tmp_path):
             ("news/b.csv", "c\\", None, "/c", "own label", None, None),
         ],
     )
-    reasons = column(store.read("rejected_news_records"), "reject_reason", "record_no")
+    reasons = column(store.read_rejected(imports.NEWS_RECORDS), "reject_reason", "record_no")
     assert reasons == ["missing_headline", "field_count"]
 
 

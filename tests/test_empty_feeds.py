@@ -3,6 +3,7 @@
 import pytest
 
 from paytide.plans.catalog import named_queries
+from tests.support.background import started_ahead
 from tests.support.builders import write_data_folder
 
 QUERIES = named_queries()
@@ -18,10 +19,12 @@ FIXED_ROWS = {
 
 
 @pytest.fixture(scope="module")
-def empty_dir(spark, tmp_path_factory) -> str:
-    return write_data_folder(tmp_path_factory.mktemp("empty"), {})
+def results(request, spark, tmp_path_factory):
+    empty_dir = write_data_folder(tmp_path_factory.mktemp("empty"), {})
+    with started_ahead(request, lambda name: QUERIES[name](spark, empty_dir).collect()) as futures:
+        yield futures
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_runs_on_empty_feeds(spark, empty_dir, name):
-    assert len(QUERIES[name](spark, empty_dir).collect()) == FIXED_ROWS.get(name, 0)
+def test_query_runs_on_empty_feeds(request, results, name):
+    assert len(results[request.node.name].result()) == FIXED_ROWS.get(name, 0)

@@ -4,6 +4,7 @@ import pytest
 
 from paytide.plans.catalog import named_queries, sql_definitions
 from tests.support.awkward import awkward_feeds
+from tests.support.background import started_ahead
 from tests.support.builders import write_data_folder
 from tests.support.compare import assert_same_rows, run_sql
 
@@ -23,17 +24,25 @@ ORDERS = {
 
 
 @pytest.fixture(scope="module")
-def awkward_dir(spark, tmp_path_factory) -> str:
-    return write_data_folder(tmp_path_factory.mktemp("awkward"), awkward_feeds())
+def data_dirs(spark, sample_dir, tmp_path_factory) -> dict[str, str]:
+    return {"sample": sample_dir, "awkward": write_data_folder(tmp_path_factory.mktemp("awkward"), awkward_feeds())}
 
 
-@pytest.mark.parametrize("data_set", ["sample_dir", "awkward_dir"])
+@pytest.fixture(scope="module")
+def results(request, spark, data_dirs):
+    def run(name: str, data_set: str):
+        result = QUERIES[name](spark, data_dirs[data_set])
+        return result, result.collect()
+
+    with started_ahead(request, run) as futures:
+        yield futures
+
+
+@pytest.mark.parametrize("data_set", ["sample", "awkward"])
 @pytest.mark.parametrize("name", DEFINITIONS)
-def test_query_matches_its_definition(spark, request, name, data_set):
-    data_dir = request.getfixturevalue(data_set)
-    columns, expected = run_sql(data_dir, DEFINITIONS[name])
-    result = QUERIES[name](spark, data_dir)
-    rows = result.collect()
+def test_query_matches_its_definition(request, results, data_dirs, name, data_set):
+    columns, expected = run_sql(data_dirs[data_set], DEFINITIONS[name])
+    result, rows = results[request.node.name].result()
 
     assert expected
     assert result.columns == columns

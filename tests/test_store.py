@@ -82,6 +82,16 @@ def test_upserts_replace_insert_and_clear_by_key(spark, tmp_path, monkeypatch, f
     assert len(reopened.paths("pairs")) <= 1 + folders_allowed
 
 
+@pytest.mark.parametrize(("loaded", "folders"), [(1, 2), (9, 1)])
+def test_a_small_merge_writes_its_keys_and_a_large_one_the_table(spark, tmp_path, loaded, folders):
+    store = publish(str(tmp_path), {"pairs": frame(spark, [(str(at), 1) for at in range(10)], PAIRS)})
+    with store.revise() as draft:
+        rows = frame(spark, [(str(at), 2) for at in range(loaded)], PAIRS)
+        draft.merge("pairs", rows, ["name"], lambda both: both.groupBy("name").agg(F.bit_or("number").alias("number")))
+    assert_same_rows(store.read("pairs"), [(str(at), 3 if at < loaded else 1) for at in range(10)])
+    assert len(store.paths("pairs")) == folders
+
+
 def test_staged_rows_lie_in_the_shared_folder_and_are_not_recomputed(spark):
     staged = stage(spark.range(5).select(F.current_timestamp().cast("string").alias("now")))
     shared = Path(scratch_folder(spark, "test").removeprefix("file:")).parent

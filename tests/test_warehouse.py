@@ -55,7 +55,7 @@ def test_rows_that_do_not_fit_are_quarantined_with_a_reason(spark, tmp_path):
         warehouse.NEWS_FACT: ["no_headline", "source_too_long"],
     }
     for fact, expected in reasons.items():
-        assert sorted(row.reject_reason for row in store.read(f"rejected_{fact}").collect()) == expected
+        assert sorted(row.reject_reason for row in store.read_rejected(fact).collect()) == expected
     assert store.notes[warehouse.SYSTEMS_FACT] == {"rows": 2, "rejected": 3, "no_date_key": 1}
     assert store.read(warehouse.SYSTEMS_FACT).dropna(subset="created_at").select("id").distinct().count() == 2
 
@@ -96,7 +96,7 @@ def test_a_stopped_refresh_resumes_without_redoing_finished_stages(
 
     inputs = feed_path(sample_dir, "workbook_files"), feed_path(sample_dir, "news_pages")
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
-        patched.setattr(warehouse, "key_violations", stop)
+        patched.setattr(warehouse, "verify_keys", stop)
         refresh.full_refresh(spark, *inputs, str(tmp_path))
     assert versions() == [1, 1, 0, 0]
 

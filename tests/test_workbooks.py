@@ -57,6 +57,11 @@ def test_every_way_to_store_a_cell_is_read(spark):
     assert_same_rows(decode(spark, content), expected)
 
 
+def test_a_long_sheet_is_read_to_its_end(spark):
+    rows = decode(spark, workbook({"Data": [[number] for number in range(40_000)]})).select("row_no", "cells")
+    assert_same_rows(rows, [(number + 1, [str(number)]) for number in range(40_000)])
+
+
 def test_a_file_that_fails_halfway_gives_only_its_error_row(spark):
     content = raw_workbook({"Good": "<row><c><v>1</v></c></row>", "Bad": '<row><c t="s"><v>5</v></c></row>'})
     assert_same_rows(decode(spark, content), [(None, None, None, None, None, "unreadable")])
