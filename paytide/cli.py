@@ -110,7 +110,8 @@ def build_parser() -> argparse.ArgumentParser:
             if parameter.default is parameter.empty:
                 options.add_argument(name, choices=choices.get(name))
             else:
-                options.add_argument(f"--{name.replace('_', '-')}", default=parameter.default, choices=choices.get(name))
+                flag = "--" + name.replace("_", "-")
+                options.add_argument(flag, default=parameter.default, choices=choices.get(name))
     return parser
 
 

@@ -1,21 +1,22 @@
 """Cleaning: from a landing folder of workbooks to the monthly and payment-system masters.
 
-Masters are saved as CSV, and whatever was refused is saved beside them with a reason. A run that
-finds nothing for a master leaves the earlier one in place.
+Masters are saved as CSV. Beside them lie the typed rows that they were built from, which trace any
+figure to its file, and whatever was refused, with a reason. A run that finds nothing for a master
+leaves the earlier one in place.
 """
 
 import logging
+from collections.abc import Callable
 from functools import partial
-from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paytide.functions.file_names import REPORT_PATTERNS, is_report
 from paytide.operators import sheets
-from paytide.session import cached, run_together, stage
-from paytide.sources.landing import read_landing, report_files, scan_report_files
-from paytide.sources.store import Draft, Store
+from paytide.session import run_together, stage
+from paytide.sources.landing import read_landing, read_reports, scan_report_files
+from paytide.sources.store import Draft, Store, rejection
 from paytide.sources.workbooks import workbook_cells
 
 logger = logging.getLogger(__name__)
@@ -23,13 +24,13 @@ logger = logging.getLogger(__name__)
 MONTHLY_MASTER = "monthly_master"
 SYSTEMS_MASTER = "payment_systems_master"
 UNREADABLE_FILES = "unreadable_files"
-REJECTED_SHEET_ROWS = "rejected_sheet_rows"
-UNDATED_FILES = "undated_files"
+MONTHLY_ROWS = "monthly_sheet_rows"
+INDICATOR_FILES = "indicator_files"
 
 
 def list_landing(spark: SparkSession, landing: str) -> DataFrame:
     """How the cleaner sees each file of a landing folder. A kind without files is warned about."""
-    files = read_landing(spark, landing, for_decoding=False)
+    files = read_landing(spark, landing)
     counts = files.agg(*(F.count_if(is_report(F.col("file_path"), kind)) for kind in REPORT_PATTERNS)).first()
     for (kind, patterns), count in zip(REPORT_PATTERNS.items(), counts):
         if not count:
@@ -39,7 +40,7 @@ def list_landing(spark: SparkSession, landing: str) -> DataFrame:
 
 def clean_workbooks(spark: SparkSession, landing: str, output: str) -> Store:
     """Decode the reports in ``landing`` once, and publish both masters in ``output``."""
-    decoded = stage(workbook_cells(report_files(read_landing(spark, landing), *REPORT_PATTERNS)))
+    decoded = stage(workbook_cells(read_reports(spark, landing)))
     grid = decoded.where(F.isnull("error"))
     store = Store(spark, output)
     with store.revise() as draft:
@@ -76,37 +77,29 @@ def unreadable_files(decoded: DataFrame) -> DataFrame:
 
 
 def _write_monthly_master(draft: Draft, grid: DataFrame) -> None:
-    with cached(sheets.read_monthly_sheets(grid)) as rows:
-        _write_master(draft, MONTHLY_MASTER, sheets.monthly_master(rows), REJECTED_SHEET_ROWS, sheets.rejected_rows(rows))
+    _write_master(draft, MONTHLY_ROWS, sheets.checked_monthly_rows(grid), MONTHLY_MASTER, sheets.monthly_master)
 
 
 def _write_systems_master(draft: Draft, grid: DataFrame) -> None:
     systems = F.sort_array(F.collect_set("payment_system")).alias("systems")
-    with cached(sheets.indicator_files(grid)) as files:
-        master = sheets.payment_systems_master(files)
-        _write_master(draft, SYSTEMS_MASTER, master, UNDATED_FILES, sheets.undated_files(files), systems)
+    files = sheets.indicator_files(grid)
+    _write_master(draft, INDICATOR_FILES, files, SYSTEMS_MASTER, sheets.payment_systems_master, systems)
 
 
 def _write_master(
-    draft: Draft, name: str, master: DataFrame, rejects_name: str, rejects: DataFrame, *more: Column
+    draft: Draft, source: str, checked: DataFrame, name: str, build: Callable[[DataFrame], DataFrame], *more: Column
 ) -> None:
-    """Write a master and its rejects, and note what the master covers under its name."""
+    """Store the typed ``source`` rows with their quarantine, build the master from them, and report on it."""
+    counts = draft.replace_checked(source, checked.select("*", rejection(*checked.columns)).drop("reject_reason"))
     coverage = [
         F.size(F.collect_set("report_month")).alias("months"),
         F.min("report_month").cast("string").alias("first_month"),
         F.max("report_month").cast("string").alias("last_month"),
         *more,
     ]
-    kept, refused = run_together(
-        draft.spark,
-        [
-            partial(draft.replace, name, master, "csv", unless_empty=True, measures=coverage),
-            partial(draft.replace, rejects_name, rejects),
-        ],
-    )
-    report: dict[str, Any] = {**kept, "rejected": refused["rows"]}
-    draft.notes[name] = report
+    kept = draft.replace(name, build(draft.read(source)), "csv", unless_empty=True, measures=coverage)
+    draft.notes[name] = {**kept, "rejected": counts["rejected"]}
     if kept["rows"]:
-        logger.info("%s: %s", name, report)
+        logger.info("%s: %s", name, draft.notes[name])
     else:
         logger.warning("%s: nothing usable was found, so any earlier output stays.", name)

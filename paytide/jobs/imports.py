@@ -39,7 +39,8 @@ def load_csv_masters(spark: SparkSession, monthly: str, systems: str, articles:
 
     has_news = articles is not None and Location(spark, articles).exists()
     news = read_headed_csv(spark, articles, multi_line=True) if has_news else None
-    return load_warehouse(master(monthly, MONTHLY_MASTER_COLUMNS), master(systems, SYSTEMS_MASTER_COLUMNS), news, location)
+    series, panel = master(monthly, MONTHLY_MASTER_COLUMNS), master(systems, SYSTEMS_MASTER_COLUMNS)
+    return load_warehouse(series, panel, news, location)
 
 
 def _publish(records: DataFrame, name: str, output: str) -> Store:

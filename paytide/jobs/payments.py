@@ -12,7 +12,8 @@ PARTICIPANT_SKETCHES = "participant_sketches"
 
 def save_rollup(payments: DataFrame, output: str) -> Store:
     """Publish the monthly figures, and quarantine the payments that have no time."""
-    return publish(output, {MONTHLY_ROLLUP: rollup_transactions(payments), REJECTED_PAYMENTS: untimed_payments(payments)})
+    tables = {MONTHLY_ROLLUP: rollup_transactions(payments), REJECTED_PAYMENTS: untimed_payments(payments)}
+    return publish(output, tables)
 
 
 def save_participant_sketches(payments: DataFrame, output: str) -> Store:

@@ -28,9 +28,13 @@ _MONTH = ("report_month",)
 
 ANALYSES = {
     "growth_timeline": Analysis(read_series, analyses.growth_timeline, _MONTH, "fy_cumulative_volume_mn"),
-    "market_share_ranking": Analysis(read_panel, analyses.market_share_ranking, (*_MONTH, "volume_rank"), "volume_rank"),
+    "market_share_ranking": Analysis(
+        read_panel, analyses.market_share_ranking, (*_MONTH, "volume_rank"), "volume_rank"
+    ),
     "zscore_anomalies": Analysis(read_series, analyses.zscore_anomalies, _MONTH, "abs(z_score)"),
-    "fiscal_year_summary": Analysis(read_series, analyses.fiscal_year_summary, ("financial_year",), "fyoy_volume_growth_pct"),
+    "fiscal_year_summary": Analysis(
+        read_series, analyses.fiscal_year_summary, ("financial_year",), "fyoy_volume_growth_pct"
+    ),
     "dominance_trend": Analysis(read_panel, analyses.dominance_trend, _MONTH, "total_retail_volume_mn"),
     "ticket_size_trend": Analysis(read_series, analyses.ticket_size_trend, _MONTH, "rolling_3m_avg_txn_value"),
 }

@@ -1,7 +1,7 @@
 """Exporting the tables of PDF reports as CSV.
 
-A folder per table would mean millions of tiny files. Tables are instead spread over a fixed number
-of shards by a hash of their name, so fetching one by name reads a single shard.
+A folder per table would mean millions of tiny files. Tables are instead spread over shards of
+bounded size by a hash of their name, so fetching one by name reads a single shard.
 """
 
 import logging
@@ -20,8 +20,9 @@ TABLE_CELLS = "table_cells"
 FILES_WITHOUT_TABLES = "files_without_tables"
 
 
-def export_tables(tables: DataFrame, output: str, shards: int = 16) -> Store:
+def export_tables(tables: DataFrame, output: str, tables_per_shard: int = 100_000) -> Store:
     """Publish the cells of each report's usable tables, and list the reports that have none."""
+    shards = max(tables.sparkSession.sparkContext.defaultParallelism, tables.count() // tables_per_shard)
     kept = report_tables.kept_tables(tables).withColumn("shard", _shard(F.col("table_name"), shards))
     cells = report_tables.promote_table_headers(kept.hint("rebalance", "shard"))
     audit = report_tables.extractor_fallback_audit(tables)

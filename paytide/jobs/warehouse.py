@@ -26,7 +26,11 @@ logger = logging.getLogger(__name__)
 DATES, SYSTEMS = "dim_date", "dim_payment_system"
 MONTHLY_FACT, SYSTEMS_FACT, NEWS_FACT = FACTS = ("fact_upi_monthly", "fact_payment_systems", "fact_news_sentiment")
 
-_FACT_KEYS = {MONTHLY_FACT: ("market_id", "date_id"), SYSTEMS_FACT: ("market_id", "date_id", "system_id"), NEWS_FACT: ()}
+_FACT_KEYS = {
+    MONTHLY_FACT: ("market_id", "date_id"),
+    SYSTEMS_FACT: ("market_id", "date_id", "system_id"),
+    NEWS_FACT: (),
+}
 
 
 class ConstraintViolation(ValueError):
@@ -125,6 +129,16 @@ def table_row_counts(warehouse: Snapshot) -> DataFrame:
     )
 
 
+def reject_counts(warehouse: Snapshot) -> DataFrame:
+    """The quarantined rows of each loaded fact, counted by the first rule that they broke."""
+    reasons = (
+        warehouse.read_rejected(fact).select(F.lit(fact).alias("table_name"), "reject_reason")
+        for fact in FACTS
+        if fact in warehouse.notes
+    )
+    return reduce(DataFrame.union, reasons).groupBy("table_name", "reject_reason").agg(F.count("*").alias("row_count"))
+
+
 def read_series(warehouse: Snapshot) -> DataFrame:
     """The stored monthly fact, joined to its calendar."""
     return star.join_fact_date(warehouse.read(MONTHLY_FACT), warehouse.read(DATES))
@@ -132,12 +146,12 @@ def read_series(warehouse: Snapshot) -> DataFrame:
 
 def read_panel(warehouse: Snapshot) -> DataFrame:
     """The stored payment-system fact, joined to both dimensions."""
-    return star.join_star(*(warehouse.read(name) for name in (SYSTEMS_FACT, DATES, SYSTEMS)))
+    return star.join_star(*map(warehouse.read, (SYSTEMS_FACT, DATES, SYSTEMS)))
 
 
 def read_drill_across(warehouse: Snapshot) -> DataFrame:
     """All five tables as one wide table with a row per payment-system fact."""
-    return star.drill_across(*(warehouse.read(name) for name in (SYSTEMS_FACT, MONTHLY_FACT, NEWS_FACT, DATES, SYSTEMS)))
+    return star.drill_across(*map(warehouse.read, (SYSTEMS_FACT, MONTHLY_FACT, NEWS_FACT, DATES, SYSTEMS)))
 
 
 def _write_fact(draft: Draft, fact: str, checked: DataFrame) -> None:

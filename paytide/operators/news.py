@@ -44,7 +44,8 @@ def page_articles(parsed_pages: DataFrame) -> DataFrame:
 
 def fraud_type_counts(tagged: DataFrame) -> DataFrame:
     """The number of articles of each fraud type, largest first."""
-    counts = tagged.where(F.col("fraud_type") != NOT_FRAUD).groupBy("fraud_type").agg(F.count("*").alias("article_count"))
+    fraud = tagged.where(F.col("fraud_type") != NOT_FRAUD)
+    counts = fraud.groupBy("fraud_type").agg(F.count("*").alias("article_count"))
     return counts.withColumn("count_rank", descending_rank("article_count", ())).orderBy("count_rank", "fraud_type")
 
 

@@ -49,7 +49,8 @@ def cluster_mixes(
     if not len(points):
         return mixes.withColumns({"cluster_no": F.lit(0), "distance": F.lit(0.0)}), []
     random = np.random.default_rng(seed)
-    _, start = min((_weighted_kmeans(points, weights, groups, random) for _ in range(_RESTARTS)), key=lambda run: run[0])
+    runs = [_weighted_kmeans(points, weights, groups, random) for _ in range(_RESTARTS)]
+    _, start = min(runs, key=lambda run: run[0])
 
     centres = start.tolist()
     summary = _summarise(mixes, centres, centres)

@@ -9,6 +9,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from paytide.session import stage
+
 # A bucket spans about 0.003% of 1 + |value|, so even values up to 10^12 fill under a million.
 _BUCKETS_PER_LOG_UNIT = 2**15
 
@@ -44,7 +46,7 @@ def exact_percentiles(
         return (rank >= F.col("before")) & (rank < F.col("before") + F.col("rows"))
 
     ranks = F.array(*(edge(position(p)) for p in fractions.values() for edge in (F.floor, F.ceil)))
-    wanted = (
+    wanted = stage(
         values.groupBy(*by, "bucket")
         .agg(F.sum("rows").alias("rows"))
         .withColumns({"before": rows_before(by, "bucket"), "total": F.sum("rows").over(Window.partitionBy(*by))})

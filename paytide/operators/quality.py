@@ -17,7 +17,7 @@ from paytide.operators.constraints import (
     max_length,
     not_null,
 )
-from paytide.operators.series import GROWTH, MARKET, Keys, series_metrics
+from paytide.operators.series import GROWTH, MARKET, Keys, by_month, series_metrics
 from paytide.operators.star import MAX_LABEL_LENGTH, dim_date
 from paytide.schemas import WAREHOUSE
 
@@ -99,3 +99,22 @@ def reconcile_sources(monthly_figures: DataFrame, system_figures: DataFrame, key
             status.alias("status"),
         )
     )
+
+
+def unit_slip_suspects(figures: DataFrame, keys: Keys = MARKET) -> DataFrame:
+    """Figures that were probably sent in the wrong unit, such as lakhs for millions.
+
+    Such a figure is off by the same power of ten from the nearest positive figures on both sides,
+    which sets it apart from a real change of level. ``suggested`` undoes that power.
+    """
+    figure = F.col("reported")
+    months = by_month([*keys, "figure"])
+    before, after = (F.rint(F.log10(figure / neighbour(figure).over(months))) for neighbour in (F.lag, F.lead))
+    return (
+        figures.unpivot([*keys, "report_month"], ["volume_mn", "value_cr"], "figure", "reported")
+        .where(figure > 0)
+        .withColumn("reported", figure.cast("double"))
+        .withColumn("power_of_ten", F.when(before == after, before.cast("int")))
+        .where(F.col("power_of_ten") != 0)
+        .withColumn("suggested", figure / F.pow(10, "power_of_ten"))
+    )

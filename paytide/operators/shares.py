@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paytide.functions.fiscal import APRIL, fiscal_quarter, fiscal_start_year, fiscal_year_label, month_index
-from paytide.functions.numeric import hundredths, percent_of, round_measure
+from paytide.functions.numeric import average_ticket, hundredths, percent_of, round_measure
 from paytide.functions.systems import SYSTEM_NAMES, is_tracked, system_category, system_id
 from paytide.operators.series import MARKET, Keys
 
@@ -55,6 +55,27 @@ def share_shift(panel: DataFrame, keys: Keys = MARKET) -> DataFrame:
     )
 
 
+def count_value_contrast(figures: DataFrame) -> DataFrame:
+    """Each system's share of the country's payments and of their value, per financial year.
+
+    The two differ by orders of magnitude, and the system's average ticket says why.
+    """
+    volume, value = F.col("volume_mn"), F.col("value_cr")
+    year = Window.partitionBy("financial_year")
+    return (
+        figures.where(counts_in_shares())
+        .groupBy(fiscal_year_label(F.col("report_month")).alias("financial_year"), "payment_system")
+        .agg(F.sum(volume).alias("volume_mn"), F.sum(value).alias("value_cr"))
+        .withColumns(
+            {
+                "share_of_volume_pct": percent_of(volume, F.sum(volume).over(year)),
+                "share_of_value_pct": percent_of(value, F.sum(value).over(year)),
+                "avg_txn_value_rs": average_ticket(value, volume),
+            }
+        )
+    )
+
+
 def fiscal_subtotals(figures: DataFrame) -> DataFrame:
     """Totals over all markets by year or quarter, for all systems, each category and each system.
 
@@ -63,11 +84,12 @@ def fiscal_subtotals(figures: DataFrame) -> DataFrame:
     the cells it reported. It counts towards every subtotal that shares a bit with it.
     """
     month, system = F.col("report_month"), F.col("payment_system")
+    cell_number = fiscal_quarter(month) * len(SYSTEM_NAMES) - system_id(system)
     cells = figures.where(counts_in_shares()).withColumns(
         {
             "year": fiscal_start_year(month),
             "quarter": fiscal_quarter(month),
-            "bit": F.call_function("shiftleft", F.lit(1), fiscal_quarter(month) * len(SYSTEM_NAMES) - system_id(system)),
+            "bit": F.call_function("shiftleft", F.lit(1), cell_number),
         }
     )
     sums = [F.sum(name).alias(name) for name in ("volume_mn", "value_cr")]
@@ -83,9 +105,11 @@ def fiscal_subtotals(figures: DataFrame) -> DataFrame:
         .groupingSets(groupings, *groupings[-1])
         .agg(*sums, F.bit_or("bit").alias("covered"))
     )
-    patterns = cells.groupBy("year", "market_id").agg(F.bit_or("bit").alias("reported")).groupBy("year", "reported").count()
+    market_years = cells.groupBy("year", "market_id").agg(F.bit_or("bit").alias("reported"))
     return (
-        patterns.join(F.broadcast(fifty_per_year), "year")
+        market_years.groupBy("year", "reported")
+        .count()
+        .join(F.broadcast(fifty_per_year), "year")
         .where("covered & reported != 0")
         .groupBy(*fifty_per_year.columns)
         .agg(F.sum("count").alias("market_count"))

@@ -19,7 +19,7 @@ from paytide.functions.parsing import (
 )
 from paytide.functions.systems import SYSTEM_NAMES
 from paytide.operators.picking import keep_first
-from paytide.operators.series import FIGURES, series_metrics
+from paytide.operators.series import FIGURES, MONTH_KEY, series_metrics
 from paytide.operators.shares import SHARES, market_share
 from paytide.session import with_columns_once
 
@@ -83,19 +83,19 @@ def read_monthly_sheets(grid: DataFrame) -> DataFrame:
     )
 
 
-def usable_rows(sheet_rows: DataFrame) -> DataFrame:
-    """The rows of ``read_monthly_sheets`` that are ``ok``."""
-    return sheet_rows.where(F.col("status") == OK).drop("status")
+def checked_monthly_rows(grid: DataFrame) -> DataFrame:
+    """``read_monthly_sheets`` with a ``reject_reason``, null for usable rows, in place of the status."""
+    return read_monthly_sheets(grid).withColumn("reject_reason", F.nullif("status", F.lit(OK))).drop("status")
 
 
-def rejected_rows(sheet_rows: DataFrame) -> DataFrame:
-    """The other rows of ``read_monthly_sheets``, with their status as ``reject_reason``."""
-    return sheet_rows.where(F.col("status") != OK).withColumnRenamed("status", "reject_reason")
+def usable(checked: DataFrame) -> DataFrame:
+    """The checked rows or files that have no ``reject_reason``."""
+    return checked.where(F.isnull("reject_reason")).drop("reject_reason")
 
 
-def first_reports(usable: DataFrame) -> DataFrame:
+def first_reports(usable_rows: DataFrame) -> DataFrame:
     """One row per market and month: where workbooks overlap, the first by path and row wins."""
-    return keep_first(usable, ["market_id", "report_month"], ["file_path", "row_no"])
+    return keep_first(usable_rows, MONTH_KEY, ["file_path", "row_no"])
 
 
 def round_figures(series: DataFrame) -> DataFrame:
@@ -103,25 +103,21 @@ def round_figures(series: DataFrame) -> DataFrame:
     return series.withColumns({name: round_measure(F.col(name)) for name in ("volume_mn", "value_cr")})
 
 
-def monthly_master(sheet_rows: DataFrame) -> DataFrame:
-    """One clean series per market from the result of ``read_monthly_sheets``."""
-    figures = first_reports(usable_rows(sheet_rows)).select("market_id", "report_month", *FIGURES)
+def monthly_master(usable_rows: DataFrame) -> DataFrame:
+    """One clean series per market from the usable rows of monthly sheets."""
+    figures = first_reports(usable_rows).select(*MONTH_KEY, *FIGURES)
     return round_figures(series_metrics(figures))
 
 
-def report_overlap_conflicts(sheet_rows: DataFrame) -> DataFrame:
+def report_overlap_conflicts(usable_rows: DataFrame) -> DataFrame:
     """The months that are reported more than once, the copy that wins, and how far they differ."""
-    versions = (
-        usable_rows(sheet_rows)
-        .groupBy("market_id", "report_month")
-        .agg(
-            F.count("*").alias("copies"),
-            F.count_distinct("file_path").alias("file_count"),
-            F.count_distinct(F.struct(*FIGURES)).alias("versions"),
-            F.min(F.struct("file_path", "row_no", "volume_mn")).alias("kept"),
-            F.min("volume_mn").alias("min_volume_mn"),
-            F.max("volume_mn").alias("max_volume_mn"),
-        )
+    versions = usable_rows.groupBy(MONTH_KEY).agg(
+        F.count("*").alias("copies"),
+        F.count_distinct("file_path").alias("file_count"),
+        F.count_distinct(F.struct(*FIGURES)).alias("versions"),
+        F.min(F.struct("file_path", "row_no", "volume_mn")).alias("kept"),
+        F.min("volume_mn").alias("min_volume_mn"),
+        F.max("volume_mn").alias("max_volume_mn"),
     )
     return versions.where(F.col("copies") > 1).select(
         "market_id",
@@ -136,7 +132,7 @@ def report_overlap_conflicts(sheet_rows: DataFrame) -> DataFrame:
 
 
 def indicator_files(grid: DataFrame, cards_by_label: bool = False) -> DataFrame:
-    """One row per indicator workbook: its month, and the labelled rows it holds as ``matches``.
+    """One row per indicator workbook: its month or a ``reject_reason``, and its labelled rows as ``matches``.
 
     The month comes from the name of the first sheet and the figures from the active one. Only the
     first sixty rows count, which also bounds ``matches``. Publishers have renumbered the two card
@@ -149,6 +145,7 @@ def indicator_files(grid: DataFrame, cards_by_label: bool = False) -> DataFrame:
     rows = with_columns_once(texts, {name: parse_number(F.col(name)) for name in figure_cells})
     match = F.when(counts, F.struct("row_no", system.alias("payment_system"), *figure_cells))
     files = _dated_files(rows, F.sort_array(F.collect_set(match)).alias("matches"))
+    files = files.withColumn("reject_reason", F.when(F.isnull("report_month"), "bad_sheet_month"))
     return files if cards_by_label else files.withColumn("matches", _cards_by_position(F.col("matches")))
 
 
@@ -163,23 +160,12 @@ def extract_labelled_rows(files: DataFrame) -> DataFrame:
     )
 
 
-def undated_files(files: DataFrame) -> DataFrame:
-    """The ``indicator_files`` whose first sheet names no month."""
-    return files.where(F.isnull("report_month")).select(
-        "file_path", "market_id", "month_label", F.lit("bad_sheet_month").alias("reject_reason")
-    )
-
-
-def payment_systems_master(files: DataFrame) -> DataFrame:
-    """Six rows with shares per market and month, from the first of its ``indicator_files``.
+def payment_systems_master(usable_files: DataFrame) -> DataFrame:
+    """Six rows with shares per market and month, from the first of its usable ``indicator_files``.
 
     That file wins whole: a system it lacks stays null even if a later file has it.
     """
-    winners = keep_first(
-        files.where(F.isnotnull("report_month")),
-        ["market_id", "report_month"],
-        [pattern_rank(F.col("file_path"), SYSTEMS), "file_path"],
-    )
+    winners = keep_first(usable_files, MONTH_KEY, [pattern_rank(F.col("file_path"), SYSTEMS), "file_path"])
     identity = ["market_id", "report_month", "month_label", "payment_system"]
     panel = (
         winners.withColumn("payment_system", F.explode(F.lit(list(SYSTEM_NAMES))))

@@ -32,7 +32,8 @@ class Draws(NamedTuple):
     def at_depth(self, depth: int) -> "Draws":
         """The draws of one depth, in slot order."""
         numbers = slice(2**depth, 2 ** (depth + 1))
-        return Draws(self.feature_order[:, :, numbers].reshape(len(self.feature_order), -1), self.cut[:, numbers].ravel())
+        order = self.feature_order[:, :, numbers]
+        return Draws(order.reshape(len(order), -1), self.cut[:, numbers].ravel())
 
 
 def depth_limit(sample_size: int) -> int:
@@ -49,7 +50,8 @@ def expected_path(size: np.ndarray | int) -> np.ndarray:
 def make_draws(trees: int, sample_size: int, features: int, seed: int) -> Draws:
     random = np.random.default_rng(seed)
     nodes = 2 ** depth_limit(sample_size)
-    return Draws(random.random((features, trees, nodes)).argsort(axis=0).astype(np.int16), random.random((trees, nodes)))
+    feature_order = random.random((features, trees, nodes)).argsort(axis=0).astype(np.int16)
+    return Draws(feature_order, random.random((trees, nodes)))
 
 
 def draw_samples(rows: int, trees: int, sample_size: int, seed: int) -> np.ndarray:

@@ -9,8 +9,7 @@ from paytide.operators.series import FIGURES, METRICS, MONTH_KEY
 from paytide.operators.shares import SHARES
 from paytide.session import scratch_folder
 from paytide.sources import workbooks
-from paytide.sources.feeds import feed_path, read_feed
-from paytide.sources.landing import read_landing
+from paytide.sources.feeds import feed_path, read_documents, read_feed
 
 
 def scan_report_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,7 +19,7 @@ def scan_report_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def workbook_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed file decoded into rows of cell text, with one error row per damaged file."""
-    return workbooks.workbook_cells(read_landing(spark, feed_path(data_dir, "workbook_files")))
+    return workbooks.workbook_cells(read_documents(spark, feed_path(data_dir, "workbook_files"), "workbook_files"))
 
 
 def read_monthly_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +34,8 @@ def extract_labelled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_overlap_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The months that overlapping workbooks give more than once, and the copy that is kept."""
-    return sheets.report_overlap_conflicts(read_monthly_sheets(spark, data_dir))
+    rows = sheets.checked_monthly_rows(read_feed(spark, data_dir, "sheet_rows"))
+    return sheets.report_overlap_conflicts(sheets.usable(rows))
 
 
 def report_layout_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +58,9 @@ def payment_systems_master(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_workbook_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both masters, cleaned from raw workbooks, saved, and read back as one stacked table."""
     store = cleaning.clean_workbooks(spark, feed_path(data_dir, "workbook_files"), scratch_folder(spark, "clean"))
-    monthly = store.read(cleaning.MONTHLY_MASTER).withColumns({"dataset": F.lit("monthly"), "payment_system": F.lit("UPI")})
+    monthly = store.read(cleaning.MONTHLY_MASTER).withColumns(
+        {"dataset": F.lit("monthly"), "payment_system": F.lit("UPI")}
+    )
     systems = store.read(cleaning.SYSTEMS_MASTER).withColumn("dataset", F.lit("systems"))
     return monthly.unionByName(systems, allowMissingColumns=True).select(
         "dataset", *MONTH_KEY, "payment_system", "month_label", *FIGURES, *METRICS, "financial_year", *SHARES

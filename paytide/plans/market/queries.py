@@ -31,6 +31,11 @@ def share_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     return shares.share_shift(shares.market_share(_figures(spark, data_dir).repartition("market_id")))
 
 
+def count_value_contrast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each system's country-wide share by count against its share by value, per financial year."""
+    return shares.count_value_contrast(_figures(spark, data_dir))
+
+
 def fiscal_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals by financial year, quarter, category and system, with their subtotals."""
     return shares.fiscal_subtotals(_figures(spark, data_dir))

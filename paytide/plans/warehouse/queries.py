@@ -34,6 +34,11 @@ def load_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.table_row_counts(_load(spark, data_dir, *warehouse.FACTS))
 
 
+def warehouse_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why a load left rows out: the quarantined rows of each fact, counted by reason."""
+    return warehouse.reject_counts(_load(spark, data_dir, *warehouse.FACTS))
+
+
 def star_drill_across(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored warehouse as one wide table, with a row per market, month and system."""
     return warehouse.read_drill_across(_load(spark, data_dir, *warehouse.FACTS))
@@ -60,8 +65,9 @@ def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coverage_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each feed covers for each market: rows, months present and missing, and systems."""
-    monthly, systems = _figures(spark, data_dir)
-    return quality.coverage_profile(monthly, "monthly_figures").union(quality.coverage_profile(systems, "system_figures"))
+    feeds = ("monthly_figures", "system_figures")
+    monthly, systems = (quality.coverage_profile(read_feed(spark, data_dir, feed), feed) for feed in feeds)
+    return monthly.union(systems)
 
 
 def reconcile_sources(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,6 +75,11 @@ def reconcile_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.reconcile_sources(*_figures(spark, data_dir))
 
 
+def unit_slip_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly figures that are a power of ten off from both neighbours, with a suggested value."""
+    return quality.unit_slip_suspects(read_feed(spark, data_dir, "monthly_figures"))
+
+
 def _figures(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_feed(spark, data_dir, "monthly_figures"), read_feed(spark, data_dir, "system_figures")
 

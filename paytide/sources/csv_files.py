@@ -20,7 +20,7 @@ from paytide.functions.parsing import (
 from paytide.session import literal_table
 from paytide.sources.feeds import read_documents
 from paytide.sources.filesystem import Location
-from paytide.sources.landing import is_packed, relative_path
+from paytide.sources.landing import is_packed, relative_path, scan_binary_files
 
 # The fields of a monthly file, by position: name, accepted text and type.
 MONTHLY_FIELDS = (
@@ -48,8 +48,7 @@ def read_csv_files(spark: SparkSession, path: str, dataset: str) -> DataFrame:
     if is_packed(path):
         files = read_documents(spark, path, "csv_files").where(F.col("dataset") == dataset)
         return files.select("file_path", "content")
-    scan = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.csv")
-    return scan.load(folder).select(
+    return scan_binary_files(spark, folder, "*.csv").select(
         relative_path(spark, path).alias("file_path"),
         F.make_valid_utf8(F.col("content").cast("string")).alias("content"),
     )

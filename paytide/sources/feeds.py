@@ -6,12 +6,11 @@ from paytide.schemas import FEEDS
 from paytide.sources.filesystem import Location
 
 _KIB, _MIB = 2**10, 2**20
-# A Parquet file is split between tasks by row group, and a row group may hold this much.
-_ROW_GROUP_BYTES = 128 * _MIB
 # The least compressed input that is worth a task. Text and documents cost far more per byte.
 _TASK_BYTES = 512 * _KIB
 _TEXT_TASK_BYTES = 64 * _KIB
-_TEXT_FEEDS = ("workbook_files", "csv_files", "news_pages", "news_articles")
+# The text feeds, with the size per core below which parsing them repays a shuffle.
+_SPREAD_BELOW = {"workbook_files": 64 * _MIB, "news_pages": 64 * _MIB, "csv_files": 8 * _MIB, "news_articles": 2 * _MIB}
 
 
 def feed_path(data_dir: str, feed: str) -> str:
@@ -35,15 +34,16 @@ def has_feed(spark: SparkSession, data_dir: str, feed: str) -> bool:
 def read_documents(spark: SparkSession, path: str, feed: str) -> DataFrame:
     """A Parquet table of texts or whole files, with a unique first column, ready for parsing.
 
-    Parsing costs far more than reading. A table that may have fewer row groups than there are cores
-    would leave cores idle, so it is spread out; a larger one is not shuffled.
+    Parsing costs far more than reading, and a small table has too few row groups to occupy all
+    cores, so it is spread out. A large one is not shuffled.
     """
     documents, size = scan_parquet(spark, path, feed), Location(spark, path).size()
     tasks = useful_tasks(spark, size, feed)
-    return documents.repartition(tasks, documents.columns[0]) if tasks > 1 + size // _ROW_GROUP_BYTES else documents
+    is_small = size < tasks * _SPREAD_BELOW[feed]
+    return documents.repartition(tasks, documents.columns[0]) if tasks > 1 and is_small else documents
 
 
 def useful_tasks(spark: SparkSession, size: int, feed: str) -> int:
     """How many cores it is worth spreading ``size`` bytes of a feed over."""
-    task_bytes = _TEXT_TASK_BYTES if feed in _TEXT_FEEDS else _TASK_BYTES
+    task_bytes = _TEXT_TASK_BYTES if feed in _SPREAD_BELOW else _TASK_BYTES
     return max(1, min(spark.sparkContext.defaultParallelism, size // task_bytes))

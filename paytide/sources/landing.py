@@ -23,17 +23,28 @@ def is_packed(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 
 
-def read_landing(spark: SparkSession, path: str, for_decoding: bool = True) -> DataFrame:
+def read_landing(spark: SparkSession, path: str) -> DataFrame:
     """The files of a landing folder as ``file_path``, ``market_id``, ``size_bytes``, ``content``.
 
     A loose file belongs to the market named by the first all-digit folder in its relative path.
+    Spark's file scan passes over loose files that are empty or hidden.
     """
-    if is_packed(path) and for_decoding:
-        return _packed_files(read_documents(spark, path, "workbook_files"))
     if is_packed(path):
         return _packed_files(scan_parquet(spark, path, "workbook_files"))
-    scan = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    return _loose_files(scan.load(path), path)
+    return _loose_files(scan_binary_files(spark, path), path)
+
+
+def read_reports(spark: SparkSession, path: str) -> DataFrame:
+    """The files of a landing folder that are named like a report, ready for decoding."""
+    if is_packed(path):
+        return report_files(read_documents(spark, path, "workbook_files"), *REPORT_PATTERNS)
+    patterns = ",".join(pattern for patterns in REPORT_PATTERNS.values() for pattern in patterns)
+    return _loose_files(scan_binary_files(spark, path, f"{{{patterns}}}"), path)
+
+
+def scan_binary_files(spark: SparkSession, folder: str, names: str = "*") -> DataFrame:
+    """The files anywhere below a folder whose name matches a glob. Others are never opened."""
+    return spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=names).load(folder)
 
 
 def stream_landing(spark: SparkSession, path: str, files_per_batch: int) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paytide.operators.report_tables import FALLBACK, PRIMARY
 from paytide.schemas import FEEDS
-from paytide.sources.landing import relative_path
+from paytide.sources.landing import relative_path, scan_binary_files
 
 # Takes a file's bytes, and yields the page number (if known), index and rows of each table.
 Extractor = Callable[[bytes], Iterable[tuple[int | None, int, list | None]]]
@@ -65,7 +65,7 @@ def extract_pdf_tables(
                 tables = pa.array(list(tables_in(path.as_py(), content.as_py())), _TABLE)
                 yield pa.RecordBatch.from_struct_array(tables)
 
-    scan = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.pdf").load(folder)
+    scan = scan_binary_files(spark, folder, "*.pdf")
     files = scan.select(relative_path(spark, folder).alias("source_file"), "content")
     return files.mapInArrow(extract, FEEDS["report_tables"])
 

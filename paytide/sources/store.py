@@ -227,9 +227,12 @@ class Store(Snapshot):
 
     def superseded(self) -> list[str]:
         """The data folders that the latest version does not use. Ask while no job is writing."""
-        used = {tuple(path.split("/")[:2]) for table in self._tables.values() for path in table.folders + table.upserts}
-        written = [(name, entry) for name in self.names() for entry in Location(self.spark, f"{self.root}/{name}").names()]
-        return [f"{self.root}/{name}/{entry}" for name, entry in written if (name, entry) not in used]
+        current = (path for table in self._tables.values() for path in table.folders + table.upserts)
+        used, unused = {path.partition("/outcome=")[0] for path in current}, []
+        for name in self.names():
+            folder = Location(self.spark, f"{self.root}/{name}")
+            unused += [f"{folder.path}/{entry}" for entry in folder.names() if f"{name}/{entry}" not in used]
+        return unused
 
 
 def publish(root: str, tables: Mapping[str, DataFrame], file_format: str = "parquet") -> Store:

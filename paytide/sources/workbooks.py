@@ -25,6 +25,7 @@ _DAMAGE = (
     zipfile.BadZipFile,
     zlib.error,
     ElementTree.ParseError,
+    ArithmeticError,
     EOFError,
     LookupError,
     OSError,
@@ -80,6 +81,8 @@ def _grid_batch(files: pa.RecordBatch, rows: list[tuple]) -> pa.RecordBatch:
 def _workbook_rows(content: bytes) -> Iterator[SheetRow]:
     """The rows of all tabs, in tab order, which need not be the order of the archive's parts."""
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
+        if any(part.compress_type not in (zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED) for part in archive.infolist()):
+            raise ValueError("a compression method that xlsx does not allow")
         book = ElementTree.fromstring(archive.read("xl/workbook.xml"))
         ns = book.tag.removesuffix("workbook")
         parts, shared = {}, []

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from paytide.functions.file_names import MONTHLY
-from paytide.jobs.cleaning import REJECTED_SHEET_ROWS, UNREADABLE_FILES, unreadable_files
+from paytide.jobs.cleaning import UNREADABLE_FILES, unreadable_files
 from paytide.jobs.revisions import REJECTED_REVISIONS
 from paytide.operators import revisions, sheets
 from paytide.operators.series import FIGURES, MARKET, MONTH_KEY, descending_rank, series_metrics
@@ -25,6 +25,7 @@ from paytide.streaming.runner import start_stream
 LIVE_MASTER = "live_monthly_master"
 LIVE_FIGURES = "live_monthly_figures"
 LIVE_PANEL = "live_system_panel"
+REJECTED_SHEET_ROWS = "rejected_sheet_rows"
 REJECTED_SYSTEM_ROWS = "rejected_system_rows"
 
 
@@ -35,12 +36,12 @@ def ingest_workbooks(files: DataFrame, location: str, interval: str | None = Non
     """
 
     def apply_batch(batch: DataFrame, draft: Draft) -> None:
-        with cached(batch) as decoded, cached(sheets.read_monthly_sheets(decoded)) as rows:
+        with cached(batch) as decoded, cached(sheets.checked_monthly_rows(decoded)) as rows:
             run_together(
                 draft.spark,
                 [
-                    partial(draft.merge, LIVE_MASTER, sheets.usable_rows(rows), MARKET, _first_reports_with_growth),
-                    partial(draft.append, REJECTED_SHEET_ROWS, sheets.rejected_rows(rows)),
+                    partial(draft.merge, LIVE_MASTER, sheets.usable(rows), MARKET, _first_reports_with_growth),
+                    partial(draft.append, REJECTED_SHEET_ROWS, rows.dropna(subset="reject_reason")),
                     partial(draft.append, UNREADABLE_FILES, unreadable_files(decoded)),
                 ],
             )

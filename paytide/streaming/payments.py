@@ -1,5 +1,8 @@
 """Month-to-date totals from a stream of payments."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,8 +22,8 @@ def roll_up_payments(payments: DataFrame, location: str, interval: str | None =
     the stored table, and writes only the totals that it moved.
     """
     timed = with_report_month(payments)
-    new_payments = timed.select(*ROLLUP_KEY, "payment_id", "amount_rs").dropDuplicates(["payment_id"])
-    new_banks = timed.select(*ROLLUP_KEY, "bank_code").dropDuplicates()
+    new_payments = _thinned(timed.select(*ROLLUP_KEY, "payment_id", "amount_rs")).dropDuplicates(["payment_id"])
+    new_banks = _thinned(timed.select(*ROLLUP_KEY, "bank_code")).dropDuplicates()
     totals = (
         new_payments.unionByName(new_banks, allowMissingColumns=True)
         .groupBy(*ROLLUP_KEY)
@@ -35,3 +38,17 @@ def roll_up_payments(payments: DataFrame, location: str, interval: str | None =
         draft.upsert(LIVE_ROLLUP, moved, ROLLUP_KEY)
 
     return start_stream(totals, location, apply_batch, interval, output_mode="update")
+
+
+def _thinned(rows: DataFrame) -> DataFrame:
+    """Drop the repeats within each Arrow batch, before the shuffle.
+
+    A streaming ``dropDuplicates`` combines nothing on the way, so every copy of a much-repeated
+    payment, and every payment of a dominant bank, would otherwise go to one task.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in map(pa.table, batches):
+            yield from batch.group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)

@@ -57,7 +57,7 @@ def decoded_dir(decoded_sample, tmp_path_factory) -> str:
 def sample_articles(spark, sample_dir) -> list[tuple]:
     """The tagged articles of the sample pages, extracted by brute force."""
     return [
-        (page.page_id, card_no, headline, date_text, url, brute_force.fraud_type(headline), page.source, page.fetched_at)
+        (page.page_id, card_no, headline, printed, url, brute_force.fraud_type(headline), page.source, page.fetched_at)
         for page in read_feed(spark, sample_dir, "news_pages").where("http_status < 400").collect()
-        for card_no, headline, url, date_text in brute_force.page_articles(page.html, page.source)
+        for card_no, headline, url, printed in brute_force.page_articles(page.html, page.source)
     ]

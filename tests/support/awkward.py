@@ -1,6 +1,7 @@
 """A made-up data set in which the unusual is common: nulls, zeros, negatives, ties and repeats."""
 
 from datetime import datetime, timedelta
+from itertools import product
 from random import Random
 
 from paytide.functions.systems import SYSTEM_NAMES
@@ -88,7 +89,8 @@ def _sheet_rows(random: Random) -> list[tuple]:
     for number in range(40):
         path = f"{pick('aZé')}{number}/{pick(['upi_Monthly.xlsx', 'x upi Monthly 2.xlsx', 'UPI_Monthly.xlsx'])}"
         body = [
-            [pick(_MONTHS), *(pick(_NUMBERS) for _ in range(pick([1, *[3] * 30, 4])))] for _ in range(random.randrange(7))
+            [pick(_MONTHS), *(pick(_NUMBERS) for _ in range(pick([1, *[3] * 30, 4])))]
+            for _ in range(random.randrange(7))
         ]
         header = MONTHLY_HEADER[: pick([3, 4, 4, 4])]
         rows += [(path, number % 4, 0, "Data", True, at, cells) for at, cells in enumerate([header, *body], 1)]
@@ -117,6 +119,6 @@ def _report_tables(random: Random) -> list[tuple]:
         ]
         return pick([None, [], *[[header, *body]] * 6])
 
-    places = [(kind, page, index) for kind in ("primary", "fallback", "x") for page in (None, 1, 2) for index in (0, 300)]
+    places = list(product(("primary", "fallback", "x"), (None, 1, 2), (0, 300)))
     names = ["A b.pdf", "a_b.pdf", "x.pdf.pdf", "y.PDF", "É/z=1.pdf", *(f"{number}.pdf" for number in range(20))]
     return [(name, *place, table()) for name in names for place in random.sample(places, pick([1, 3, 12]))]

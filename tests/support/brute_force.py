@@ -106,8 +106,8 @@ def workbook_rows(content: bytes | None) -> list[tuple]:
                     is_shared = cell.getAttribute("t") == "s"
                     cells[ord(cell.getAttribute("r")[0]) - ord("A")] = shared[int(value)] if is_shared else value
             if cells:
-                listed = [cells.get(at) for at in range(max(cells) + 1)]
-                rows.append((index, tab.getAttribute("name"), index == active, int(row.getAttribute("r")), listed, None))
+                number, listed = int(row.getAttribute("r")), [cells.get(at) for at in range(max(cells) + 1)]
+                rows.append((index, tab.getAttribute("name"), index == active, number, listed, None))
     return rows
 
 

@@ -13,7 +13,8 @@ from tests.support.compare import assert_same_rows
 def test_single_market_masters_go_all_the_way_to_a_report(spark, tmp_path, capsys):
     # Made-up masters without a market column, in which October 2023 stands out.
     header = "report_month,banks_live,volume_mn,value_cr,volume_mom_pct,value_mom_pct,avg_txn_value_rs,volume_yoy_pct"
-    months = [f"{month(at)},9,100,900,{80 if at == 6 else at % 3},{40 if at == 6 else at % 2},90,NaN" for at in range(8)]
+    months = [f"{month(at)},9,100,900,{at % 3},{at % 2},90,NaN" for at in range(8)]
+    months[6] = "2023-10-01,9,100,900,80,40,90,NaN"
     files = {
         "monthly.csv": "\n".join([header, *months]),
         "systems.csv": "report_month,payment_system,volume_mn,value_cr\n2023-04-01,UPI,1,2",
@@ -31,11 +32,13 @@ def test_single_market_masters_go_all_the_way_to_a_report(spark, tmp_path, capsy
     run("describe @reports")
 
     news = Store(spark, f"{tmp_path}/warehouse").read("fact_news_sentiment")
-    assert_same_rows(news.select("date_id", "headline", "fraud_type", "article_url"), [(2, "Two\nlines", "not_fraud", "/a")])
+    stored = news.select("date_id", "headline", "fraud_type", "article_url")
+    assert_same_rows(stored, [(2, "Two\nlines", "not_fraud", "/a")])
     [flagged] = Store(spark, f"{tmp_path}/reports").read("anomaly_report").collect()
     assert (flagged.month_label, flagged.volume_mom_text) == ("October 2023", "+80.00%")
     assert flagged.context.startswith("Festival season")
-    assert list(json.loads(capsys.readouterr().out)["tables"]) == ["anomaly_chart_series", "anomaly_report", "anomaly_summary"]
+    described = json.loads(capsys.readouterr().out)
+    assert list(described["tables"]) == ["anomaly_chart_series", "anomaly_report", "anomaly_summary"]
 
 
 def test_a_named_query_is_published(spark, sample_dir, tmp_path):

@@ -59,7 +59,8 @@ def test_ticket_quantiles_are_near_their_rank(mixed_payments):
 
 def test_merged_sketches_count_a_years_payers_once(mixed_payments):
     seen = defaultdict(lambda: (set(), set()))
-    for row in mixed_payments.dropna(subset="paid_at").withColumn("year", fiscal_year_label(F.col("paid_at"))).collect():
+    timed = mixed_payments.dropna(subset="paid_at").withColumn("year", fiscal_year_label(F.col("paid_at")))
+    for row in timed.collect():
         for period in (None, row.paid_at.date().replace(day=1)):
             payers, banks = seen[row.payment_system, row.year, period]
             payers.add(row.payer_id)
@@ -72,7 +73,8 @@ def test_merged_sketches_count_a_years_payers_once(mixed_payments):
 
 def test_yearly_thresholds_cut_off_fifteen_percent(spark, sample_dir):
     scores = defaultdict(list)
-    for year, score in contamination_flag(spark, sample_dir).select(fiscal_year_label(F.col("report_month")), "score").collect():
+    scored = contamination_flag(spark, sample_dir)
+    for year, score in scored.select(fiscal_year_label(F.col("report_month")), "score").collect():
         scores[year].append(score)
     thresholds = approx_contamination_threshold(spark, sample_dir).collect()
     assert {row.financial_year: row.row_count for row in thresholds} == {year: len(own) for year, own in scores.items()}

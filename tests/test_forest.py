@@ -29,8 +29,12 @@ def rank_correlation(first, second) -> float:
     return pd.Series(list(first)).rank().corr(pd.Series(list(second)).rank())
 
 
+def features_of(spark, rows):
+    return anomalies.anomaly_features(series_metrics(feed(spark, "monthly_figures", rows)))
+
+
 def detect(spark, rows):
-    return anomalies.detect_anomalies(anomalies.anomaly_features(series_metrics(feed(spark, "monthly_figures", rows))))
+    return anomalies.detect_anomalies(features_of(spark, rows))
 
 
 @pytest.fixture(scope="module")
@@ -109,10 +113,10 @@ def test_a_model_too_large_to_broadcast_gives_the_same_scores(spark, monkeypatch
 
 def test_payment_scores_agree_with_a_textbook_forest(spark, sample_dir):
     payments = read_feed(spark, sample_dir, "payments").dropna(subset=["paid_at", "payment_system", "amount_rs"])
-    expected = {
-        (row.payment_id, row.payment_system, row.amount_rs, row.paid_at.hour, (row.received_at - row.paid_at).total_seconds())
-        for row in payments.collect()
-    }
+    expected = set()
+    for row in payments.collect():
+        delay = (row.received_at - row.paid_at).total_seconds()
+        expected.add((row.payment_id, row.payment_system, row.amount_rs, row.paid_at.hour, delay))
     scored = payment_outlier_scores(spark, sample_dir).collect()
     assert_same_rows([row[:-1] for row in scored], expected)
     for system in ("UPI", "NEFT"):
@@ -146,7 +150,8 @@ def test_flags_and_zscores_follow_from_each_markets_rows(spark, sample_dir, dete
 
 
 def test_other_markets_and_row_order_change_no_score(spark):
-    rows = awkward_feeds()["monthly_figures"] + figure_rows(range(100, 130), market=-1) + figure_rows(range(5, 35), market=-2)
+    rows = awkward_feeds()["monthly_figures"]
+    rows += figure_rows(range(100, 130), market=-1) + figure_rows(range(5, 35), market=-2)
     together = detect(spark, rows).collect()
     alone = detect(spark, [row for row in reversed(rows) if row[0] % 2])
     assert_same_rows(alone, [row for row in together if row.market_id % 2], tolerance=0)
@@ -165,7 +170,7 @@ def test_a_planted_jump_in_value_is_flagged_and_explained(spark, length):
     values = [round(volume * random.uniform(100, 102), 2) for volume in volumes[:-1]] + [90_000]
     rows = figure_rows(volumes, values) + figure_rows(volumes, values, market=2)
 
-    explained = anomalies.explain_anomalies(anomalies.anomaly_features(series_metrics(feed(spark, "monthly_figures", rows))))
+    explained = anomalies.explain_anomalies(features_of(spark, rows))
 
     for market in (1, 2):
         leading = explained.where(F.col("market_id") == market).orderBy("anomaly_raw", "contribution_rank").take(3)
@@ -199,10 +204,12 @@ def test_summary_and_chart_follow_from_the_flags(spark, sample_dir, detected):
     summary, chart = [], []
     for market, months in detected.groupby("market_id"):
         normal = months[months.anomaly_score > 0].volume_mom_pct
-        summary.append((market, len(months), len(months) - len(normal), len(normal), normal.mean(), normal.max(), normal.min()))
+        counts = len(months), len(months) - len(normal), len(normal)
+        summary.append((market, *counts, normal.mean(), normal.max(), normal.min()))
         for row in months.itertuples():
             usual = ("Normal growth" if row.volume_mom_pct >= 0 else "Normal dip", None)
-            shown = usual if row.anomaly_score > 0 else ("Anomaly month", f"{row.report_month:%b %Y}\nZ={row.z_score + 0}")
+            flagged = ("Anomaly month", f"{row.report_month:%b %Y}\nZ={row.z_score + 0}")
+            shown = usual if row.anomaly_score > 0 else flagged
             chart.append((market, row.report_month, months.volume_mom_pct.mean(), *shown))
     assert_same_rows(queries.anomaly_summary(spark, sample_dir), summary)
     drawn = queries.anomaly_chart_series(spark, sample_dir)

@@ -47,14 +47,15 @@ def test_months_need_their_full_name_and_four_digits(apply):
 
 
 def test_sheet_names_are_not_trimmed(apply):
-    cases = {"august 2024": date(2024, 8, 1)} | dict.fromkeys(["August 2024 ", "August 2024\n", "August  2024", "Sheet1"])
+    undated = ["August 2024 ", "August 2024\n", "August  2024", "Sheet1"]
+    cases = {"august 2024": date(2024, 8, 1)} | dict.fromkeys(undated)
     assert apply(parsing.parse_sheet_month, cases, "string") == cases
 
 
 def test_printed_dates_give_their_month(apply):
     february = ["2024-02-29", "February 4, 2024", "FEB 04, 2024", "4 feb 2024", "\t29 February 2024\xa0"]
-    undated = ["2023-02-29", "2024-2-4", "2024-13-01", "Febr 4, 2024", "0 May 2024", "x 4 May 2024", "3 hours ago", "", None]
-    cases = dict.fromkeys(february, date(2024, 2, 1)) | dict.fromkeys(undated)
+    undated = ["2023-02-29", "2024-2-4", "2024-13-01", "Febr 4, 2024", "0 May 2024", "x 4 May 2024", "3 hours ago"]
+    cases = dict.fromkeys(february, date(2024, 2, 1)) | dict.fromkeys([*undated, "", None])
     assert apply(parsing.truncate_to_month, cases, "string") == cases
 
 

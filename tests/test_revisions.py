@@ -27,7 +27,13 @@ def growth(store):
 
 def test_revisions_are_counted_and_neither_repeats_nor_older_ones_change_anything(spark, location):
     messages = [message(5, 1, None), message(6, 2, 200), message(7, 5, 150), message(8, None, 1), message(9, 9, None)]
-    expected = [(month(0), None, None), (month(2), 100.0, 6), (month(3), -50.0, None), (month(4), 0.0, None), (month(5), 50.0, 7)]
+    expected = [
+        (month(0), None, None),
+        (month(2), 100.0, 6),
+        (month(3), -50.0, None),
+        (month(4), 0.0, None),
+        (month(5), 50.0, 7),
+    ]
 
     store = jobs.apply_revisions(feed(spark, "monthly_revisions", messages), location)
     assert_same_rows(growth(store), expected)

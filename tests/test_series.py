@@ -65,7 +65,8 @@ def with_growth_figures(spark, markets):
 
 
 def test_a_zscore_of_exactly_the_threshold_is_normal(spark):
-    markets = [[Decimal(base) / 100] * 3 + [Decimal(base + 7 * step) / 100] for base in (0, 33, 10_001) for step in range(1, 60)]
+    usual = [Decimal(text) for text in ("0", "0.33", "100.01")]
+    markets = [[base] * 3 + [base + Decimal("0.07") * step] for base in usual for step in range(1, 60)]
     flags = analyses.zscore_anomalies(with_growth_figures(spark, markets)).select("z_score", "anomaly_flag")
     assert_same_rows(flags.distinct(), [(-0.5, "NORMAL"), (1.5, "NORMAL")])
 

@@ -69,8 +69,8 @@ def test_payments_count_once_across_a_stop(spark, deliver, monkeypatch, after_pu
 
 @pytest.mark.parametrize("after_publishing", [False, True])
 def test_articles_are_appended_once_across_a_stop(deliver, monkeypatch, after_publishing):
-    noon = datetime(2025, 3, 4, 12)
-    pages = [(number, 1, number, "daily", "/", 200, noon, "<article><h2>vishing</h2></article>" * 2) for number in (1, 2)]
+    noon, html = datetime(2025, 3, 4, 12), "<article><h2>vishing</h2></article>" * 2
+    pages = [(number, 1, number, "daily", "/", 200, noon, html) for number in (1, 2)]
     with stopped(monkeypatch, after_publishing):
         deliver(news.follow_fraud_news, "news_pages", pages[:1])
     store = deliver(news.follow_fraud_news, "news_pages", pages[1:])
@@ -118,11 +118,14 @@ def test_an_older_revision_does_not_revive_a_withdrawn_month(spark, deliver):
 
 
 def test_a_late_system_corrects_stored_shares(deliver):
-    deliver(figures.track_system_shares, "system_figures", [(1, month(0), "NEFT", 1, 1), (1, None, "UPI", 1, 1)])
-    store = deliver(figures.track_system_shares, "system_figures", [(1, month(0), "UPI", 3, 1), (1, month(0), "x", 1, 1)])
+    early = [(1, month(0), "NEFT", 1, 1), (1, None, "UPI", 1, 1)]
+    late = [(1, month(0), "UPI", 3, 1), (1, month(0), "x", 1, 1)]
+    deliver(figures.track_system_shares, "system_figures", early)
+    store = deliver(figures.track_system_shares, "system_figures", late)
     panel = store.read(figures.LIVE_PANEL).select("payment_system", "share_of_volume_pct", "volume_rank")
     assert_same_rows(panel, [("UPI", 75.0, 1), ("NEFT", 25.0, 2)])
-    assert_same_rows(store.read(figures.REJECTED_SYSTEM_ROWS).select("reject_reason"), [("no_month",), ("unknown_system",)])
+    reasons = store.read(figures.REJECTED_SYSTEM_ROWS).select("reject_reason")
+    assert_same_rows(reasons, [("no_month",), ("unknown_system",)])
 
 
 def test_a_late_month_withdraws_an_alert(spark, deliver):
@@ -148,7 +151,8 @@ def test_new_months_are_scored_with_the_model_fixed_on_history(spark, deliver):
     history = []
     store = deliver(start, "monthly_figures", rows[::2])
 
-    features = anomaly_features(series_metrics(feed(spark, "monthly_figures", rows))).select(*MONTH_KEY, *FEATURES).collect()
+    series = series_metrics(feed(spark, "monthly_figures", rows))
+    features = anomaly_features(series).select(*MONTH_KEY, *FEATURES).collect()
     is_history = np.array([row.report_month < live_from for row in features])
     lengths = np.array(brute_force.mean_path_lengths(store.read(anomalies.FOREST).collect(), features))
     scores = -(2 ** (-lengths / brute_force.unfinished_depth(is_history.sum())))

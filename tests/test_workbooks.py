@@ -103,13 +103,13 @@ def test_a_loose_folder_is_cleaned_with_rejects_and_a_report(spark, landing, tmp
         store.read(cleaning.SYSTEMS_MASTER).dropna(),
         [(0, MAY, "May 2024", "UPI", 3.0, 10.0, 75.0, 25.0), (0, MAY, "May 2024", "IMPS", 1.0, 30.0, 25.0, 75.0)],
     )
-    refused = {
-        cleaning.UNREADABLE_FILES: ("7/c/upi_Monthly.xlsx", "unreadable"),
-        cleaning.REJECTED_SHEET_ROWS: ("7/a b/upi Monthly+1.xlsx", "bad_month"),
-        cleaning.UNDATED_FILES: ("PSI2.xlsx", "bad_sheet_month"),
-    }
-    for table, row in refused.items():
-        assert_same_rows(store.read(table).select("file_path", "reject_reason"), [row])
+    refused = [
+        (store.read(cleaning.UNREADABLE_FILES), "7/c/upi_Monthly.xlsx", "unreadable"),
+        (store.read_rejected(cleaning.MONTHLY_ROWS), "7/a b/upi Monthly+1.xlsx", "bad_month"),
+        (store.read_rejected(cleaning.INDICATOR_FILES), "PSI2.xlsx", "bad_sheet_month"),
+    ]
+    for quarantine, *row in refused:
+        assert_same_rows(quarantine.select("file_path", "reject_reason"), [row])
     assert store.notes[cleaning.MONTHLY_MASTER] == {
         "rows": 2,
         "months": 2,
