@@ -63,16 +63,11 @@ def series_changes(stored: DataFrame, messages: DataFrame, replace: bool = True)
     Without ``replace``, messages about stored months are ignored. ``stored`` need only hold the
     markets that the messages name.
     """
-
-    def side(rows: DataFrame, name: str, *more: str) -> DataFrame:
-        return rows.select(*MONTH_KEY, F.struct(*_ARRIVAL, *_STATE).alias(name), *more)
-
     old, new, applies = F.col("old"), F.col("new"), F.col("applies")
     before = {name: f"old_{name}" for name in GROWTH}
     merged = (
-        side(stored, "old", *GROWTH)
+        _pair_up(stored, messages)
         .withColumnsRenamed(before)
-        .join(side(messages, "new"), MONTH_KEY, "full")
         .withColumn("applies", old.isNull() | (F.lit(replace) & new.isNotNull() & (new > old)))
         .withColumns({"stood": F.coalesce(~old.is_withdrawn, F.lit(False)), "now": F.when(applies, new).otherwise(old)})
         .select(*MONTH_KEY, "now.*", applies, "stood", *before.values())
@@ -116,6 +111,23 @@ def _dated(revisions: DataFrame) -> DataFrame:
     return dated.select(*MONTH_KEY, *figures, "revision_id", "received_at", "is_withdrawn")
 
 
+def _pair_up(stored: DataFrame, messages: DataFrame) -> DataFrame:
+    """One row per month with its ``old`` state and growth and its ``new`` message, either may be null.
+
+    A full join would shuffle by month as well. A window shares its shuffle with the growth that follows.
+    """
+    version = F.struct(*_ARRIVAL, *_STATE)
+    both = stored.select(*MONTH_KEY, version.alias("old"), *GROWTH).unionByName(
+        messages.select(*MONTH_KEY, version.alias("new")), allowMissingColumns=True
+    )
+    month = F.col("report_month")
+    stored_first = Window.partitionBy("market_id").orderBy(month, F.isnull("old"))
+    following_message = F.when(F.lead(month).over(stored_first) == month, F.lead("new").over(stored_first))
+    return both.withColumns(
+        {"new": F.coalesce("new", following_message), "month_before": F.lag(month).over(stored_first)}
+    ).where(~month.eqNullSafe(F.col("month_before")))
+
+
 def _state() -> Column:
     return F.struct(*_STATE)
 

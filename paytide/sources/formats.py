@@ -15,9 +15,15 @@ _WRITE_OPTIONS = {
 }
 _READ_OPTIONS = {
     "parquet": {},
-    # Null is written as an empty field and empty text as "". The reader keeps the two apart only
-    # when its null marker is something else, so it gets a run of Unicode non-characters.
-    "csv": {**_CSV, "multiLine": "true", "nullValue": "\ufdd0\uffff\ufdd0", "mode": "FAILFAST"},
+    # Null is written as an empty field and empty text as "". With its default markers the reader
+    # would confuse the two and drop NUL characters, so it gets Unicode non-characters instead.
+    "csv": {
+        **_CSV,
+        "multiLine": "true",
+        "nullValue": "\ufdd0",
+        "charToEscapeQuoteEscaping": "\ufdd1",
+        "mode": "FAILFAST",
+    },
     "json": {"mode": "FAILFAST", **_MICROSECONDS},
 }
 FORMATS = tuple(_WRITE_OPTIONS)

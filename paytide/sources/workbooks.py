@@ -20,7 +20,7 @@ _ROWS_PER_BATCH = 20_000
 _WHOLE_PART_BYTES = 2**20
 _LAST_COLUMN = 16_384
 
-# What a damaged archive, damaged XML or a dangling reference inside either can raise.
+# What a damaged archive, damaged XML or a dangling link inside either can raise.
 _DAMAGE = (
     zipfile.BadZipFile,
     zlib.error,

@@ -47,6 +47,12 @@ def test_cards_titles_links_and_dates_fall_back_in_order(spark):
     assert_same_rows(extract_articles(pages), expected)
 
 
+def test_a_pathological_page_is_read_to_its_end(spark):
+    # Made up: thousands of cards that are never closed, stray closing tags, and an absurd entity.
+    html = "<article><p><h2>a</h2></b>" * 30_000 + f"<article><h2>&#{'9' * 5000};</h2>"
+    assert extract_articles(feed(spark, "news_pages", [page(1, html)])).count() == 30_001
+
+
 def test_another_site_needs_only_another_layout(spark):
     pages = feed(spark, "news_pages", [page(1, "<li class=story><h1>a</h1><em>today</em></li>")])
     layout = Layout(cards=["li.story"], titles=["h1"], dates=["em"])

@@ -20,7 +20,7 @@ PAIRS = "name string, number int"
 
 @pytest.mark.parametrize("file_format", ["csv", "json"])
 def test_text_formats_change_no_value(spark, tmp_path, file_format):
-    pieces = ["", " ", '"', ",", "\\", "\n", "\r", "\t", "#", "₹🙂", "\ufeff", "null"]
+    pieces = ["", " ", '"', ",", "\\", "\n", "\r", "\t", "#", "\0", "₹🙂", "\ufeff", "null"]
     texts = [None, *{"".join(parts) for parts in product(pieces, repeat=3)}]
     moment = datetime(2024, 3, 10, 2, 30, 1, 123456)
     rows = [(text, 0.1 + at * 1e9, moment, date(1500, 1, 1), text) for at, text in enumerate(texts)]

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from paytide.jobs.cleaning import REJECTED_SHEET_ROWS, UNREADABLE_FILES
+from paytide.jobs.cleaning import UNREADABLE_FILES
 from paytide.jobs.revisions import REJECTED_REVISIONS
 from paytide.operators.anomalies import FEATURES, anomaly_features
 from paytide.operators.payments import rollup_transactions
@@ -19,7 +19,7 @@ from paytide.plans.streams import queries
 from paytide.sources.landing import stream_landing
 from paytide.sources.store import Store
 from paytide.streaming import anomalies, figures, news, payments
-from paytide.streaming.arrivals import stream_feed
+from paytide.streaming.arrivals import replay_feed, stream_feed
 from tests.support import brute_force
 from tests.support.awkward import awkward_feeds
 from tests.support.builders import MONTHLY_HEADER, feed, figure_rows, month, workbook, write_feed, write_files
@@ -57,6 +57,17 @@ def stopped(monkeypatch, after_publishing: bool):
         yield
 
 
+@pytest.mark.parametrize("files", [1, 12])
+def test_a_replay_delivers_every_row_in_three_batches(spark, tmp_path, files):
+    rows, batches = figure_rows(range(60)), []
+    for number in range(files):
+        write_feed(tmp_path / f"monthly_figures.parquet/{number}.parquet", "monthly_figures", rows[number::files])
+    writer = replay_feed(spark, str(tmp_path), "monthly_figures").writeStream.trigger(availableNow=True)
+    writer.foreachBatch(lambda batch, _: batches.append(batch.collect())).start().awaitTermination()
+    assert len(batches) == 3
+    assert_same_rows([row for batch in batches for row in batch], feed(spark, "monthly_figures", rows))
+
+
 @pytest.mark.parametrize("after_publishing", [False, True])
 def test_payments_count_once_across_a_stop(spark, deliver, monkeypatch, after_publishing):
     rows = awkward_feeds()["payments"]
@@ -103,7 +114,7 @@ def test_a_late_workbook_that_sorts_first_replaces_its_month(spark, tmp_path):
         figures.read_live_master(store).select("file_path", "volume_mn", "volume_mom_pct"),
         [("1/a upi Monthly.xlsx", 0.0, None), ("1/b upi Monthly.xlsx", 0.01, 100.0)],
     )
-    assert store.read(REJECTED_SHEET_ROWS).count() == store.read(UNREADABLE_FILES).count() == 1
+    assert store.read(figures.REJECTED_SHEET_ROWS).count() == store.read(UNREADABLE_FILES).count() == 1
 
 
 def test_an_older_revision_does_not_revive_a_withdrawn_month(spark, deliver):

@@ -3,6 +3,7 @@
 from datetime import date
 
 import pytest
+from pyspark import TaskContext
 
 from paytide.jobs import publishing, refresh, warehouse
 from paytide.operators.constraints import References, Unique, count_violations, fits, max_length, not_null
@@ -10,6 +11,7 @@ from paytide.plans.catalog import sql_definitions
 from paytide.plans.warehouse import queries
 from paytide.sources.feeds import feed_path
 from paytide.sources.store import Store
+from tests.support.awkward import awkward_feeds
 from tests.support.builders import feed, figure_rows, frame, month
 from tests.support.compare import assert_same_rows, run_sql
 
@@ -67,6 +69,22 @@ def test_a_load_that_breaks_a_key_replaces_nothing(spark, tmp_path):
     assert_same_rows(warehouse.table_row_counts(Store(spark, str(tmp_path))), before)
 
 
+def test_tasks_that_fail_and_are_retried_count_nothing_twice(spark, tmp_path):
+    def fail_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError
+
+    feeds = awkward_feeds()
+    inputs = [feed(spark, name, feeds[name]) for name in ("monthly_figures", "system_figures", "news_articles")]
+    steady = warehouse.load_feeds(*inputs, str(tmp_path / "steady"))
+    flaky = (rows.coalesce(1).mapInArrow(fail_once, rows.schema) for rows in inputs)
+    retried = warehouse.load_feeds(*flaky, str(tmp_path / "retried"))
+
+    assert retried.notes == steady.notes
+    assert_same_rows(warehouse.read_drill_across(retried), warehouse.read_drill_across(steady))
+
+
 def test_stored_news_follows_the_calendar_when_a_load_has_none(spark, tmp_path):
     first = load(spark, tmp_path, figure_rows([1, 2]), articles=[ARTICLE])
     second = load(spark, tmp_path, [(1, date(2020, 1, 1), 1, 1, 1), *figure_rows([1, 2])])
