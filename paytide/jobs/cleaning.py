@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paytide.functions.file_names import REPORT_PATTERNS, is_report
-from paytide.operators import sheets
+from paytide.operators import indicator_sheets, monthly_sheets
+from paytide.operators.indicator_sheets import IndicatorLayout
 from paytide.session import run_together, stage
 from paytide.sources.landing import read_landing, read_reports, scan_report_files
 from paytide.sources.store import Draft, Store, rejection
@@ -38,7 +39,9 @@ def list_landing(spark: SparkSession, landing: str) -> DataFrame:
     return scan_report_files(files)
 
 
-def clean_workbooks(spark: SparkSession, landing: str, output: str) -> Store:
+def clean_workbooks(
+    spark: SparkSession, landing: str, output: str, layout: IndicatorLayout = IndicatorLayout()
+) -> Store:
     """Decode the reports in ``landing`` once, and publish both masters in ``output``."""
     decoded = stage(workbook_cells(read_reports(spark, landing)))
     grid = decoded.where(F.isnull("error"))
@@ -49,7 +52,7 @@ def clean_workbooks(spark: SparkSession, landing: str, output: str) -> Store:
             [
                 partial(draft.replace, UNREADABLE_FILES, unreadable_files(decoded)),
                 partial(_write_monthly_master, draft, grid),
-                partial(_write_systems_master, draft, grid),
+                partial(_write_systems_master, draft, grid, layout),
             ],
         )
     return store
@@ -63,11 +66,11 @@ def save_monthly_master(grid: DataFrame, output: str) -> Store:
     return store
 
 
-def save_systems_master(grid: DataFrame, output: str) -> Store:
+def save_systems_master(grid: DataFrame, output: str, layout: IndicatorLayout = IndicatorLayout()) -> Store:
     """Publish the payment-system master of workbooks that are already decoded."""
     store = Store(grid.sparkSession, output)
     with store.revise() as draft:
-        _write_systems_master(draft, grid)
+        _write_systems_master(draft, grid, layout)
     return store
 
 
@@ -77,13 +80,14 @@ def unreadable_files(decoded: DataFrame) -> DataFrame:
 
 
 def _write_monthly_master(draft: Draft, grid: DataFrame) -> None:
-    _write_master(draft, MONTHLY_ROWS, sheets.checked_monthly_rows(grid), MONTHLY_MASTER, sheets.monthly_master)
+    rows = monthly_sheets.checked_monthly_rows(grid)
+    _write_master(draft, MONTHLY_ROWS, rows, MONTHLY_MASTER, monthly_sheets.monthly_master)
 
 
-def _write_systems_master(draft: Draft, grid: DataFrame) -> None:
+def _write_systems_master(draft: Draft, grid: DataFrame, layout: IndicatorLayout) -> None:
     systems = F.sort_array(F.collect_set("payment_system")).alias("systems")
-    files = sheets.indicator_files(grid)
-    _write_master(draft, INDICATOR_FILES, files, SYSTEMS_MASTER, sheets.payment_systems_master, systems)
+    files = indicator_sheets.indicator_files(grid, layout)
+    _write_master(draft, INDICATOR_FILES, files, SYSTEMS_MASTER, indicator_sheets.payment_systems_master, systems)
 
 
 def _write_master(

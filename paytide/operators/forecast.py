@@ -1,6 +1,6 @@
 """Short-range volume forecasts from each series' own trend and season.
 
-The model is ``log volume = trend * time + season + recent level``. Every term is a median, so
+The model is ``log volume = trend * time + season + recent level``. The terms are medians, so
 unit slips and one-off events barely move it, and all of them are windows within one series.
 """
 
@@ -49,7 +49,7 @@ def forecast_volume(
     def predict(step: int) -> Column:
         season = F.max(F.when(F.pmod(time - step, F.lit(12)) == 0, F.col("season")))
         drift = F.median(F.when(F.col("is_recent"), F.col("detrended") - F.col("season")))
-        log_volume = F.max("trend") * step + F.coalesce(season, F.median("season")) + drift
+        log_volume = F.max("trend") * step + F.coalesce(season, F.avg("season")) + drift
         return F.exp(F.least(log_volume, F.lit(_MAX_LOG_VOLUME)))
 
     fitted = history.groupBy(*keys).agg(

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from paytide.functions.fiscal import fiscal_year_label
+from paytide.functions.fiscal import APRIL, fiscal_year_label
 from paytide.functions.numeric import (
     average_ticket,
     hundredths,
@@ -70,8 +70,8 @@ def with_growth(
     return series.withColumns(earlier).withColumns(rounded).drop(*earlier)
 
 
-def series_metrics(figures: DataFrame, keys: Keys = MARKET) -> DataFrame:
-    """Add growth, average ticket size and financial year, replacing any that are there."""
+def series_metrics(figures: DataFrame, keys: Keys = MARKET, first_month: int = APRIL) -> DataFrame:
+    """Add or replace growth, average ticket size, and the financial year that begins in ``first_month``."""
     figures = figures.drop(*METRICS, "financial_year")
     ticket = round_measure(average_ticket(F.col("value_cr"), F.col("volume_mn")))
     return with_growth(figures, keys).select(
@@ -80,7 +80,7 @@ def series_metrics(figures: DataFrame, keys: Keys = MARKET) -> DataFrame:
         "value_mom_pct",
         ticket.alias("avg_txn_value_rs"),
         "volume_yoy_pct",
-        fiscal_year_label(F.col("report_month")).alias("financial_year"),
+        fiscal_year_label(F.col("report_month"), first_month).alias("financial_year"),
     )
 
 

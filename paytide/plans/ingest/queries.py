@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paytide.jobs import cleaning, imports
-from paytide.operators import sheets
+from paytide.operators import indicator_sheets, monthly_sheets
 from paytide.operators.series import FIGURES, METRICS, MONTH_KEY
 from paytide.operators.shares import SHARES
 from paytide.session import scratch_folder
@@ -24,23 +24,24 @@ def workbook_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_monthly_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed rows of monthly statistics sheets, and why any of them is unusable."""
-    return sheets.read_monthly_sheets(read_feed(spark, data_dir, "sheet_rows"))
+    return monthly_sheets.read_monthly_sheets(read_feed(spark, data_dir, "sheet_rows"))
 
 
 def extract_labelled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the six payment systems in indicator sheets, found by label."""
-    return sheets.extract_labelled_rows(sheets.indicator_files(read_feed(spark, data_dir, "sheet_rows")))
+    files = indicator_sheets.indicator_files(read_feed(spark, data_dir, "sheet_rows"))
+    return indicator_sheets.extract_labelled_rows(files)
 
 
 def report_overlap_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The months that overlapping workbooks give more than once, and the copy that is kept."""
-    rows = sheets.checked_monthly_rows(read_feed(spark, data_dir, "sheet_rows"))
-    return sheets.report_overlap_conflicts(sheets.usable(rows))
+    rows = monthly_sheets.checked_monthly_rows(read_feed(spark, data_dir, "sheet_rows"))
+    return monthly_sheets.report_overlap_conflicts(monthly_sheets.usable(rows))
 
 
 def report_layout_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each label sits month by month, to catch layout changes that silently lose figures."""
-    return sheets.report_layout_drift(read_feed(spark, data_dir, "sheet_rows"))
+    return indicator_sheets.report_layout_drift(read_feed(spark, data_dir, "sheet_rows"))
 
 
 def monthly_master(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from paytide.functions.file_names import MONTHLY
 from paytide.jobs.cleaning import UNREADABLE_FILES, unreadable_files
 from paytide.jobs.revisions import REJECTED_REVISIONS
-from paytide.operators import revisions, sheets
+from paytide.operators import monthly_sheets, revisions
 from paytide.operators.series import FIGURES, MARKET, MONTH_KEY, descending_rank, series_metrics
 from paytide.operators.shares import SHARES, counts_in_shares, market_share
 from paytide.session import cached, run_together
@@ -36,11 +36,11 @@ def ingest_workbooks(files: DataFrame, location: str, interval: str | None = Non
     """
 
     def apply_batch(batch: DataFrame, draft: Draft) -> None:
-        with cached(batch) as decoded, cached(sheets.checked_monthly_rows(decoded)) as rows:
+        with cached(batch) as decoded, cached(monthly_sheets.checked_monthly_rows(decoded)) as rows:
             run_together(
                 draft.spark,
                 [
-                    partial(draft.merge, LIVE_MASTER, sheets.usable(rows), MARKET, _first_reports_with_growth),
+                    partial(draft.merge, LIVE_MASTER, monthly_sheets.usable(rows), MARKET, _first_reports_with_growth),
                     partial(draft.append, REJECTED_SHEET_ROWS, rows.dropna(subset="reject_reason")),
                     partial(draft.append, UNREADABLE_FILES, unreadable_files(decoded)),
                 ],
@@ -51,7 +51,7 @@ def ingest_workbooks(files: DataFrame, location: str, interval: str | None = Non
 
 def read_live_master(store: Snapshot) -> DataFrame:
     """The master with its source files. It is stored unrounded, so that growth can be redone."""
-    master = sheets.round_figures(store.read(LIVE_MASTER))
+    master = monthly_sheets.round_figures(store.read(LIVE_MASTER))
     return master.select(*MONTH_KEY, "file_path", *master.drop(*MONTH_KEY, "file_path", "row_no").columns)
 
 
@@ -100,7 +100,7 @@ def track_system_shares(figures: DataFrame, location: str, interval: str | None
 
 
 def _first_reports_with_growth(reports: DataFrame) -> DataFrame:
-    return series_metrics(sheets.first_reports(reports))
+    return series_metrics(monthly_sheets.first_reports(reports))
 
 
 def _shares_and_ranks(figures: DataFrame) -> DataFrame:

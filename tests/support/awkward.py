@@ -5,7 +5,7 @@ from itertools import product
 from random import Random
 
 from paytide.functions.systems import SYSTEM_NAMES
-from paytide.operators.sheets import INDICATOR_LABELS
+from paytide.operators.indicator_sheets import INDICATOR_LABELS
 from tests.support.builders import MONTHLY_HEADER, indicator_row, month
 
 _FIGURES = [None, 0, 0.01, 1, 2, 2, 8, 8, 10.01, 10.02, 200, -8, 3_000_000]

@@ -7,7 +7,7 @@ from random import Random
 import pytest
 
 from paytide.jobs import cleaning
-from paytide.operators import sheets
+from paytide.operators.indicator_sheets import IndicatorLayout, extract_labelled_rows, indicator_files
 from paytide.plans.catalog import sql_definitions
 from paytide.plans.ingest import queries
 from paytide.sources.workbooks import workbook_cells
@@ -139,5 +139,11 @@ def test_a_rerun_replaces_only_the_masters_it_finds_something_for(spark, landing
 def test_a_lone_debit_label_counts_as_credit_unless_labels_decide(spark, by_label, system):
     cells = indicator_row("4.2.1 PoS based $", "26.75", "0.125")
     grid = feed(spark, "sheet_rows", [("PSI.xlsx", 1, 0, "May 2024", True, 60, cells)])
-    found = sheets.extract_labelled_rows(sheets.indicator_files(grid, cards_by_label=by_label))
+    found = extract_labelled_rows(indicator_files(grid, IndicatorLayout(cards_by_label=by_label)))
     assert_same_rows(found, [("PSI.xlsx", 1, 60, system, 2.67, 0.12, True)])
+
+
+def test_a_changed_sheet_needs_only_another_layout(spark):
+    grid = feed(spark, "sheet_rows", [("PSI.xlsx", 1, 0, "May 2024", True, 90, ["Instant", "20", "5"])])
+    layout = IndicatorLayout({"Instant": "UPI"}, label_cell=0, volume_cell=1, value_cell=2, last_row=99)
+    assert_same_rows(extract_labelled_rows(indicator_files(grid, layout)), [("PSI.xlsx", 1, 90, "UPI", 2.0, 5.0, True)])
