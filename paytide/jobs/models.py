@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from paytide.functions.fraud import tag_fraud_type
 from paytide.operators import classifier, forecast, peers
 from paytide.operators.anomalies import CONTAMINATION, SCALED_FEATURES, pooled_threshold, with_flags
-from paytide.operators.forest import ForestSettings, fit_forests, score_rows
+from paytide.operators.forest import ForestSettings, fit_forests, forest_scorer
 from paytide.operators.payments import PAYMENT_FEATURES, payment_features
 from paytide.operators.series import MONTH_KEY
 from paytide.session import literal_table, stage
@@ -35,7 +35,7 @@ def train_month_forest(scaled: DataFrame, models: str, settings: ForestSettings
 def score_months(scaled: DataFrame, models: str, contamination: float = CONTAMINATION) -> DataFrame:
     """Score standardized months with the saved forest, and flag the lowest across all markets."""
     forest = Store(scaled.sparkSession, models).read(MONTH_FOREST)
-    scored = stage(score_rows(scaled, forest, SCALED_FEATURES).drop(*SCALED_FEATURES))
+    scored = stage(scaled.transform(forest_scorer(forest, SCALED_FEATURES)).drop(*SCALED_FEATURES))
     threshold = F.lit(pooled_threshold(scored, contamination)).cast("double")
     return with_flags(scored, threshold).drop("anomaly_score")
 
@@ -49,8 +49,8 @@ def train_payment_forests(payments: DataFrame, models: str, settings: ForestSett
 def score_payments(payments: DataFrame, models: str) -> DataFrame:
     """Score every payment once with the saved forest of its system."""
     forests = Store(payments.sparkSession, models).read(PAYMENT_FORESTS)
-    scored = score_rows(payment_features(payments).distinct(), forests, PAYMENT_FEATURES, ["payment_system"])
-    return scored.drop("mean_path_length")
+    score = forest_scorer(forests, PAYMENT_FEATURES, ["payment_system"])
+    return score(payment_features(payments).distinct()).drop("mean_path_length")
 
 
 def learn_fraud_types(articles: DataFrame, models: str, test_from: date) -> Store:

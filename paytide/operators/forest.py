@@ -1,6 +1,6 @@
 """Isolation forests on Spark.
 
-``fit_forests`` and ``score_rows`` serve a few large populations: the model is a table of nodes,
+``fit_forests`` and ``forest_scorer`` serve a few large populations: the model is a table of nodes,
 trained on a bounded random pool and applied to every row where it lies. ``score_each_series``
 serves very many small ones, each with a forest of its own that never leaves the task.
 
@@ -8,7 +8,7 @@ A score lies between -1 and 0, and lower is more unusual. All draws derive from
 rows' keys, so results do not depend on row order, partitioning or task retries.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -52,11 +52,11 @@ def fit_forests(
     The root is node 1, node ``k`` has the children ``2k`` and ``2k + 1``, and leaves have no
     feature. Rows that repeat a ``row_key`` count once, and a lone row gives no forest.
     """
+    draws = trees.make_draws(settings.trees, settings.sample_size, len(features), settings.seed)
 
     def fit(pool: pa.Table) -> pa.Table:
         pool = pool.sort_by([(name, "ascending") for name in row_key])
         samples = trees.draw_samples(len(pool), settings.trees, settings.sample_size, settings.seed)
-        draws = trees.make_draws(settings.trees, settings.sample_size, len(features), settings.seed)
         levels, _ = trees.grow(_points(pool, features), samples, draws)
         nodes = _node_table(levels, features).slice(0, None if len(pool) > 1 else 0)
         for position, name in enumerate(by):
@@ -69,19 +69,20 @@ def fit_forests(
     return pool.groupBy(*by).applyInArrow(fit, schema)
 
 
-def score_rows(
-    rows: DataFrame,
+def forest_scorer(
     model: DataFrame,
     features: Sequence[str],
     by: Sequence[str] = (),
     max_broadcast_nodes: int = MAX_BROADCAST_NODES,
-) -> DataFrame:
-    """Add ``mean_path_length`` and ``score`` from each group's forest; null if it has none."""
-    schema = schema_with_doubles(rows, _SCORE_COLUMNS)
-    nodes = model.limit(max_broadcast_nodes + 1).toArrow()
+) -> Callable[[DataFrame], DataFrame]:
+    """Load a model once, and return a transformation that adds ``mean_path_length`` and ``score``.
+
+    Each row is scored by its group's forest, and gets nulls if the group has none.
+    """
+    nodes = model.limit(max_broadcast_nodes + 1).toArrow().combine_chunks()
     if len(nodes) > max_broadcast_nodes:
-        return _score_by_shuffle(rows, model, features, by, schema)
-    forests = rows.sparkSession.sparkContext.broadcast(
+        return lambda rows: _score_by_shuffle(rows, model, features, by)
+    forests = model.sparkSession.sparkContext.broadcast(
         {group: nodes.take(members) for group, members in _groups(nodes, by)}
     )
 
@@ -96,7 +97,7 @@ def score_rows(
                     results[members] = scorers[group](points[members])
             yield from with_doubles(batch, _SCORE_COLUMNS, results).to_batches()
 
-    return rows.mapInArrow(score, schema)
+    return lambda rows: rows.mapInArrow(score, schema_with_doubles(rows, _SCORE_COLUMNS))
 
 
 def score_each_series(
@@ -114,6 +115,7 @@ def score_each_series(
     trees, splits on that feature halved the months that this one still had to be told apart from.
     """
     outputs = ["score", "threshold", *(f"{name}_credit" for name in features if explain)]
+    draws = trees.make_draws(settings.trees, settings.sample_size, len(features), settings.seed)
 
     def grow_and_score(block: np.ndarray) -> np.ndarray:
         count, months, width = block.shape
@@ -135,7 +137,6 @@ def score_each_series(
             results[:, :, 2:] = trees.isolation_credit(levels, width).take(slots, axis=0).mean(axis=2)
         return results
 
-    draws = trees.make_draws(settings.trees, settings.sample_size, len(features), settings.seed)
     inputs = [F.col(name) for name in features]
     return apply_to_series(series, keys, inputs, grow_and_score, outputs, _PAIRS_PER_BLOCK // settings.trees)
 
@@ -186,9 +187,7 @@ def _pool_size(settings: ForestSettings) -> int:
     return max(settings.trees, 16) * settings.sample_size
 
 
-def _score_by_shuffle(
-    rows: DataFrame, model: DataFrame, features: Sequence[str], by: Sequence[str], schema: StructType
-) -> DataFrame:
+def _score_by_shuffle(rows: DataFrame, model: DataFrame, features: Sequence[str], by: Sequence[str]) -> DataFrame:
     """Cut each group into parts of bounded size, and send a copy of its forest to each part."""
     group = F.xxhash64(F.lit(0), *by).alias("_group")
     sizes = stage(rows.groupBy(group).agg(F.ceil(F.count("*") / ROWS_PER_SCORING_TASK).alias("_parts")))
@@ -205,6 +204,7 @@ def _score_by_shuffle(
             results = _Scorer(nodes, features)(_points(part, features))
         return with_doubles(part.drop_columns("_part"), _SCORE_COLUMNS, results)
 
+    schema = schema_with_doubles(rows, _SCORE_COLUMNS)
     return parts.groupBy(*by, "_part").cogroup(copies.groupBy(*by, "_part")).applyInArrow(score, schema)
 
 

@@ -34,6 +34,11 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._handle))
 
+    def last_name(self, pattern: str) -> str | None:
+        """The name that sorts last among the folder's entries that match a glob, if any."""
+        matches = self._files.globStatus((self / pattern)._handle)
+        return matches[-1].getPath().getName() if matches else None
+
     def read_text(self) -> str:
         stream = self._files.open(self._handle)
         try:

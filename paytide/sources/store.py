@@ -207,9 +207,8 @@ class Store(Snapshot):
         super().__init__(spark, root.rstrip("/"), {}, {})
         self._versions = Location(spark, f"{self.root}/_versions")
         self.version = 0
-        published = [name for name in self._versions.names() if name.endswith(".json")]
-        if published:
-            latest = json.loads((self._versions / published[-1]).read_text())
+        if published := self._versions.last_name("*.json"):
+            latest = json.loads((self._versions / published).read_text())
             self.version, self.notes = latest["version"], latest["notes"]
             self._tables = {name: _Table(**table) for name, table in latest["tables"].items()}
 

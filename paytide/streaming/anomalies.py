@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from paytide.operators.anomalies import FEATURES, anomaly_features, pooled_threshold, with_flags
-from paytide.operators.forest import fit_forests, score_rows
+from paytide.operators.forest import fit_forests, forest_scorer
 from paytide.operators.reports import with_direction_and_cause
 from paytide.operators.series import MARKET, MONTH_KEY, series_metrics, with_growth
 from paytide.operators.zscores import growth_alerts
@@ -27,17 +27,17 @@ def raise_growth_alerts(
 ) -> StreamingQuery:
     """Maintain ``growth_alerts``: the months whose growth is unusual for their market's past.
 
-    Spark's state store holds each market's volumes, one per month, and hands over just the markets
+    Spark's state store holds each market's figures, one row per month, and hands over just the markets
     that a batch touched. Their alerts are replaced, which also withdraws any that no longer hold.
     """
-    volumes = F.collect_set(F.struct("report_month", "volume_mn")).alias("months")
+    months = F.collect_set(F.struct("report_month", "volume_mn", "value_cr")).alias("months")
 
     def apply_batch(batch: DataFrame, draft: Draft) -> None:
         with cached(batch) as markets:
-            series = with_growth(markets.select("market_id", F.inline("months")), value="volume_mn")
+            series = with_growth(markets.select("market_id", F.inline("months")))
             draft.upsert(ALERTS, with_direction_and_cause(growth_alerts(series), events), MARKET, cleared=markets)
 
-    return start_stream(figures.groupBy(*MARKET).agg(volumes), location, apply_batch, interval, output_mode="update")
+    return start_stream(figures.groupBy(*MARKET).agg(months), location, apply_batch, interval, output_mode="update")
 
 
 def fix_scoring_model(history: DataFrame, location: str, live_from: date) -> Store:
@@ -54,7 +54,7 @@ def fix_scoring_model(history: DataFrame, location: str, live_from: date) -> Sto
         def learn() -> None:
             features = stage(_features(history))
             draft.replace(FOREST, fit_forests(features, FEATURES, MONTH_KEY))
-            scores = stage(score_rows(features, draft.read(FOREST), FEATURES).select("score"))
+            scores = stage(features.transform(forest_scorer(draft.read(FOREST), FEATURES)).select("score"))
             draft.notes["threshold"] = pooled_threshold(scores)
 
         run_together(store.spark, [learn, partial(draft.replace, FIGURES_SEEN, history)])
@@ -63,14 +63,14 @@ def fix_scoring_model(history: DataFrame, location: str, live_from: date) -> Sto
 
 def score_new_months(figures: DataFrame, location: str, interval: str | None = None) -> StreamingQuery:
     """Maintain ``live_scores`` with the model that ``fix_scoring_model`` saved at ``location``."""
+    model = Store(figures.sparkSession, location)
+    score, threshold = forest_scorer(model.read(FOREST), FEATURES), F.lit(model.notes["threshold"]).cast("double")
+    is_live = F.col("report_month") >= date.fromisoformat(model.notes["live_from"])
 
     def apply_batch(batch: DataFrame, draft: Draft) -> None:
-        is_live = F.col("report_month") >= date.fromisoformat(draft.notes["live_from"])
         arrived = batch.where(is_live)
         features = _features(draft.with_stored(FIGURES_SEEN, arrived, MARKET)).where(is_live)
-        scored = score_rows(features, draft.read(FOREST), FEATURES)
-        flagged = with_flags(scored, F.lit(draft.notes["threshold"]).cast("double"))
-        results = flagged.drop("mean_path_length", "anomaly_score")
+        results = with_flags(score(features), threshold).drop("mean_path_length", "anomaly_score")
         run_together(
             draft.spark,
             [

@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 from paytide.sources.feeds import read_feed
 from tests.support import brute_force
+from tests.support.awkward import awkward_feeds
 from tests.support.builders import write_data_folder
 
 
@@ -16,7 +17,6 @@ def spark():
     session = (
         SparkSession.builder.master("local[*, 2]")
         .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
@@ -39,6 +39,16 @@ def sample_dir(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def mixed_dir(spark, sample_dir, tmp_path_factory) -> str:
+    """The sample's figures, payments and events, with awkward markets and payments mixed in."""
+    awkward = awkward_feeds()
+    feeds = {"known_events": read_feed(spark, sample_dir, "known_events").collect()}
+    for name in ("monthly_figures", "system_figures", "payments"):
+        feeds[name] = read_feed(spark, sample_dir, name).collect() + awkward[name]
+    return write_data_folder(tmp_path_factory.mktemp("mixed"), feeds)
+
+
 @pytest.fixture(scope="session")
 def decoded_sample(spark, sample_dir) -> list[tuple]:
     """The sample workbooks, decoded by brute force."""

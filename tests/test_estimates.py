@@ -13,16 +13,15 @@ from paytide.operators import payments, peers
 from paytide.operators.percentiles import exact_percentiles
 from paytide.plans.anomalies.queries import approx_contamination_threshold, contamination_flag
 from paytide.sources.feeds import read_feed
-from tests.support.awkward import awkward_feeds
-from tests.support.builders import feed, frame
+from tests.support.builders import frame
 from tests.support.compare import assert_same_rows
 
 MIXES = "market_id bigint, mix array<double>"
 
 
 @pytest.fixture(scope="module")
-def mixed_payments(spark, sample_dir):
-    return read_feed(spark, sample_dir, "payments").union(feed(spark, "payments", awkward_feeds()["payments"]))
+def mixed_payments(spark, mixed_dir):
+    return read_feed(spark, mixed_dir, "payments")
 
 
 def assert_near_rank(values, estimate: float, fraction: float) -> None:
@@ -71,12 +70,12 @@ def test_merged_sketches_count_a_years_payers_once(mixed_payments):
         assert row[3:] == pytest.approx([len(members - {None}) for members in seen[row[:3]]], rel=0.03)
 
 
-def test_yearly_thresholds_cut_off_fifteen_percent(spark, sample_dir):
+def test_yearly_thresholds_cut_off_fifteen_percent(spark, mixed_dir):
     scores = defaultdict(list)
-    scored = contamination_flag(spark, sample_dir)
+    scored = contamination_flag(spark, mixed_dir)
     for year, score in scored.select(fiscal_year_label(F.col("report_month")), "score").collect():
         scores[year].append(score)
-    thresholds = approx_contamination_threshold(spark, sample_dir).collect()
+    thresholds = approx_contamination_threshold(spark, mixed_dir).collect()
     assert {row.financial_year: row.row_count for row in thresholds} == {year: len(own) for year, own in scores.items()}
     for row in thresholds:
         assert_near_rank(scores[row.financial_year], row.threshold, 0.15)
@@ -103,8 +102,10 @@ def assert_good_groups(members, means) -> None:
     assert (own**2).sum() <= 1.1 * min(plain_kmeans_cost(points, seed) for seed in range(20))
 
 
-def test_sample_markets_form_tight_peer_groups(spark, sample_dir, tmp_path):
-    store = models.find_peer_groups(read_feed(spark, sample_dir, "system_figures"), str(tmp_path))
+@pytest.mark.parametrize("data_set", ["sample_dir", "mixed_dir"])
+def test_markets_form_tight_peer_groups(spark, request, tmp_path, data_set):
+    figures = read_feed(spark, request.getfixturevalue(data_set), "system_figures")
+    store = models.find_peer_groups(figures, str(tmp_path))
     means = [row.mean_mix for row in store.read(models.PEER_GROUP_MEANS).orderBy("cluster_no").collect()]
     assert_good_groups(store.read(models.PEER_GROUPS), means)
     assert np.sum(means, axis=1) == pytest.approx(np.ones(5))

@@ -19,7 +19,7 @@ from paytide.plans.payments.queries import payment_outlier_scores
 from paytide.sources.feeds import read_feed
 from tests.support import brute_force
 from tests.support.awkward import awkward_feeds
-from tests.support.builders import feed, figure_rows, frame
+from tests.support.builders import feed, figure_rows, frame, month, write_data_folder
 from tests.support.compare import assert_same_rows
 
 POINTS = "kind string, id int, x double, y double"
@@ -38,18 +38,18 @@ def detect(spark, rows):
 
 
 @pytest.fixture(scope="module")
-def detected(spark, sample_dir) -> pd.DataFrame:
-    return queries.detect_anomalies(spark, sample_dir).toPandas()
+def detected(spark, mixed_dir) -> pd.DataFrame:
+    return queries.detect_anomalies(spark, mixed_dir).toPandas()
 
 
 @pytest.fixture(scope="module")
-def events(spark, sample_dir) -> dict:
-    return dict(read_feed(spark, sample_dir, "known_events").collect())
+def events(spark, mixed_dir) -> dict:
+    return dict(read_feed(spark, mixed_dir, "known_events").collect())
 
 
 @pytest.fixture(scope="module")
-def nodes(spark, sample_dir) -> list:
-    return queries.isolation_forest_fit(spark, sample_dir).collect()
+def nodes(spark, mixed_dir) -> list:
+    return queries.isolation_forest_fit(spark, mixed_dir).collect()
 
 
 def test_saved_trees_are_well_formed(nodes):
@@ -69,9 +69,9 @@ def test_saved_trees_are_well_formed(nodes):
     assert max(uses.values()) < 1.25 * min(uses.values())
 
 
-def test_scores_follow_from_the_saved_trees(spark, sample_dir, nodes):
-    scaled = queries.standardize_features(spark, sample_dir)
-    scored = queries.isolation_forest_score(spark, sample_dir).join(scaled, MONTH_KEY).collect()
+def test_scores_follow_from_the_saved_trees(spark, mixed_dir, nodes):
+    scaled = queries.standardize_features(spark, mixed_dir)
+    scored = queries.isolation_forest_score(spark, mixed_dir).join(scaled, MONTH_KEY).collect()
     lengths = np.array(brute_force.mean_path_lengths(nodes, [row.asDict() for row in scored]))
     scores = -(2 ** (-lengths / brute_force.unfinished_depth(256)))
 
@@ -81,6 +81,11 @@ def test_scores_follow_from_the_saved_trees(spark, sample_dir, nodes):
     assert all((row.anomaly_flag == "ANOMALY") == (row.anomaly_raw < 0) for row in scored)
 
 
+def test_a_single_month_gives_no_forest_and_no_score(spark, tmp_path):
+    data_dir = write_data_folder(tmp_path, {"monthly_figures": figure_rows([1, 2, 3])})
+    assert_same_rows(queries.isolation_forest_score(spark, data_dir), [(1, month(2), None, None, None, "NORMAL")])
+
+
 def test_splits_use_only_varying_features_and_stop_at_identical_rows(spark):
     rows = [("two values", at, 7.0, float(at % 2)) for at in range(8)] + [("same", 8, 1.0, 1.0), ("same", 9, 1.0, 1.0)]
     model = forest.fit_forests(frame(spark, [*rows, ("lone", 10, 1.0, 1.0)] * 2, POINTS), ["x", "y"], ["id"], ["kind"])
@@ -107,17 +112,17 @@ def test_a_model_too_large_to_broadcast_gives_the_same_scores(spark, monkeypatch
     points = frame(spark, [*rows, ("lone", 400, 0.0, 0.0)], POINTS)
     for by in (["kind"], []):
         model = forest.fit_forests(points, ["x", "y"], ["id"], by)
-        shuffled = forest.score_rows(points, model, ["x", "y"], by, max_broadcast_nodes=0)
-        assert_same_rows(shuffled, forest.score_rows(points, model, ["x", "y"], by))
+        shuffled = points.transform(forest.forest_scorer(model, ["x", "y"], by, max_broadcast_nodes=0))
+        assert_same_rows(shuffled, points.transform(forest.forest_scorer(model, ["x", "y"], by)))
 
 
-def test_payment_scores_agree_with_a_textbook_forest(spark, sample_dir):
-    payments = read_feed(spark, sample_dir, "payments").dropna(subset=["paid_at", "payment_system", "amount_rs"])
+def test_payment_scores_agree_with_a_textbook_forest(spark, mixed_dir):
+    payments = read_feed(spark, mixed_dir, "payments").dropna(subset=["paid_at", "payment_system", "amount_rs"])
     expected = set()
     for row in payments.collect():
         delay = (row.received_at - row.paid_at).total_seconds()
         expected.add((row.payment_id, row.payment_system, row.amount_rs, row.paid_at.hour, delay))
-    scored = payment_outlier_scores(spark, sample_dir).collect()
+    scored = payment_outlier_scores(spark, mixed_dir).collect()
     assert_same_rows([row[:-1] for row in scored], expected)
     for system in ("UPI", "NEFT"):
         own = [row for row in scored if row.payment_system == system]
@@ -127,7 +132,7 @@ def test_payment_scores_agree_with_a_textbook_forest(spark, sample_dir):
 
 def test_each_markets_forest_agrees_with_a_textbook_forest(detected):
     agreement, gaps = [], []
-    for _, months in list(detected.groupby("market_id"))[:40]:
+    for _, months in list(detected.groupby("market_id"))[-40:]:
         if len(months) >= 20:
             scores = np.array(brute_force.forest_scores(months[list(anomalies.FEATURES)].values.tolist()))
             agreement.append(rank_correlation(months.anomaly_raw, scores))
@@ -136,8 +141,8 @@ def test_each_markets_forest_agrees_with_a_textbook_forest(detected):
     assert np.median(gaps) < 0.02
 
 
-def test_flags_and_zscores_follow_from_each_markets_rows(spark, sample_dir, detected):
-    features = queries.anomaly_features(spark, sample_dir)
+def test_flags_and_zscores_follow_from_each_markets_rows(spark, mixed_dir, detected):
+    features = queries.anomaly_features(spark, mixed_dir)
     assert_same_rows(detected[features.columns].itertuples(index=False), features)
     assert ((detected.anomaly_raw < 0) == (detected.anomaly_flag == "ANOMALY")).all()
     assert ((detected.anomaly_raw < 0) == (detected.anomaly_score == -1)).all()
@@ -178,13 +183,13 @@ def test_a_planted_jump_in_value_is_flagged_and_explained(spark, length):
         assert {row.feature for row in leading} == {"value_mom_pct", "vol_val_divergence", "avg_txn_delta"}
 
 
-def test_exactly_the_flagged_months_are_explained_in_full(spark, sample_dir, detected):
-    totals = queries.explain_anomalies(spark, sample_dir).groupBy(*MONTH_KEY, "anomaly_raw").sum("contribution_pct")
+def test_exactly_the_flagged_months_are_explained_in_full(spark, mixed_dir, detected):
+    totals = queries.explain_anomalies(spark, mixed_dir).groupBy(*MONTH_KEY, "anomaly_raw").sum("contribution_pct")
     flagged = detected[detected.anomaly_score < 0].itertuples()
     assert_same_rows(totals, [(row.market_id, row.report_month, row.anomaly_raw, 100.0) for row in flagged])
 
 
-def test_the_report_lists_the_flagged_months_in_order(spark, sample_dir, detected, events):
+def test_the_report_lists_the_flagged_months_in_order(spark, mixed_dir, detected, events):
     expected = [
         (
             row.market_id,
@@ -197,10 +202,10 @@ def test_the_report_lists_the_flagged_months_in_order(spark, sample_dir, detecte
         )
         for row in detected[detected.anomaly_score < 0].sort_values(MONTH_KEY).itertuples()
     ]
-    assert queries.anomaly_report(spark, sample_dir).collect() == expected
+    assert queries.anomaly_report(spark, mixed_dir).collect() == expected
 
 
-def test_summary_and_chart_follow_from_the_flags(spark, sample_dir, detected):
+def test_summary_and_chart_follow_from_the_flags(spark, mixed_dir, detected):
     summary, chart = [], []
     for market, months in detected.groupby("market_id"):
         normal = months[months.anomaly_score > 0].volume_mom_pct
@@ -211,19 +216,19 @@ def test_summary_and_chart_follow_from_the_flags(spark, sample_dir, detected):
             flagged = ("Anomaly month", f"{row.report_month:%b %Y}\nZ={row.z_score + 0}")
             shown = usual if row.anomaly_score > 0 else flagged
             chart.append((market, row.report_month, months.volume_mom_pct.mean(), *shown))
-    assert_same_rows(queries.anomaly_summary(spark, sample_dir), summary)
-    drawn = queries.anomaly_chart_series(spark, sample_dir)
+    assert_same_rows(queries.anomaly_summary(spark, mixed_dir), summary)
+    drawn = queries.anomaly_chart_series(spark, mixed_dir)
     assert_same_rows(drawn.select(*MONTH_KEY, "mean_growth", "growth_class", "point_label"), chart)
 
 
-def test_agreement_counts_both_kinds_of_flag(spark, sample_dir, detected, events):
-    both = detected.merge(zscore_anomalies(spark, sample_dir).toPandas(), on=MONTH_KEY)
+def test_agreement_counts_both_kinds_of_flag(spark, mixed_dir, detected, events):
+    both = detected.merge(zscore_anomalies(spark, mixed_dir).toPandas(), on=MONTH_KEY)
     expected = []
     for day, markets in both.groupby("report_month"):
         by_forest, by_zscore = markets.anomaly_flag_x == "ANOMALY", markets.anomaly_flag_y == "ANOMALY"
         counts = map(int, (len(markets), by_zscore.sum(), by_forest.sum(), (by_forest & by_zscore).sum()))
         expected.append((day, *counts, (by_forest == by_zscore).mean() * 100, events.get(day)))
-    assert_same_rows(queries.detector_agreement(spark, sample_dir), expected)
+    assert_same_rows(queries.detector_agreement(spark, mixed_dir), expected)
 
 
 def test_all_saved_copies_hold_the_same_scores(spark, tmp_path):

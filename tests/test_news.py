@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from paytide.jobs import models
 from paytide.jobs import news as jobs
 from paytide.operators.classifier import MAX_LABELS, train_classifier
+from paytide.operators.news import CRAWL_PAGE_COLUMNS, crawl_stop_audit
 from paytide.operators.taxonomy import retag_with_taxonomy
 from paytide.plans.news import queries
 from paytide.sources.feeds import read_feed
-from paytide.sources.pages import Layout, extract_articles
+from paytide.sources.pages import Layout, extract_articles, parse_pages
 from tests.support import brute_force
 from tests.support.awkward import awkward_feeds
 from tests.support.builders import feed, frame, write_feed
@@ -84,6 +85,22 @@ def test_crawl_audit_equals_a_walk_through_each_crawl(spark, sample_dir, sample_
     assert_same_rows(queries.crawl_stop_audit(spark, sample_dir), expected)
 
 
+def test_a_crawl_stops_at_its_first_problem_by_page_number_then_id(spark):
+    story, untitled = "<article><h2>a</h2></article>", "<article></article>"
+    walks = [
+        (1, 1, 2, 200, story),
+        (2, 1, 1, 399, untitled),
+        (3, 1, 2, 200, None),
+        (4, 1, 2, 200, story * 2),
+        (5, 1, 3, 400, story),
+        (6, 2, 1, 200, story),
+        (7, 3, 1, None, story),
+    ]
+    rows = [(*place, "daily", "/", status, NOON, html) for *place, status, html in walks]
+    audit = crawl_stop_audit(parse_pages(feed(spark, "news_pages", rows), CRAWL_PAGE_COLUMNS))
+    assert_same_rows(audit, [(1, 5, 2, "no_cards", 1, 2), (2, 1, None, None, 1, 0), (3, 1, 1, "fetch_failed", 0, 0)])
+
+
 def test_the_news_job_reports_problems_and_keeps_articles_when_there_are_no_new_ones(spark, tmp_path):
     card = '<article><h2>"Phishing", a\\b\r\n₹</h2></article>'
     failures = [page(2, card, 404), page(3, card, None), page(4, None)]

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from paytide.jobs import models
 from paytide.operators import analyses, robust
+from paytide.operators.batched import apply_to_series
 from paytide.operators.forecast import backtest_forecast
 from paytide.operators.series import MONTH_KEY, descending_rank, series_metrics
 from paytide.sources.feeds import read_feed
 from tests.support import brute_force
-from tests.support.awkward import awkward_feeds
 from tests.support.builders import feed, figure_rows, month
 from tests.support.compare import assert_same_rows, column
 
@@ -24,9 +24,8 @@ def series_of(spark, volumes, values=None):
 
 
 @pytest.fixture(scope="module")
-def mixed_series(spark, sample_dir):
-    awkward = feed(spark, "monthly_figures", awkward_feeds()["monthly_figures"])
-    return series_metrics(read_feed(spark, sample_dir, "monthly_figures").union(awkward))
+def mixed_series(spark, mixed_dir):
+    return series_metrics(read_feed(spark, mixed_dir, "monthly_figures"))
 
 
 def growth_by_market(series):
@@ -93,6 +92,21 @@ def test_trimming_equals_brute_force(mixed_series):
     assert_same_rows(robust.iterative_zscore_trim(mixed_series), expected)
 
 
+def test_series_stay_whole_across_arrow_batches_and_chunks(spark):
+    months = spark.range(150_000).select(
+        F.floor(F.sqrt("id")).alias("market_id"),
+        F.add_months(F.lit(month(0)), (F.col("id") % 1000).cast("int")).alias("report_month"),
+    )
+
+    def length(block):
+        return block * block.shape[1]
+
+    measured = apply_to_series(months.coalesce(1), ["market_id"], [F.lit(1)], length, ["length"])
+    lengths = measured.groupBy("market_id", "length").count()
+    assert lengths.where("length != count").isEmpty()
+    assert_same_rows(lengths.drop("length"), months.groupBy("market_id").count())
+
+
 def test_median_polish_equals_brute_force(mixed_series):
     expected = []
     for months in growth_by_market(mixed_series):

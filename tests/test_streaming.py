@@ -27,8 +27,12 @@ from tests.support.compare import assert_same_rows, run_sql
 
 
 @pytest.fixture
-def deliver(spark, tmp_path):
-    """Drop one more file of a feed, start the job again, and return the store once it has caught up."""
+def deliver(spark, tmp_path, monkeypatch):
+    """Drop one more file of a feed, start the job again, and return the store once it has caught up.
+
+    Batches are merged key by key, as they would be into a large table.
+    """
+    monkeypatch.setattr("paytide.sources.store.REWRITE_SHARE", 1000)
     inbox, location = tmp_path / "inbox", str(tmp_path / "store")
 
     def run(start, name, rows) -> Store:

@@ -12,7 +12,7 @@ from paytide.plans.warehouse import queries
 from paytide.sources.feeds import feed_path
 from paytide.sources.store import Store
 from tests.support.awkward import awkward_feeds
-from tests.support.builders import feed, figure_rows, frame, month
+from tests.support.builders import MONTHLY_HEADER, feed, figure_rows, frame, month, workbook, write_feed, write_files
 from tests.support.compare import assert_same_rows, run_sql
 
 ARTICLE = (1, "Made-up phishing story", "4 May 2023", "/a", "daily", None, None)
@@ -92,7 +92,7 @@ def test_stored_news_follows_the_calendar_when_a_load_has_none(spark, tmp_path):
     assert second.read(warehouse.MONTHLY_FACT).count() == 3
 
 
-def test_published_analyses_are_those_of_the_stored_facts(spark, sample_dir):
+def test_published_analyses_are_those_of_the_stored_facts(spark, mixed_dir):
     storable = f"SELECT * FROM ({sql_definitions()['series_metrics']}) {STORABLE}"
     on_stored = sql_definitions(series_metrics=storable)
     totals = " UNION ALL ".join(
@@ -100,7 +100,19 @@ def test_published_analyses_are_those_of_the_stored_facts(spark, sample_dir):
         f" FROM ({on_stored[name]})"
         for name, analysis in publishing.ANALYSES.items()
     )
-    assert_same_rows(queries.publish_analyses(spark, sample_dir), run_sql(sample_dir, totals)[1])
+    assert_same_rows(queries.publish_analyses(spark, mixed_dir), run_sql(mixed_dir, totals)[1])
+
+
+def test_a_refresh_quarantines_cleaned_figures_that_the_warehouse_cannot_hold(spark, tmp_path):
+    months = [["May-2024", 1, 9999999999.99, 1], ["June-2024", 1, 1e10, 1], ["July-2024", 2**31, 1, 1]]
+    landing = write_files(tmp_path / "landing", {"upi_Monthly.xlsx": workbook({"Data": [MONTHLY_HEADER, *months]})})
+    pages = write_feed(tmp_path / "pages.parquet", "news_pages", [])
+
+    refresh.full_refresh(spark, landing, pages, str(tmp_path / "out"))
+
+    stored = Store(spark, str(tmp_path / "out" / refresh.LOAD))
+    assert_same_rows(warehouse.reject_counts(stored), [(warehouse.MONTHLY_FACT, "figure_too_large", 2)])
+    assert_same_rows(warehouse.read_series(stored).select("report_month"), [(date(2024, 5, 1),)])
 
 
 def test_a_stopped_refresh_resumes_without_redoing_finished_stages(
