@@ -6,13 +6,15 @@ Clustering via Lightweight Coresets", 2018), and Spark refines only the best one
 """
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from paytide.functions.numeric import hundredths
 from paytide.functions.systems import SYSTEM_NAMES
 from paytide.operators.shares import counts_in_shares
 
+Centres = list[list[float]]
+
 PEER_GROUPS = 5
 CORESET_SIZE = 2000
 
@@ -40,7 +42,7 @@ def payment_mix(figures: DataFrame) -> DataFrame:
 
 def cluster_mixes(
     mixes: DataFrame, groups: int = PEER_GROUPS, seed: int = 42, coreset_size: int = CORESET_SIZE
-) -> tuple[DataFrame, list[list[float]]]:
+) -> tuple[DataFrame, Centres]:
     """The mixes with ``cluster_no`` and ``distance`` from its mean, and the list of those means.
 
     Groups are numbered by their lowest market. ``mixes`` is read several times, so stage it.
@@ -69,31 +71,30 @@ def cluster_mixes(
     return mixes.withColumn("cluster_no", number).withColumn("distance", distance), means
 
 
-def _squared_distances(centres: list[list[float]]) -> Column:
-    def from_centre(centre: Column) -> Column:
-        gaps = [F.col("mix")[position] - centre[position] for position in range(len(SYSTEM_NAMES))]
-        return sum(gap * gap for gap in gaps)
-
-    return F.transform(F.lit(centres), from_centre)
+def _squared_distances(centres: Centres) -> Column:
+    """From ``mix`` to each centre. Written as SQL, which is far quicker to build on every pass."""
+    gaps = (" + ".join(f"pow(mix[{at}] - {value!r}D, 2)" for at, value in enumerate(centre)) for centre in centres)
+    return F.expr(f"array({', '.join(gaps)})")
 
 
-def _nearest(centres: list[list[float]]) -> Column:
-    numbered = F.transform(_squared_distances(centres), lambda gap, centre: F.struct(gap, centre.alias("centre")))
-    return F.array_min(numbered).centre
+def _nearest(centres: Centres) -> Column:
+    distances = _squared_distances(centres)
+    return F.array_position(distances, F.array_min(distances)) - 1
 
 
 def _mean_mix() -> Column:
     """Summed as decimals, so that the order in which tasks finish cannot change a mean."""
-    sums = (F.sum(F.col("mix")[position].cast("decimal(38,18)")) for position in range(len(SYSTEM_NAMES)))
-    return F.array(*(total.cast("double") / F.count("*") for total in sums))
+    means = (f"double(sum(mix[{at}]::decimal(38, 18))) / count(*)" for at in range(len(SYSTEM_NAMES)))
+    return F.expr(f"array({', '.join(means)})")
 
 
-def _summarise(mixes: DataFrame, centres: list[list[float]], earlier_centres: list[list[float]]) -> list:
+def _summarise(mixes: DataFrame, centres: Centres, earlier_centres: Centres) -> list[Row]:
     """One Lloyd pass: a row per non-empty group, with its mean and how many markets are new to it."""
-    groups = mixes.groupBy(_nearest(centres).alias("centre")).agg(
+    assigned = mixes.withColumns({"centre": _nearest(centres), "earlier": _nearest(earlier_centres)})
+    groups = assigned.groupBy("centre").agg(
         _mean_mix().alias("mean"),
         F.count("*").alias("markets"),
-        F.count_if(_nearest(centres) != _nearest(earlier_centres)).alias("moved"),
+        F.count_if(F.col("centre") != F.col("earlier")).alias("moved"),
         F.min("market_id").alias("first_market"),
     )
     return sorted(groups.collect())

@@ -1,18 +1,21 @@
 """Exact percentiles of groups of any size.
 
 Spark's ``percentile`` holds all of a group's distinct values in one task. Here a histogram finds
-the narrow bucket in which each wanted rank lies, and only that bucket is ever sorted.
+the narrow bucket in which each wanted rank lies, a bucket that is still crowded gets a histogram of
+its own, and only what is left is sorted.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paytide.session import stage
 
-# A bucket spans about 0.003% of 1 + |value|, so even values up to 10^12 fill under a million.
-_BUCKETS_PER_LOG_UNIT = 2**15
+MAX_SORTED_ROWS = 1_000_000
+
+# A first bucket spans 1/32768 of 1 + |value|, and a later one that share of the bucket before.
+_RESOLUTION = 2**15
 
 
 def exact_percentiles(
@@ -21,51 +24,70 @@ def exact_percentiles(
     fractions: Mapping[str, float],
     by: Sequence[str] = (),
     weight: str | None = None,
+    max_sorted: int = MAX_SORTED_ROWS,
 ) -> DataFrame:
     """One row per group, with a column for each named fraction ``p``.
 
-    It holds the value at position ``p * (n - 1)`` of the group's sorted non-null values, linearly
-    interpolated. A row counts ``weight`` times. ``rows`` is read twice, so stage it if it is costly.
+    It holds the value at position ``p * (n - 1)`` of the group's sorted values, linearly
+    interpolated. Values must be finite or null, and a row counts ``weight`` times. ``rows`` is read
+    at least twice, so stage it if it is costly.
     """
-    value = F.col(column).cast("double")
-    values = rows.where(value.isNotNull()).select(
-        *by,
-        F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BUCKETS_PER_LOG_UNIT).alias("bucket"),
-        value.alias("value"),
+    value, low, high = F.col("value"), F.col("low"), F.col("high")
+    values = rows.dropna(subset=column).select(
+        F.struct(F.lit(0).alias("_any"), *by).alias("group"),
+        F.col(column).cast("double").alias("value"),
         (F.col(weight) if weight else F.lit(1)).alias("rows"),
+        F.lit(0).alias("before"),
+        F.lit(None).cast("bigint").alias("total"),
     )
+    place = F.signum(value) * F.log1p(F.abs(value))
+    while True:
+        bucketed = values.withColumn("bucket", F.floor(place * _RESOLUTION))
+        wanted = stage(_wanted_buckets(bucketed, fractions.values()))
+        inside = bucketed.drop("total", "low", "high").join(wanted.drop("rows"), ["group", "before", "bucket"])
+        values = inside.select("group", value, "rows", F.col("start").alias("before"), "total", low, high)
+        if wanted.where((F.col("rows") > max_sorted) & (low < high)).isEmpty():
+            break
+        place = F.coalesce(F.try_divide(value - low, high - low), F.lit(0))
 
-    def rows_before(within: Sequence[str], order: str) -> Column:
-        so_far = Window.partitionBy(*within).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-        return F.sum("rows").over(so_far) - F.col("rows")
+    neighbours = _wanted_buckets(values.withColumn("bucket", value), fractions.values())
+    groups = neighbours.groupBy(*(F.col("group")[name].alias(name) for name in by))
+    return groups.agg(*(_interpolated(fraction).alias(name) for name, fraction in fractions.items()))
 
-    def position(fraction: float) -> Column:
-        return (F.col("total") - 1) * fraction
 
-    def holds(rank: Column) -> Column:
-        return (rank >= F.col("before")) & (rank < F.col("before") + F.col("rows"))
+def _wanted_buckets(values: DataFrame, fractions: Iterable[float]) -> DataFrame:
+    """The buckets that hold a rank beside a wanted position, each with its first rank as ``start``.
 
-    ranks = F.array(*(edge(position(p)) for p in fractions.values() for edge in (F.floor, F.ceil)))
-    wanted = stage(
-        values.groupBy(*by, "bucket")
-        .agg(F.sum("rows").alias("rows"))
-        .withColumns({"before": rows_before(by, "bucket"), "total": F.sum("rows").over(Window.partitionBy(*by))})
-        .where(F.exists(ranks, holds))
-        .select(F.struct(*by, "bucket").alias("place"), "before", "total")
-    )
-    candidates = (
-        values.join(wanted, F.struct(*by, "bucket") == F.col("place"))
-        .groupBy(*by, "bucket", "before", "total", "value")
-        .agg(F.sum("rows").alias("rows"))
-        .withColumn("before", F.col("before") + rows_before([*by, "bucket"], "value"))
+    ``before`` is the rank at which the enclosing bucket starts, and ``total`` the size of the group.
+    """
+    enclosing = Window.partitionBy("group", "before").orderBy("bucket")
+    so_far = enclosing.rowsBetween(Window.unboundedPreceding, 0)
+    whole = enclosing.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranks = F.array(*(edge(_position(fraction)) for fraction in fractions for edge in (F.floor, F.ceil)))
+    return (
+        values.groupBy("group", "before", "total", "bucket")
+        .agg(F.sum("rows").alias("rows"), F.min("value").alias("low"), F.max("value").alias("high"))
+        .withColumns(
+            {
+                "start": F.col("before") + F.sum("rows").over(so_far) - F.col("rows"),
+                "total": F.coalesce("total", F.sum("rows").over(whole)),
+            }
+        )
+        .where(F.exists(ranks, _holds))
     )
 
-    def interpolated(fraction: float) -> Column:
-        exact = position(fraction)
-        low = F.max(F.when(holds(F.floor(exact)), F.col("value")))
-        high = F.max(F.when(holds(F.ceil(exact)), F.col("value")))
-        way = F.max(exact - F.floor(exact))
-        # Starting from the nearer end keeps float error from carrying the result past either.
-        return F.when(way < 0.5, low + (high - low) * way).otherwise(high - (high - low) * (1 - way))
 
-    return candidates.groupBy(*by).agg(*(interpolated(p).alias(name) for name, p in fractions.items()))
+def _position(fraction: float) -> Column:
+    return (F.col("total") - 1) * fraction
+
+
+def _holds(rank: Column) -> Column:
+    return (rank - F.col("start")).between(0, F.col("rows") - 1)
+
+
+def _interpolated(fraction: float) -> Column:
+    position = _position(fraction)
+    below, above = (F.max(F.when(_holds(edge(position)), F.col("low"))) for edge in (F.floor, F.ceil))
+    way = F.max(position - F.floor(position))
+    # Starting from the nearer end keeps float error from carrying the result past either.
+    return F.when(way < 0.5, below + (above - below) * way).otherwise(above - (above - below) * (1 - way))

@@ -31,6 +31,9 @@ MONTHLY_FIELDS = (
     ("value_cr", DECIMAL_SHAPE, "decimal(15,2)"),
 )
 
+LARGE_FILE_BYTES = 2**20
+
+_BYTE_ORDER_MARK = "\ufeff"
 # A quote only opens a quoted field at the field's start, so a stray one spoils no other record.
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _RECORD = rf"(?=[^\r\n])(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n|\z)|,(?:{_QUOTED})?+)*+"
@@ -111,14 +114,22 @@ def news_records(files: DataFrame) -> DataFrame:
 
 
 def _records(files: DataFrame) -> DataFrame:
-    """One row per non-blank record after the header, numbered from 1, with both split up."""
-    text = F.ltrim("content", F.lit("\ufeff"))
-    split = files.select("file_path", F.regexp_extract_all(text, F.lit(_RECORD), 0).alias("records"))
-    headed = split.withColumn("header", _fields(F.get("records", 0)))
+    """One row per non-blank record after the header, numbered from 1, with both split into fields.
+
+    One task has to find where a file's records begin, but those of a large file are then shared out.
+    """
+    is_large = F.octet_length("content") > LARGE_FILE_BYTES
+    shared_out = _split_records(files.where(is_large)).repartition("file_path", "record_no")
+    return _split_records(files.where(~is_large)).union(shared_out).withColumn("fields", _fields(F.col("record")))
+
+
+def _split_records(files: DataFrame) -> DataFrame:
+    records = F.regexp_extract_all(F.ltrim("content", F.lit(_BYTE_ORDER_MARK)), F.lit(_RECORD), 0)
     return (
-        headed.select("file_path", "header", F.posexplode_outer("records").alias("record_no", "record"))
+        files.withColumn("records", records)
+        .withColumn("header", _fields(F.get("records", 0)))
+        .select("file_path", "header", F.posexplode_outer("records").alias("record_no", "record"))
         .where(F.col("record_no") > 0)
-        .withColumn("fields", _fields(F.col("record")))
     )
 
 

@@ -17,6 +17,7 @@ def spark():
     session = (
         SparkSession.builder.master("local[*, 2]")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.default.parallelism", "3")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")

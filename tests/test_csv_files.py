@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from paytide.jobs import imports
 from paytide.plans.ingest import queries
-from paytide.sources.csv_files import news_records
+from paytide.sources.csv_files import LARGE_FILE_BYTES, news_records
 from paytide.sources.feeds import read_feed
 from tests.support import brute_force
 from tests.support.builders import frame, write_files
@@ -72,6 +72,13 @@ def test_news_columns_are_matched_per_file(spark, tmp_path):
     assert reasons == ["missing_headline", "field_count"]
 
 
+def test_a_large_file_is_read_whole_beside_small_ones(spark):
+    headlines = [f"{number:0500}" for number in range(LARGE_FILE_BYTES // 500)]
+    rows = [("large.csv", "\n".join(["headline", *headlines])), ("small.csv", "headline\nsmall"), ("null.csv", None)]
+    records = news_records(frame(spark, rows, "file_path string, content string"))
+    assert column(records, "headline", "file_path", "record_no") == [*headlines, "small"]
+
+
 def test_a_missing_news_folder_is_no_error(spark, tmp_path):
     assert imports.import_news_csv(spark, str(tmp_path), str(tmp_path / "out")).read(imports.NEWS_RECORDS).isEmpty()
 

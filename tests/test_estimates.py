@@ -30,7 +30,8 @@ def assert_near_rank(values, estimate: float, fraction: float) -> None:
     assert sum(value <= estimate for value in values) >= (fraction - 0.001) * len(values) - 1
 
 
-def test_exact_percentiles_equal_numpys(spark):
+@pytest.mark.parametrize("max_sorted", [1000, 1])
+def test_exact_percentiles_equal_numpys(spark, max_sorted):
     random = Random(6)
     groups = {
         "one": [3.0],
@@ -40,7 +41,8 @@ def test_exact_percentiles_equal_numpys(spark):
     }
     rows = [(name, value) for name, values in groups.items() for value in [*values, None]]
     fractions = {"least": 0.0, "low": 0.15, "median": 0.5, "greatest": 1.0}
-    found = exact_percentiles(frame(spark, rows, "name string, x double"), "x", fractions, ["name"])
+    table = frame(spark, rows, "name string, x double")
+    found = exact_percentiles(table, "x", fractions, ["name"], max_sorted=max_sorted)
     expected = [(name, *np.quantile(values, list(fractions.values()))) for name, values in groups.items()]
     assert_same_rows(found, expected, tolerance=0)
 
