@@ -16,9 +16,21 @@ from paytide.session import build_session, stage
 from paytide.sources.feeds import scan_parquet
 from paytide.sources.formats import FORMATS
 from paytide.sources.jdbc import mirror_store
-from paytide.sources.landing import is_packed
+from paytide.sources.landing import is_packed, stream_landing
 from paytide.sources.pdfs import extract_pdf_tables
 from paytide.sources.store import Store, publish
+from paytide.streaming.arrivals import stream_feed
+from paytide.streaming.figures import ingest_workbooks, track_system_shares
+from paytide.streaming.news import follow_fraud_news
+from paytide.streaming.payments import roll_up_payments
+
+# The streaming jobs that need nothing but their feed.
+STREAMS = {
+    "workbook_files": ingest_workbooks,
+    "system_figures": track_system_shares,
+    "news_pages": follow_fraud_news,
+    "payments": roll_up_payments,
+}
 
 
 def clean(spark: SparkSession, landing: str, output: str) -> None:
@@ -72,6 +84,12 @@ def full_refresh(spark: SparkSession, landing: str, pages: str, output: str) ->
     refresh.refresh_summary(spark, output).show()
 
 
+def stream(spark: SparkSession, feed: str, inbox: str, output: str, interval: str | None = None) -> None:
+    """Process the files of a feed that have arrived in an inbox; with an interval, keep watching."""
+    arrivals = stream_landing(spark, inbox) if feed == "workbook_files" else stream_feed(spark, inbox, feed)
+    STREAMS[feed](arrivals, output, interval).awaitTermination()
+
+
 def query(
     spark: SparkSession, name: str, data_dir: str, output: str | None = None, file_format: str = "parquet"
 ) -> None:
@@ -96,11 +114,11 @@ def mirror(spark: SparkSession, folder: str, jdbc_url: str) -> None:
     mirror_store(Store(spark, folder), jdbc_url)
 
 
-COMMANDS = (clean, news, tables, load, load_csv, analyse, detect, report, full_refresh, query, describe, mirror)
+COMMANDS = (clean, news, tables, load, load_csv, analyse, detect, report, full_refresh, stream, query, describe, mirror)
 
 
 def build_parser() -> argparse.ArgumentParser:
-    choices = {"name": sorted(named_queries()), "file_format": FORMATS}
+    choices = {"name": sorted(named_queries()), "file_format": FORMATS, "feed": sorted(STREAMS)}
     parser = argparse.ArgumentParser(prog="paytide", description="Payment statistics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
     for command in COMMANDS:

@@ -16,7 +16,9 @@ from paytide.session import with_columns_once
 BUCKETS = 2**18
 MAX_LABELS = 64
 
-_SMOOTHING = 0.1
+_SMOOTHING = 0.03
+# The keyword tag counts as this many words, which steadies the model while labels are few.
+_TAG_WEIGHT = 3
 # Every headline has this extra bucket, which therefore counts headlines and holds the prior.
 _PRIOR = -1
 # Weights are whole millionths of a log-probability, so their sums do not depend on row order.
@@ -65,9 +67,9 @@ def classify(articles: DataFrame, labels: list[str], weights: DataFrame) -> Data
 def _with_buckets(articles: DataFrame) -> DataFrame:
     """One row per phrase of each headline, with its ``bucket``."""
     headline, token = F.col("headline"), F.col("token")
-    tag = F.concat(F.lit("#"), tag_fraud_type(headline))
-    tokens = F.concat(F.regexp_extract_all(F.lower(headline), F.lit(r"[\p{L}\p{M}]+"), 0), F.array(tag))
-    # The tag comes last and has no successor to pair with, so the prior takes that place.
+    tags = F.array_repeat(F.concat(F.lit("#"), tag_fraud_type(headline)), _TAG_WEIGHT)
+    tokens = F.concat(F.regexp_extract_all(F.lower(headline), F.lit(r"[\p{L}\p{M}]+"), 0), tags)
+    # The last token has no successor to pair with, so the prior takes that place.
     following = F.get("tokens", F.col("position") + 1)
     pair = F.when(following.isNull(), _PRIOR).otherwise(F.pmod(F.hash(token, following), F.lit(BUCKETS)))
     return (

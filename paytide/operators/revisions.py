@@ -6,6 +6,7 @@ newer one or revive the month, and applying any message twice changes nothing.
 """
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -104,6 +105,14 @@ def revision_history(
     return _history_columns(calm).union(_history_columns(sliced))
 
 
+def figures_as_of(history: DataFrame, moment: datetime) -> DataFrame:
+    """The figures that stood at a zoneless ``moment``, to reproduce a report from that time."""
+    then = F.lit(moment.isoformat()).cast("timestamp_ntz")
+    had_begun = F.isnull("valid_from") | (F.col("valid_from") <= then)
+    had_ended = F.isnotnull("valid_to") & (F.col("valid_to") <= then)
+    return standing(history.where(had_begun & ~had_ended)).select(*MONTH_KEY, *FIGURES)
+
+
 def _dated(revisions: DataFrame) -> DataFrame:
     """The messages that name a month. A withdrawal's figures mean nothing and are blanked."""
     figures = (F.when(~F.col("is_withdrawn"), F.col(name)).alias(name) for name in FIGURES)

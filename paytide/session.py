@@ -52,9 +52,12 @@ def stage(frame: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep a frame for several actions and release it afterwards. Lost blocks are recomputed."""
-    frame.persist()
+    """Keep a frame for several actions and release it afterwards. Lost blocks are recomputed.
+
+    It is computed at once, or actions that run side by side would each compute it.
+    """
     try:
+        frame.persist().select().write.format("noop").mode("append").save()
         yield frame
     finally:
         frame.unpersist()

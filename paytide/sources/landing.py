@@ -47,7 +47,7 @@ def scan_binary_files(spark: SparkSession, folder: str, names: str = "*") -> Dat
     return spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=names).load(folder)
 
 
-def stream_landing(spark: SparkSession, path: str, files_per_batch: int) -> DataFrame:
+def stream_landing(spark: SparkSession, path: str, files_per_batch: int = 10_000) -> DataFrame:
     """``read_landing`` as a stream of the files that arrive."""
     scan = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
     if is_packed(path):

@@ -1,7 +1,7 @@
 """Streams that keep published figures current: workbooks, revisions and system shares.
 
-Each batch is merged with the stored rows of the markets or months that it names. The outcome
-depends on what has arrived, never on when or in which batch.
+A batch changes only the markets or months that it names. The outcome depends on what has arrived,
+never on when or in which batch.
 """
 
 from functools import partial
@@ -60,21 +60,29 @@ def upsert_revisions(
 ) -> StreamingQuery:
     """Apply a stream of revisions to stored figures; read them with ``read_live_figures``.
 
-    ``first_figures`` are stored on the first start only.
+    ``first_figures`` are stored on the first start only. Spark's state store remembers each month's
+    latest message, so a batch never has to read the stored table.
     """
     if LIVE_FIGURES not in Store(messages.sparkSession, location):
         publish(location, {LIVE_FIGURES: revisions.as_unrevised(first_figures.select(*MONTH_KEY, *FIGURES))})
 
+    # A message without a month is a group by itself, so that each one reaches the quarantine.
+    undated_id = F.when(F.isnull("report_month"), F.col("revision_id"))
+    latest = F.max(F.struct("received_at", "revision_id", "is_withdrawn", *FIGURES)).alias("latest")
+    winners = messages.withColumn("undated_id", undated_id).groupBy(*MONTH_KEY, "undated_id").agg(latest)
+
     def apply_batch(batch: DataFrame, draft: Draft) -> None:
-        run_together(
-            draft.spark,
-            [
-                partial(draft.merge, LIVE_FIGURES, batch, MONTH_KEY, revisions.latest_revisions),
-                partial(draft.upsert, REJECTED_REVISIONS, revisions.undated_revisions(batch), ["revision_id"]),
-            ],
-        )
+        # Spark 4.1 fails to cache a micro-batch that it knows to be sorted; ``inline`` hides the order.
+        with cached(batch.select(*MONTH_KEY, F.inline(F.array("latest")))) as moved:
+            run_together(
+                draft.spark,
+                [
+                    partial(draft.upsert, LIVE_FIGURES, moved.dropna(subset="report_month"), MONTH_KEY),
+                    partial(draft.upsert, REJECTED_REVISIONS, revisions.undated_revisions(moved), ["revision_id"]),
+                ],
+            )
 
-    return start_stream(messages, location, apply_batch, interval)
+    return start_stream(winners, location, apply_batch, interval, output_mode="update")
 
 
 def read_live_figures(store: Snapshot) -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 
 from paytide.cli import main
 from paytide.sources.store import Store
-from tests.support.builders import month, write_files
+from tests.support.builders import month, write_feed, write_files
 from tests.support.compare import assert_same_rows
 
 
@@ -46,6 +46,12 @@ def test_a_named_query_is_published(spark, sample_dir, tmp_path):
     assert Store(spark, str(tmp_path)).read("fraud_type_counts").count() == 7
 
 
+def test_a_stream_catches_up_with_its_inbox(spark, tmp_path):
+    write_feed(tmp_path / "inbox" / "first.parquet", "system_figures", [(1, month(0), "UPI", 1, 1)])
+    main(["stream", "system_figures", str(tmp_path / "inbox"), str(tmp_path / "out")])
+    assert Store(spark, str(tmp_path / "out")).read("live_system_panel").first().share_of_volume_pct == 100
+
+
 def test_an_unknown_query_is_refused_before_spark_starts():
     with pytest.raises(SystemExit):
         main(["query", "no_such_query", "anywhere"])

@@ -5,10 +5,10 @@ from datetime import datetime
 import pytest
 
 from paytide.jobs import revisions as jobs
-from paytide.operators.revisions import revision_history
+from paytide.operators.revisions import figures_as_of, revision_history
 from tests.support.awkward import awkward_feeds
 from tests.support.builders import feed, figure_rows, month
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, column
 
 
 def message(number: int, at: int | None, volume: int | None) -> tuple:
@@ -54,6 +54,13 @@ def test_appending_keeps_stored_figures_and_inserts_no_month_twice(spark, locati
     assert_same_rows(growth(store).where("volume_mom_pct != 0"), [(month(5), 10.0, 2)])
 
 
+def test_the_history_reproduces_what_stood_at_any_time(spark):
+    messages = feed(spark, "monthly_revisions", [message(2, 0, 7), message(4, 0, None)])
+    history = revision_history(feed(spark, "monthly_figures", figure_rows([5])), messages)
+    volumes = [column(figures_as_of(history, datetime(2025, 1, day)), "volume_mn") for day in (1, 2, 4)]
+    assert volumes == [[5], [7], []]
+
+
 @pytest.mark.parametrize("max_per_task", [1, 6])
 def test_slicing_flooded_months_gives_the_same_history(spark, max_per_task):
     feeds = awkward_feeds()
