@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from paytide.functions.fraud import FRAUD_KEYWORDS
 from paytide.operators import news
 from paytide.session import run_together, stage
-from paytide.sources.feeds import read_documents
+from paytide.sources.feeds import scan_spread
 from paytide.sources.pages import FETCH_FAILED, NO_CARDS, Layout, parse_pages
 from paytide.sources.store import Store
 
@@ -30,7 +30,7 @@ def extract_fraud_news(spark: SparkSession, pages: str, output: str, layout: Lay
     """
     by_type = [F.count_if(F.col("fraud_type") == name).alias(name) for name in FRAUD_KEYWORDS]
     by_problem = [F.count_if(F.col("problem") == name).alias(name) for name in (FETCH_FAILED, NO_CARDS)]
-    parsed = stage(parse_pages(read_documents(spark, pages, "news_pages"), news.ARTICLE_PAGE_COLUMNS, layout))
+    parsed = stage(parse_pages(scan_spread(spark, pages, "news_pages"), news.ARTICLE_PAGE_COLUMNS, layout))
     articles, problems = news.page_articles(parsed), parsed.dropna(subset="problem").drop("articles")
     store = Store(spark, output)
     with store.revise() as draft:

@@ -8,7 +8,7 @@ from paytide.operators.analyses import zscore_anomalies
 from paytide.operators.series import MONTH_KEY, series_metrics
 from paytide.operators.zscores import MARGIN
 from paytide.session import scratch_folder, stage
-from paytide.sources.feeds import read_feed
+from paytide.sources.feeds import read_feed, read_spread
 
 
 def anomaly_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,7 +23,7 @@ def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detect_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each market's months, flagged by its own isolation forest, with z-scores, as saved."""
-    store = detection.detect_in_series(_series(spark, data_dir), scratch_folder(spark, "anomalies"))
+    store = detection.detect_in_series(_series_for_forests(spark, data_dir), scratch_folder(spark, "anomalies"))
     return store.read(detection.SCORED_MONTHS).drop("mean_growth")
 
 
@@ -45,12 +45,12 @@ def anomaly_chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explain_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each of the five features did to make the forest flag each unusual month."""
-    return anomalies.explain_anomalies(anomaly_features(spark, data_dir))
+    return anomalies.explain_anomalies(anomalies.anomaly_features(_series_for_forests(spark, data_dir)))
 
 
 def detector_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the z-score and the forest agree in each month, beside the known events."""
-    return reports.detector_agreement(_series(spark, data_dir), _events(spark, data_dir))
+    return reports.detector_agreement(_series_for_forests(spark, data_dir), _events(spark, data_dir))
 
 
 def isolation_forest_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,9 +100,13 @@ def _series(spark: SparkSession, data_dir: str) -> DataFrame:
     return series_metrics(read_feed(spark, data_dir, "monthly_figures"))
 
 
+def _series_for_forests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return series_metrics(read_spread(spark, data_dir, "monthly_figures"))
+
+
 def _detected(spark: SparkSession, data_dir: str, *carried: str) -> DataFrame:
-    features = anomaly_features(spark, data_dir).select(*MONTH_KEY, *anomalies.FEATURES, *carried)
-    return anomalies.detect_anomalies(features)
+    features = anomalies.anomaly_features(_series_for_forests(spark, data_dir))
+    return anomalies.detect_anomalies(features.select(*MONTH_KEY, *anomalies.FEATURES, *carried))
 
 
 def _zscores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from paytide.operators.series import FIGURES, METRICS, MONTH_KEY
 from paytide.operators.shares import SHARES
 from paytide.session import scratch_folder
 from paytide.sources import workbooks
-from paytide.sources.feeds import feed_path, read_documents, read_feed
+from paytide.sources.feeds import feed_path, read_feed, read_spread
 
 
 def scan_report_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,7 +19,7 @@ def scan_report_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def workbook_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed file decoded into rows of cell text, with one error row per damaged file."""
-    return workbooks.workbook_cells(read_documents(spark, feed_path(data_dir, "workbook_files"), "workbook_files"))
+    return workbooks.workbook_cells(read_spread(spark, data_dir, "workbook_files"))
 
 
 def read_monthly_sheets(spark: SparkSession, data_dir: str) -> DataFrame:

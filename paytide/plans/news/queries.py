@@ -12,7 +12,7 @@ from paytide.operators.analyses import zscore_anomalies
 from paytide.operators.series import series_metrics
 from paytide.session import scratch_folder
 from paytide.sources import pages
-from paytide.sources.feeds import feed_path, read_documents, read_feed
+from paytide.sources.feeds import feed_path, read_feed, read_spread
 
 # Articles scraped before this day are history; later ones are the current financial year's.
 CURRENT_FROM = date(2025, 4, 1)
@@ -75,11 +75,11 @@ def learn_fraud_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_documents(spark, feed_path(data_dir, "news_pages"), "news_pages")
+    return read_spread(spark, data_dir, "news_pages")
 
 
 def _articles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_documents(spark, feed_path(data_dir, "news_articles"), "news_articles")
+    return read_spread(spark, data_dir, "news_articles")
 
 
 def _tagged(spark: SparkSession, data_dir: str) -> DataFrame:

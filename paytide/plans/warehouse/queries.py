@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from paytide.jobs import publishing, refresh, warehouse
 from paytide.operators import quality, star
 from paytide.session import scratch_folder
-from paytide.sources.feeds import feed_path, has_feed, read_documents, read_feed
+from paytide.sources.feeds import feed_path, has_feed, read_feed, read_spread
 from paytide.sources.store import Store
 
 
@@ -86,7 +86,7 @@ def _figures(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 def _load(spark: SparkSession, data_dir: str, *facts: str) -> Store:
     has_news = warehouse.NEWS_FACT in facts and has_feed(spark, data_dir, "news_articles")
-    articles = read_documents(spark, feed_path(data_dir, "news_articles"), "news_articles") if has_news else None
+    articles = read_spread(spark, data_dir, "news_articles") if has_news else None
     return warehouse.load_feeds(*_figures(spark, data_dir), articles, scratch_folder(spark, "warehouse"), facts)
 
 

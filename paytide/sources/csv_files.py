@@ -18,7 +18,7 @@ from paytide.functions.parsing import (
     cast_shaped,
 )
 from paytide.session import literal_table
-from paytide.sources.feeds import read_documents
+from paytide.sources.feeds import scan_spread
 from paytide.sources.filesystem import Location
 from paytide.sources.landing import is_packed, relative_path, scan_binary_files
 
@@ -49,7 +49,7 @@ def read_csv_files(spark: SparkSession, path: str, dataset: str) -> DataFrame:
     if not Location(spark, folder).exists():
         return literal_table(spark, [], "file_path string, content string")
     if is_packed(path):
-        files = read_documents(spark, path, "csv_files").where(F.col("dataset") == dataset)
+        files = scan_spread(spark, path, "csv_files").where(F.col("dataset") == dataset)
         return files.select("file_path", "content")
     return scan_binary_files(spark, folder, "*.csv").select(
         relative_path(spark, path).alias("file_path"),

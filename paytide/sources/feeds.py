@@ -6,11 +6,18 @@ from paytide.schemas import FEEDS
 from paytide.sources.filesystem import Location
 
 _KIB, _MIB = 2**10, 2**20
-# The least compressed input that is worth a task. Text and documents cost far more per byte.
+# The least compressed input that is worth a task, for ordinary work and for costly work.
 _TASK_BYTES = 512 * _KIB
-_TEXT_TASK_BYTES = 64 * _KIB
-# The text feeds, with the size per core below which parsing them repays a shuffle.
-_SPREAD_BELOW = {"workbook_files": 64 * _MIB, "news_pages": 64 * _MIB, "csv_files": 8 * _MIB, "news_articles": 2 * _MIB}
+_COSTLY_TASK_BYTES = 64 * _KIB
+# For each feed that has costly work: the size per core below which that work repays a shuffle.
+_SPREAD_BELOW = {
+    "workbook_files": 64 * _MIB,
+    "news_pages": 64 * _MIB,
+    "csv_files": 8 * _MIB,
+    "news_articles": 2 * _MIB,
+    "monthly_figures": 1 * _MIB,
+}
+DOCUMENT_FEEDS = ("workbook_files", "news_pages")
 
 
 def feed_path(data_dir: str, feed: str) -> str:
@@ -31,19 +38,23 @@ def has_feed(spark: SparkSession, data_dir: str, feed: str) -> bool:
     return Location(spark, feed_path(data_dir, feed)).exists()
 
 
-def read_documents(spark: SparkSession, path: str, feed: str) -> DataFrame:
-    """A Parquet table of texts or whole files, with a unique first column, ready for parsing.
+def scan_spread(spark: SparkSession, path: str, feed: str) -> DataFrame:
+    """``scan_parquet`` for work that costs far more than reading, such as parsing or growing forests.
 
-    Parsing costs far more than reading, and a small table has too few row groups to occupy all
-    cores, so it is spread out. A large one is not shuffled.
+    Spark sizes tasks by bytes, and would leave cores idle on a small table. Such a table is spread
+    out by its first column, an id or the market; a large one is not shuffled.
     """
-    documents, size = scan_parquet(spark, path, feed), Location(spark, path).size()
-    tasks = useful_tasks(spark, size, feed)
+    rows, size = scan_parquet(spark, path, feed), Location(spark, path).size()
+    tasks = useful_tasks(spark, size, costly=True)
     is_small = size < tasks * _SPREAD_BELOW[feed]
-    return documents.repartition(tasks, documents.columns[0]) if tasks > 1 and is_small else documents
+    return rows.repartition(tasks, rows.columns[0]) if tasks > 1 and is_small else rows
 
 
-def useful_tasks(spark: SparkSession, size: int, feed: str) -> int:
-    """How many cores it is worth spreading ``size`` bytes of a feed over."""
-    task_bytes = _TEXT_TASK_BYTES if feed in _SPREAD_BELOW else _TASK_BYTES
-    return max(1, min(spark.sparkContext.defaultParallelism, size // task_bytes))
+def read_spread(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
+    """``scan_spread`` of a feed of a data folder."""
+    return scan_spread(spark, feed_path(data_dir, feed), feed)
+
+
+def useful_tasks(spark: SparkSession, size: int, costly: bool) -> int:
+    """How many cores it is worth spreading ``size`` bytes of Parquet over."""
+    return max(1, min(spark.sparkContext.defaultParallelism, size // (_COSTLY_TASK_BYTES if costly else _TASK_BYTES)))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from paytide.functions.file_names import REPORT_PATTERNS, file_name, is_report, pattern_rank
 from paytide.schemas import FEEDS
-from paytide.sources.feeds import read_documents, scan_parquet
+from paytide.sources.feeds import scan_parquet, scan_spread
 from paytide.sources.filesystem import Location
 
 IGNORED = "ignored"
@@ -37,7 +37,7 @@ def read_landing(spark: SparkSession, path: str) -> DataFrame:
 def read_reports(spark: SparkSession, path: str) -> DataFrame:
     """The files of a landing folder that are named like a report, ready for decoding."""
     if is_packed(path):
-        return report_files(read_documents(spark, path, "workbook_files"), *REPORT_PATTERNS)
+        return report_files(scan_spread(spark, path, "workbook_files"), *REPORT_PATTERNS)
     patterns = ",".join(pattern for patterns in REPORT_PATTERNS.values() for pattern in patterns)
     return _loose_files(scan_binary_files(spark, path, f"{{{patterns}}}"), path)
 

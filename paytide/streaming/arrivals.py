@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paytide.schemas import FEEDS
 from paytide.session import scratch_folder
-from paytide.sources.feeds import feed_path, read_feed, scan_parquet, useful_tasks
+from paytide.sources.feeds import DOCUMENT_FEEDS, feed_path, read_feed, scan_parquet, useful_tasks
 from paytide.sources.filesystem import Location
 
 
@@ -23,7 +23,7 @@ def replay_feed(spark: SparkSession, data_dir: str, feed: str, batches: int = 3)
     """
     folder, rows = feed_path(data_dir, feed), read_feed(spark, data_dir, feed)
     if len(rows.inputFiles()) < batches:
-        files = batches * useful_tasks(spark, Location(spark, folder).size() // batches, feed)
+        files = batches * useful_tasks(spark, Location(spark, folder).size() // batches, feed in DOCUMENT_FEEDS)
         folder = f"{scratch_folder(spark, 'replay')}/{feed}"
         rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / files)).parquet(folder)
     files = len(scan_parquet(spark, folder, feed).inputFiles())

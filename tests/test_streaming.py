@@ -3,6 +3,7 @@
 from collections import defaultdict
 from contextlib import contextmanager
 from datetime import datetime
+from pathlib import Path
 from random import Random
 
 import numpy as np
@@ -80,6 +81,8 @@ def test_payments_count_once_across_a_stop(spark, deliver, monkeypatch, after_pu
     store = deliver(payments.roll_up_payments, "payments", rows[300:])
     expected = rollup_transactions(feed(spark, "payments", rows)).drop("volume_mn", "value_cr")
     assert_same_rows(store.read(payments.LIVE_ROLLUP), expected)
+    assert "RocksDBStateStoreProvider" in Path(store.root, "_checkpoint/offsets/0").read_text()
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
 @pytest.mark.parametrize("after_publishing", [False, True])
