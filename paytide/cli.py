@@ -118,6 +118,7 @@ COMMANDS = (clean, news, tables, load, load_csv, analyse, detect, report, full_r
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A subcommand per command. Parameters with a default become options."""
     choices = {"name": sorted(named_queries()), "file_format": FORMATS, "feed": sorted(STREAMS)}
     parser = argparse.ArgumentParser(prog="paytide", description="Payment statistics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -134,6 +135,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command, logging the job's report."""
     arguments = vars(build_parser().parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("paytide").setLevel(logging.INFO)

@@ -8,6 +8,8 @@ from paytide.functions.choices import first_match
 
 
 class PaymentSystem(NamedTuple):
+    """A row of the payment-system dimension."""
+
     system_id: int
     system_name: str
     system_category: str
@@ -17,7 +19,7 @@ class PaymentSystem(NamedTuple):
 
 RETAIL = "Retail"
 
-# The rows of the payment-system dimension. Cards are a category of their own, not retail.
+# The systems with their keys and categories. Cards are a category of their own, not retail.
 PAYMENT_SYSTEMS = (
     PaymentSystem(1, "UPI", RETAIL, "Unified Payments Interface", "Instant payments by phone."),
     PaymentSystem(2, "IMPS", RETAIL, "Immediate Payment Service", "Instant bank transfers."),

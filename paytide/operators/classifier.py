@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 from paytide.functions.fraud import NOT_FRAUD, tag_fraud_type
 from paytide.session import with_columns_once
 
-# Phrases are hashed into this many buckets. With the limit on labels, that bounds the model
-# whatever the size of the archive, so it can be broadcast.
+# Phrases are hashed into this many buckets, so only the number of labels decides the model's size.
 BUCKETS = 2**18
-MAX_LABELS = 64
+# Up to this many labels the model is at most 64 MB and is broadcast; beyond, it is joined.
+MAX_BROADCAST_LABELS = 64
+# A column with more values than this holds free text, not fraud types.
+MAX_LABELS = 1000
 
 _SMOOTHING = 0.03
 # The keyword tag counts as this many words, which steadies the model while labels are few.
@@ -37,6 +39,7 @@ def train_classifier(labelled: DataFrame, label: str = "reviewed_type") -> tuple
         F.array(*(F.count_if(F.col(label) == name) for name in labels)).alias("counts")
     )
     is_prior = F.col("bucket") == _PRIOR
+    # This window sees one row per bucket, however many headlines there are.
     vocabulary = Window.partitionBy(is_prior)
     smoothed = [F.col("counts")[position] + _SMOOTHING for position in range(len(labels))]
     totals = [
@@ -58,7 +61,7 @@ def classify(articles: DataFrame, labels: list[str], weights: DataFrame) -> Data
     best = F.coalesce(F.array_position(evidence, F.array_max(evidence)), F.lit(1)).cast("int")
     return (
         _with_buckets(articles.dropna(subset="headline"))
-        .join(F.broadcast(weights), "bucket", "left")
+        .join(F.broadcast(weights) if len(labels) <= MAX_BROADCAST_LABELS else weights, "bucket", "left")
         .groupBy(*articles.drop("headline").columns)
         .agg(F.element_at(F.lit(labels), best).alias("predicted_type"))
     )

@@ -45,10 +45,12 @@ Rule = RowRule | Unique | References
 
 
 def not_null(name: str, *columns: str) -> RowRule:
+    """None of the ``columns`` may be null."""
     return RowRule(name, any_of(F.isnull(column) for column in columns))
 
 
 def max_length(name: str, column: str, characters: int) -> RowRule:
+    """The text in ``column`` may have at most this many characters."""
     return RowRule(name, F.length(column) > characters)
 
 

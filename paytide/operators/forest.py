@@ -35,6 +35,8 @@ _PAIRS_PER_BLOCK = 2**15
 
 @dataclass(frozen=True)
 class ForestSettings:
+    """The number of trees, the most rows that each is grown on, and the seed of all draws."""
+
     trees: int = 100
     sample_size: int = 256
     seed: int = 42

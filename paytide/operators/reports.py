@@ -41,6 +41,7 @@ DEFAULT_EVENTS = (
 
 
 def default_events(spark: SparkSession) -> DataFrame:
+    """The built-in calendar, in the shape of the ``known_events`` feed."""
     return literal_table(spark, DEFAULT_EVENTS, FEEDS["known_events"])
 
 

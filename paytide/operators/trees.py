@@ -48,6 +48,7 @@ def expected_path(size: np.ndarray | int) -> np.ndarray:
 
 
 def make_draws(trees: int, sample_size: int, features: int, seed: int) -> Draws:
+    """The draws of one forest. They do not depend on the data, so all forests can share them."""
     random = np.random.default_rng(seed)
     nodes = 2 ** depth_limit(sample_size)
     feature_order = random.random((features, trees, nodes)).argsort(axis=0).astype(np.int16)

@@ -21,6 +21,7 @@ DOCUMENT_FEEDS = ("workbook_files", "news_pages")
 
 
 def feed_path(data_dir: str, feed: str) -> str:
+    """Where a data folder keeps a feed."""
     return f"{data_dir.rstrip('/')}/{feed}.parquet"
 
 
@@ -35,6 +36,7 @@ def read_feed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
 
 
 def has_feed(spark: SparkSession, data_dir: str, feed: str) -> bool:
+    """Whether a data folder has an optional feed."""
     return Location(spark, feed_path(data_dir, feed)).exists()
 
 

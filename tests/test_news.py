@@ -3,13 +3,14 @@
 from collections import Counter
 from datetime import date, datetime
 from itertools import groupby
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
 from paytide.jobs import models
 from paytide.jobs import news as jobs
-from paytide.operators.classifier import MAX_LABELS, train_classifier
+from paytide.operators.classifier import MAX_BROADCAST_LABELS, MAX_LABELS, classify, train_classifier
 from paytide.operators.news import CRAWL_PAGE_COLUMNS, crawl_stop_audit
 from paytide.operators.taxonomy import retag_with_taxonomy
 from paytide.plans.news import queries
@@ -48,6 +49,20 @@ def test_cards_titles_links_and_dates_fall_back_in_order(spark):
     assert_same_rows(extract_articles(pages), expected)
 
 
+def test_random_tag_soup_reads_as_with_the_standard_parser(spark):
+    tags = ["article", "div class='post-content x'", "DIV class=daily-card", "h2", "H3", "time", "span class=date", "b"]
+    tags += ['a href="/a?b=1&amp;c"', "a class=post-title", "a href", "img src=x", "br/", 'h2 id="a"/']
+    pieces = [f"<{tag}>" for tag in tags] + [f"</{tag.split()[0].strip('/')}>" for tag in tags]
+    pieces += [" one ", "two&nbsp;", "&#8377;", "\n", "<!-- <h2> -->", "<script>'<article>'</script>", "<!DOCTYPE>"]
+    random = Random(9)
+    soups = ["".join(random.choices(pieces, k=random.randrange(40))) for _ in range(3000)]
+
+    pages = feed(spark, "news_pages", [page(number, soup) for number, soup in enumerate(soups)])
+    expected = [(at, *article) for at, soup in enumerate(soups) for article in brute_force.page_articles(soup, "daily")]
+    assert len(expected) > 500
+    assert_same_rows(extract_articles(pages), expected)
+
+
 def test_a_pathological_page_is_read_to_its_end(spark):
     # Made up: thousands of cards that are never closed, stray closing tags, and an absurd entity.
     html = "<article><p><h2>a</h2></b>" * 30_000 + f"<article><h2>&#{'9' * 5000};</h2>"
@@ -158,6 +173,12 @@ def test_without_training_labels_everything_is_not_fraud(spark, tmp_path):
     assert_same_rows(store.read(models.FRAUD_PREDICTIONS), expected)
 
 
+def test_more_labels_than_can_be_broadcast_are_still_learnt(spark):
+    words = ["x" * length for length in range(1, MAX_BROADCAST_LABELS + 2)]
+    labelled = frame(spark, [(word, word) for word in words], "headline string, reviewed_type string")
+    assert_same_rows(classify(labelled, *train_classifier(labelled)), labelled)
+
+
 def test_free_text_is_refused_as_labels(spark):
     rows = [("a", str(number)) for number in range(MAX_LABELS + 1)]
     with pytest.raises(ValueError, match="fraud types"):
