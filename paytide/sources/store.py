@@ -8,7 +8,7 @@ lists what a retention policy may expire. A folder takes one writer at a time.
 
 import json
 import uuid
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial, reduce
@@ -22,8 +22,8 @@ from paytide.session import run_together
 from paytide.sources.filesystem import Location
 from paytide.sources.formats import read_files, write_files
 
-# Beyond this many folders of upserts, a table is rewritten as one so that reads stay cheap.
-MAX_UPSERT_FOLDERS = 32
+# Beyond this many folders of appends or of upserts, folders are combined so that reads stay cheap.
+MAX_FOLDERS = 32
 # Merging in more new rows than this share of a table costs more than rewriting the table.
 REWRITE_SHARE = 0.2
 
@@ -32,12 +32,11 @@ Measures = dict[str, Any]
 
 @dataclass(frozen=True)
 class _Table:
-    """A table is the ``rows`` in its ``folders``, overridden per ``key`` by ``upserts``, newest last."""
+    """A table's ``folders`` with their row counts, overridden per ``key`` by ``upserts``, newest last."""
 
     schema: dict
     file_format: str = "parquet"
-    folders: list[str] = field(default_factory=list)
-    rows: int = 0
+    folders: dict[str, int] = field(default_factory=dict)
     key: list[str] = field(default_factory=list)
     upserts: list[str] = field(default_factory=list)
 
@@ -60,14 +59,14 @@ class Snapshot:
     def paths(self, name: str) -> list[str]:
         """The folders that hold a table's files, for tools that read them directly."""
         table = self._table(name)
-        return self._absolute(table.folders + table.upserts)
+        return self._absolute([*table.folders, *table.upserts])
 
     def read(self, name: str, matching: DataFrame | None = None) -> DataFrame:
         """A table, or only its rows whose values appear in the columns of ``matching``."""
         table = self._table(name)
         schema = StructType.fromJson(table.schema)
 
-        def scan(folders: list[str], columns: StructType) -> DataFrame:
+        def scan(folders: Iterable[str], columns: StructType) -> DataFrame:
             return read_files(self.spark, self._absolute(folders), table.file_format, columns)
 
         def wanted(rows: DataFrame) -> DataFrame:
@@ -100,7 +99,7 @@ class Snapshot:
             raise LookupError(f"No table {name} has been published in {self.root}.")
         return self._tables[name]
 
-    def _absolute(self, folders: list[str]) -> list[str]:
+    def _absolute(self, folders: Iterable[str]) -> list[str]:
         return [f"{self.root}/{folder}" for folder in folders]
 
 
@@ -127,7 +126,7 @@ class Draft(Snapshot):
         """Make ``rows`` the whole table. With ``unless_empty``, no rows leave an existing one alone."""
         folder, measured = self._write(name, rows, file_format, partition_by, measures)
         if measured["rows"] or not unless_empty or name not in self:
-            self._tables[name] = _Table(rows.schema.jsonValue(), file_format, [folder], measured["rows"])
+            self._tables[name] = _Table(rows.schema.jsonValue(), file_format, {folder: measured["rows"]})
         return measured
 
     def replace_checked(self, name: str, checked: DataFrame, measures: Sequence[Column] = ()) -> Measures:
@@ -144,16 +143,26 @@ class Draft(Snapshot):
             (name, "accepted", checked.drop("rejection"), measured["rows"]),
             (f"rejected_{name}", "rejected", checked.select("rejection"), measured["rejected"]),
         ):
-            folders = [f"{folder}/outcome={outcome}"] if count else []
-            self._tables[table] = _Table(part.schema.jsonValue(), folders=folders, rows=count)
+            folders = {f"{folder}/outcome={outcome}": count} if count else {}
+            self._tables[table] = _Table(part.schema.jsonValue(), folders=folders)
         return measured
 
     def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows to a table, creating it if need be."""
+        """Add rows to a table, creating it if need be. When folders pile up, the smaller half become one."""
         table = self._tables.get(name, _Table(rows.schema.jsonValue()))
-        folder, measured = self._write(name, rows)
-        folders = [*table.folders, folder] if measured["rows"] else table.folders
-        self._tables[name] = replace(table, folders=folders, rows=table.rows + measured["rows"])
+        folders = dict(table.folders)
+
+        def add(more: DataFrame) -> None:
+            folder, measured = self._write(name, more, table.file_format)
+            if measured["rows"]:
+                folders[folder] = measured["rows"]
+
+        add(rows)
+        if len(folders) > MAX_FOLDERS:
+            smaller = sorted(folders, key=folders.get)[: len(folders) // 2 + 1]
+            add(read_files(self.spark, self._absolute(smaller), table.file_format, rows.schema))
+            folders = {folder: count for folder, count in folders.items() if folder not in smaller}
+        self._tables[name] = replace(table, folders=folders)
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str], cleared: DataFrame | None = None) -> None:
         """Let ``rows`` replace all stored rows with the same key, writing only the change.
@@ -171,7 +180,7 @@ class Draft(Snapshot):
         folder, measured = self._write(name, change, table.file_format)
         if measured["rows"]:
             self._tables[name] = replace(table, key=list(key), upserts=[*table.upserts, folder])
-        if len(self._tables[name].upserts) > MAX_UPSERT_FOLDERS:
+        if len(self._tables[name].upserts) > MAX_FOLDERS:
             self.replace(name, self.read(name), table.file_format)
 
     def merge(self, name: str, rows: DataFrame, key: Sequence[str], combine: Callable[[DataFrame], DataFrame]) -> None:
@@ -181,7 +190,7 @@ class Draft(Snapshot):
         """
         if name not in self:
             self.replace(name, combine(rows))
-        elif rows.count() > REWRITE_SHARE * self._tables[name].rows:
+        elif rows.count() > REWRITE_SHARE * sum(self._tables[name].folders.values()):
             self.replace(name, combine(rows.union(self.read(name).select(*rows.columns))))
         else:
             self.upsert(name, combine(self.with_stored(name, rows, key)), key)
@@ -226,7 +235,7 @@ class Store(Snapshot):
 
     def superseded(self) -> list[str]:
         """The data folders that the latest version does not use. Ask while no job is writing."""
-        current = (path for table in self._tables.values() for path in table.folders + table.upserts)
+        current = (path for table in self._tables.values() for path in [*table.folders, *table.upserts])
         used, unused = {path.partition("/outcome=")[0] for path in current}, []
         for name in self.names():
             folder = Location(self.spark, f"{self.root}/{name}")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from paytide.session import scratch_folder, stage
 from paytide.sources import store as store_module
 from paytide.sources.jdbc import mirror_store, read_table
-from paytide.sources.store import Store, publish
+from paytide.sources.store import Store, publish, rejection
 from tests.support.builders import frame
 from tests.support.compare import assert_same_rows
 
@@ -66,7 +66,7 @@ def test_an_unpublished_table_is_an_error(spark, tmp_path):
 
 @pytest.mark.parametrize("folders_allowed", [1, 32])
 def test_upserts_replace_insert_and_clear_by_key(spark, tmp_path, monkeypatch, folders_allowed):
-    monkeypatch.setattr(store_module, "MAX_UPSERT_FOLDERS", folders_allowed)
+    monkeypatch.setattr(store_module, "MAX_FOLDERS", folders_allowed)
     first = [("a", 1), ("a", 2), ("b", 1), ("c", 1), (None, 1)]
     store = publish(str(tmp_path), {"pairs": frame(spark, first, PAIRS)})
 
@@ -82,6 +82,29 @@ def test_upserts_replace_insert_and_clear_by_key(spark, tmp_path, monkeypatch, f
     assert len(reopened.paths("pairs")) <= 1 + folders_allowed
 
 
+def test_many_appends_keep_few_folders_and_leave_the_large_one_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_FOLDERS", 2)
+    store = publish(str(tmp_path), {"numbers": spark.range(100)})
+    [large] = store.paths("numbers")
+    for number in range(100, 104):
+        with store.revise() as draft:
+            draft.append("numbers", spark.range(number, number + 1))
+
+    reopened = Store(spark, str(tmp_path))
+    assert_same_rows(reopened.read("numbers"), spark.range(104))
+    assert reopened.paths("numbers")[:-1] == [large]
+
+
+def test_a_table_and_its_quarantine_are_not_superseded_while_current(spark, tmp_path):
+    rows = frame(spark, [(1, None), (2, "odd")], "number int, reject_reason string")
+    store = Store(spark, str(tmp_path))
+    with store.revise() as draft:
+        draft.replace_checked("numbers", rows.select("number", rejection(*rows.columns)))
+    assert_same_rows(store.read("numbers"), [(1,)])
+    assert_same_rows(store.read_rejected("numbers"), [(2, "odd")])
+    assert store.superseded() == []
+
+
 @pytest.mark.parametrize(("loaded", "folders"), [(1, 2), (9, 1)])
 def test_a_small_merge_writes_its_keys_and_a_large_one_the_table(spark, tmp_path, loaded, folders):
     store = publish(str(tmp_path), {"pairs": frame(spark, [(str(at), 1) for at in range(10)], PAIRS)})
