@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from paytide.llm.curriculum import plan_mix
 from paytide.llm.decontamination import find_contamination
+from paytide.llm.html_extraction import extract_main_text
 from paytide.llm.language_model import score_documents
 from paytide.llm.line_dedup import remove_similar_lines
 from paytide.llm.near_duplicates import find_near_duplicates
@@ -97,5 +98,10 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return extract_main_text(read_table(spark, data_dir, "pages"))
+
+
 def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds
