@@ -59,6 +59,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Python refuses to convert thousands of digits, and eight are enough to be out of range.
+_OVERLONG_NUMBER = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -101,7 +103,7 @@ class Forest:
         while position < len(page):
             markup = _MARKUP.search(page, position)
             if text := page[position : markup.start() if markup else None]:
-                self._add_text(unescape(text))
+                self._add_text(unescape(_OVERLONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text)
             if not markup:
                 break
             position, (is_end, tag, attributes) = markup.end(), markup.groups("")

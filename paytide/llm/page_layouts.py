@@ -30,6 +30,7 @@ class _Page:
         self._random = random
         self._semantic = random.choice([0, 0, 0.5, 1, 1])
         self._named = random.choice([0, 0.7, 1, 1, 1])
+        self._furnished = random.choice([0, 0.5, 0.5, 1, 1, 1, 1, 1.3])
         self._paragraph_tag = random.choice(["p", "p", "p", "p", "p", "div"])
         self._paragraph_words = random.choice([6, 20, 50, 50, 120, 400])
 
@@ -45,7 +46,7 @@ class _Page:
         return f"<html><head><meta charset=utf-8><title>{self._words(3, 9)}</title></head><body>{body}</body></html>"
 
     def _article(self) -> str:
-        title = self._main(self._random.choice(["h1"] * 5 + ["h2"]), 1, 14) if self._chance(0.85) else ""
+        title = self._main(self._random.choice(["h1"] * 5 + ["h2"]), 1, self._random.choice([3, 14])) if self._chance(0.85) else ""
         title += "".join(self._some(0.2 * self._named, self._byline))
         if title and self._chance(0.15):
             title = f"<header>{title}</header>"
@@ -56,6 +57,8 @@ class _Page:
         if self._chance(0.3):
             body = self._region("content", body)
         ending = self._some(0.12 * (self._named == 1), self._social, self._comments, self._sidebar, self._footer, self._form)
+        if self._chance(0.5 if not self._furnished else 0.12 * (self._named == 1)):
+            return title + body
         if self._chance(0.07):
             return title + self._region("article", body)
         return self._region(self._random.choice(["article", "article", "content"]), "".join([title, body, *ending]))
@@ -106,7 +109,8 @@ class _Page:
         return self._region("social", self._links(1))
 
     def _header(self) -> str:
-        name = self._random.choice(['<a href="/">{}</a>', "<div>{}</div>", "<h1>{}</h1>", '<h1><a href="/">{}</a></h1>'])
+        name = self._random.choice(['<a href="/">{}</a>', "<div>{}</div>", '<h1><a href="/">{}</a></h1>'])
+        name = "<h1>{}</h1>" if self._named == 1 and self._chance(0.3) else name
         return self._region("header", name.format(self._words(1, 4)) + "".join(self._some(0.5, self._menu, self._blurb)))
 
     def _footer(self) -> str:
@@ -148,7 +152,7 @@ class _Page:
             tag, attribute = self._random.choice(_SEMANTIC_TAGS[purpose]), ""
         else:
             tag = self._random.choice(["div", "div", "div", "section", "div" if "<" in inside else "p"])
-            name = self._name(purpose) if self._chance(self._named) else f"c{self._random.randrange(99)}"
+            name = self._name(purpose) if self._chance(self._named) else f"c{self._random.randrange(3)}"
             tag, attribute = "div" if name[-1].isdigit() else tag, f' class="{name}"'
         return f"<{tag}{attribute}>{inside}</{tag}>"
 
@@ -187,7 +191,7 @@ class _Page:
 
     def _some(self, chance: float, *makers) -> list[str]:
         """What a random choice of the makers make, in random order."""
-        return [make() for make in self._random.sample(makers, len(makers)) if self._chance(chance)]
+        return [make() for make in self._random.sample(makers, len(makers)) if self._chance(chance * self._furnished)]
 
     def _chance(self, chance: float) -> bool:
         return self._random.random() < chance
