@@ -5,57 +5,65 @@ A line's words are ordered rarest first. Similar lines must then share one of th
 sizes (the length filter); see Xiao et al., 2008. A 128-bit parity sketch rules out most other
 chance meetings, and the words themselves decide the remaining ones. No filter loses a match.
 
-A line needs only one earlier match. So each is first compared with the earliest line that has the
-same end of prefix, which settles the lines of a large family without pairing them with each other.
-Only the unsettled lines look for earlier matches in the join. Everything runs as Spark SQL.
+A line needs only one earlier match. So the lines of a large family, whose prefixes end alike, first
+look for one among themselves with a semi join, which stops at the first and lists no pairs. A line
+with many matches is all but sure to be settled there, and only the others look for theirs in the
+full join. Everything runs as Spark SQL.
 """
 
+from collections.abc import Callable
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paytide.functions.choices import any_of
 from paytide.llm.staging import settle
 from paytide.llm.text import SPACED_WORD
 
-# Words are counted by hash in a table of fixed size, a byte each. Words that share a counter seem
-# more common than they are, which costs time but no match, since any one order of words is exact.
-_COUNTERS_PER_CELL = 8
-_LEVELS_PER_DOUBLING = 2
-_LEVEL_SHIFT = 56
+# A word's token is its hash with the logarithm of its count, its level, in the top bits. Words that
+# share a counter or a token cost time but no match, since any one order of the words is exact.
+_LEVEL_BITS = 5
+_HASH_BITS = 32 - _LEVEL_BITS
+_LOWEST_LEVEL = -(2 ** (_LEVEL_BITS - 1))
 # From this level on, which is 256 occurrences, settled lines are kept from meeting each other.
-_COMMON_LEVEL = 8 * _LEVELS_PER_DOUBLING
+_COMMON_LEVEL = _LOWEST_LEVEL + 8
+_FAMILIES_PER_LINE = 3
+_LARGE_FAMILY = 16
+# Lines are fetched through a sieve of this many 32-bit cells. A full one only lets more lines reach the join.
+_SIEVE_CELLS = 2**17
+_OTHER_SPACES = "\t\x0b\x0c\r"
 
 _LINE = ["doc_id", "place"]
-_EARLIER = ["earlier_doc_id", "earlier_place"]
+_OTHER = ["other_doc_id", "other_place"]
 
 
-def remove_similar_lines(
-    documents: DataFrame, min_percent: int = 80, rarity_counters: int = 2**21, slices: int = 3
-) -> DataFrame:
+def remove_similar_lines(documents: DataFrame, min_percent: int = 80, rarity_bits: int = 20, slices: int = 3) -> DataFrame:
     """Remove each line whose word set has a Jaccard similarity of ``min_percent`` or more with an earlier line's.
 
     Lines end at ``\\n`` and are ordered by ``doc_id`` and line number. The earlier line counts even if
-    it is removed itself. Words lie between ASCII white space and are compared in lower case. The
-    join runs in ``slices`` one after another, which divides its need for disk; neither that nor
-    ``rarity_counters`` changes the result. Returns ``doc_id``, the remaining ``text``, ``n_lines``,
-    ``n_removed`` and ``removed_lines`` (their numbers, from 0).
+    it is removed itself. Words lie between ASCII white space and are compared in lower case. All words
+    are counted in ``2**rarity_bits`` counters, and the join runs in ``slices`` one after another, which
+    divides its need for disk; neither changes the result. Returns ``doc_id``, the remaining ``text``,
+    ``n_lines``, ``n_removed`` and ``removed_lines`` (their numbers, from 0).
 
     Lines without words always stay. A null text stays null and has no lines. A row with a null id
     is left as it is and removes nothing. Equal rows get equal results, and different texts under one
     id are ordered by their hashes. No rows give no rows.
     """
-    if not 0 < min_percent <= 100:
-        raise ValueError("min_percent must lie between 1 and 100")
+    if not 0 < min_percent <= 100 or rarity_bits < _LEVEL_BITS:
+        raise ValueError(f"min_percent must lie between 1 and 100, and rarity_bits be at least {_LEVEL_BITS}")
     texts = documents.select("doc_id", "text")
     lines = _lines(texts)
     firsts = lines.groupBy(F.xxhash64("line"), "line").agg(F.min(F.struct(*_LINE)).alias("first"))
-    distinct = settle(_with_prefixes(firsts.select("first.*", "line"), _rarity_table(lines, rarity_counters), min_percent))
+    tokens = _tokens(firsts.select("first.*", "line"), _rarity_table(lines, rarity_bits), rarity_bits)
+    distinct = settle(_with_prefixes(tokens, min_percent))
 
-    settled = settle(_verify(_pairs_with_family_heads(distinct), distinct, min_percent))
-    marked = settle(distinct.drop("line").join(settled.withColumn("settled", F.lit(True)), _LINE, "left").fillna(False))
+    settled = _settle_in_families(distinct, lines, min_percent).withColumn("settled", F.lit(True))
+    marked = settle(distinct.join(settled, _LINE, "left").fillna(False))
     pairs = [settle(_candidate_pairs(marked, min_percent, part, slices)) for part in range(slices)]
-    matched = _verify(reduce(DataFrame.union, pairs).distinct(), distinct, min_percent)
+    matched = _verify(reduce(DataFrame.union, pairs), lines, min_percent)
     return _keep_lines(texts, settle(marked.where(~F.col("settled")).select(_LINE).join(matched, _LINE, "left_anti")))
 
 
@@ -67,104 +75,141 @@ def _lines(texts: DataFrame) -> DataFrame:
     return lines.where(F.col("line").rlike(SPACED_WORD)).select("doc_id", place.alias("place"), "line")
 
 
+def _pieces(line: str) -> Column:
+    """The lower-cased words of a line, and empty pieces between adjacent spaces."""
+    has_other_space = any_of(F.col(line).contains(space) for space in _OTHER_SPACES)
+    spaced = F.when(has_other_space, F.regexp_replace(line, f"[{_OTHER_SPACES}]", " ")).otherwise(F.col(line))
+    return F.split(F.lower(spaced), " ")
+
+
 def _words(line: str) -> Column:
-    return F.array_remove(F.split(F.regexp_replace(F.lower(line), r"[\x09-\x0D]", " "), " "), "")
+    return F.array_remove(F.array_distinct(_pieces(line)), "")
 
 
-def _rarity_table(lines: DataFrame, counters: int) -> DataFrame:
-    """One row with an array of cells, whose bytes are the logarithms of how often each counter's words occur."""
-    cells = -(-counters // _COUNTERS_PER_CELL)
-    counter = F.pmod(F.xxhash64("word"), F.lit(cells * _COUNTERS_PER_CELL))
-    counts = lines.select(F.explode(_words("line")).alias("word")).groupBy(counter.alias("counter")).count()
-    level = F.floor(F.log2("count") * _LEVELS_PER_DOUBLING)
-    cell, shift = _address(F.col("counter"))
-    levels = counts.select(cell.alias("cell"), F.call_function("shiftleft", level, shift).alias("levels"))
-    blank = lines.sparkSession.range(cells).select("id", F.lit(0))
-    packed = levels.union(blank).groupBy("cell").agg(F.bit_or("levels").alias("levels"))
-    return settle(packed.agg(F.sort_array(F.collect_list(F.struct("cell", "levels")))["levels"].alias("cells")))
+def _table(cells: DataFrame, size: int) -> Column:
+    """An array of ``size`` integers that each task gets once. Each is the XOR of the ``bits`` given for its ``cell``."""
+    blank = cells.sparkSession.range(size).select("id", F.lit(0))
+    merged = cells.union(blank).groupBy("cell").agg(F.bit_xor("bits").cast("long").alias("bits"))
+    in_order = F.sort_array(F.collect_list(F.shiftleft("cell", 32) + F.col("bits")))
+    values = F.transform(in_order, lambda value: F.shiftright(F.shiftleft(value, 32), 32).cast("int"))
+    return settle(merged.agg(values.alias("values"))).scalar()
 
 
-def _address(counter: Column) -> tuple[Column, Column]:
-    """The cell of a counter, and the position of its lowest bit there."""
-    return F.shiftright(counter, 3).cast("int"), F.shiftleft(counter.bitwiseAND(7), 3).cast("int")
+def _rarity_table(lines: DataFrame, bits: int) -> Column:
+    """For each counter, what to XOR into the hashes of its words so that their top bits become its level."""
+    counter = F.shiftrightunsigned(F.hash("word"), 32 - bits).alias("cell")
+    counts = lines.select(F.explode(_pieces("line")).alias("word")).groupBy(counter).count()
+    level = F.least(F.log2("count").cast("int") + _LOWEST_LEVEL, F.lit(~_LOWEST_LEVEL))
+    change = level.bitwiseXOR(F.shiftright("cell", bits - _LEVEL_BITS))
+    return _table(counts.select("cell", F.shiftleft(change, _HASH_BITS).alias("bits")), 2**bits)
 
 
-def _with_prefixes(lines: DataFrame, rarity: DataFrame, min_percent: int) -> DataFrame:
-    """Add each line's number of distinct words, its rarest words as sortable ``prefix`` tokens, and its parities."""
-    counters = rarity.select(F.size("cells")).first()[0] * _COUNTERS_PER_CELL
+def _tokens(lines: DataFrame, rarity: Column, bits: int) -> DataFrame:
+    """Replace each ``line`` by the ``tokens`` of its distinct words, rarest first."""
 
     def token(word_hash: Column) -> Column:
-        cell, shift = _address(F.pmod(word_hash, F.lit(counters)))
-        level = F.call_function("shiftright", F.get("rarity", cell), shift)
-        return F.shiftleft(level, _LEVEL_SHIFT).bitwiseOR(F.shiftrightunsigned(word_hash, 64 - _LEVEL_SHIFT))
+        return F.get("rarity", F.shiftrightunsigned(word_hash, 32 - bits)).bitwiseXOR(word_hash)
+
+    hashes = F.transform(_words("line"), lambda word: F.hash(word))
+    # Catalyst folds this column into its one use, so the table is not copied into rows.
+    return lines.withColumn("rarity", rarity).select(*_LINE, F.sort_array(F.transform(hashes, token)).alias("tokens"))
 
-    def parities(half: int) -> Column:
-        def flip(bits: Column, word: Column) -> Column:
-            is_here = F.shiftright(word, 6).bitwiseAND(1).bitwiseXOR(half)
-            return bits.bitwiseXOR(F.call_function("shiftleft", is_here, word.bitwiseAND(63).cast("int")))
 
-        return F.aggregate("tokens", F.lit(0).cast("long"), flip)
+def _with_prefixes(lines: DataFrame, min_percent: int) -> DataFrame:
+    """Replace ``tokens`` by their number, their ``prefix``, and the two halves of their parity sketch."""
 
-    hashes = F.array_distinct(F.transform(_words("line"), lambda word: F.xxhash64(word)))
-    # Catalyst folds this column into its one use, so the table is sent once per task and not copied into rows.
-    ranked = lines.withColumn("rarity", rarity.scalar())
-    ranked = ranked.select(*lines.columns, F.sort_array(F.transform(hashes, token)).alias("tokens"))
+    def parities(bit_of: Callable[[Column], Column]) -> Column:
+        return F.aggregate("tokens", F.lit(0).cast("long"), lambda bits, token: bits.bitwiseXOR(bit_of(token)))
+
+    one, zero = F.lit(1).cast("long"), F.lit(0).cast("long")
+    odd = parities(lambda token: _shifted(F.when(token.bitwiseAND(64) == 0, zero).otherwise(one), token))
     size = F.size("tokens").cast("long")
     prefix = F.slice("tokens", 1, (F.floor(size * (100 - min_percent) / 100) + 1).cast("int"))
-    return ranked.select(
-        *lines.columns, size.alias("size"), prefix.alias("prefix"), parities(0).alias("odd"), parities(1).alias("even")
-    )
+    both = parities(lambda token: _shifted(one, token))
+    sketched = lines.select(*_LINE, size.alias("size"), prefix.alias("prefix"), odd.alias("odd"), both.alias("both"))
+    return sketched.withColumn("even", F.col("both").bitwiseXOR(F.col("odd"))).drop("both")
 
 
-def _pairs_with_family_heads(lines: DataFrame) -> DataFrame:
-    """Pair lines with the earliest whose prefix ends alike. Edits are rare words, so they sort before that end."""
-    family = F.xxhash64(F.try_element_at("prefix", F.lit(-2)), F.element_at("prefix", -1))
-    keyed = lines.select(*_LINE, family.alias("family"))
-    heads = keyed.groupBy("family").agg(F.min(F.struct(*_LINE)).alias("head"), F.count("*").alias("n"))
-    later = keyed.join(settle(heads.where("n > 1")), "family").where(F.struct(*_LINE) > F.col("head"))
-    return settle(later.select(*_LINE, "head.*").toDF(*_LINE, *_EARLIER))
+def _settle_in_families(distinct: DataFrame, lines: DataFrame, min_percent: int) -> DataFrame:
+    """The lines with an earlier match in a large family: those with two neighbouring tokens late in their prefixes.
+
+    Edits are mostly rare words, which sort before those tokens.
+    """
+    ending = [F.try_element_at("prefix", F.lit(-back)) for back in range(1, _FAMILIES_PER_LINE + 2)]
+    families = F.array(*(F.when(token.isNotNull(), F.xxhash64(token, before)) for token, before in pairwise(ending)))
+    entries = distinct.withColumn("family", F.explode(families)).dropna(subset="family").drop("prefix")
+    large = settle(entries.groupBy("family").count().where(F.col("count") >= _LARGE_FAMILY))
+    members = settle(_with_words(settle(entries.join(large, "family", "left_semi")), lines))
+    is_match = _is_later() & _may_match(min_percent) & _matches(min_percent)
+    found = members.join(_as_other(members), (F.col("family") == F.col("other_family")) & is_match, "left_semi")
+    return found.select(_LINE).distinct()
 
 
 def _candidate_pairs(lines: DataFrame, min_percent: int, part: int, slices: int) -> DataFrame:
-    """The pairs that pass all filters under one slice of the tokens, and whose later line is unsettled."""
-    entries = lines.select("*", F.posexplode("prefix").alias("position", "token"))
-    entries = entries.where(F.shiftright("token", 8) % slices == part)
+    """Unsettled lines, each with an earlier one that passes all filters under a token of one slice."""
+    entries = lines.select("*", F.posexplode("prefix").alias("position", "token")).where(F.pmod("token", slices) == part)
     entries = entries.withColumn("rest", F.col("size") - F.col("position")).drop("prefix", "position")
 
     # Under a common token, settled lines probe a lane of their own that lists only unsettled lines.
-    is_common = F.shiftright("token", _LEVEL_SHIFT) >= _COMMON_LEVEL
-    own_lane = F.bitwise_not("token")
-    large = entries.withColumn("token", F.when(is_common & F.col("settled"), own_lane).otherwise(F.col("token")))
-    lanes = F.when(is_common & ~F.col("settled"), F.array("token", own_lane)).otherwise(F.array("token"))
-    small = entries.where((100 + min_percent) * F.col("rest") >= 2 * min_percent * F.col("size"))
-    small = small.withColumn("token", F.explode(lanes)).toDF(*(f"small_{name}" for name in entries.columns))
-
-    size, small_size = F.col("size"), F.col("small_size")
-    same_document = F.col("doc_id") == F.col("small_doc_id")
-    is_later = (F.col("doc_id") > F.col("small_doc_id")) | same_document & (F.col("place") > F.col("small_place"))
-    differing = sum(F.bit_count(F.col(half).bitwiseXOR(F.col(f"small_{half}"))) for half in ("odd", "even"))
-    pairs = large.join(
-        small,
-        (F.col("token") == F.col("small_token"))
-        & (100 * small_size >= min_percent * size)
-        & ((small_size < size) | (small_size == size) & is_later)
-        & ((100 + min_percent) * F.least("rest", "small_rest") >= min_percent * (size + small_size))
-        & ((100 + min_percent) * differing <= (100 - min_percent) * (size + small_size))
-        & ~F.when(is_later, F.col("settled")).otherwise(F.col("small_settled")),
+    token, settled = F.col("token").cast("long"), F.col("settled")
+    is_common, own_lane = F.shiftright(token, _HASH_BITS) >= _COMMON_LEVEL, token + 2**32
+    larger = entries.withColumn("token", F.when(is_common & settled, own_lane).otherwise(token))
+    lanes = F.when(is_common & ~settled, F.array(token, own_lane)).otherwise(F.array(token))
+    smaller = entries.where((100 + min_percent) * F.col("rest") >= 2 * min_percent * F.col("size"))
+
+    size, other_size = F.col("size"), F.col("other_size")
+    pairs = larger.join(
+        _as_other(smaller.withColumn("token", F.explode(lanes))),
+        (F.col("token") == F.col("other_token"))
+        & _may_match(min_percent)
+        & ((other_size < size) | (other_size == size) & _is_later())
+        & ((100 + min_percent) * F.least("rest", "other_rest") >= min_percent * (size + other_size))
+        & ~F.when(_is_later(), settled).otherwise(F.col("other_settled")),
     )
-    later = [F.when(is_later, F.col(name)).otherwise(F.col(f"small_{name}")) for name in _LINE]
-    earlier = [F.when(is_later, F.col(f"small_{name}")).otherwise(F.col(name)) for name in _LINE]
-    return pairs.select(*later, *earlier).toDF(*_LINE, *_EARLIER).distinct()
+    ends = F.struct(*_LINE), F.struct(*(F.col(other).alias(name) for other, name in zip(_OTHER, _LINE)))
+    ordered = pairs.select(F.greatest(*ends).alias("later"), F.least(*ends).alias("earlier"))
+    return ordered.select("later.*", "earlier.*").toDF(*_LINE, *_OTHER).distinct()
 
 
 def _verify(pairs: DataFrame, lines: DataFrame, min_percent: int) -> DataFrame:
     """The later lines of the pairs whose words reach the threshold."""
-    involved = pairs.select(_LINE).union(pairs.select(_EARLIER)).distinct()
-    sets = settle(lines.join(involved, _LINE, "left_semi").select(*_LINE, F.array_distinct(_words("line")).alias("words")))
-    both = pairs.join(sets, _LINE).join(sets.toDF(*_EARLIER, "earlier_words"), _EARLIER)
-    common = F.size(F.array_intersect("words", "earlier_words")).cast("long")
-    sizes = F.size("words").cast("long") + F.size("earlier_words")
-    return both.where((100 + min_percent) * common >= min_percent * sizes).select(_LINE).distinct()
+    sets = settle(_with_words(settle(pairs.select(_LINE).union(pairs.select(_OTHER)).distinct()), lines))
+    both = pairs.distinct().join(sets, _LINE).join(_as_other(sets), _OTHER)
+    return both.where(_matches(min_percent)).select(_LINE).distinct()
+
+
+def _with_words(wanted: DataFrame, lines: DataFrame) -> DataFrame:
+    """Add the ``words`` of some lines. A sieve keeps most other lines out of the shuffle."""
+    code = F.hash(*_LINE)
+    cell, bit = F.shiftrightunsigned(code, 5) % _SIEVE_CELLS, _shifted(F.lit(1), code)
+    sieve = _table(wanted.groupBy(cell.alias("cell")).agg(F.bit_or(bit).alias("bits")), _SIEVE_CELLS)
+    likely = lines.where(F.get(sieve, cell).bitwiseAND(bit) != 0)
+    return wanted.join(likely, _LINE).withColumn("words", _words("line")).drop("line")
+
+
+def _as_other(rows: DataFrame) -> DataFrame:
+    return rows.toDF(*(f"other_{name}" for name in rows.columns))
+
+
+def _shifted(value: Column, places: Column) -> Column:
+    """``value`` shifted left by ``places`` modulo its width."""
+    return F.call_function("shiftleft", value, places)
+
+
+def _is_later() -> Column:
+    return F.expr("doc_id > other_doc_id OR doc_id = other_doc_id AND place > other_place")
+
+
+def _may_match(min_percent: int) -> Column:
+    """The length filter, and the parity filter: each differing bit needs a word that only one line has."""
+    differing = sum(F.bit_count(F.col(half).bitwiseXOR(F.col(f"other_{half}"))) for half in ("odd", "even"))
+    few_differ = (100 + min_percent) * differing <= (100 - min_percent) * (F.col("size") + F.col("other_size"))
+    return few_differ & (100 * F.least("size", "other_size") >= min_percent * F.greatest("size", "other_size"))
+
+
+def _matches(min_percent: int) -> Column:
+    common = F.size(F.array_intersect("words", "other_words")).cast("long")
+    return (100 + min_percent) * common >= min_percent * (F.size("words").cast("long") + F.size("other_words"))
 
 
 def _keep_lines(texts: DataFrame, kept: DataFrame) -> DataFrame:

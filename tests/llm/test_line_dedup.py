@@ -29,22 +29,22 @@ def cleaned(rows: list[tuple], percent: int) -> list[tuple]:
     return results
 
 
-@pytest.mark.parametrize(("percent", "counters", "slices"), [(80, 4096, 3), (55, 8, 1)])
-def test_exactly_the_lines_with_an_earlier_match_go(spark, percent, counters, slices):
+@pytest.mark.parametrize(("percent", "bits", "slices"), [(80, 12, 3), (55, 5, 1)])
+def test_exactly_the_lines_with_an_earlier_match_go(spark, percent, bits, slices):
     lines = [prose(n, 1 + n % 14, 16) for n in range(700)]
     lines += [edited(prose(n % 5, 10 + 30 * (n % 5)), n, n % 17) for n in range(1500)]
     Random(0).shuffle(lines)
     long_line = prose(9, 30_000)
     texts = ["\n".join(lines[at : at + 20]) for at in range(0, len(lines), 20)]
     rows = numbered([*ODD_TEXTS, *texts, long_line, edited(long_line, 1, 500), "again\n" * 5000])
-    assert_same_rows(remove_similar_lines(table(spark, rows), percent, counters, slices), cleaned(rows, percent))
+    assert_same_rows(remove_similar_lines(table(spark, rows), percent, bits, slices), cleaned(rows, percent))
 
 
 def test_chains_thresholds_and_odd_ids_in_spark_sql_alone(spark, monkeypatch):
     plans = []
     monkeypatch.setattr(line_dedup, "settle", lambda frame: plans.append(physical_plan(frame)) or settle(frame))
     rows = [(1, "a b c d"), (2, "A b c d e\n\nb c d e f a\na b c x"), (None, "a b c d"), (3, "d c b a\nz"), (3, "d c b a\nz")]
-    result = remove_similar_lines(table(spark, rows), rarity_counters=64)
+    result = remove_similar_lines(table(spark, rows), rarity_bits=6)
     assert_same_rows(
         result.select("doc_id", "text", "removed_lines"),
         [(1, "a b c d", []), (2, "\na b c x", [0, 2]), (None, "a b c d", []), (3, "z", [0]), (3, "z", [0])],
@@ -53,7 +53,7 @@ def test_chains_thresholds_and_odd_ids_in_spark_sql_alone(spark, monkeypatch):
 
 
 def test_no_documents(spark):
-    assert remove_similar_lines(table(spark, []), rarity_counters=64).count() == 0
+    assert remove_similar_lines(table(spark, []), rarity_bits=6).count() == 0
 
 
 def test_sample(spark, data_root):
