@@ -3,11 +3,12 @@
 Equal sets are merged first. Documents that share a band are candidates; their signatures sort out
 the hopeless pairs, and full shingle sets confirm the rest. That happens in two sweeps:
 
-1. Each document is compared with the most central member of each of its buckets, which connects a
-   group of copies with a number of comparisons in proportion to its size.
-2. Where a bucket still spans several groups, every pair from different groups is considered, so no
-   link that could change the result is lost. Shingles that only one document has bound its
-   similarity from above, which rules out documents that merely share a passage or a template.
+1. Each document is compared with the *centre* of each of its buckets, the member whose buckets are
+   fullest. That connects a group of copies with a number of comparisons in proportion to its size.
+2. Where a bucket still spans several groups, the documents outside the centre's group are held
+   against all others around that centre, so no link that could change the result is lost. Shingles
+   that only one document has bound its similarity from above, which rules out documents that merely
+   share a passage or a template. The rest are checked inside the join, which yields only true links.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -39,10 +40,9 @@ def find_near_duplicates(documents: DataFrame, minhash: MinHash = MinHash()) ->
     texts = documents.select(F.col("doc_id").alias("node"), "text").join(members, "node", "left_semi")
     sets = settle(measure_texts(texts, minhash.full_sets, "shingles array<long>", keep=["node"]))
 
-    groups = connected_components(_confirm(_pairs_with_centres(members, minhash), sets, minhash))
+    groups = connected_components(_links_with_centres(members, sets, minhash))
     grouped = members.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    bridges = _confirm(_pairs_across_groups(settle(grouped), sets, minhash), sets, minhash)
-    merged = connected_components(bridges.select("root", "other_root")).toDF("root", "merged_root")
+    merged = connected_components(_links_across_groups(settle(grouped), sets, minhash)).toDF("root", "merged_root")
 
     labelled = nodes.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node")).join(merged, "root", "left")
     labels = labelled.select(*_SAME_SET, F.coalesce("merged_root", "root").alias("least_id"))
@@ -74,46 +74,61 @@ def _most_central(*columns: str) -> Column:
     return F.min(F.struct(-F.col("centrality"), "node", *columns)).alias("centre")
 
 
-def _pairs_with_centres(members: DataFrame, minhash: MinHash) -> DataFrame:
+def _links_with_centres(members: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
     entries = _entries(members)
     centres = settle(entries.groupBy("bucket").agg(_most_central("signature")))
     is_close = minhash.may_match(F.col("signature"), F.col("centre.signature"))
     pairs = entries.join(centres, "bucket").where((F.col("node") != F.col("centre.node")) & is_close)
-    return pairs.select("node", F.col("centre.node").alias("other_node")).distinct()
-
+    pairs = pairs.select("node", F.col("centre.node").alias("other_node")).distinct()
+    both = pairs.join(sets, "node").join(_as_other(sets), "other_node")
+    return both.where(_full_sets_match(minhash)).select("node", "other_node")
+
+
+def _links_across_groups(members: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
+    """Pairs of roots whose groups have a link. For a link to the centre's group, the first match is enough."""
+    around = _around_centres(members, sets, minhash)
+    inside, outside = around.where("root = centre_root"), around.where("root != centre_root")
+    same_centre = F.col("centre") == F.col("other_centre")
+    is_linked = (
+        _is_similar(F.least("shared", "other_shared"), F.size("shingles") + F.size("other_shingles"), minhash)
+        & minhash.may_match(F.col("signature"), F.col("other_signature"))
+        & _full_sets_match(minhash)
+    )
+    inwards = outside.join(_as_other(inside), same_centre & is_linked, "left_semi")
+    sideways = outside.join(_as_other(outside), same_centre & (F.col("root") > F.col("other_root")) & is_linked)
+    return inwards.select("root", "centre_root").union(sideways.select("root", "other_root"))
 
-def _pairs_across_groups(members: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
-    """The candidate pairs whose nodes have different roots. One of them lies outside the centre's group."""
-    spanning = _entries(members).groupBy("bucket").agg(_most_central("root"), (F.min("root") < F.max("root")).alias("spans"))
-    spanning = settle(spanning.where("spans").select("bucket", F.col("centre.root").alias("centre_root")))
-    entries = settle(_entries(members).join(spanning, "bucket"))
 
-    shared = _shared_shingles(sets.join(entries.select("node").distinct(), "node", "left_semi"))
-    hopeful = entries.join(shared, "node").where(100 * F.col("shared") >= minhash.min_percent * F.col("n_shingles"))
-    hopeful = settle(hopeful.select("bucket", "node", "root", "centre_root", "n_shingles", "shared", "signature"))
-    others = hopeful.toDF(*(f"other_{name}" for name in hopeful.columns))
+def _around_centres(members: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
+    """The nodes that may have a link in buckets that span groups, with their sets, once for each centre."""
+    spans = (F.min("root") < F.max("root")).alias("spans")
+    spanning = _entries(members).groupBy("bucket").agg(_most_central("root"), spans).where("spans")
+    spanning = settle(spanning.select("bucket", "centre.node", "centre.root").toDF("bucket", "centre", "centre_root"))
+    around = _entries(members).join(spanning, "bucket").select("centre", "centre_root", "node", "root", "signature")
+    around = settle(around.distinct())
 
-    once = (F.col("other_root") == F.col("centre_root")) | (F.col("other_root") < F.col("root"))
-    at_best = _is_similar(F.least("shared", "other_shared"), F.col("n_shingles") + F.col("other_n_shingles"), minhash)
-    is_close = minhash.may_match(F.col("signature"), F.col("other_signature"))
-    outsiders = hopeful.where("root != centre_root")
-    pairs = outsiders.join(others, (F.col("bucket") == F.col("other_bucket")) & once & at_best & is_close)
-    return pairs.select("node", "other_node", "root", "other_root").distinct()
+    shared = _shared_shingles(sets.join(around.select("node").distinct(), "node", "left_semi"))
+    hopeful = settle(around.join(shared.where(100 * F.col("shared") >= minhash.min_percent * F.col("size")), "node"))
+    contested = settle(hopeful.where("root != centre_root").select("centre").distinct())
+    return settle(hopeful.join(contested, "centre", "left_semi").join(sets, "node"))
 
 
 def _shared_shingles(sets: DataFrame) -> DataFrame:
-    """For each node, how many of its shingles occur in another of these sets too."""
+    """For each node, its set's ``size`` and how many of its shingles are ``shared`` with another of these sets."""
     shingles = sets.select("node", F.explode("shingles").alias("shingle"))
     private = shingles.groupBy("shingle").agg(F.min("node").alias("node"), F.count("*").alias("n")).where("n = 1")
-    terms = sets.select("node", F.size("shingles").alias("term")).union(private.select("node", F.lit(-1)))
-    return terms.groupBy("node").agg(F.sum("term").alias("shared"))
+    terms = sets.select("node", F.size("shingles").alias("size")).union(private.select("node", F.lit(None)))
+    shared = F.sum("size") - F.count_if(F.isnull("size"))
+    return terms.groupBy("node").agg(F.min("size").alias("size"), shared.alias("shared"))
+
+
+def _as_other(rows: DataFrame) -> DataFrame:
+    return rows.toDF(*(f"other_{name}" for name in rows.columns))
 
 
-def _confirm(pairs: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
-    """The pairs of ``node`` and ``other_node`` whose full sets reach the threshold."""
-    both = pairs.join(sets, "node").join(sets.toDF("other_node", "other_shingles"), "other_node")
+def _full_sets_match(minhash: MinHash) -> Column:
     common = F.size(F.array_intersect("shingles", "other_shingles"))
-    return both.where(_is_similar(common, F.size("shingles") + F.size("other_shingles"), minhash)).select(pairs.columns)
+    return _is_similar(common, F.size("shingles") + F.size("other_shingles"), minhash)
 
 
 def _is_similar(common: Column, both_sizes: Column, minhash: MinHash) -> Column:

@@ -45,8 +45,8 @@ def test_groups_are_those_of_all_pairs(spark):
 
 
 def test_the_second_sweep_finds_whatever_the_first_leaves(spark, monkeypatch):
-    first_sweep = near_duplicates._pairs_with_centres
-    monkeypatch.setattr(near_duplicates, "_pairs_with_centres", lambda *given: first_sweep(*given).where("node % 3 = 0"))
+    first_sweep = near_duplicates._links_with_centres
+    monkeypatch.setattr(near_duplicates, "_links_with_centres", lambda *given: first_sweep(*given).where("node % 3 = 0"))
     assert_same_rows(find_near_duplicates(table(spark, tangled_rows())), groups(tangled_rows()))
 
 
