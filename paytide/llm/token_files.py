@@ -8,6 +8,7 @@ of a shard are little-endian::
             then the control bytes and the data bytes of the block's tokens
 """
 
+import os
 import struct
 from collections.abc import Iterator, Sequence
 from functools import partial
@@ -59,9 +60,9 @@ def write_token_files(
     dtype = "<u2" if id_count <= 2**16 else "<u4"
 
     place = F.struct(*order, F.xxhash64("text").alias("text_hash"))
-    keyed = documents.select(place.alias("place"), F.col("doc_id").cast("long"), utf8("text").alias("ids"))
-    shared = spark.sparkContext.broadcast(definition)
-    tokenize = partial(_tokenize, definition=shared, special_as_text=special_as_text, end_id=end_id, dtype=dtype)
+    keyed = documents.select(place.alias("place"), F.col("doc_id").cast("long"), utf8(F.make_valid_utf8("text")).alias("ids"))
+    shared = spark.sparkContext.broadcast({"definition": definition})
+    tokenize = partial(_tokenize, shared=shared, special_as_text=special_as_text, end_id=end_id, dtype=dtype)
     encoded = settle(keyed.mapInArrow(tokenize, keyed.schema))
 
     counted = encoded.select("ids").mapInArrow(partial(_count_ids, id_count=id_count, dtype=dtype), "id long, n long")
@@ -85,12 +86,14 @@ def read_token_files(spark: SparkSession, folder: str, as_bytes: bool = False) -
 
 
 def _tokenize(
-    batches: Iterator[pa.RecordBatch], definition: Broadcast, special_as_text: bool, end_id: int, dtype: str
+    batches: Iterator[pa.RecordBatch], shared: Broadcast, special_as_text: bool, end_id: int, dtype: str
 ) -> Iterator[pa.RecordBatch]:
-    encoder = None
+    # Spark already gives each core a task. A worker keeps broadcast values between tasks, and so the encoder too.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    if "encoder" not in shared.value:
+        shared.value["encoder"] = Encoder(shared.value["definition"], special_as_text)
     for keys, texts in text_chunks(batches):
-        encoder = encoder or Encoder(definition.value, special_as_text)
-        ids, sizes = encoder.encode(texts)
+        ids, sizes = shared.value["encoder"].encode(texts)
         yield keys.append_column("ids", pack(np.insert(ids, np.cumsum(sizes), end_id).astype(dtype), sizes + 1))
 
 

@@ -2,15 +2,20 @@
 
 import json
 import os
+from collections.abc import Callable
 
 import numpy as np
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from paytide.llm.text import hash_slices, offsets_of, ranges
 
-_SLOTS = 2**21
+# The ids of several texts, end to end, and how many each text has.
+Encoded = tuple[np.ndarray, np.ndarray]
+
+_SLOTS = 2**22
 _POOL_IDS = 2**23
-_CALL_PIECES = 2000
+_CALL_PIECES = 300
 
 _LETTER, _PUNCTUATION, _SPACE, _WORD_START = 1, 2, 4, 8
 # The first bytes of all white space characters outside ASCII.
@@ -36,14 +41,15 @@ class Encoder:
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = special_as_text
         self._classes = _byte_classes(json.loads(definition))
+        self._token_bytes = _token_bytes(self._tokenizer)
         self._keys = np.zeros(_SLOTS, np.uint64)
         self._spans = np.zeros((_SLOTS, 2), np.int32)
         self._pool, self._used = np.empty(_POOL_IDS, np.uint32), 0
 
-    def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of UTF-8 texts, end to end, and how many each text has."""
+    def encode(self, texts: list[bytes]) -> Encoded:
+        """Encode texts of valid UTF-8."""
         data, text_offsets = b"".join([*texts, bytes(8)]), offsets_of([len(text) for text in texts])
-        is_cut = _cuts(data, self._classes)
+        is_cut, after_anything = _cuts(data, self._classes)
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
         keys = hash_slices(data, cuts[:-1], np.diff(cuts))
@@ -55,34 +61,53 @@ class Encoder:
         missed = np.flatnonzero(self._keys[slots] != keys)
         _, firsts, which = np.unique(keys[missed], return_index=True, return_inverse=True)
         new = missed[firsts]
-        new_spans = self._encode_pieces([data[begin:end] for begin, end in zip(cuts[new].tolist(), cuts[new + 1].tolist())])
+        new_spans = np.empty((len(new), 2), np.int64)
+        may_follow = after_anything[cuts[new]] & (np.diff(cuts)[new] > 1)
+        for chosen, encode_pieces in ((may_follow, self._encode_as_one), (~may_follow, self._encode_apart)):
+            bounds = zip(cuts[new[chosen]].tolist(), cuts[new[chosen] + 1].tolist())
+            new_spans[chosen] = self._remember([data[begin:end] for begin, end in bounds], encode_pieces)
         spans[missed] = new_spans[which]
         self._keys[slots[new]], self._spans[slots[new]] = keys[new], new_spans
 
         ids = self._pool[ranges(spans[:, 0], spans[:, 1])]
         return ids, np.diff(offsets_of(spans[:, 1])[np.searchsorted(cuts, text_offsets)])
 
-    def _encode_pieces(self, pieces: list[bytes]) -> np.ndarray:
+    def _remember(self, pieces: list[bytes], encode_pieces: Callable[[list[bytes]], Encoded]) -> np.ndarray:
         """Add the pieces' ids to the pool, and return where each piece's begin and how many they are."""
         sizes, first = np.zeros(len(pieces), np.int64), self._used
         for done in range(0, len(pieces), _CALL_PIECES):
-            some = [piece.decode(errors="replace") for piece in pieces[done : done + _CALL_PIECES]]
-            encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            sizes[done : done + len(some)] = np.bincount(np.array(encoded.word_ids, int), minlength=len(some))
-            end = self._used + len(encoded)
+            ids, sizes[done : done + _CALL_PIECES] = encode_pieces(pieces[done : done + _CALL_PIECES])
+            end = self._used + len(ids)
             if end > len(self._pool):
                 self._pool = np.resize(self._pool, 2 * end)
-            self._pool[self._used : end], self._used = encoded.ids, end
+            self._pool[self._used : end], self._used = ids, end
         return np.stack([first + offsets_of(sizes)[:-1], sizes], axis=1)
 
+    def _encode_apart(self, pieces: list[bytes]) -> Encoded:
+        encoded = self._tokenizer.encode(list(map(bytes.decode, pieces)), is_pretokenized=True, add_special_tokens=False)
+        return np.array(encoded.ids, int), np.bincount(np.array(encoded.word_ids, int), minlength=len(pieces))
+
+    def _encode_as_one(self, pieces: list[bytes]) -> Encoded:
+        """Twice as quick, for pieces that no token can join to what comes before them."""
+        [encoded] = self._tokenizer.encode_batch_fast([b"".join(pieces).decode()], add_special_tokens=False)
+        ids = np.array(encoded.ids)
+        firsts = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets_of(list(map(len, pieces))))
+        return ids, np.diff(firsts)
+
 
-def _cuts(data: bytes, classes: bytes) -> np.ndarray:
-    """Whether a new piece may begin at each byte."""
+def _cuts(data: bytes, classes: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Whether a new piece may begin at each byte, and whether it could do so after any other text too."""
     kinds = np.frombuffer(data.translate(classes), np.uint8)
-    cuts = np.zeros(len(kinds), bool)
-    cuts[:-1] = (kinds[:-1] == _SPACE) & (kinds[1:] >= _WORD_START)
-    cuts[1:] |= (kinds[:-1] & _LETTER > 0) & (kinds[1:] & _PUNCTUATION > 0)
-    return cuts
+    after_anything = np.append((kinds[:-1] == _SPACE) & (kinds[1:] >= _WORD_START), False)
+    after_letter = np.append(False, (kinds[:-1] & _LETTER > 0) & (kinds[1:] & _PUNCTUATION > 0))
+    return after_anything | after_letter, after_anything
+
+
+def _token_bytes(tokenizer: Tokenizer) -> np.ndarray:
+    """By id, how many bytes a byte-level token stands for."""
+    sizes = {number: len(token) for token, number in tokenizer.get_vocab().items()}
+    sizes |= {number: len(token.content.encode()) for number, token in tokenizer.get_added_tokens_decoder().items()}
+    return np.bincount(list(sizes), list(sizes.values())).astype(np.int64)
 
 
 def _byte_classes(settings: dict) -> bytes:
@@ -99,5 +124,6 @@ def _byte_classes(settings: dict) -> bytes:
     splitter = settings["pre_tokenizer"] or {}
     is_plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) and not splitter["add_prefix_space"]
     looks_around = any(token[rule] for token in settings["added_tokens"] for rule in ("lstrip", "rstrip", "single_word"))
-    is_split = any(_cuts(token, classes).any() for token in added)
-    return classes if is_plain and not (settings["normalizer"] or looks_around or is_split) else bytes(256)
+    is_split = any(_cuts(token, classes)[0].any() for token in added)
+    has_every_byte = is_plain and all(byte in settings["model"]["vocab"] for byte in ByteLevel.alphabet())
+    return classes if has_every_byte and not (settings["normalizer"] or looks_around or is_split) else bytes(256)
