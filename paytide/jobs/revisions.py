@@ -1,6 +1,6 @@
 """Keeping a stored monthly series up to date without reloading it.
 
-Only the markets that a load names are recomputed, and only the rows that change are written.
+Only the markets that a load names are recomputed, and only the partitions that change are written.
 """
 
 import logging
@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paytide.operators import revisions
-from paytide.operators.series import series_metrics
+from paytide.operators.series import MONTH_KEY, series_metrics
 from paytide.session import run_together
-from paytide.sources.store import Snapshot, Store, publish
+from paytide.sources.store import Snapshot, Store, publish, publish_keyed
 
 logger = logging.getLogger(__name__)
 
@@ -26,7 +26,7 @@ _REPORTED = (revisions.INSERTED, revisions.UPDATED, revisions.DELETED, revisions
 
 def create_series(monthly_figures: DataFrame, location: str) -> Store:
     """Store first-hand figures with their metrics, replacing any series that is there."""
-    return publish(location, {SERIES: revisions.as_unrevised(series_metrics(monthly_figures))})
+    return publish_keyed(location, SERIES, revisions.as_unrevised(series_metrics(monthly_figures)), MONTH_KEY)
 
 
 def read_standing_series(store: Snapshot) -> DataFrame:
@@ -63,6 +63,6 @@ def _apply(messages: DataFrame, winners: DataFrame, location: str, replace: bool
                 partial(draft.upsert, REJECTED_REVISIONS, revisions.undated_revisions(messages), ["revision_id"]),
             ],
         )
-        draft.upsert(SERIES, draft.read(LATEST_CHANGES).drop("change_kind"), revisions.MONTH_KEY)
+        draft.upsert(SERIES, draft.read(LATEST_CHANGES).drop("change_kind"), MONTH_KEY)
     logger.info("%s: %s", SERIES, store.notes[LATEST_CHANGES])
     return store

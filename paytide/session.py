@@ -29,16 +29,15 @@ def build_session(app_name: str = "paytide") -> SparkSession:
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new folder below ``spark.checkpoint.dir`` that lasts until the application exits.
 
-    A cluster must name that shared folder. Only a local session may leave it unset, and is then
-    given a temporary one.
+    A cluster must name that shared folder. Only a local session may leave it unset, and then
+    uses the machine's temporary folder.
     """
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
         if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="paytide-"))
-        shared = context.getCheckpointDir()
+        shared = f"file:{tempfile.gettempdir()}"
     return Location(spark, shared).new_temporary_folder(f"paytide-{label}").path
 
 

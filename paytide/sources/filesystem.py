@@ -1,7 +1,13 @@
 """Small file operations on whatever storage Spark is configured for: HDFS, object stores, disk."""
 
+import posixpath
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from urllib.parse import quote
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
@@ -57,9 +63,36 @@ class Location:
         if self.exists() or not self._files.rename(pending, self._handle):
             raise FileExistsError(self.path)
 
+    def replace_with(self, source: "Location") -> None:
+        """Give this name to a finished file on the same storage, so that a reader sees the old content or the new."""
+        gateway, hadoop = self._spark.sparkContext._gateway, self._spark._jvm.org.apache.hadoop.fs
+        options = gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(self._files.getUri(), self._spark._jsc.hadoopConfiguration())
+        context.rename(self._files.makeQualified(source._handle), self._files.makeQualified(self._handle), options)
+
+    def make_folder(self) -> None:
+        self._files.mkdirs(self._handle)
+
     def new_temporary_folder(self, prefix: str) -> "Location":
         """Make a uniquely named folder below this one that lasts until the application exits."""
         folder = self / f"{prefix}-{uuid.uuid4().hex}"
-        self._files.mkdirs(folder._handle)
+        folder.make_folder()
         self._files.deleteOnExit(folder._handle)
         return folder
+
+
+def task_filesystem(address: str) -> tuple[FileSystem, str]:
+    """The storage and the path by which Python code in a task reaches a ``Location.qualified`` address."""
+    return FileSystem.from_uri(quote(address.replace("s3a://", "s3://", 1), safe=":/@"))
+
+
+@contextmanager
+def create_in_task(storage: FileSystem, path: str) -> Iterator[pa.NativeFile]:
+    """Write a file that appears under its name only when it is complete, so that a task can be repeated."""
+    folder, name = posixpath.split(path)
+    storage.create_dir(folder)
+    pending = f"{folder}/.{name}.{uuid.uuid4().hex}"
+    with storage.open_output_stream(pending, compression=None, buffer_size=2**20) as stream:
+        yield stream
+    storage.move(pending, path)

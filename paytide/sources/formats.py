@@ -1,45 +1,45 @@
 """File formats for stored tables, with the options that make a write and a read lossless."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-_MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-_CSV = {"header": "true", "escape": '"', "lineSep": "\n", **_MICROSECONDS}
-
-_WRITE_OPTIONS = {
-    "parquet": {},
-    "csv": {**_CSV, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"},
-    "json": {"ignoreNullFields": "false", **_MICROSECONDS},
-}
-_READ_OPTIONS = {
+_TEXT = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "mode": "FAILFAST"}
+# Writing and reading share their options. In CSV the quote is the only character that escapes anything.
+_OPTIONS = {
     "parquet": {},
-    # Null is written as an empty field and empty text as "". With its default markers the reader
-    # would confuse the two and drop NUL characters, so it gets Unicode non-characters instead.
     "csv": {
-        **_CSV,
+        **_TEXT,
+        "header": "true",
+        "escape": '"',
+        "charToEscapeQuoteEscaping": '"',
+        "lineSep": "\n",
         "multiLine": "true",
-        "nullValue": "\ufdd0",
-        "charToEscapeQuoteEscaping": "\ufdd1",
-        "mode": "FAILFAST",
+        "ignoreLeadingWhiteSpace": "false",
+        "ignoreTrailingWhiteSpace": "false",
     },
-    "json": {"mode": "FAILFAST", **_MICROSECONDS},
+    "json": {**_TEXT, "ignoreNullFields": "false"},
 }
-FORMATS = tuple(_WRITE_OPTIONS)
+FORMATS = tuple(_OPTIONS)
+
 
+def write_files(frame: DataFrame, path: str, file_format: str, partition_by: Sequence[str] = ()) -> None:
+    """Write a new folder of Parquet, headed UTF-8 CSV or JSON Lines files.
 
-def write_files(
-    frame: DataFrame, path: str, file_format: str, partition_by: Sequence[str] = ()
-) -> None:
-    """Write a new folder of Parquet, headed UTF-8 CSV or JSON Lines files."""
-    writer = frame.write.format(file_format).options(**_WRITE_OPTIONS[file_format])
+    In CSV, null is an empty field and empty text is ``""``.
+    """
+    writer = frame.write.format(file_format).options(**_OPTIONS[file_format])
     writer.partitionBy(*partition_by).save(path)
 
 
 def read_files(
-    spark: SparkSession, paths: Sequence[str], file_format: str, schema: StructType | str
+    spark: SparkSession, paths: Sequence[str], file_format: str, schema: StructType | str | None, **options: str
 ) -> DataFrame:
-    """Read folders that ``write_files`` wrote."""
-    reader = spark.read.format(file_format).options(**_READ_OPTIONS[file_format])
-    return reader.schema(schema).load(list(paths))
+    """Read folders that ``write_files`` wrote. Without a schema, CSV has text columns named by its header."""
+    if file_format == "csv":
+        # The reader spells an empty field as its ``nullValue``, and takes any equal text for null too.
+        # A value that is drawn only now cannot be in files that are already written.
+        options["nullValue"] = uuid.uuid4().hex
+    return spark.read.load(list(paths), file_format, schema, **_OPTIONS[file_format], **options)

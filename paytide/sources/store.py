@@ -2,8 +2,11 @@
 
 Spark writes every change to a new subfolder, and one small file under ``_versions`` then names
 the subfolders that are current. Readers therefore see the old tables or the new ones, never a
-mix, and a job that stops halfway has changed nothing. Nothing is deleted here: ``superseded``
-lists what a retention policy may expire. A folder takes one writer at a time.
+mix, and a job that stops halfway has changed nothing. A table that is updated by key is partitioned
+by a hash of the key's first column, and an update reads and replaces only the partitions it touches.
+
+Nothing is deleted here: ``superseded`` lists what a retention policy may expire. A folder takes one
+writer at a time.
 """
 
 import json
@@ -11,34 +14,44 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
-from functools import partial, reduce
+from functools import partial
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from paytide.session import run_together
+from paytide.session import cached, run_together
 from paytide.sources.filesystem import Location
 from paytide.sources.formats import read_files, write_files
 
-# Beyond this many folders of appends or of upserts, folders are combined so that reads stay cheap.
+# Beyond this many folders of appends, folders are combined so that reads stay cheap.
 MAX_FOLDERS = 32
-# Merging in more new rows than this share of a table costs more than rewriting the table.
-REWRITE_SHARE = 0.2
+# A keyed table starts with this many partitions, and gets more when they outgrow the given size.
+FIRST_PARTITIONS = 8
+PARTITION_BYTES = 2**29
+
+_PART = "key_part"
 
 Measures = dict[str, Any]
 
 
 @dataclass(frozen=True)
 class _Table:
-    """A table's ``folders`` with their row counts, overridden per ``key`` by ``upserts``, newest last."""
+    """A table's ``folders`` with their row counts or, if it is ``hashed_by`` a column, their partition numbers."""
 
     schema: dict
     file_format: str = "parquet"
     folders: dict[str, int] = field(default_factory=dict)
-    key: list[str] = field(default_factory=list)
-    upserts: list[str] = field(default_factory=list)
+    hashed_by: str | None = None
+    partitions: int = 0
+
+    def partition_number(self) -> Column:
+        key = F.col(self.hashed_by).cast(StructType.fromJson(self.schema)[self.hashed_by].dataType)
+        return F.pmod(F.xxhash64(key), F.lit(self.partitions)).cast("int").alias(_PART)
+
+    def partitions_of(self, keys: DataFrame) -> set[int]:
+        return {number for (number,) in keys.select(self.partition_number()).distinct().collect()}
 
 
 class Snapshot:
@@ -54,37 +67,20 @@ class Snapshot:
         return name in self._tables
 
     def names(self) -> list[str]:
-        return sorted(self._tables)
+        """The tables that can be read."""
+        return sorted(name for name, table in self._tables.items() if table.schema)
 
     def paths(self, name: str) -> list[str]:
         """The folders that hold a table's files, for tools that read them directly."""
-        table = self._table(name)
-        return self._absolute([*table.folders, *table.upserts])
+        return self._absolute(self._table(name).folders)
 
     def read(self, name: str, matching: DataFrame | None = None) -> DataFrame:
         """A table, or only its rows whose values appear in the columns of ``matching``."""
+        if matching is None:
+            return self._scan(name)
         table = self._table(name)
-        schema = StructType.fromJson(table.schema)
-
-        def scan(folders: Iterable[str], columns: StructType) -> DataFrame:
-            return read_files(self.spark, self._absolute(folders), table.file_format, columns)
-
-        def wanted(rows: DataFrame) -> DataFrame:
-            return rows if matching is None else _filter_by_keys(rows, matching, "left_semi")
-
-        rows = wanted(scan(table.folders, schema))
-        if not table.upserts:
-            return rows
-        marked = StructType(list(schema)).add("_cleared", "boolean")
-        upserts = (
-            scan([folder], marked).withColumn("_order", F.lit(order)) for order, folder in enumerate(table.upserts)
-        )
-        changes = newest = wanted(reduce(DataFrame.unionByName, upserts))
-        if len(table.upserts) > 1:
-            last = F.max("_order").over(Window.partitionBy(*table.key))
-            newest = changes.withColumn("_last", last).where("_order = _last")
-        untouched = _filter_by_keys(rows, changes.select(*table.key), "left_anti")
-        return untouched.unionByName(newest.where("NOT _cleared").select(*schema.names))
+        touched = table.partitions_of(matching) if table.hashed_by in matching.columns else None
+        return _filter_by_keys(self._scan(name, touched), matching, "left_semi")
 
     def read_rejected(self, name: str) -> DataFrame:
         """The rows that ``replace_checked`` kept out of a table, each with its ``reject_reason``."""
@@ -94,6 +90,15 @@ class Snapshot:
         """``rows``, together with the stored rows that share a key with one of them."""
         return rows.union(self.read(name, matching=rows.select(*key).distinct()).select(*rows.columns))
 
+    def _scan(self, name: str, partitions: set[int] | None = None) -> DataFrame:
+        table = self._table(name)
+        schema = StructType.fromJson(table.schema)
+        if not table.hashed_by:
+            return read_files(self.spark, self.paths(name), table.file_format, schema)
+        with_partition = StructType(list(schema)).add("write", "string").add(_PART, "integer")
+        rows = read_files(self.spark, self.paths(name), "parquet", with_partition, basePath=f"{self.root}/{name}")
+        return (rows if partitions is None else rows.where(F.col(_PART).isin(*partitions))).select(*schema.names)
+
     def _table(self, name: str) -> _Table:
         if name not in self._tables:
             raise LookupError(f"No table {name} has been published in {self.root}.")
@@ -114,6 +119,11 @@ class Draft(Snapshot):
         """Declare an empty table."""
         self._tables[name] = _Table(schema.jsonValue())
 
+    def new_folder(self, name: str) -> str:
+        """A fresh folder for files that the caller writes. It supersedes the one that had this name."""
+        self._tables[name] = _Table({}, folders={f"{name}/{uuid.uuid4().hex}": 0})
+        return self.paths(name)[0]
+
     def replace(
         self,
         name: str,
@@ -164,36 +174,50 @@ class Draft(Snapshot):
             folders = {folder: count for folder, count in folders.items() if folder not in smaller}
         self._tables[name] = replace(table, folders=folders)
 
+    def replace_keyed(self, name: str, rows: DataFrame, key: Sequence[str], partitions: int = FIRST_PARTITIONS) -> None:
+        """Make ``rows`` the whole table, laid out for ``upsert`` and ``merge`` by ``key``."""
+        self._tables[name] = _Table(rows.schema.jsonValue(), hashed_by=key[0], partitions=partitions)
+        self._replace_partitions(name, rows, set())
+
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str], cleared: DataFrame | None = None) -> None:
-        """Let ``rows`` replace all stored rows with the same key, writing only the change.
+        """Let ``rows`` replace all stored rows with the same key.
 
         Keys listed in ``cleared`` lose their stored rows even if ``rows`` has none for them.
         """
         if name not in self:
-            self.replace(name, rows)
+            self.replace_keyed(name, rows, key)
             return
-        change = rows.withColumn("_cleared", F.lit(False))
-        if cleared is not None:
-            markers = cleared.select(*key, F.lit(True).alias("_cleared"))
-            change = change.unionByName(markers, allowMissingColumns=True)
-        table = self._tables[name]
-        folder, measured = self._write(name, change, table.file_format)
-        if measured["rows"]:
-            self._tables[name] = replace(table, key=list(key), upserts=[*table.upserts, folder])
-        if len(self._tables[name].upserts) > MAX_FOLDERS:
-            self.replace(name, self.read(name), table.file_format)
+        with cached(rows) as new:
+            keys = new.select(*key) if cleared is None else new.select(*key).union(cleared.select(*key))
+            self._update(name, keys, lambda stored: _filter_by_keys(stored, keys, "left_anti").unionByName(new))
 
     def merge(self, name: str, rows: DataFrame, key: Sequence[str], combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Fold ``rows`` into a table. ``combine`` turns the old and new rows of keys into what they hold now.
-
-        A small load touches only its own keys, and a large one rewrites the table in a single pass.
-        """
+        """Fold ``rows`` into a table. ``combine`` turns the old and any new rows of keys into what they hold now."""
         if name not in self:
-            self.replace(name, combine(rows))
-        elif rows.count() > REWRITE_SHARE * sum(self._tables[name].folders.values()):
-            self.replace(name, combine(rows.union(self.read(name).select(*rows.columns))))
+            self.replace_keyed(name, combine(rows), key)
         else:
-            self.upsert(name, combine(self.with_stored(name, rows, key)), key)
+            self._update(name, rows.select(*key), lambda stored: combine(rows.union(stored.select(*rows.columns))))
+
+    def _update(self, name: str, keys: DataFrame, rebuild: Callable[[DataFrame], DataFrame]) -> None:
+        """Pass the partitions that hold ``keys`` through ``rebuild``, and leave the others as they are."""
+        table = self._tables[name]
+        if table.hashed_by not in keys.columns:
+            self.replace_keyed(name, rebuild(self._scan(name)), keys.columns)
+        elif touched := table.partitions_of(keys):
+            self._replace_partitions(name, rebuild(self._scan(name, touched)), touched)
+
+    def _replace_partitions(self, name: str, rows: DataFrame, replaced: set[int]) -> None:
+        table, folder = self._tables[name], f"{name}/write={uuid.uuid4().hex}"
+        location, numbered = Location(self.spark, f"{self.root}/{folder}"), rows.select("*", table.partition_number())
+        can_rebalance = rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
+        gathered = numbered.hint("rebalance", _PART) if can_rebalance else numbered.repartition(_PART)
+        write_files(gathered, location.path, "parquet", [_PART])
+
+        written = {f"{folder}/{entry}": int(entry.partition("=")[2]) for entry in location.names() if "=" in entry}
+        untouched = {path: number for path, number in table.folders.items() if number not in replaced}
+        self._tables[name] = replace(table, folders=untouched | written)
+        if len(written) >= FIRST_PARTITIONS and (excess := location.size() // (len(written) * PARTITION_BYTES)):
+            self.replace_keyed(name, self._scan(name), [table.hashed_by], 4 * excess * table.partitions)
 
     def _write(
         self,
@@ -235,12 +259,18 @@ class Store(Snapshot):
 
     def superseded(self) -> list[str]:
         """The data folders that the latest version does not use. Ask while no job is writing."""
-        current = (path for table in self._tables.values() for path in [*table.folders, *table.upserts])
-        used, unused = {path.partition("/outcome=")[0] for path in current}, []
-        for name in self.names():
-            folder = Location(self.spark, f"{self.root}/{name}")
-            unused += [f"{folder.path}/{entry}" for entry in folder.names() if f"{name}/{entry}" not in used]
-        return unused
+        current = {path for table in self._tables.values() for path in table.folders}
+        used, unused = {"/".join(path.split("/")[:2]) for path in current}, []
+        for name, table in sorted(self._tables.items()):
+            for folder in self._entries(name):
+                if folder not in used:
+                    unused.append(folder)
+                elif table.hashed_by:
+                    unused += [part for part in self._entries(folder) if f"/{_PART}=" in part and part not in current]
+        return self._absolute(unused)
+
+    def _entries(self, folder: str) -> list[str]:
+        return [f"{folder}/{entry}" for entry in Location(self.spark, f"{self.root}/{folder}").names()]
 
 
 def publish(root: str, tables: Mapping[str, DataFrame], file_format: str = "parquet") -> Store:
@@ -251,6 +281,14 @@ def publish(root: str, tables: Mapping[str, DataFrame], file_format: str = "parq
     return store
 
 
+def publish_keyed(root: str, name: str, rows: DataFrame, key: Sequence[str]) -> Store:
+    """Replace one table of an output folder, laid out for updates by ``key``."""
+    store = Store(rows.sparkSession, root)
+    with store.revise() as draft:
+        draft.replace_keyed(name, rows, key)
+    return store
+
+
 def rejection(*evidence: str) -> Column:
     """The column that ``replace_checked`` routes by: the evidence of rows with a ``reject_reason``."""
     return F.when(F.isnotnull("reject_reason"), F.struct(*evidence)).alias("rejection")

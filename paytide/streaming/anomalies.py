@@ -57,7 +57,7 @@ def fix_scoring_model(history: DataFrame, location: str, live_from: date) -> Sto
             scores = stage(features.transform(forest_scorer(draft.read(FOREST), FEATURES)).select("score"))
             draft.notes["threshold"] = pooled_threshold(scores)
 
-        run_together(store.spark, [learn, partial(draft.replace, FIGURES_SEEN, history)])
+        run_together(store.spark, [learn, partial(draft.replace_keyed, FIGURES_SEEN, history, MONTH_KEY)])
     return store
 
 
@@ -75,7 +75,7 @@ def score_new_months(figures: DataFrame, location: str, interval: str | None = N
             draft.spark,
             [
                 partial(draft.upsert, LIVE_SCORES, results, MARKET, cleared=arrived.select(*MARKET).distinct()),
-                partial(draft.append, FIGURES_SEEN, arrived),
+                partial(draft.merge, FIGURES_SEEN, arrived, MONTH_KEY, lambda months: months),
             ],
         )
 

@@ -9,6 +9,9 @@ from paytide.session import scratch_folder
 from paytide.sources.feeds import DOCUMENT_FEEDS, feed_path, read_feed, scan_parquet, useful_tasks
 from paytide.sources.filesystem import Location
 
+# A replay of a large feed takes as many more batches as keep each to about this size.
+REPLAY_BATCH_BYTES = 2**35
+
 
 def stream_feed(spark: SparkSession, folder: str, feed: str, files_per_batch: int = 1000) -> DataFrame:
     """The Parquet files that arrive in a folder, with the feed's declared schema."""
@@ -22,8 +25,10 @@ def replay_feed(spark: SparkSession, data_dir: str, feed: str, batches: int = 3)
     files in scratch storage, without a shuffle.
     """
     folder, rows = feed_path(data_dir, feed), read_feed(spark, data_dir, feed)
+    size = Location(spark, folder).size()
+    batches = max(batches, math.ceil(size / REPLAY_BATCH_BYTES))
     if len(rows.inputFiles()) < batches:
-        files = batches * useful_tasks(spark, Location(spark, folder).size() // batches, feed in DOCUMENT_FEEDS)
+        files = batches * useful_tasks(spark, size // batches, feed in DOCUMENT_FEEDS)
         folder = f"{scratch_folder(spark, 'replay')}/{feed}"
         rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / files)).parquet(folder)
     files = len(scan_parquet(spark, folder, feed).inputFiles())

@@ -1,13 +1,11 @@
 """Month-to-date totals from a stream of payments."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from paytide.operators.payments import ROLLUP_KEY, with_report_month
+from paytide.session import cached
 from paytide.sources.store import Draft
 from paytide.streaming.runner import start_stream
 
@@ -17,38 +15,30 @@ LIVE_ROLLUP = "live_monthly_rollup"
 def roll_up_payments(payments: DataFrame, location: str, interval: str | None = None) -> StreamingQuery:
     """Maintain ``live_monthly_rollup``, counting each payment once however often it is sent.
 
-    Spark's state store remembers the payments and the banks that it has seen, one small entry
-    each, and the running totals. A batch therefore costs in proportion to its own size, never reads
-    the stored table, and writes only the totals that it moved.
+    Spark's state store remembers the times of the earliest and the latest batch that brought each
+    payment, and each bank of a month. Where the two are equal it is new, and is added to the totals.
+    Unlike ``dropDuplicates``, such an aggregate combines rows before the shuffle, so a much-repeated
+    payment or a dominant bank crowds no task.
     """
-    timed = with_report_month(payments)
-    new_payments = _thinned(timed.select(*ROLLUP_KEY, "payment_id", "amount_rs")).dropDuplicates(["payment_id"])
-    new_banks = _thinned(timed.select(*ROLLUP_KEY, "bank_code")).dropDuplicates()
-    totals = (
-        new_payments.unionByName(new_banks, allowMissingColumns=True)
-        .groupBy(*ROLLUP_KEY)
-        .agg(
+    as_payment_and_as_bank = "stack(2, payment_id, amount_rs, NULL, NULL, NULL, bank_code)"
+    sightings = with_report_month(payments).select(
+        *ROLLUP_KEY, F.expr(as_payment_and_as_bank).alias("payment_id", "amount_rs", "bank_code")
+    )
+    timed = sightings.withColumn("batch_time", F.current_timestamp())
+    seen = timed.groupBy(*sightings.columns).agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+
+    def apply_batch(batch: DataFrame, draft: Draft) -> None:
+        additions = batch.where("is_new").groupBy(*ROLLUP_KEY).agg(
             F.count("payment_id").alias("txn_count"),
             F.sum("amount_rs").alias("amount_rs"),
             F.count("bank_code").alias("banks_live"),
         )
-    )
-
-    def apply_batch(moved: DataFrame, draft: Draft) -> None:
-        draft.upsert(LIVE_ROLLUP, moved, ROLLUP_KEY)
+        with cached(additions) as added:
+            draft.merge(LIVE_ROLLUP, added, ROLLUP_KEY, _add_up)
 
-    return start_stream(totals, location, apply_batch, interval, output_mode="update")
-
-
-def _thinned(rows: DataFrame) -> DataFrame:
-    """Drop the repeats within each Arrow batch, before the shuffle.
-
-    A streaming ``dropDuplicates`` combines nothing on the way, so every copy of a much-repeated
-    payment, and every payment of a dominant bank, would otherwise go to one task.
-    """
+    return start_stream(seen, location, apply_batch, interval, output_mode="update")
 
-    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in map(pa.table, batches):
-            yield from batch.group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
 
-    return rows.mapInArrow(distinct, rows.schema)
+def _add_up(totals: DataFrame) -> DataFrame:
+    measures = totals.drop(*ROLLUP_KEY).dtypes
+    return totals.groupBy(*ROLLUP_KEY).agg(*(F.sum(name).cast(kind).alias(name) for name, kind in measures))

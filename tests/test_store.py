@@ -3,6 +3,7 @@
 from datetime import date, datetime
 from itertools import product
 from pathlib import Path
+from random import Random
 from types import SimpleNamespace
 
 import pytest
@@ -11,17 +12,20 @@ from pyspark.sql import functions as F
 from paytide.session import scratch_folder, stage
 from paytide.sources import store as store_module
 from paytide.sources.jdbc import mirror_store, read_table
-from paytide.sources.store import Store, publish, rejection
+from paytide.sources.store import Store, publish, publish_keyed, rejection
 from tests.support.builders import frame
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, physical_plan
 
 PAIRS = "name string, number int"
 
 
 @pytest.mark.parametrize("file_format", ["csv", "json"])
 def test_text_formats_change_no_value(spark, tmp_path, file_format):
-    pieces = ["", " ", '"', ",", "\\", "\n", "\r", "\t", "#", "\0", "₹🙂", "\ufeff", "null"]
+    pieces = ["", " ", '"', ",", "\\", "\n", "\r", "\t", "#", "\0", "₹🙂", "\ufeff", "null", "\ufdd0", "\ufdd1", "\uffff"]
     texts = [None, *{"".join(parts) for parts in product(pieces, repeat=3)}]
+    every = [chr(code) for code in range(0x20000) if not 0xD800 <= code < 0xE000]
+    Random(0).shuffle(every)
+    texts += ['",'.join(every[at : at + 64]) for at in range(0, len(every), 64)]
     moment = datetime(2024, 3, 10, 2, 30, 1, 123456)
     rows = [(text, 0.1 + at * 1e9, moment, date(1500, 1, 1), text) for at, text in enumerate(texts)]
     table = frame(spark, [*rows, (None,) * 5], "a string, b double, c timestamp_ntz, d date, e string")
@@ -64,9 +68,7 @@ def test_an_unpublished_table_is_an_error(spark, tmp_path):
         Store(spark, str(tmp_path / "nothing")).read("pairs")
 
 
-@pytest.mark.parametrize("folders_allowed", [1, 32])
-def test_upserts_replace_insert_and_clear_by_key(spark, tmp_path, monkeypatch, folders_allowed):
-    monkeypatch.setattr(store_module, "MAX_FOLDERS", folders_allowed)
+def test_upserts_replace_insert_and_clear_by_key(spark, tmp_path):
     first = [("a", 1), ("a", 2), ("b", 1), ("c", 1), (None, 1)]
     store = publish(str(tmp_path), {"pairs": frame(spark, first, PAIRS)})
 
@@ -79,7 +81,7 @@ def test_upserts_replace_insert_and_clear_by_key(spark, tmp_path, monkeypatch, f
     reopened = Store(spark, str(tmp_path))
     assert_same_rows(reopened.read("pairs"), [("a", 3), ("c", 1), (None, 3), ("d", 4), ("d", 5)])
     assert_same_rows(reopened.read("pairs", matching=cleared), [("d", 4), ("d", 5)])
-    assert len(reopened.paths("pairs")) <= 1 + folders_allowed
+    assert len(reopened.paths("pairs")) <= store_module.FIRST_PARTITIONS
 
 
 def test_many_appends_keep_few_folders_and_leave_the_large_one_alone(spark, tmp_path, monkeypatch):
@@ -105,14 +107,33 @@ def test_a_table_and_its_quarantine_are_not_superseded_while_current(spark, tmp_
     assert store.superseded() == []
 
 
-@pytest.mark.parametrize(("loaded", "folders"), [(1, 2), (9, 1)])
-def test_a_small_merge_writes_its_keys_and_a_large_one_the_table(spark, tmp_path, loaded, folders):
-    store = publish(str(tmp_path), {"pairs": frame(spark, [(str(at), 1) for at in range(10)], PAIRS)})
+def merge_bits(store: Store, rows: list[tuple]) -> None:
     with store.revise() as draft:
-        rows = frame(spark, [(str(at), 2) for at in range(loaded)], PAIRS)
-        draft.merge("pairs", rows, ["name"], lambda both: both.groupBy("name").agg(F.bit_or("number").alias("number")))
-    assert_same_rows(store.read("pairs"), [(str(at), 3 if at < loaded else 1) for at in range(10)])
-    assert len(store.paths("pairs")) == folders
+        new = frame(store.spark, rows, PAIRS)
+        draft.merge("pairs", new, ["name"], lambda both: both.groupBy("name").agg(F.bit_or("number").alias("number")))
+
+
+def test_a_merge_of_one_key_reads_and_replaces_one_partition(spark, tmp_path):
+    store = publish_keyed(str(tmp_path), "pairs", frame(spark, [(str(at), 1) for at in range(100)], PAIRS), ["name"])
+    before = set(store.paths("pairs"))
+    merge_bits(store, [("7", 2)])
+
+    assert_same_rows(store.read("pairs"), [(str(at), 3 if at == 7 else 1) for at in range(100)])
+    assert len(before) == len(store.paths("pairs")) == store_module.FIRST_PARTITIONS
+    [replaced] = before - set(store.paths("pairs"))
+    assert store.superseded() == [replaced]
+    plan = physical_plan(store.read("pairs", frame(spark, [("7",)], "name string")))
+    assert "(key_part#" in plan.split("PartitionFilters")[1]
+
+
+def test_partitions_that_outgrow_their_size_are_split(spark, tmp_path, monkeypatch):
+    store = publish_keyed(str(tmp_path), "pairs", frame(spark, [], PAIRS), ["name"])
+    monkeypatch.setattr(store_module, "PARTITION_BYTES", 10_000)
+    rows = [(Random(at).randbytes(50).hex(), at) for at in range(1000)]
+    merge_bits(store, rows)
+    merge_bits(store, rows[:1])
+    assert len(store.paths("pairs")) > store_module.FIRST_PARTITIONS
+    assert_same_rows(store.read("pairs"), rows)
 
 
 def test_staged_rows_lie_in_the_shared_folder_and_are_not_recomputed(spark):
