@@ -1,8 +1,8 @@
 """Cleaning: from a landing folder of workbooks to the monthly and payment-system masters.
 
-Masters are saved as CSV. Beside them lie the typed rows that they were built from, which trace any
-figure to its file, and whatever was refused, with a reason. A run that finds nothing for a master
-leaves the earlier one in place.
+Masters are saved as Parquet for later jobs and as CSV for people. Beside them lie the typed rows that
+they were built from, which trace any figure to its file, and whatever was refused, with a reason. A
+run that finds nothing for a master leaves the earlier one in place.
 """
 
 import logging
@@ -24,14 +24,16 @@ logger = logging.getLogger(__name__)
 
 MONTHLY_MASTER = "monthly_master"
 SYSTEMS_MASTER = "payment_systems_master"
+MONTHLY_MASTER_CSV = f"{MONTHLY_MASTER}_csv"
+SYSTEMS_MASTER_CSV = f"{SYSTEMS_MASTER}_csv"
 UNREADABLE_FILES = "unreadable_files"
 MONTHLY_ROWS = "monthly_sheet_rows"
 INDICATOR_FILES = "indicator_files"
 
 
-def list_landing(spark: SparkSession, landing: str) -> DataFrame:
+def list_landing(spark: SparkSession, landing: str, market_level: int | None = None) -> DataFrame:
     """How the cleaner sees each file of a landing folder. A kind without files is warned about."""
-    files = read_landing(spark, landing)
+    files = read_landing(spark, landing, market_level)
     counts = files.agg(*(F.count_if(is_report(F.col("file_path"), kind)) for kind in REPORT_PATTERNS)).first()
     for (kind, patterns), count in zip(REPORT_PATTERNS.items(), counts):
         if not count:
@@ -40,10 +42,15 @@ def list_landing(spark: SparkSession, landing: str) -> DataFrame:
 
 
 def clean_workbooks(
-    spark: SparkSession, landing: str, output: str, layout: IndicatorLayout = IndicatorLayout()
+    spark: SparkSession,
+    landing: str,
+    output: str,
+    layout: IndicatorLayout = IndicatorLayout(),
+    market_level: int | None = None,
 ) -> Store:
     """Decode the reports in ``landing`` once, and publish both masters in ``output``."""
-    decoded = stage(workbook_cells(read_reports(spark, landing)))
+    cells = workbook_cells(read_reports(spark, landing, market_level))
+    decoded = stage(cells.where("error IS NOT NULL OR sheet_index = 0 OR is_active"))
     grid = decoded.where(F.isnull("error"))
     store = Store(spark, output)
     with store.revise() as draft:
@@ -101,7 +108,9 @@ def _write_master(
         F.max("report_month").cast("string").alias("last_month"),
         *more,
     ]
-    kept = draft.replace(name, build(draft.read(source)), "csv", unless_empty=True, measures=coverage)
+    kept = draft.replace(name, build(draft.read(source)), unless_empty=True, measures=coverage)
+    if kept["rows"] or f"{name}_csv" not in draft:
+        draft.replace(f"{name}_csv", draft.read(name), "csv")
     draft.notes[name] = {**kept, "rejected": counts["rejected"]}
     if kept["rows"]:
         logger.info("%s: %s", name, draft.notes[name])

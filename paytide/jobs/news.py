@@ -16,6 +16,7 @@ from paytide.sources.store import Store
 logger = logging.getLogger(__name__)
 
 ARTICLES = "articles"
+ARTICLES_CSV = "articles_csv"
 ARTICLES_JSON = "articles_json"
 PROBLEM_PAGES = "problem_pages"
 STORIES = "stories"
@@ -23,7 +24,7 @@ REJECTED_ARTICLES = "rejected_articles"
 
 
 def extract_fraud_news(spark: SparkSession, pages: str, output: str, layout: Layout = Layout()) -> Store:
-    """Publish the tagged articles of the pages stored at ``pages``, as CSV and as a JSON backup.
+    """Publish the tagged articles of the pages stored at ``pages``, as Parquet, as CSV and as a JSON backup.
 
     Earlier articles stay when there are no new ones. Failed and cardless pages are listed in
     ``problem_pages``; their counts, and those of each fraud type, are noted and logged.
@@ -34,11 +35,12 @@ def extract_fraud_news(spark: SparkSession, pages: str, output: str, layout: Lay
     articles, problems = news.page_articles(parsed), parsed.dropna(subset="problem").drop("articles")
     store = Store(spark, output)
     with store.revise() as draft:
-        draft.notes[ARTICLES], draft.notes[PROBLEM_PAGES], _ = run_together(
+        draft.notes[ARTICLES], draft.notes[PROBLEM_PAGES], *_ = run_together(
             spark,
             [
-                partial(draft.replace, ARTICLES, articles, "csv", unless_empty=True, measures=by_type),
+                partial(draft.replace, ARTICLES, articles, unless_empty=True, measures=by_type),
                 partial(draft.replace, PROBLEM_PAGES, problems, measures=by_problem),
+                partial(draft.replace, ARTICLES_CSV, articles, "csv", unless_empty=True),
                 partial(draft.replace, ARTICLES_JSON, articles, "json", unless_empty=True),
             ],
         )

@@ -47,22 +47,22 @@ def report_layout_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_master(spark: SparkSession, data_dir: str) -> DataFrame:
     """One clean, saved series per market, from decoded monthly workbooks."""
     store = cleaning.save_monthly_master(read_feed(spark, data_dir, "sheet_rows"), scratch_folder(spark, "clean"))
-    return store.read(cleaning.MONTHLY_MASTER)
+    return store.read(cleaning.MONTHLY_MASTER_CSV)
 
 
 def payment_systems_master(spark: SparkSession, data_dir: str) -> DataFrame:
     """A clean, saved panel of the six systems with their shares, from decoded indicator workbooks."""
     store = cleaning.save_systems_master(read_feed(spark, data_dir, "sheet_rows"), scratch_folder(spark, "clean"))
-    return store.read(cleaning.SYSTEMS_MASTER)
+    return store.read(cleaning.SYSTEMS_MASTER_CSV)
 
 
 def clean_workbook_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both masters, cleaned from raw workbooks, saved, and read back as one stacked table."""
     store = cleaning.clean_workbooks(spark, feed_path(data_dir, "workbook_files"), scratch_folder(spark, "clean"))
-    monthly = store.read(cleaning.MONTHLY_MASTER).withColumns(
+    monthly = store.read(cleaning.MONTHLY_MASTER_CSV).withColumns(
         {"dataset": F.lit("monthly"), "payment_system": F.lit("UPI")}
     )
-    systems = store.read(cleaning.SYSTEMS_MASTER).withColumn("dataset", F.lit("systems"))
+    systems = store.read(cleaning.SYSTEMS_MASTER_CSV).withColumn("dataset", F.lit("systems"))
     return monthly.unionByName(systems, allowMissingColumns=True).select(
         "dataset", *MONTH_KEY, "payment_system", "month_label", *FIGURES, *METRICS, "financial_year", *SHARES
     )

@@ -26,7 +26,7 @@ def extract_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 def fraud_news(spark: SparkSession, data_dir: str) -> DataFrame:
     """The articles of the stored pages, tagged, saved as CSV and JSON, and read back."""
     store = news_jobs.extract_fraud_news(spark, feed_path(data_dir, "news_pages"), scratch_folder(spark, "news"))
-    return store.read(news_jobs.ARTICLES)
+    return store.read(news_jobs.ARTICLES_CSV)
 
 
 def crawl_stop_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,21 @@
 """CSV files exported by other teams, read record by record against a declared schema.
 
-Spark's CSV reader takes one header for all files and loses the text of some bad records. Senders
-order their columns freely and want to be told what was refused, so records and fields are split
-with Spark's own regular expression functions instead.
+Spark's CSV reader serves files that share a header and keep each record on one line. Senders' own
+files order their columns freely and quote line breaks, and for those the reader loses the text and
+the field count of a bad record. So a loose file is streamed through Python's ``csv`` module by one
+task, whatever its size, and the texts of a packed table are split by Spark's string functions.
 """
 
+import csv
+import io
+from collections.abc import Iterator, Sequence
+from functools import partial
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from paytide.functions.choices import first_match
 from paytide.functions.fraud import NOT_FRAUD
@@ -14,13 +23,14 @@ from paytide.functions.parsing import (
     DATE_SHAPE,
     DECIMAL_SHAPE,
     INTEGER_SHAPE,
+    NUMBER_SHAPE,
     TIMESTAMP_SHAPE,
     cast_shaped,
 )
-from paytide.session import literal_table
 from paytide.sources.feeds import scan_spread
-from paytide.sources.filesystem import Location
-from paytide.sources.landing import is_packed, relative_path, scan_binary_files
+from paytide.sources.filesystem import Location, task_filesystem
+from paytide.sources.landing import is_packed
+from paytide.sources.listing import list_files
 
 # The fields of a monthly file, by position: name, accepted text and type.
 MONTHLY_FIELDS = (
@@ -33,6 +43,8 @@ MONTHLY_FIELDS = (
 
 LARGE_FILE_BYTES = 2**20
 
+_SHAPES = {"bigint": INTEGER_SHAPE, "date": DATE_SHAPE, "double": NUMBER_SHAPE, "string": "(?s).*"}
+_RECORDS = "file_path string, header array<string>, record_no bigint, record string, fields array<string>"
 _BYTE_ORDER_MARK = "\ufeff"
 # A quote only opens a quoted field at the field's start, so a stray one spoils no other record.
 _QUOTED = r'"(?:[^"]++|"")*+"'
@@ -40,53 +52,70 @@ _RECORD = rf"(?=[^\r\n])(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n|\z)|,(?:{_QUOTED})?
 _FIELD = rf"((?:{_QUOTED})?+[^,]*+),"
 
 
-def read_csv_files(spark: SparkSession, path: str, dataset: str) -> DataFrame:
-    """``file_path`` and ``content`` of one dataset's files; none if its folder is missing.
+def read_records(spark: SparkSession, path: str, dataset: str) -> DataFrame:
+    """The non-blank records after the header of one dataset's files; none if it is missing.
 
-    ``path`` is a folder with one subfolder of ``*.csv`` files per dataset, or a packed table.
+    ``path`` is a packed table, or a folder in which ``dataset`` is a file or a subfolder of ``*.csv``
+    files. Each row has ``file_path``, ``header``, ``record_no`` from 1, ``record`` and ``fields``.
     """
-    folder = path if is_packed(path) else f"{path}/{dataset}"
-    if not Location(spark, folder).exists():
-        return literal_table(spark, [], "file_path string, content string")
     if is_packed(path):
-        files = scan_spread(spark, path, "csv_files").where(F.col("dataset") == dataset)
-        return files.select("file_path", "content")
-    return scan_binary_files(spark, folder, "*.csv").select(
-        relative_path(spark, path).alias("file_path"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("content"),
-    )
+        return split_files(scan_spread(spark, path, "csv_files").where(F.col("dataset") == dataset))
+    files = list_files(spark, path, dataset).where(F.col("file_path").endswith(".csv"))
+    return files.mapInArrow(partial(_read_loose, address=Location(spark, path).qualified()), _RECORDS)
 
 
-def read_headed_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
-    """Trusted CSV files that share one header, as text columns named by it.
+def split_files(files: DataFrame) -> DataFrame:
+    """``read_records`` of rows of ``file_path`` and ``content``. A large text's records are shared out."""
+    is_large = F.octet_length("content") > LARGE_FILE_BYTES
+    shared_out = _split_records(files.where(is_large)).repartition("file_path", "record_no")
+    return _split_records(files.where(~is_large)).union(shared_out).withColumn("fields", _fields(F.col("record")))
 
-    Large files are split between tasks, unless ``multi_line`` allows line breaks in fields.
-    """
-    return spark.read.csv(path, header=True, escape='"', multiLine=multi_line, enforceSchema=False, mode="FAILFAST")
 
+def stream_records(storage: FileSystem, path: str) -> Iterator[tuple[str, list[str]]]:
+    """Inside a task: the text and the fields of each non-blank record of a file, one at a time."""
+    csv.field_size_limit(2**31 - 1)
+    lines: list[str] = []
+
+    def remembered(line: str) -> str:
+        lines.append(line)
+        return line
 
-def monthly_records(files: DataFrame) -> DataFrame:
+    with io.TextIOWrapper(storage.open_input_stream(path, None), "utf-8-sig", "replace", newline="") as text:
+        for fields in csv.reader(map(remembered, text)):
+            if fields:
+                yield "".join(lines).removesuffix("\n").removesuffix("\r"), fields
+            lines.clear()
+
+
+def read_master(spark: SparkSession, path: str, schema: str, defaults: dict[str, object]) -> DataFrame:
+    """Headed files of one-line records, matched to ``schema`` by name, and split between tasks if large.
+
+    An absent column has its default or null. Each row also has its ``file_path``, its ``record`` and,
+    if it has the wrong number of fields or one that does not parse, a ``reject_reason``.
+    """
+    reader = spark.read.options(header=True, escape='"', enforceSchema=False, columnPruning=False)
+    header = reader.csv(path).columns
+    as_text = StructType([StructField(name, StringType()) for name in [*header, "_corrupt_record"]])
+    places = [f"field_{position}" for position in range(len(header))]
+    rows = reader.schema(as_text).csv(path).select("*", "_metadata.file_path").toDF(*places, "corrupt", "file_path")
+
+    declared = [(field.name, field.dataType.simpleString()) for field in StructType.fromDDL(schema)]
+    place_of = dict(zip(header, map(F.col, places)))
+    fields = F.array(*(place_of.get(name, F.lit(defaults.get(name)).cast("string")) for name, _ in declared))
+    record = F.coalesce("corrupt", F.array_join(F.array(*places), ",", ""))
+    records = rows.select("file_path", record.alias("record"), fields.alias("fields"), "corrupt")
+    typed = _typed(records, [(name, _SHAPES[kind], kind) for name, kind in declared], F.isnotnull("corrupt"))
+    return typed.drop("fields", "corrupt")
+
+
+def monthly_records(records: DataFrame) -> DataFrame:
     """Every record of monthly files, typed, with its text and its ``reject_reason``, if any."""
-    records = _records(files)
-    texts = {}
-    for position, (name, _, _) in enumerate(MONTHLY_FIELDS):
-        field = F.get("fields", position)
-        texts[f"_{name}"] = F.when(~field.isin("", "NaN"), field)
-    typed = records.withColumns(texts).withColumns(
-        {name: cast_shaped(F.col(f"_{name}"), shape, kind) for name, shape, kind in MONTHLY_FIELDS}
-    )
-    names = [name for name, _, _ in MONTHLY_FIELDS]
-    reason = first_match(
-        [
-            (F.size("fields") != len(names), "field_count"),
-            *((F.isnotnull(f"_{name}") & F.isnull(name), f"bad_{name}") for name in names),
-            (F.isnull("market_id") | F.isnull("report_month"), "missing_key"),
-        ]
-    )
-    return typed.select("file_path", "record_no", "record", *names, reason.alias("reject_reason"))
+    typed = _typed(records, MONTHLY_FIELDS, F.size("fields") != len(MONTHLY_FIELDS))
+    keyless = F.when(F.isnull("market_id") | F.isnull("report_month"), "missing_key")
+    return typed.withColumn("reject_reason", F.coalesce("reject_reason", keyless)).drop("header", "fields")
 
 
-def news_records(files: DataFrame) -> DataFrame:
+def news_records(records: DataFrame) -> DataFrame:
     """Every record of news files, matched by name against its own file's header."""
 
     def field(name: str) -> Column:
@@ -99,7 +128,7 @@ def news_records(files: DataFrame) -> DataFrame:
             (field("headline").isNull(), "missing_headline"),
         ]
     )
-    return _records(files).select(
+    return records.select(
         "file_path",
         "record_no",
         "record",
@@ -113,14 +142,32 @@ def news_records(files: DataFrame) -> DataFrame:
     )
 
 
-def _records(files: DataFrame) -> DataFrame:
-    """One row per non-blank record after the header, numbered from 1, with both split into fields.
-
-    One task has to find where a file's records begin, but those of a large file are then shared out.
-    """
-    is_large = F.octet_length("content") > LARGE_FILE_BYTES
-    shared_out = _split_records(files.where(is_large)).repartition("file_path", "record_no")
-    return _split_records(files.where(~is_large)).union(shared_out).withColumn("fields", _fields(F.col("record")))
+def _typed(records: DataFrame, declared: Sequence[tuple[str, str, str]], is_miscounted: Column) -> DataFrame:
+    """Add a column for each of the ``fields``, where empty and NaN are null, and a ``reject_reason``."""
+    texts = {}
+    for position, (name, _, _) in enumerate(declared):
+        field = F.get("fields", position)
+        texts[f"_{name}"] = F.when(~field.isin("", "NaN"), field)
+    values = {name: cast_shaped(F.col(f"_{name}"), shape, kind) for name, shape, kind in declared}
+    unparsed = [(F.isnotnull(f"_{name}") & F.isnull(name), f"bad_{name}") for name in values]
+    reason = first_match([(is_miscounted, "field_count"), *unparsed])
+    return records.withColumns(texts).withColumns(values).withColumn("reject_reason", reason).drop(*texts)
+
+
+def _read_loose(batches: Iterator[pa.RecordBatch], address: str) -> Iterator[pa.RecordBatch]:
+    storage, root = task_filesystem(address)
+    rows, size = [], 0
+    for path in (path for batch in batches for path in batch["file_path"].to_pylist()):
+        records = stream_records(storage, f"{root}/{path}")
+        heading, header = next(records, ("", []))
+        for number, (record, fields) in enumerate(records, start=1):
+            rows.append({"file_path": path, "header": header, "record_no": number, "record": record, "fields": fields})
+            size += len(heading) + len(record)
+            if size >= LARGE_FILE_BYTES:
+                yield pa.RecordBatch.from_pylist(rows)
+                rows, size = [], 0
+    if rows:
+        yield pa.RecordBatch.from_pylist(rows)
 
 
 def _split_records(files: DataFrame) -> DataFrame:

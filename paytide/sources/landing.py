@@ -4,16 +4,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paytide.functions.file_names import REPORT_PATTERNS, file_name, is_report, pattern_rank
-from paytide.schemas import FEEDS
+from paytide.session import cached
 from paytide.sources.feeds import scan_parquet, scan_spread
 from paytide.sources.filesystem import Location
+from paytide.sources.listing import list_files, with_content
 
 IGNORED = "ignored"
 # The market of loose files that lie in no market's folder, as in a single-market installation.
 DEFAULT_MARKET = 0
 
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
-
 
 def is_packed(path: str) -> bool:
     """Whether a path names a Parquet table with one file per row, rather than loose files.
@@ -23,42 +22,40 @@ def is_packed(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 
 
-def read_landing(spark: SparkSession, path: str) -> DataFrame:
-    """The files of a landing folder as ``file_path``, ``market_id``, ``size_bytes``, ``content``.
+def read_landing(spark: SparkSession, path: str, market_level: int | None = None) -> DataFrame:
+    """``file_path``, ``market_id`` and ``size_bytes`` of every file of a landing folder.
 
-    A loose file belongs to the market named by the first all-digit folder in its relative path.
-    Spark's file scan passes over loose files that are empty or hidden.
+    A loose file's market is the number that names its folder at ``market_level``, counted from 1
+    below the landing folder: 2 for ``2024/7/report.xlsx``. By default it is the first all-digit one.
     """
     if is_packed(path):
-        return _packed_files(scan_parquet(spark, path, "workbook_files"))
-    return _loose_files(scan_binary_files(spark, path), path)
+        size = F.coalesce(F.length("content"), F.lit(0)).cast("bigint")
+        return scan_parquet(spark, path, "workbook_files").select("file_path", "market_id", size.alias("size_bytes"))
+    above = r"(?:\A|/)" if market_level is None else rf"\A(?:[^/]*/){{{market_level - 1}}}"
+    market = F.regexp_extract("file_path", f"{above}([0-9]+)/", 1).try_cast("bigint")
+    market_id = F.coalesce(market, F.lit(DEFAULT_MARKET)).alias("market_id")
+    return list_files(spark, path).select("file_path", market_id, "size_bytes")
 
 
-def read_reports(spark: SparkSession, path: str) -> DataFrame:
-    """The files of a landing folder that are named like a report, ready for decoding."""
+def read_reports(spark: SparkSession, path: str, market_level: int | None = None) -> DataFrame:
+    """The files of a landing folder that are named like a report, with their ``content``."""
     if is_packed(path):
         return report_files(scan_spread(spark, path, "workbook_files"), *REPORT_PATTERNS)
-    patterns = ",".join(pattern for patterns in REPORT_PATTERNS.values() for pattern in patterns)
-    return _loose_files(scan_binary_files(spark, path, f"{{{patterns}}}"), path)
-
-
-def scan_binary_files(spark: SparkSession, folder: str, names: str = "*") -> DataFrame:
-    """The files anywhere below a folder whose name matches a glob. Others are never opened."""
-    return spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=names).load(folder)
+    return with_content(report_files(read_landing(spark, path, market_level), *REPORT_PATTERNS), path)
 
 
-def stream_landing(spark: SparkSession, path: str, files_per_batch: int = 10_000) -> DataFrame:
-    """``read_landing`` as a stream of the files that arrive."""
-    scan = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    if is_packed(path):
-        return _packed_files(scan.schema(FEEDS["workbook_files"]).parquet(path))
-    scan = scan.format("binaryFile").schema(_BINARY_FILE).option("recursiveFileLookup", True)
-    return _loose_files(scan.load(path), path)
-
+def pack_arrivals(spark: SparkSession, landing: str, inbox: str, kind: str, market_level: int | None = None) -> None:
+    """Add a landing folder's new reports of one kind to a packed table, which a stream can follow.
 
-def relative_path(spark: SparkSession, folder: str) -> Column:
-    """The ``path`` of a binary file scan, relative to the folder that was scanned."""
-    return F.substr("path", F.lit(len(Location(spark, folder).qualified()) + 2))
+    A file whose size has changed counts as new, so one that was caught during its upload comes again.
+    """
+    landed = report_files(read_landing(spark, landing, market_level), kind)
+    Location(spark, inbox).make_folder()
+    packed = spark.read.schema(landed.schema).parquet(inbox)
+    with cached(landed.join(packed, ["file_path", "size_bytes"], "left_anti")) as new:
+        if not new.isEmpty():
+            spread = new.repartition(spark.sparkContext.defaultParallelism, "file_path")
+            with_content(spread, landing).withColumn("arrived_at", F.localtimestamp()).write.parquet(inbox, "append")
 
 
 def scan_report_files(files: DataFrame) -> DataFrame:
@@ -79,19 +76,3 @@ def scan_report_files(files: DataFrame) -> DataFrame:
 def report_files(files: DataFrame, *kinds: str) -> DataFrame:
     """The files named like a report of one of the kinds."""
     return files.where(is_report(F.col("file_path"), *kinds))
-
-
-def _packed_files(table: DataFrame) -> DataFrame:
-    size = F.coalesce(F.length("content"), F.lit(0)).cast("bigint")
-    return table.select("file_path", "market_id", size.alias("size_bytes"), "content")
-
-
-def _loose_files(scan: DataFrame, folder: str) -> DataFrame:
-    path = relative_path(scan.sparkSession, folder)
-    market = F.regexp_extract(path, r"(?:\A|/)([0-9]+)/", 1).try_cast("bigint")
-    return scan.select(
-        path.alias("file_path"),
-        F.coalesce(market, F.lit(DEFAULT_MARKET)).alias("market_id"),
-        F.col("length").alias("size_bytes"),
-        "content",
-    )

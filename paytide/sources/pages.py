@@ -76,7 +76,9 @@ def extract_articles(pages: DataFrame, layout: Layout = Layout()) -> DataFrame:
 _IN_TAG = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+"""
 _TOKEN = re.compile(
     rf"""<!--.*?(?:-->|\Z)                                        # a comment
-       | <(script|style)(?![^\s/>]){_IN_TAG}>.*?(?:</\1\s*>|\Z)   # a script or style with its body
+       | <(script|style)(?![^\s/>]){_IN_TAG}                      # a script or style that closes itself,
+         (?:(?<=[\s"']/)>|(?<=<script/)>|(?<=<style/)>
+         | >.*?(?:</\1\s*>|\Z))                                   # or else with its body
        | <(/?)([a-z][^\s/>]*+)({_IN_TAG})>                        # a tag: closing mark, name, attributes
        | <[a-z].*                                                 # a tag that the page's end cuts off
        | <[!?/][^>]*+>?                                           # a declaration

@@ -4,7 +4,7 @@ import io
 import posixpath
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
@@ -16,7 +16,8 @@ UNREADABLE = "unreadable"
 _GRID_SCHEMA = """
     file_path string, market_id bigint, sheet_index int, sheet_name string, is_active boolean,
     row_no int, cells array<string>, error string"""
-_ROWS_PER_BATCH = 20_000
+# Rows are held and sent by size, in cells and characters, since one far-off cell makes a row long.
+_BATCH_SIZE = 2**21
 _WHOLE_PART_BYTES = 2**20
 _LAST_COLUMN = 16_384
 
@@ -33,7 +34,8 @@ _DAMAGE = (
     ValueError,
 )
 
-SheetRow = tuple[int, str, bool, int, list[str | None]]
+# Sheet index, sheet name, whether the sheet is active, row number, cells, and the row's size.
+SheetRow = tuple[int, str, bool, int, list[str | None], int]
 
 
 def workbook_cells(files: DataFrame) -> DataFrame:
@@ -48,19 +50,34 @@ def workbook_cells(files: DataFrame) -> DataFrame:
 
 def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for files in batches:
-        rows = []
+        rows, size = [], 0
         for position, content in enumerate(files["content"]):
-            try:
-                rows += [(position, *row, None) for row in _workbook_rows(content.as_py() or b"")]
-            except _DAMAGE:
+            sheet_rows = _sound_rows(content.as_py() or b"")
+            if sheet_rows is None:
                 rows.append((position, None, None, None, None, None, UNREADABLE))
-            if len(rows) >= _ROWS_PER_BATCH:
-                yield _grid_batch(files, rows)
-                rows = []
+            for *row, row_size in sheet_rows or ():
+                rows.append((position, *row, None))
+                size += row_size
+                if size >= _BATCH_SIZE:
+                    yield _grid_batch(files, rows)
+                    rows, size = [], 0
         if rows:
             yield _grid_batch(files, rows)
 
 
+def _sound_rows(content: bytes) -> Iterable[SheetRow] | None:
+    """A file's rows, or None if any part is damaged. A large file is checked first and then read again."""
+    held, size = [], 0
+    try:
+        for row in _workbook_rows(content):
+            size += row[-1]
+            if size <= _BATCH_SIZE:
+                held.append(row)
+    except _DAMAGE:
+        return None
+    return held if size <= _BATCH_SIZE else _workbook_rows(content)
+
+
 def _grid_batch(files: pa.RecordBatch, rows: list[tuple]) -> pa.RecordBatch:
     position, sheet_index, sheet_name, is_active, row_no, cells, error = zip(*rows)
     origin = pa.array(position)
@@ -101,8 +118,9 @@ def _workbook_rows(content: bytes) -> Iterator[SheetRow]:
                 row_no = int(row.get("r", row_no + 1))
                 if not 0 < row_no < 2**31:
                     raise ValueError(f"row number {row_no}")
-                if cells := _cells(row, shared, ns):
-                    yield index, tab.attrib["name"], index == active, row_no, cells
+                cells, characters = _cells(row, shared, ns)
+                if cells:
+                    yield index, tab.attrib["name"], index == active, row_no, cells, 4 * len(cells) + characters
 
 
 def _elements(archive: zipfile.ZipFile, part: str, tag: str) -> Iterator[Element]:
@@ -117,9 +135,10 @@ def _elements(archive: zipfile.ZipFile, part: str, tag: str) -> Iterator[Element
                 element.clear()
 
 
-def _cells(row: Element, shared: list[str], ns: str) -> list[str | None]:
+def _cells(row: Element, shared: list[str], ns: str) -> tuple[list[str | None], int]:
+    """A row's cells from column A on, and how many characters they hold."""
     cells: list[str | None] = []
-    column, value_tag = 0, ns + "v"
+    column, characters, value_tag = 0, 0, ns + "v"
     for cell in row.findall(ns + "c"):
         address, kind = cell.get("r"), cell.get("t")
         column = _column_number(address) if address else column + 1
@@ -133,7 +152,8 @@ def _cells(row: Element, shared: list[str], ns: str) -> list[str | None]:
         if value is not None:
             cells += [None] * (column - len(cells))
             cells[column - 1] = value
-    return cells
+            characters += len(value)
+    return cells, characters
 
 
 def _text(item: Element, ns: str) -> str:

@@ -6,7 +6,7 @@ never on when or in which batch.
 
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,9 +17,10 @@ from paytide.operators import monthly_sheets, revisions
 from paytide.operators.series import FIGURES, MARKET, MONTH_KEY, descending_rank, series_metrics
 from paytide.operators.shares import SHARES, counts_in_shares, market_share
 from paytide.session import cached, run_together
-from paytide.sources.landing import report_files
-from paytide.sources.store import Draft, Snapshot, Store, publish
+from paytide.sources.landing import is_packed, pack_arrivals, report_files
+from paytide.sources.store import Draft, Snapshot, Store, publish_keyed
 from paytide.sources.workbooks import workbook_cells
+from paytide.streaming.arrivals import stream_feed
 from paytide.streaming.runner import start_stream
 
 LIVE_MASTER = "live_monthly_master"
@@ -49,6 +50,29 @@ def ingest_workbooks(files: DataFrame, location: str, interval: str | None = Non
     return start_stream(workbook_cells(report_files(files, MONTHLY)), location, apply_batch, interval)
 
 
+def follow_landing(
+    spark: SparkSession,
+    landing: str,
+    location: str,
+    interval: str | None = None,
+    market_level: int | None = None,
+    poll_seconds: int = 60,
+) -> None:
+    """Run ``ingest_workbooks`` on a landing folder until it has caught up or, with an ``interval``, is stopped.
+
+    Spark's file streams pass over empty and hidden files, so loose files are first packed into an
+    inbox beside the tables, and the landing folder is searched for new ones every ``poll_seconds``.
+    """
+    if is_packed(landing):
+        ingest_workbooks(stream_feed(spark, landing, "workbook_files"), location, interval).awaitTermination()
+        return
+    inbox = f"{location}/inbox.parquet"
+    pack_arrivals(spark, landing, inbox, MONTHLY, market_level)
+    stream = ingest_workbooks(stream_feed(spark, inbox, "workbook_files"), location, interval)
+    while not stream.awaitTermination(poll_seconds):
+        pack_arrivals(spark, landing, inbox, MONTHLY, market_level)
+
+
 def read_live_master(store: Snapshot) -> DataFrame:
     """The master with its source files. It is stored unrounded, so that growth can be redone."""
     master = monthly_sheets.round_figures(store.read(LIVE_MASTER))
@@ -61,10 +85,11 @@ def upsert_revisions(
     """Apply a stream of revisions to stored figures; read them with ``read_live_figures``.
 
     ``first_figures`` are stored on the first start only. Spark's state store remembers each month's
-    latest message, so a batch never has to read the stored table.
+    latest message, so an older one that arrives late changes nothing.
     """
     if LIVE_FIGURES not in Store(messages.sparkSession, location):
-        publish(location, {LIVE_FIGURES: revisions.as_unrevised(first_figures.select(*MONTH_KEY, *FIGURES))})
+        unrevised = revisions.as_unrevised(first_figures.select(*MONTH_KEY, *FIGURES))
+        publish_keyed(location, LIVE_FIGURES, unrevised, MONTH_KEY)
 
     # A message without a month is a group by itself, so that each one reaches the quarantine.
     undated_id = F.when(F.isnull("report_month"), F.col("revision_id"))

@@ -2,16 +2,18 @@
 
 import csv
 import io
+import tracemalloc
 from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyarrow.fs import LocalFileSystem
 
 from paytide.jobs import imports
 from paytide.plans.ingest import queries
-from paytide.sources.csv_files import LARGE_FILE_BYTES, news_records
+from paytide.sources.csv_files import LARGE_FILE_BYTES, news_records, read_records, split_files, stream_records
 from paytide.sources.feeds import read_feed
 from tests.support import brute_force
 from tests.support.builders import frame, write_files
@@ -56,7 +58,7 @@ def test_a_bad_monthly_record_is_quarantined_and_costs_no_other(spark, tmp_path)
 def test_news_columns_are_matched_per_file(spark, tmp_path):
     files = {
         "news/a.csv": b"desk,scraped_at,headline\nx,2025-03-04T05:06:07.5, a \nx,2025-03-04 05:06:07,b\nx,,\nx,y\n",
-        "news/b.csv": b'"headline",url,fraud_type\nc\\,/c,own label',
+        "news/_b.csv": b'"headline",url,fraud_type\nc\\,/c,own label',
     }
     store = imports.import_news_csv(spark, write_files(tmp_path / "exports", files), str(tmp_path / "out"))
 
@@ -65,7 +67,7 @@ def test_news_columns_are_matched_per_file(spark, tmp_path):
         [
             ("news/a.csv", " a ", None, None, "not_fraud", None, datetime(2025, 3, 4, 5, 6, 7, 500000)),
             ("news/a.csv", "b", None, None, "not_fraud", None, None),
-            ("news/b.csv", "c\\", None, "/c", "own label", None, None),
+            ("news/_b.csv", "c\\", None, "/c", "own label", None, None),
         ],
     )
     reasons = column(store.read_rejected(imports.NEWS_RECORDS), "reject_reason", "record_no")
@@ -75,10 +77,22 @@ def test_news_columns_are_matched_per_file(spark, tmp_path):
 def test_a_large_file_is_read_whole_beside_small_ones(spark):
     headlines = [f"{number:0500}" for number in range(LARGE_FILE_BYTES // 500)]
     rows = [("large.csv", "\n".join(["headline", *headlines])), ("small.csv", "headline\nsmall"), ("null.csv", None)]
-    records = news_records(frame(spark, rows, "file_path string, content string"))
+    records = news_records(split_files(frame(spark, rows, "file_path string, content string")))
     assert column(records, "headline", "file_path", "record_no") == [*headlines, "small"]
 
 
+def test_a_loose_file_is_streamed_rather_than_held(spark, tmp_path):
+    exports = write_files(tmp_path, {"news/large.csv": b"headline\n" + (b'"two\n%s"\n' % (b"x" * 500)) * 20_000})
+    records = news_records(read_records(spark, exports, "news"))
+    assert_same_rows(records.groupBy("headline").count(), [("two\n" + "x" * 500, 20_000)])
+    tracemalloc.start()
+    count = sum(1 for _ in stream_records(LocalFileSystem(), f"{exports}/news/large.csv"))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert count == 20_001
+    assert peak < LARGE_FILE_BYTES
+
+
 def test_a_missing_news_folder_is_no_error(spark, tmp_path):
     assert imports.import_news_csv(spark, str(tmp_path), str(tmp_path / "out")).read(imports.NEWS_RECORDS).isEmpty()
 
@@ -93,4 +107,4 @@ def test_whatever_a_csv_writer_quotes_is_read_back(spark, records):
     text = io.StringIO()
     csv.writer(text).writerows([("headline", "source"), *records])
     files = frame(spark, [("a.csv", text.getvalue())], "file_path string, content string")
-    assert_same_rows(news_records(files).select("headline", "source"), records)
+    assert_same_rows(news_records(split_files(files)).select("headline", "source"), records)

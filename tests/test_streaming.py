@@ -17,7 +17,6 @@ from paytide.operators.payments import rollup_transactions
 from paytide.operators.series import MONTH_KEY, series_metrics
 from paytide.plans.catalog import sql_definitions
 from paytide.plans.streams import queries
-from paytide.sources.landing import stream_landing
 from paytide.sources.store import Store
 from paytide.streaming import anomalies, figures, news, payments
 from paytide.streaming.arrivals import replay_feed, stream_feed
@@ -28,12 +27,8 @@ from tests.support.compare import assert_same_rows, run_sql
 
 
 @pytest.fixture
-def deliver(spark, tmp_path, monkeypatch):
-    """Drop one more file of a feed, start the job again, and return the store once it has caught up.
-
-    Batches are merged key by key, as they would be into a large table.
-    """
-    monkeypatch.setattr("paytide.sources.store.REWRITE_SHARE", 1000)
+def deliver(spark, tmp_path):
+    """Drop one more file of a feed, start the job again, and return the store once it has caught up."""
     inbox, location = tmp_path / "inbox", str(tmp_path / "store")
 
     def run(start, name, rows) -> Store:
@@ -113,13 +108,13 @@ def test_a_late_workbook_that_sorts_first_replaces_its_month(spark, tmp_path):
     landing, location = tmp_path / "landing", str(tmp_path / "store")
     first = workbook({"Data": [MONTHLY_HEADER, ["April-2023", 1, 1, 1], ["May-2023", 1, 0.008, 1], ["Total"]]})
     late = workbook({"Data": [MONTHLY_HEADER, ["April-2023", 1, 0.004, 1]]})
-    for files in ({"1/b upi Monthly.xlsx": first}, {"1/a upi Monthly.xlsx": late, "1/c upi Monthly.xlsx": b"?"}):
-        figures.ingest_workbooks(stream_landing(spark, write_files(landing, files), 10), location).awaitTermination()
+    for files in ({"1/b upi Monthly.xlsx": first}, {"1/_a upi Monthly.xlsx": late, "1/c upi Monthly.xlsx": b""}, {}):
+        figures.follow_landing(spark, write_files(landing, files), location)
 
     store = Store(spark, location)
     assert_same_rows(
         figures.read_live_master(store).select("file_path", "volume_mn", "volume_mom_pct"),
-        [("1/a upi Monthly.xlsx", 0.0, None), ("1/b upi Monthly.xlsx", 0.01, 100.0)],
+        [("1/_a upi Monthly.xlsx", 0.0, None), ("1/b upi Monthly.xlsx", 0.01, 100.0)],
     )
     assert store.read(figures.REJECTED_SHEET_ROWS).count() == store.read(UNREADABLE_FILES).count() == 1
 

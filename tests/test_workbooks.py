@@ -1,6 +1,7 @@
 """Decoding workbooks and cleaning a landing folder."""
 
 import logging
+import tracemalloc
 from datetime import date
 from random import Random
 
@@ -10,8 +11,18 @@ from paytide.jobs import cleaning
 from paytide.operators.indicator_sheets import IndicatorLayout, extract_labelled_rows, indicator_files
 from paytide.plans.catalog import sql_definitions
 from paytide.plans.ingest import queries
+from paytide.sources import workbooks
 from paytide.sources.workbooks import workbook_cells
-from tests.support.builders import MONTHLY_HEADER, feed, frame, indicator_row, raw_workbook, workbook, write_files
+from tests.support.builders import (
+    MONTHLY_HEADER,
+    arrow_table,
+    feed,
+    frame,
+    indicator_row,
+    raw_workbook,
+    workbook,
+    write_files,
+)
 from tests.support.compare import assert_same_rows, run_sql
 
 FILES = "file_path string, market_id bigint, content binary"
@@ -62,6 +73,17 @@ def test_a_long_sheet_is_read_to_its_end(spark):
     assert_same_rows(rows, [(number + 1, [str(number)]) for number in range(40_000)])
 
 
+def test_rows_that_reach_the_last_column_are_decoded_in_bounded_memory(spark):
+    content = raw_workbook({"Data": "".join(f'<row><c r="XFD{at}"><v>1</v></c></row>' for at in range(1, 2001))})
+    batches = arrow_table([("a", 1, content)], FILES).to_batches()
+    tracemalloc.start()
+    cells = sum(len(batch["cells"].values) for batch in workbooks._decode(iter(batches)))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert cells == 2000 * 16_384
+    assert peak < 20 * 2**20
+
+
 def test_a_file_that_fails_halfway_gives_only_its_error_row(spark):
     content = raw_workbook({"Good": "<row><c><v>1</v></c></row>", "Bad": '<row><c t="s"><v>5</v></c></row>'})
     assert_same_rows(decode(spark, content), [(None, None, None, None, None, "unreadable")])
@@ -120,6 +142,26 @@ def test_a_loose_folder_is_cleaned_with_rejects_and_a_report(spark, landing, tmp
     assert store.notes[cleaning.SYSTEMS_MASTER]["rows"] == len(store.notes[cleaning.SYSTEMS_MASTER]["systems"]) == 6
 
 
+def test_empty_and_hidden_files_are_listed_and_cleaned_like_any_other(spark, tmp_path):
+    def report(name: str) -> bytes:
+        return workbook({"Data": [MONTHLY_HEADER, [f"{name}-2024", 1, 1, 1]]})
+
+    files = {
+        "2024/7/upi_Monthly.xlsx": report("April"),
+        "2024/7/_upi_Monthly.xlsx": report("May"),
+        "2024/7/_late/.deep/er/upi_Monthly.xlsx": report("June"),
+        "2024/8/empty_upi_Monthly.xlsx": b"",
+        ".notes": b"ignored",
+    }
+    landing = write_files(tmp_path / "landing", files)
+    listed = cleaning.list_landing(spark, landing).select("file_path", "size_bytes")
+    assert_same_rows(listed, [(path, len(content)) for path, content in files.items()])
+
+    store = cleaning.clean_workbooks(spark, landing, str(tmp_path / "clean"), market_level=2)
+    assert_same_rows(store.read(cleaning.MONTHLY_MASTER_CSV).groupBy("market_id").count(), [(7, 3)])
+    assert_same_rows(store.read(cleaning.UNREADABLE_FILES), [("2024/8/empty_upi_Monthly.xlsx", 8, "unreadable")])
+
+
 def test_a_rerun_replaces_only_the_masters_it_finds_something_for(spark, landing, tmp_path, caplog):
     output = str(tmp_path / "clean")
     only_monthly = {"upi_Monthly.xlsx": workbook({"Data": [MONTHLY_HEADER, ["May-2024", 1, 5, 1]]})}
