@@ -2,6 +2,7 @@
 
 import logging
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,14 +13,14 @@ from paytide.operators.anomalies import CONTAMINATION, SCALED_FEATURES, pooled_t
 from paytide.operators.forest import ForestSettings, fit_forests, forest_scorer
 from paytide.operators.payments import PAYMENT_FEATURES, payment_features
 from paytide.operators.series import MONTH_KEY
-from paytide.session import literal_table, stage
-from paytide.sources.store import Store, publish
+from paytide.session import literal_table, run_together, stage
+from paytide.sources.store import Snapshot, Store, publish
 
 logger = logging.getLogger(__name__)
 
 MONTH_FOREST = "month_forest"
 PAYMENT_FORESTS = "payment_forests"
-FRAUD_CLASSIFIER = "fraud_classifier"
+CLASSIFIER_TABLES = ("fraud_phrase_weights", "fraud_label_weights")
 FRAUD_PREDICTIONS = "fraud_predictions"
 PEER_GROUP_MEANS = "peer_group_means"
 PEER_GROUPS = "peer_groups"
@@ -42,15 +43,19 @@ def score_months(scaled: DataFrame, models: str, contamination: float = CONTAMIN
 
 def train_payment_forests(payments: DataFrame, models: str, settings: ForestSettings = ForestSettings()) -> Store:
     """Train one forest per payment system on amount, hour and delay, and save them."""
-    forests = fit_forests(payment_features(payments), PAYMENT_FEATURES, ["payment_id"], ["payment_system"], settings)
-    return publish(models, {PAYMENT_FORESTS: forests})
+    return _save_payment_forests(payment_features(payments), models, settings)
 
 
 def score_payments(payments: DataFrame, models: str) -> DataFrame:
     """Score every payment once with the saved forest of its system."""
-    forests = Store(payments.sparkSession, models).read(PAYMENT_FORESTS)
-    score = forest_scorer(forests, PAYMENT_FEATURES, ["payment_system"])
-    return score(payment_features(payments).distinct()).drop("mean_path_length")
+    return _score_payment_features(payment_features(payments).distinct(), models)
+
+
+def find_payment_outliers(payments: DataFrame, models: str, settings: ForestSettings = ForestSettings()) -> DataFrame:
+    """``train_payment_forests`` and then ``score_payments`` on the same payments, which are scanned once."""
+    features = stage(payment_features(payments).distinct())
+    _save_payment_forests(features, models, settings)
+    return _score_payment_features(features, models)
 
 
 def learn_fraud_types(articles: DataFrame, models: str, test_from: date) -> Store:
@@ -71,11 +76,11 @@ def learn_fraud_types(articles: DataFrame, models: str, test_from: date) -> Stor
         F.avg(F.when(F.col("data_split") == "test", (F.col(guess) == label).cast("int"))).alias(name)
         for name, guess in (("model_accuracy", "predicted_type"), ("keyword_accuracy", "keyword_type"))
     ]
-    labels, weights = classifier.train_classifier(rows.where(F.col("data_split") == "train"))
+    model = classifier.train_classifier(rows.where(F.col("data_split") == "train"))
     store = Store(articles.sparkSession, models)
-    with store.revise(**{FRAUD_CLASSIFIER: {"labels": labels}}) as draft:
-        draft.replace(FRAUD_CLASSIFIER, weights)
-        predictions = classifier.classify(rows, labels, draft.read(FRAUD_CLASSIFIER))
+    with store.revise() as draft:
+        run_together(store.spark, [partial(draft.replace, *named) for named in zip(CLASSIFIER_TABLES, model)])
+        predictions = classifier.classify(rows, _saved_classifier(draft))
         draft.notes[FRAUD_PREDICTIONS] = draft.replace(FRAUD_PREDICTIONS, predictions, measures=accuracies)
     logger.info("%s: %s", FRAUD_PREDICTIONS, store.notes[FRAUD_PREDICTIONS])
     return store
@@ -83,9 +88,8 @@ def learn_fraud_types(articles: DataFrame, models: str, test_from: date) -> Stor
 
 def tag_with_saved_classifier(articles: DataFrame, models: str) -> DataFrame:
     """The ``predicted_type`` of each ``article_id`` that has a headline."""
-    store = Store(articles.sparkSession, models)
-    labels = store.notes[FRAUD_CLASSIFIER]["labels"]
-    return classifier.classify(articles.select("article_id", "headline"), labels, store.read(FRAUD_CLASSIFIER))
+    model = _saved_classifier(Store(articles.sparkSession, models))
+    return classifier.classify(articles.select("article_id", "headline"), model)
 
 
 def find_peer_groups(system_figures: DataFrame, models: str, groups: int = peers.PEER_GROUPS) -> Store:
@@ -103,3 +107,17 @@ def backtest_volume_forecast(monthly_figures: DataFrame, output: str) -> Store:
         draft.notes[BACKTEST] = dict(forecast.median_errors(draft.read(BACKTEST)).collect())
     logger.info("Median relative errors: %s", store.notes[BACKTEST])
     return store
+
+
+def _save_payment_forests(features: DataFrame, models: str, settings: ForestSettings) -> Store:
+    forests = fit_forests(features, PAYMENT_FEATURES, ["payment_id"], ["payment_system"], settings)
+    return publish(models, {PAYMENT_FORESTS: forests})
+
+
+def _score_payment_features(features: DataFrame, models: str) -> DataFrame:
+    forests = Store(features.sparkSession, models).read(PAYMENT_FORESTS)
+    return features.transform(forest_scorer(forests, PAYMENT_FEATURES, ["payment_system"])).drop("mean_path_length")
+
+
+def _saved_classifier(models: Snapshot) -> classifier.Classifier:
+    return classifier.Classifier(*map(models.read, CLASSIFIER_TABLES))

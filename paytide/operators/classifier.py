@@ -1,82 +1,97 @@
 """A naive Bayes classifier that learns fraud types from analysts' labels.
 
-Training is one count of phrases by label. The phrases of a headline are its words, its pairs of
-adjacent words, and the type that the keywords give it, so the model starts from what the keywords
-know and learns where they are wrong.
+Training is one count of phrases by label, where the phrases of a headline are its words and its
+pairs of adjacent words. The type that the keywords give a headline is evidence as well, so the model
+starts from what the keywords know and learns where they are wrong. The model is two tables, and
+neither the labels nor the phrases are limited in number.
 """
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from typing import NamedTuple
 
-from paytide.functions.fraud import NOT_FRAUD, tag_fraud_type
-from paytide.session import with_columns_once
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-# Phrases are hashed into this many buckets, so only the number of labels decides the model's size.
-BUCKETS = 2**18
-# Up to this many labels the model is at most 64 MB and is broadcast; beyond, it is joined.
-MAX_BROADCAST_LABELS = 64
-# A column with more values than this holds free text, not fraud types.
-MAX_LABELS = 1000
+from paytide.functions.fraud import FRAUD_KEYWORDS, NOT_FRAUD, tag_fraud_type
+from paytide.session import stage, with_columns_once
 
 _SMOOTHING = 0.03
-# The keyword tag counts as this many words, which steadies the model while labels are few.
-_TAG_WEIGHT = 3
-# Every headline has this extra bucket, which therefore counts headlines and holds the prior.
-_PRIOR = -1
+# The keyword tag counts as this many phrases, which steadies the model while labels are few.
+_TAG_WEIGHT = 5
+_TAGS = (*FRAUD_KEYWORDS, NOT_FRAUD)
 # Weights are whole millionths of a log-probability, so their sums do not depend on row order.
 _FIXED_POINT = 1_000_000
 
 
-def train_classifier(labelled: DataFrame, label: str = "reviewed_type") -> tuple[list[str], DataFrame]:
-    """The sorted labels, and a table with the ``weights`` of each phrase ``bucket`` for them."""
-    labelled = labelled.select("headline", label).dropna()
-    labels = sorted(row[0] for row in labelled.select(label).distinct().limit(MAX_LABELS + 1).collect())
-    if len(labels) > MAX_LABELS:
-        raise ValueError(f"{label} has over {MAX_LABELS} values, so it does not hold fraud types.")
-    labels = labels or [NOT_FRAUD]
+class Classifier(NamedTuple):
+    """A label's score is its ``bias``, less ``per_phrase`` for each known phrase, plus its phrases' weights."""
+
+    phrases: DataFrame
+    """``phrase``, ``label`` and ``weight`` of the pairs seen in training."""
+    labels: DataFrame
+    """``label``, keyword ``tag``, ``bias`` (the prior and the tag's evidence) and ``per_phrase``."""
+
 
-    counts = _with_buckets(labelled).groupBy("bucket").agg(
-        F.array(*(F.count_if(F.col(label) == name) for name in labels)).alias("counts")
+def train_classifier(labelled: DataFrame, label: str = "reviewed_type") -> Classifier:
+    """Learn from the rows that have both a ``headline`` and a label."""
+    labelled = labelled.select("headline", F.col(label).alias("label")).dropna()
+    counts = stage(_with_phrases(labelled).groupBy("phrase", "label").count())
+    vocabulary = counts.select("phrase").distinct().count()
+    phrases = counts.select("phrase", "label", _weight(F.col("count") / _SMOOTHING + 1).alias("weight"))
+
+    tagged = labelled.select("label", tag_fraud_type(F.col("headline")).alias("tag"))
+    by_tag = F.array(*(F.count_if(F.col("tag") == tag) for tag in _TAGS))
+    totals = tagged.unionByName(counts, allowMissingColumns=True).groupBy("label").agg(
+        F.count("tag").alias("headlines"),
+        F.coalesce(F.sum("count"), F.lit(0)).alias("phrases"),
+        F.map_from_arrays(F.lit(list(_TAGS)), by_tag).alias("tags"),
     )
-    is_prior = F.col("bucket") == _PRIOR
-    # This window sees one row per bucket, however many headlines there are.
-    vocabulary = Window.partitionBy(is_prior)
-    smoothed = [F.col("counts")[position] + _SMOOTHING for position in range(len(labels))]
-    totals = [
-        F.sum(F.col("counts")[position]).over(vocabulary) + _SMOOTHING * F.count("*").over(vocabulary)
-        for position in range(len(labels))
-    ]
-    chances = (F.when(is_prior, count).otherwise(count / total) for count, total in zip(smoothed, totals))
-    weights = F.array(*((F.log(chance) * _FIXED_POINT).cast("int") for chance in chances))
-    return labels, counts.select("bucket", weights.alias("weights"))
-
-
-def classify(articles: DataFrame, labels: list[str], weights: DataFrame) -> DataFrame:
-    """Replace each non-null ``headline`` by its ``predicted_type``.
-
-    The other columns must identify the row. A headline's phrases are summed in the task that split
-    it, so one row per article is shuffled.
-    """
-    evidence = F.array(*(F.sum(F.col("weights")[position]) for position in range(len(labels))))
-    best = F.coalesce(F.array_position(evidence, F.array_max(evidence)), F.lit(1)).cast("int")
-    return (
-        _with_buckets(articles.dropna(subset="headline"))
-        .join(F.broadcast(weights) if len(labels) <= MAX_BROADCAST_LABELS else weights, "bucket", "left")
-        .groupBy(*articles.drop("headline").columns)
-        .agg(F.element_at(F.lit(labels), best).alias("predicted_type"))
+    tag_chance = (F.col("tagged") + _SMOOTHING) / (F.col("headlines") + _SMOOTHING * len(_TAGS))
+    labels = totals.select("*", F.explode("tags").alias("tag", "tagged")).select(
+        "label",
+        "tag",
+        (_weight(F.col("headlines")) + _TAG_WEIGHT * _weight(tag_chance)).alias("bias"),
+        _weight(F.col("phrases") / _SMOOTHING + vocabulary + 1).alias("per_phrase"),
     )
+    return Classifier(phrases, labels)
+
+
+def classify(articles: DataFrame, model: Classifier) -> DataFrame:
+    """Replace each non-null ``headline`` by its ``predicted_type``. The other columns must identify the row.
+
+    The labels that compete are those seen with one of the headline's phrases, and the likeliest for
+    its tag. Only phrases go through the large join, so no key is shared by all headlines.
+    """
+    identity = articles.drop("headline").columns
+    likeliest = dict(model.labels.groupBy("tag").agg(_best(F.col("bias"))).collect())
+    for_tag = F.create_map(*(F.lit(text) for tag in _TAGS for text in (tag, likeliest.get(tag, NOT_FRAUD))))
+    tagged = with_columns_once(articles.dropna(subset="headline"), {"tag": tag_fraud_type(F.col("headline"))})
+
+    # Under the null label, each known phrase weighs 1, which counts them.
+    weights = model.phrases.union(model.phrases.select("phrase", F.lit(None), F.lit(1)).distinct())
+    evidence = _with_phrases(tagged).join(weights, "phrase").select(*identity, "tag", "label", "weight")
+    evidence = evidence.union(tagged.select(*identity, "tag", for_tag[F.col("tag")], F.lit(0)))
+    sums = evidence.groupBy(*identity, "tag", "label").agg(F.sum("weight").alias("weight"))
+    known = F.sum(F.when(F.isnull("label"), F.col("weight")).otherwise(0)).over(Window.partitionBy(*identity))
+    rivals = sums.withColumn("known", known).dropna(subset="label").join(model.labels, ["label", "tag"], "left")
+    score = F.col("bias") - F.col("known") * F.col("per_phrase") + F.col("weight")
+    return rivals.groupBy(*identity).agg(_best(score).alias("predicted_type"))
+
+
+def _weight(chance: Column) -> Column:
+    return (F.log(chance) * _FIXED_POINT).cast("bigint")
+
+
+def _best(score: Column) -> Column:
+    return F.min(F.struct(-score, "label"))["label"]
 
 
-def _with_buckets(articles: DataFrame) -> DataFrame:
-    """One row per phrase of each headline, with its ``bucket``."""
-    headline, token = F.col("headline"), F.col("token")
-    tags = F.array_repeat(F.concat(F.lit("#"), tag_fraud_type(headline)), _TAG_WEIGHT)
-    tokens = F.concat(F.regexp_extract_all(F.lower(headline), F.lit(r"[\p{L}\p{M}]+"), 0), tags)
-    # The last token has no successor to pair with, so the prior takes that place.
-    following = F.get("tokens", F.col("position") + 1)
-    pair = F.when(following.isNull(), _PRIOR).otherwise(F.pmod(F.hash(token, following), F.lit(BUCKETS)))
+def _with_phrases(articles: DataFrame) -> DataFrame:
+    """One row per ``phrase`` of each headline."""
+    words = F.regexp_extract_all(F.lower("headline"), F.lit(r"[\p{L}\p{M}]+"), 0)
+    pair = F.concat("word", F.lit(" "), F.get("words", F.col("position") + 1))
     return (
-        with_columns_once(articles, {"tokens": tokens})
-        .select("*", F.posexplode("tokens").alias("position", "token"))
-        .select(*articles.columns, F.explode(F.array(F.pmod(F.hash(token), F.lit(BUCKETS)), pair)).alias("bucket"))
+        with_columns_once(articles, {"words": words})
+        .select("*", F.posexplode("words").alias("position", "word"))
+        .select(*articles.columns, F.explode(F.array("word", pair)).alias("phrase"))
+        .dropna(subset="phrase")
     )

@@ -1,19 +1,20 @@
 """Isolation forests on Spark.
 
 ``fit_forests`` and ``forest_scorer`` serve a few large populations: the model is a table of nodes,
-trained on a bounded random pool and applied to every row where it lies. ``score_each_series``
-serves very many small ones, each with a forest of its own that never leaves the task.
+each tree grown on its own sample of all rows, and applied to every row where it lies.
+``score_each_series`` serves very many small ones, each with a forest that never leaves the task.
 
 A score lies between -1 and 0, and lower is more unusual. All draws derive from the seed and the
 rows' keys, so results do not depend on row order, partitioning or task retries.
 """
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -56,19 +57,47 @@ def fit_forests(
     """
     draws = trees.make_draws(settings.trees, settings.sample_size, len(features), settings.seed)
 
-    def fit(pool: pa.Table) -> pa.Table:
-        pool = pool.sort_by([(name, "ascending") for name in row_key])
-        samples = trees.draw_samples(len(pool), settings.trees, settings.sample_size, settings.seed)
-        levels, _ = trees.grow(_points(pool, features), samples, draws)
-        nodes = _node_table(levels, features).slice(0, None if len(pool) > 1 else 0)
-        for position, name in enumerate(by):
-            nodes = nodes.add_column(position, name, pa.repeat(pool[name][0], len(nodes)))
+    def grow(sample: pa.Table) -> pa.Table:
+        tree_no = sample["tree_no"][0].as_py()
+        own = trees.Draws(draws.feature_order[:, [tree_no]], draws.cut[[tree_no]])
+        levels, _ = trees.grow(_points(sample, features), np.arange(len(sample))[:, None], own)
+        nodes = _node_table(levels, features)
+        for position, name in enumerate([*by, "tree_no"]):
+            nodes = nodes.add_column(position, name, pa.repeat(sample[name][0], len(nodes)))
         return nodes
 
     points = rows.select(*by, *row_key, *(F.col(name).cast("double") for name in features))
-    pool = _training_pool(points, row_key, by, settings).distinct()
-    schema = StructType([*pool.select(*by).schema.toNullable(), *StructType.fromDDL(_NODE_COLUMNS)])
-    return pool.groupBy(*by).applyInArrow(fit, schema)
+    samples = tree_samples(points, row_key, by, settings)
+    schema = StructType([*samples.select(*by).schema.toNullable(), *StructType.fromDDL(_NODE_COLUMNS)])
+    return samples.groupBy(*by, "tree_no").applyInArrow(grow, schema)
+
+
+def tree_samples(rows: DataFrame, row_key: Sequence[str], by: Sequence[str], settings: ForestSettings) -> DataFrame:
+    """For each group of two or more rows and each ``tree_no``, an independent uniform sample of the group.
+
+    Each tree draws its positions from the group's exact count. The rows are in no order that matters,
+    so the distinct positions that were drawn are given to the rows with the lowest hashes. That is the
+    same as numbering all rows at random, but only the rows that some tree takes need to be found.
+    """
+    sizes = stage(rows.groupBy(*by).agg(F.count_distinct(*row_key).alias("_size")).where("_size > 1"))
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at, size in enumerate(batch["_size"].to_pylist()):
+                positions = trees.draw_samples(size, settings.trees, settings.sample_size, settings.seed)
+                ranks = np.unique(positions.ravel(), return_inverse=True)[1] + 1
+                tree_no = np.tile(np.arange(settings.trees, dtype=np.int32), len(positions))
+                picks = batch.take(np.full(len(ranks), at))
+                yield picks.append_column("tree_no", pa.array(tree_no)).append_column("_rank", pa.array(ranks))
+
+    picks = sizes.mapInArrow(draw, StructType(list(sizes.schema)).add("tree_no", "integer").add("_rank", "long"))
+    # The lowest hashes are sought among so many more that a shortfall has a chance below 1e-20.
+    most, ticket = settings.trees * settings.sample_size, F.xxhash64(F.lit(settings.seed), *row_key)
+    is_low = (ticket / float(2**64) + 0.5) * F.col("_size") <= most + 10 * math.sqrt(most) + 100
+    sized = rows.join(sizes, list(by)) if by else rows.withColumn("_size", F.lit((sizes.first() or [0])[0]))
+    lowest = sized.where(is_low).distinct()
+    ranked = lowest.withColumn("_rank", F.row_number().over(Window.partitionBy(*by).orderBy(ticket, *row_key)))
+    return ranked.join(picks, [*by, "_rank"]).select("tree_no", *rows.columns)
 
 
 def forest_scorer(
@@ -169,26 +198,6 @@ class _Scorer:
         return np.column_stack([mean, _score(mean, self.sample_size)])
 
 
-def _training_pool(
-    points: DataFrame, row_key: Sequence[str], by: Sequence[str], settings: ForestSettings
-) -> DataFrame:
-    """A uniform random pool per group, about as large as all its trees' samples together.
-
-    A uniform sample of such a pool is a uniform sample of the group, and the pool is all that the
-    training task receives, however large the group is.
-    """
-    ticket = F.xxhash64(F.lit(settings.seed), *row_key)
-    sizes = points.groupBy(*by).agg(F.approx_count_distinct(ticket).alias("_size"))
-    sized = points.join(stage(sizes), list(by)) if by else points.withColumn("_size", F.lit(sizes.first()[0]))
-    uniform = ticket / float(2**64) + 0.5
-    return sized.where(uniform * F.col("_size") <= _pool_size(settings)).select(*points.columns)
-
-
-def _pool_size(settings: ForestSettings) -> int:
-    """The floor keeps the pool safely above one sample when there are very few trees."""
-    return max(settings.trees, 16) * settings.sample_size
-
-
 def _score_by_shuffle(rows: DataFrame, model: DataFrame, features: Sequence[str], by: Sequence[str]) -> DataFrame:
     """Cut each group into parts of bounded size, and send a copy of its forest to each part."""
     group = F.xxhash64(F.lit(0), *by).alias("_group")
@@ -242,8 +251,7 @@ def _node_table(levels: list[trees.Level], features: Sequence[str]) -> pa.Table:
         slots = np.flatnonzero(level.size)
         is_leaf = np.isinf(level.split[slots])
         columns = {
-            "tree_no": pa.array(slots // 2**depth, pa.int32()),
-            "node_no": pa.array(2**depth + slots % 2**depth, pa.int32()),
+            "node_no": pa.array(2**depth + slots, pa.int32()),
             "depth": pa.array(np.full(len(slots), depth), pa.int32()),
             "row_count": pa.array(level.size[slots], pa.int32()),
             "feature": pa.array(features).take(pa.array(level.feature[slots], mask=is_leaf)),

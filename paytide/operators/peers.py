@@ -1,11 +1,13 @@
 """Peer groups of markets whose volume divides alike among the payment systems (k-means).
 
-Good starting means need many restarts, and as Spark jobs each restart would cost dozens of passes.
-The restarts therefore run on a small weighted coreset (Bachem, Lucic and Krause, "Scalable k-Means
-Clustering via Lightweight Coresets", 2018), and Spark refines only the best one, on all markets.
+Good groups need many restarts. They run side by side: one pass over all markets draws the next
+k-means++ seed for every restart, or takes every unsettled restart one step further. Only a row per
+restart and group is collected.
 """
 
-import numpy as np
+import json
+from itertools import groupby
+
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -16,12 +18,10 @@ from paytide.operators.shares import counts_in_shares
 Centres = list[list[float]]
 
 PEER_GROUPS = 5
-CORESET_SIZE = 2000
+RESTARTS = 20
 
-_RESTARTS = 30
-_MAX_PASSES = 100
-# Refinement stops once no more than this fraction of the markets would change group.
-_SETTLED = 0.002
+# A restart has settled once no more than this fraction of the markets would change group.
+_SETTLED = 0.004
 
 
 def payment_mix(figures: DataFrame) -> DataFrame:
@@ -41,108 +41,103 @@ def payment_mix(figures: DataFrame) -> DataFrame:
 
 
 def cluster_mixes(
-    mixes: DataFrame, groups: int = PEER_GROUPS, seed: int = 42, coreset_size: int = CORESET_SIZE
+    mixes: DataFrame, groups: int = PEER_GROUPS, seed: int = 42, restarts: int = RESTARTS
 ) -> tuple[DataFrame, Centres]:
     """The mixes with ``cluster_no`` and ``distance`` from its mean, and the list of those means.
 
-    Groups are numbered by their lowest market. ``mixes`` is read several times, so stage it.
+    Groups are numbered by their lowest market. ``mixes`` is read many times, so stage it.
     """
-    points, weights = _coreset(mixes, coreset_size, seed)
-    if not len(points):
+    starts = draw_seeds(mixes, groups, seed, restarts)
+    if not starts[0]:
         return mixes.withColumns({"cluster_no": F.lit(0), "distance": F.lit(0.0)}), []
-    random = np.random.default_rng(seed)
-    runs = [_weighted_kmeans(points, weights, groups, random) for _ in range(_RESTARTS)]
-    _, start = min(runs, key=lambda run: run[0])
-
-    centres = start.tolist()
-    summary = _summarise(mixes, centres, centres)
-    for _ in range(_MAX_PASSES):
-        means = [group.mean for group in summary]
-        following = _summarise(mixes, means, [centres[group.centre] for group in summary])
-        moved, markets = (sum(group[name] for group in following) for name in ("moved", "markets"))
-        if moved <= _SETTLED * markets or len(following) < len(summary):
+    return refine(mixes, starts)
+
+
+def draw_seeds(mixes: DataFrame, groups: int, seed: int, restarts: int) -> list[Centres]:
+    """For each restart, distinct mixes drawn in proportion to their squared distance from those drawn before."""
+    starts: list[Centres] = [[] for _ in range(restarts)]
+    for drawn in range(groups):
+        weight = F.array_min(_squared_distances("centres", drawn)) if drawn else F.lit(1.0)
+        ticket = F.xxhash64(F.lit(seed), F.lit(drawn), "restart", "market_id")
+        waiting_time = -F.log((F.shiftrightunsigned(ticket, 11) + 1) / float(2**53)) / weight
+        rows = _for_each(mixes, [{"centres": centres} for centres in starts]).where(weight > 0)
+        winners = rows.groupBy("restart").agg(F.min_by("mix", F.struct(waiting_time, "market_id"))).collect()
+        if len(winners) < restarts:
             break
-        centres, summary = means, following
+        for restart, mix in winners:
+            starts[restart].append(mix)
+    return starts
 
-    summary.sort(key=lambda group: group.first_market)
-    means = [group.mean for group in summary]
-    number = F.array_position(F.lit([group.centre for group in summary]), _nearest(centres)).cast("int") - 1
-    distance = F.sqrt(F.get(_squared_distances(means), "cluster_no"))
-    return mixes.withColumn("cluster_no", number).withColumn("distance", distance), means
 
+def refine(mixes: DataFrame, starts: list[Centres]) -> tuple[DataFrame, Centres]:
+    """Run Lloyd's algorithm from each start until it settles, and give the result of ``cluster_mixes`` for the best.
 
-def _squared_distances(centres: Centres) -> Column:
+    A group that empties starts again from the market that lies farthest from its centre.
+    """
+    count = len(starts[0])
+    running, settled = [{"centres": centres, "earlier": None} for centres in starts], []
+    while running:
+        following = []
+        for restart, summary in zip(running, _summarise(mixes, running, count)):
+            moved, markets, cost = (sum(group[name] for group in summary) for name in ("moved", "markets", "cost"))
+            means = [group.mean for group in summary]
+            if len(summary) < count:
+                outliers = [group.farthest.mix for group in sorted(summary, key=lambda group: group.farthest)[::-1]]
+                following.append({"centres": (means + outliers * count)[:count], "earlier": None})
+            elif moved <= _SETTLED * markets:
+                settled.append((cost, restart["earlier"], restart["centres"], restart["first_markets"]))
+            else:
+                first_markets = [group.first_market for group in summary]
+                following.append({"centres": means, "earlier": restart["centres"], "first_markets": first_markets})
+        running = following
+
+    _, dividers, means, first_markets = min(settled)
+    order = sorted(range(count), key=first_markets.__getitem__)
+    members = _for_each(mixes, [{"centres": means, "earlier": dividers}]).withColumn("own", _nearest("earlier", count))
+    number = F.array_position(F.lit(order), F.col("own")).cast("int") - 1
+    distance = F.sqrt(F.get(_squared_distances("centres", count), "own"))
+    numbered = members.select(*mixes.columns, number.alias("cluster_no"), distance.alias("distance"))
+    return numbered, [means[group] for group in order]
+
+
+def _for_each(mixes: DataFrame, restarts: list[dict]) -> DataFrame:
+    """Each market once per restart, beside that restart's ``centres`` and ``earlier`` centres."""
+    schema = "array<struct<centres: array<array<double>>, earlier: array<array<double>>>>"
+    states = F.posexplode(F.from_json(F.lit(json.dumps(restarts)), schema)).alias("restart", "state")
+    return mixes.select("*", states).select(*mixes.columns, "restart", "state.*")
+
+
+def _squared_distances(centres: str, count: int) -> Column:
     """From ``mix`` to each centre. Written as SQL, which is far quicker to build on every pass."""
-    gaps = (" + ".join(f"pow(mix[{at}] - {value!r}D, 2)" for at, value in enumerate(centre)) for centre in centres)
+    systems = range(len(SYSTEM_NAMES))
+    gaps = (" + ".join(f"pow(mix[{at}] - {centres}[{group}][{at}], 2)" for at in systems) for group in range(count))
     return F.expr(f"array({', '.join(gaps)})")
 
 
-def _nearest(centres: Centres) -> Column:
-    distances = _squared_distances(centres)
-    return F.array_position(distances, F.array_min(distances)) - 1
+def _nearest(centres: str, count: int) -> Column:
+    distances = _squared_distances(centres, count)
+    return F.array_position(distances, F.array_min(distances)).cast("int") - 1
 
 
-def _mean_mix() -> Column:
-    """Summed as decimals, so that the order in which tasks finish cannot change a mean."""
-    means = (f"double(sum(mix[{at}]::decimal(38, 18))) / count(*)" for at in range(len(SYSTEM_NAMES)))
-    return F.expr(f"array({', '.join(means)})")
+def _summarise(mixes: DataFrame, restarts: list[dict], count: int) -> list[list[Row]]:
+    """One pass: for each restart, a row per non-empty group with its mean and how many markets are new to it.
 
-
-def _summarise(mixes: DataFrame, centres: Centres, earlier_centres: Centres) -> list[Row]:
-    """One Lloyd pass: a row per non-empty group, with its mean and how many markets are new to it."""
-    assigned = mixes.withColumns({"centre": _nearest(centres), "earlier": _nearest(earlier_centres)})
-    groups = assigned.groupBy("centre").agg(
-        _mean_mix().alias("mean"),
+    Sums are taken as decimals, so that the order in which tasks finish cannot change them.
+    """
+    means = (f"double(sum(mix[{at}]::decimal(38, 18))) / count(*)" for at in range(len(SYSTEM_NAMES)))
+    assigned = _for_each(mixes, restarts).withColumns(
+        {
+            "own": _nearest("centres", count),
+            "former": _nearest("earlier", count),
+            "gap": F.array_min(_squared_distances("centres", count)),
+        }
+    )
+    groups = assigned.groupBy("restart", "own").agg(
+        F.expr(f"array({', '.join(means)})").alias("mean"),
         F.count("*").alias("markets"),
-        F.count_if(F.col("centre") != F.col("earlier")).alias("moved"),
+        F.count_if(~F.equal_null("own", "former")).alias("moved"),
+        F.sum(F.col("gap").cast("decimal(38, 9)")).alias("cost"),
         F.min("market_id").alias("first_market"),
+        F.max(F.struct("gap", "mix")).alias("farthest"),
     )
-    return sorted(groups.collect())
-
-
-def _coreset(mixes: DataFrame, size: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """At most ``size`` distinct mixes, favouring common and far-out ones, with unbiased weights."""
-    spread = sum(F.var_pop(F.col("mix")[position]) for position in range(len(SYSTEM_NAMES)))
-    centre, variance = mixes.agg(_mean_mix(), spread.cast("float")).first()
-    if variance is None:
-        return np.empty((0, len(SYSTEM_NAMES))), np.empty(0)
-    importance = F.col("count") * (1 + _squared_distances([centre])[0] / (variance or 1))
-    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "mix"), 11) + 1) / float(2**53)
-    drawn = (
-        mixes.groupBy("mix")
-        .count()
-        .withColumn("importance", importance)
-        .withColumn("priority", F.col("importance") / uniform)
-        .orderBy(F.desc("priority"), "mix")
-        .take(size + 1)
-    )
-    cutoff = drawn.pop().priority if len(drawn) > size else 0
-    weights = [row["count"] * max(1, cutoff / row.importance) for row in drawn]
-    return np.array([row.mix for row in drawn]), np.array(weights, float)
-
-
-def _weighted_kmeans(
-    points: np.ndarray, weights: np.ndarray, groups: int, random: np.random.Generator
-) -> tuple[float, np.ndarray]:
-    """The cost and the means of one run from k-means++ starting points."""
-
-    def gaps(centres: np.ndarray) -> np.ndarray:
-        offsets = points[:, None] - centres
-        return np.einsum("pcs,pcs->pc", offsets, offsets)
-
-    centres, chance = points[:0], weights
-    while len(centres) < groups and chance.any():
-        centres = np.vstack([centres, random.choice(points, p=chance / chance.sum())])
-        chance = weights * gaps(centres).min(axis=1)
-
-    nearest = gaps(centres).argmin(axis=1)
-    for _ in range(_MAX_PASSES):
-        membership = (nearest == np.arange(len(centres))[:, None]) * weights
-        means = membership @ points / membership.sum(axis=1, keepdims=True)
-        following = gaps(means).argmin(axis=1)
-        if len(np.unique(following)) < len(centres):
-            break
-        centres, settled, nearest = means, np.array_equal(following, nearest), following
-        if settled:
-            break
-    return weights @ gaps(centres).min(axis=1), centres
+    return [list(own) for _, own in groupby(sorted(groups.collect()), lambda group: group.restart)]

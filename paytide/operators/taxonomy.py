@@ -6,11 +6,13 @@ matching rule with the lowest ``priority`` decides.
 
 from itertools import groupby
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from paytide.functions.choices import first_match
 from paytide.functions.fraud import NOT_FRAUD, tag_fraud_type
+from paytide.operators.picking import keep_first
+from paytide.session import stage
 
 # A taxonomy of up to this many keywords becomes an expression; a larger one is joined.
 MAX_INLINE_KEYWORDS = 500
@@ -53,10 +55,17 @@ def _match_inline(headlines: DataFrame, keywords: list[Row]) -> DataFrame:
 
 
 def _match_by_join(headlines: DataFrame, keywords: DataFrame) -> DataFrame:
-    """Pair a headline only with keywords whose first characters occur in it, then check in full."""
-    anchored = keywords.withColumn("anchor", F.left("needle", F.lit(_ANCHOR_LENGTH)))
+    """Pair a headline only with keywords whose anchor occurs in it, then check in full.
+
+    A keyword's anchor is that run of a few characters which the fewest other keywords share, so a
+    common first word does not pair a headline with every keyword that begins with it.
+    """
+    runs = F.when(F.length("needle") > _ANCHOR_LENGTH, _runs("needle", _ANCHOR_LENGTH)).otherwise(F.array("needle"))
+    choices = keywords.withColumn("anchor", F.explode(F.array_distinct(runs)))
+    counted = choices.join(choices.groupBy("anchor").count(), "anchor")
+    anchored = stage(keep_first(counted, ["priority", "position"], ["count", "anchor"]))
     widths = anchored.agg(F.collect_set(F.length("anchor"))).first()[0]
-    pieces = F.concat(*(F.regexp_extract_all("lowered", F.lit(f"(?s)(?=(.{{{width}}}))"), 1) for width in widths))
+    pieces = F.concat(*(_runs("lowered", width) for width in widths))
     hits = (
         headlines.select("article_id", F.explode(F.array_distinct(pieces)).alias("anchor"))
         .join(anchored, "anchor")
@@ -69,3 +78,7 @@ def _match_by_join(headlines: DataFrame, keywords: DataFrame) -> DataFrame:
         )
     )
     return headlines.join(hits, "article_id", "left").fillna(0, "rules_matched")
+
+
+def _runs(text: str, width: int) -> Column:
+    return F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{width}}}))"), 1)

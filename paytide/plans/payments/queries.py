@@ -52,9 +52,7 @@ def approx_ticket_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payment_outlier_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every payment scored by an isolation forest for its system, on amount, hour and delay."""
-    records, folder = _payments(spark, data_dir), scratch_folder(spark, "forests")
-    models.train_payment_forests(records, folder)
-    return models.score_payments(records, folder)
+    return models.find_payment_outliers(_payments(spark, data_dir), scratch_folder(spark, "forests"))
 
 
 def _payments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -113,12 +113,18 @@ def test_markets_form_tight_peer_groups(spark, request, tmp_path, data_set):
     assert np.sum(means, axis=1) == pytest.approx(np.ones(5))
 
 
-def test_a_small_coreset_is_refined_on_all_markets_and_reruns_agree(spark):
-    points = np.random.default_rng(7).dirichlet([8, 1, 1, 1, 1, 1], 1500).tolist()
+def test_thousands_of_mixes_are_all_used_and_reruns_agree(spark):
+    points = np.random.default_rng(7).dirichlet([8, 1, 1, 1, 1, 1], 2500).tolist()
     mixes = frame(spark, list(enumerate(points)), MIXES)
-    members, means = peers.cluster_mixes(mixes, coreset_size=300)
+    members, means = peers.cluster_mixes(mixes, restarts=4)
     assert_good_groups(members, means)
-    assert peers.cluster_mixes(mixes.repartition(3), coreset_size=300)[1] == means
+    assert peers.cluster_mixes(mixes.repartition(3), restarts=4)[1] == means
+
+
+def test_an_emptied_group_starts_again(spark):
+    mixes = [[share, 1 - share, 0.0, 0.0, 0.0, 0.0] for share in (0.0, 0.25, 1.0)]
+    members, _ = peers.refine(frame(spark, list(enumerate(mixes)), MIXES), [[mixes[0], [9.0] * 6]])
+    assert_same_rows(members.select("market_id", "cluster_no"), [(0, 0), (1, 0), (2, 1)])
 
 
 def test_fewer_distinct_mixes_give_fewer_groups(spark):

@@ -105,6 +105,13 @@ def test_a_large_population_is_sampled_evenly_whatever_its_order(spark):
     assert_same_rows(forest.fit_forests(points.repartition(3), ["x"], ["id"]), model, tolerance=0)
 
 
+@pytest.mark.parametrize("rows", [20_000, 400_000])
+def test_trees_sample_independently_so_they_overlap_less_as_rows_grow(spark, rows):
+    samples = forest.tree_samples(spark.range(rows), ["id"], [], forest.ForestSettings()).collect()
+    assert Counter(tree_no for tree_no, _ in set(samples)) == dict.fromkeys(range(100), 256)
+    assert len({row.id for row in samples}) == pytest.approx(rows * (1 - (1 - 256 / rows) ** 100), rel=0.01)
+
+
 def test_a_model_too_large_to_broadcast_gives_the_same_scores(spark, monkeypatch):
     monkeypatch.setattr(forest, "ROWS_PER_SCORING_TASK", 50)
     random = Random(4)

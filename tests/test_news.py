@@ -2,7 +2,7 @@
 
 from collections import Counter
 from datetime import date, datetime
-from itertools import groupby
+from itertools import groupby, product
 from random import Random
 
 import pytest
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from paytide.jobs import models
 from paytide.jobs import news as jobs
-from paytide.operators.classifier import MAX_BROADCAST_LABELS, MAX_LABELS, classify, train_classifier
+from paytide.operators.classifier import classify, train_classifier
 from paytide.operators.news import CRAWL_PAGE_COLUMNS, crawl_stop_audit
 from paytide.operators.taxonomy import retag_with_taxonomy
 from paytide.plans.news import queries
@@ -35,6 +35,7 @@ PAGES = {
     "<main><article><p><h2>open</p>after</span></main><time>outside</time>": [(1, "open", "", "unknown")],
     "<article><h2/>beside<a href=/x/>link</a>": [(1, "", "/x/", "unknown")],
     "<article><h2>a<script>'</h2>'</script>b</h2><time>cut <a href=\"o": [(1, "ab", "", "cut")],
+    '<script src="a.js"/><style/><article><h2>after</h2></article>': [(1, "after", "", "unknown")],
     "<!-- <article><h2>a</h2></article> --><script>'<article><h2>b</h2></article>'": [],
 }
 
@@ -117,7 +118,7 @@ def test_a_crawl_stops_at_its_first_problem_by_page_number_then_id(spark):
 
 
 def test_the_news_job_reports_problems_and_keeps_articles_when_there_are_no_new_ones(spark, tmp_path):
-    card = '<article><h2>"Phishing", a\\b\r\n₹</h2></article>'
+    card = '<article><h2>\ufdd1"Phishing", a\\b\r\n₹</h2></article>'
     failures = [page(2, card, 404), page(3, card, None), page(4, None)]
     output = str(tmp_path / "news")
 
@@ -126,8 +127,9 @@ def test_the_news_job_reports_problems_and_keeps_articles_when_there_are_no_new_
 
     assert first.notes[jobs.PROBLEM_PAGES] == {"rows": 3, "fetch_failed": 2, "no_cards": 1}
     assert first.notes[jobs.ARTICLES]["phishing"] == 1
-    for copy in (jobs.ARTICLES, jobs.ARTICLES_JSON):
-        assert_same_rows(second.read(copy), [(1, 1, '"Phishing", a\\b\r\n₹', "unknown", "", "phishing", "daily", NOON)])
+    for copy in (jobs.ARTICLES, jobs.ARTICLES_CSV, jobs.ARTICLES_JSON):
+        article = (1, 1, '\ufdd1"Phishing", a\\b\r\n₹', "unknown", "", "phishing", "daily", NOON)
+        assert_same_rows(second.read(copy), [article])
 
 
 def test_the_archive_does_not_depend_on_how_it_is_loaded(spark, tmp_path):
@@ -173,13 +175,7 @@ def test_without_training_labels_everything_is_not_fraud(spark, tmp_path):
     assert_same_rows(store.read(models.FRAUD_PREDICTIONS), expected)
 
 
-def test_more_labels_than_can_be_broadcast_are_still_learnt(spark):
-    words = ["x" * length for length in range(1, MAX_BROADCAST_LABELS + 2)]
+def test_any_number_of_labels_is_learnt(spark):
+    words = ["".join(letters) for letters in product("abcdefghijk", repeat=3)]
     labelled = frame(spark, [(word, word) for word in words], "headline string, reviewed_type string")
-    assert_same_rows(classify(labelled, *train_classifier(labelled)), labelled)
-
-
-def test_free_text_is_refused_as_labels(spark):
-    rows = [("a", str(number)) for number in range(MAX_LABELS + 1)]
-    with pytest.raises(ValueError, match="fraud types"):
-        train_classifier(frame(spark, rows, "headline string, reviewed_type string"))
+    assert_same_rows(classify(labelled, train_classifier(labelled)), labelled)
