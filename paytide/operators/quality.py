@@ -1,5 +1,6 @@
 """What the feeds cover, where they disagree, and what the warehouse would refuse."""
 
+import math
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -19,6 +20,7 @@ from paytide.operators.constraints import (
 )
 from paytide.operators.series import GROWTH, MARKET, Keys, by_month, series_metrics
 from paytide.operators.star import MAX_LABEL_LENGTH, dim_date
+from paytide.operators.zscores import MARGIN
 from paytide.schemas import WAREHOUSE
 
 
@@ -101,20 +103,27 @@ def reconcile_sources(monthly_figures: DataFrame, system_figures: DataFrame, key
     )
 
 
-def unit_slip_suspects(figures: DataFrame, keys: Keys = MARKET) -> DataFrame:
+def unit_slip_suspects(figures: DataFrame, keys: Keys = MARKET, reach: int = 5, tolerance: float = 1.5) -> DataFrame:
     """Figures that were probably sent in the wrong unit, such as lakhs for millions.
 
-    Such a figure is off by the same power of ten from the nearest positive figures on both sides,
-    which sets it apart from a real change of level. ``suggested`` undoes that power.
+    The usual level is the median of a positive figure and up to ``reach`` such figures on each side,
+    provided that most of them are of its order of magnitude. A suspect is that level times a power of
+    ten, give or take a factor of ``tolerance``, and ``suggested`` undoes the power. A lasting change of
+    level is not suspect, but in a series' first and latest months the two cannot be told apart.
     """
-    figure = F.col("reported")
-    months = by_month([*keys, "figure"])
-    before, after = (F.rint(F.log10(figure / neighbour(figure).over(months))) for neighbour in (F.lag, F.lead))
+    figure, levels, usual = F.col("reported"), F.col("levels"), F.col("usual")
+    nearby = by_month([*keys, "figure"]).rowsBetween(-reach, reach)
+    offset = F.log10(figure) - usual
+    is_steady = 2 * F.size(F.filter(levels, lambda level: F.abs(level - usual) < 0.5)) > F.size(levels)
+    is_near_power = F.abs(offset - F.col("power_of_ten")) <= math.log10(tolerance) + MARGIN
     return (
         figures.unpivot([*keys, "report_month"], ["volume_mn", "value_cr"], "figure", "reported")
         .where(figure > 0)
         .withColumn("reported", figure.cast("double"))
-        .withColumn("power_of_ten", F.when(before == after, before.cast("int")))
-        .where(F.col("power_of_ten") != 0)
+        .withColumn("levels", F.sort_array(F.collect_list(F.log10(figure)).over(nearby)))
+        .withColumn("usual", F.get(levels, F.shiftright(F.size(levels) - 1, 1)))
+        .withColumn("power_of_ten", F.rint(offset).cast("int"))
+        .where((F.col("power_of_ten") != 0) & is_near_power & is_steady)
         .withColumn("suggested", figure / F.pow(10, "power_of_ten"))
+        .drop("levels", "usual")
     )

@@ -9,6 +9,7 @@ from paytide.functions.systems import SYSTEM_NAMES, is_tracked, system_category,
 from paytide.operators.series import MARKET, Keys
 
 SHARES = ("share_of_volume_pct", "share_of_value_pct")
+_SHARED = ("volume_mn", "value_cr")
 
 
 def counts_in_shares() -> Column:
@@ -16,26 +17,16 @@ def counts_in_shares() -> Column:
     return F.col("report_month").isNotNull() & is_tracked(F.col("payment_system"))
 
 
+def with_shares(figures: DataFrame, keys: Keys = MARKET) -> DataFrame:
+    """Add each row's rounded shares of its month's totals. They are null for a row that does not count."""
+    return figures.withColumns(_shares(keys, counts_in_shares()))
+
+
 def market_share(figures: DataFrame, keys: Keys = MARKET) -> DataFrame:
     """The rows that count, with their month's totals and their rounded shares of those."""
     month = Window.partitionBy(*keys, "report_month")
-
-    def total(figure: str) -> Column:
-        return F.coalesce(F.sum(figure).over(month), F.lit(0))
-
-    def share(figure: str) -> Column:
-        # Summing whole hundredths is exact whether the figures are decimals or doubles.
-        exact_total = F.sum(hundredths(F.col(figure))).over(month) / 100
-        return round_measure(percent_of(F.col(figure), exact_total))
-
-    return figures.where(counts_in_shares()).withColumns(
-        {
-            "total_volume_mn": total("volume_mn"),
-            "total_value_cr": total("value_cr"),
-            "share_of_volume_pct": share("volume_mn"),
-            "share_of_value_pct": share("value_cr"),
-        }
-    )
+    totals = {f"total_{figure}": F.coalesce(F.sum(figure).over(month), F.lit(0)) for figure in _SHARED}
+    return figures.where(counts_in_shares()).withColumns(totals | _shares(keys, F.lit(True)))
 
 
 def share_shift(panel: DataFrame, keys: Keys = MARKET) -> DataFrame:
@@ -58,21 +49,24 @@ def share_shift(panel: DataFrame, keys: Keys = MARKET) -> DataFrame:
 def count_value_contrast(figures: DataFrame) -> DataFrame:
     """Each system's share of the country's payments and of their value, per financial year.
 
-    The two differ by orders of magnitude, and the system's average ticket says why.
+    The two differ by orders of magnitude, and the system's average ticket says why. That is taken
+    from the rows that have both figures.
     """
     volume, value = F.col("volume_mn"), F.col("value_cr")
+    ticket = average_ticket(F.sum(F.when(volume.isNotNull(), value)), F.sum(F.when(value.isNotNull(), volume)))
     year = Window.partitionBy("financial_year")
     return (
         figures.where(counts_in_shares())
         .groupBy(fiscal_year_label(F.col("report_month")).alias("financial_year"), "payment_system")
-        .agg(F.sum(volume).alias("volume_mn"), F.sum(value).alias("value_cr"))
+        .agg(F.sum(volume).alias("volume_mn"), F.sum(value).alias("value_cr"), ticket.alias("ticket"))
         .withColumns(
             {
                 "share_of_volume_pct": percent_of(volume, F.sum(volume).over(year)),
                 "share_of_value_pct": percent_of(value, F.sum(value).over(year)),
-                "avg_txn_value_rs": average_ticket(value, volume),
+                "avg_txn_value_rs": F.col("ticket"),
             }
         )
+        .drop("ticket")
     )
 
 
@@ -123,3 +117,12 @@ def fiscal_subtotals(figures: DataFrame) -> DataFrame:
             "market_count",
         )
     )
+
+
+def _shares(keys: Keys, counts: Column) -> dict[str, Column]:
+    def share(figure: Column) -> Column:
+        # Summing whole hundredths is exact whether the figures are decimals or doubles.
+        exact_total = F.sum(hundredths(figure)).over(Window.partitionBy(*keys, "report_month")) / 100
+        return round_measure(percent_of(figure, exact_total))
+
+    return {name: share(F.when(counts, F.col(figure))) for name, figure in zip(SHARES, _SHARED)}
