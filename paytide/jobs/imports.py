@@ -1,15 +1,14 @@
 """Importing CSV exports: accepted records are typed, and the rest are quarantined as written."""
 
 import logging
+import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 
 from paytide.jobs.warehouse import load_warehouse
-from paytide.operators.star import conform_to_schema
 from paytide.schemas import MONTHLY_MASTER_COLUMNS, SYSTEMS_MASTER_COLUMNS
-from paytide.sources.csv_files import monthly_records, news_records, read_csv_files, read_headed_csv
-from paytide.sources.filesystem import Location
-from paytide.sources.landing import DEFAULT_MARKET
+from paytide.sources.csv_files import monthly_records, news_records, read_master, read_records
+from paytide.sources.landing import DEFAULT_MARKET, is_packed
 from paytide.sources.store import Store, rejection
 
 logger = logging.getLogger(__name__)
@@ -20,26 +19,28 @@ NEWS_RECORDS = "news_records"
 
 def import_monthly_csv(spark: SparkSession, exports: str, output: str) -> Store:
     """Publish the records of the monthly files in ``exports``, with their quarantine."""
-    return _publish(monthly_records(read_csv_files(spark, exports, "monthly")), MONTHLY_RECORDS, output)
+    return _publish(monthly_records(read_records(spark, exports, "monthly")), MONTHLY_RECORDS, output)
 
 
 def import_news_csv(spark: SparkSession, exports: str, output: str) -> Store:
     """Publish the records of the news files in ``exports``, if any, with their quarantine."""
-    return _publish(news_records(read_csv_files(spark, exports, "news")), NEWS_RECORDS, output)
+    return _publish(news_records(read_records(spark, exports, "news")), NEWS_RECORDS, output)
 
 
 def load_csv_masters(spark: SparkSession, monthly: str, systems: str, articles: str | None, location: str) -> Store:
-    """Load the warehouse from masters that another tool saved, with tagged articles if they exist.
+    """Load the warehouse from saved masters, and from news if ``articles`` has any.
 
-    Columns are matched by name. Files without a ``market_id`` describe the default market.
+    ``articles`` is a CSV file, a folder of them or a packed table. Columns are matched by name, and
+    masters without a ``market_id`` describe the default market. A bad cell costs only its record,
+    which is quarantined with its file and a reason.
     """
-
-    def master(path: str, columns: str) -> DataFrame:
-        return conform_to_schema(read_headed_csv(spark, path), columns, {"market_id": DEFAULT_MARKET})
-
-    has_news = articles is not None and Location(spark, articles).exists()
-    news = read_headed_csv(spark, articles, multi_line=True) if has_news else None
-    series, panel = master(monthly, MONTHLY_MASTER_COLUMNS), master(systems, SYSTEMS_MASTER_COLUMNS)
+    news = None
+    if articles is not None:
+        folder, name = (articles, "news") if is_packed(articles) else posixpath.split(articles.rstrip("/"))
+        records = read_records(spark, folder or ".", name)
+        news = None if records.isEmpty() else news_records(records)
+    series = read_master(spark, monthly, MONTHLY_MASTER_COLUMNS, {"market_id": DEFAULT_MARKET})
+    panel = read_master(spark, systems, SYSTEMS_MASTER_COLUMNS, {"market_id": DEFAULT_MARKET})
     return load_warehouse(series, panel, news, location)
 
 

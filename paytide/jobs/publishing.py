@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from paytide.jobs.warehouse import read_panel, read_series
 from paytide.operators import analyses
 from paytide.operators.series import in_market_ranges
-from paytide.session import run_together
+from paytide.session import cached, run_together
 from paytide.sources.store import Snapshot, Store
 
 
@@ -41,15 +41,23 @@ ANALYSES = {
 
 
 def publish_analyses(spark: SparkSession, location: str, output: str, file_format: str = "parquet") -> Store:
-    """Run all six analyses on one version of the warehouse, and publish the results together."""
+    """Run all six analyses on one version of the warehouse, and publish the results together.
+
+    Each fact is scanned and shuffled once, for all the analyses that read it.
+    """
     warehouse, store = Store(spark, location), Store(spark, output)
     with store.revise(warehouse_version=warehouse.version) as draft:
 
-        def write(name: str, analysis: Analysis) -> None:
-            result = analysis.compute(in_market_ranges(analysis.source(warehouse)))
-            draft.replace(name, result.orderBy("market_id", *analysis.order), file_format)
+        def write(name: str, rows: DataFrame) -> None:
+            analysis = ANALYSES[name]
+            draft.replace(name, analysis.compute(rows).orderBy("market_id", *analysis.order), file_format)
+
+        def write_all(source: Callable[[Snapshot], DataFrame]) -> None:
+            names = [name for name, analysis in ANALYSES.items() if analysis.source is source]
+            with cached(in_market_ranges(source(warehouse))) as rows:
+                run_together(spark, [partial(write, name, rows) for name in names])
 
-        run_together(spark, [partial(write, name, analysis) for name, analysis in ANALYSES.items()])
+        run_together(spark, [partial(write_all, source) for source in (read_series, read_panel)])
     return store
 
 

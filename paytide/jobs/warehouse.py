@@ -5,7 +5,8 @@ once. Rows that a fact cannot hold are quarantined with a reason and never stop
 """
 
 import logging
-from collections.abc import Collection
+from collections import Counter
+from collections.abc import Collection, Mapping
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -13,10 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from paytide.operators import star
-from paytide.operators.constraints import References, Rule, Unique, count_violations, not_null
+from paytide.operators.constraints import not_null
 from paytide.operators.news import with_fraud_type
 from paytide.operators.series import series_metrics
-from paytide.operators.shares import SHARES, counts_in_shares, market_share
+from paytide.operators.shares import with_shares
 from paytide.schemas import WAREHOUSE
 from paytide.session import literal_table, run_together
 from paytide.sources.store import Draft, Snapshot, Store, rejection
@@ -29,8 +30,9 @@ MONTHLY_FACT, SYSTEMS_FACT, NEWS_FACT = FACTS = ("fact_upi_monthly", "fact_payme
 _FACT_KEYS = {
     MONTHLY_FACT: ("market_id", "date_id"),
     SYSTEMS_FACT: ("market_id", "date_id", "system_id"),
-    NEWS_FACT: (),
+    NEWS_FACT: ("article_id",),
 }
+_DIMENSION_KEYS = {DATES: "date_id", SYSTEMS: "system_id"}
 
 
 class ConstraintViolation(ValueError):
@@ -45,10 +47,8 @@ def load_feeds(
     facts: Collection[str] = FACTS,
 ) -> Store:
     """Derive growth, shares and fraud types from typed feeds, and load them."""
-    with_shares = market_share(system_figures).select(*system_figures.columns, *SHARES)
-    panel = with_shares.unionByName(system_figures.where(~counts_in_shares()), allowMissingColumns=True)
     articles = None if news_articles is None else with_fraud_type(news_articles)
-    return load_warehouse(series_metrics(monthly_figures), panel, articles, location, facts)
+    return load_warehouse(series_metrics(monthly_figures), with_shares(system_figures), articles, location, facts)
 
 
 def load_warehouse(
@@ -66,13 +66,8 @@ def load_warehouse(
     spark = series.sparkSession
     store = Store(spark, location)
     with store.revise() as draft:
-        run_together(
-            spark,
-            [
-                partial(draft.replace, DATES, star.dim_date(series, panel)),
-                partial(draft.replace, SYSTEMS, star.dim_payment_system(spark)),
-            ],
-        )
+        dimensions = {DATES: star.dim_date(series, panel), SYSTEMS: star.dim_payment_system(spark)}
+        known = dict(run_together(spark, [partial(_write_dimension, draft, *named) for named in dimensions.items()]))
         dates, systems = draft.read(DATES), draft.read(SYSTEMS)
         checks = {
             MONTHLY_FACT: partial(star.check_monthly_rows, series, dates),
@@ -81,7 +76,7 @@ def load_warehouse(
         if articles is not None:
             checks[NEWS_FACT] = partial(star.check_news_rows, articles, dates)
 
-        def write(fact: str) -> None:
+        def write(fact: str) -> tuple[int, int]:
             if fact in facts and fact in checks:
                 _write_fact(draft, fact, checks[fact]())
             elif fact in store:
@@ -89,44 +84,57 @@ def load_warehouse(
             else:
                 logger.info("%s has no input and is created empty.", fact)
                 draft.create(fact, StructType.fromDDL(f"id bigint, {WAREHOUSE[fact]}, created_at timestamp_ntz"))
-                return
-            verify_keys(draft, fact)
+                return 0, 0
+            return verify_keys(draft, fact, known)
 
-        run_together(spark, [partial(write, fact) for fact in FACTS])
+        counts = dict(zip(FACTS, run_together(spark, [partial(write, fact) for fact in FACTS])))
+        months = len(known["date_id"])
+        draft.notes["read_back"] = {DATES: (months, months), SYSTEMS: (len(known["system_id"]), None), **counts}
     return store
 
 
-def verify_keys(warehouse: Snapshot, fact: str) -> None:
-    """Raise if rows of a fact lack their key, repeat it, or point at no dimension row."""
-    key = _FACT_KEYS[fact]
-    rules: list[Rule] = [References("date_known", "date_id", warehouse.read(DATES))]
-    if key:
-        rules += [not_null("key_not_null", *key), Unique("key_unique", key)]
-    if "system_id" in key:
-        rules.append(References("system_known", "system_id", warehouse.read(SYSTEMS)))
-    broken = [row for row in count_violations(fact, warehouse.read(fact), rules).collect() if row.violations]
-    if broken:
-        raise ConstraintViolation("; ".join(f"{fact}.{row.rule}: {row.violations} rows" for row in broken))
+def verify_keys(warehouse: Snapshot, fact: str, known: Mapping[str, set[int]]) -> tuple[int, int]:
+    """Read a fact back once, and return its numbers of rows and of distinct date keys.
+
+    Raises if rows lack their key, repeat it, or hold a dimension key that is not ``known``. One row per
+    month and system is collected.
+    """
+    rows, key = warehouse.read(fact), _FACT_KEYS[fact]
+    links = [name for name in known if name in rows.columns]
+    copies, is_keyless = F.col("copies"), not_null("key", *key).broken
+    by_key = rows.groupBy(*key).agg(F.count("*").alias("copies"), *(F.min(name).alias(f"_{name}") for name in links))
+    totals = by_key.groupBy(*(F.col(f"_{name}").alias(name) for name in links)).agg(
+        F.sum(copies).alias("rows"),
+        F.sum(F.when(is_keyless, copies).otherwise(0)).alias("key_not_null"),
+        F.sum(F.when(is_keyless, 0).otherwise(copies - 1)).alias("key_unique"),
+    )
+    groups, broken = totals.collect(), Counter()
+    for group in groups:
+        broken.update(key_not_null=group.key_not_null, key_unique=group.key_unique)
+        broken.update({f"{name}_known": group.rows for name in links if group[name] not in {None, *known[name]}})
+    if broken.total():
+        raise ConstraintViolation("; ".join(f"{fact}.{rule}: {count} rows" for rule, count in (+broken).items()))
+    return sum(group.rows for group in groups), len({group.date_id for group in groups} - {None})
 
 
 def table_row_counts(warehouse: Snapshot) -> DataFrame:
-    """Read the five tables back: rows stored, rows rejected, and distinct date keys of each."""
-    dates = [warehouse.read(name).select(F.lit(name).alias("table_name"), "date_id") for name in (DATES, *FACTS)]
-    stored = reduce(DataFrame.union, dates).unionByName(
-        warehouse.read(SYSTEMS).select(F.lit(SYSTEMS).alias("table_name")), allowMissingColumns=True
-    )
-    counts = stored.groupBy("table_name").agg(F.count("*").alias("rows"), F.count_distinct("date_id").alias("dates"))
-    tables = literal_table(
-        warehouse.spark,
-        [(name, warehouse.notes.get(name, {}).get("rejected", 0)) for name in WAREHOUSE],
-        "table_name string, rejected_count bigint",
-    )
-    return tables.join(counts, "table_name", "left").select(
-        "table_name",
-        F.coalesce("rows", F.lit(0)).alias("row_count"),
-        "rejected_count",
-        F.when(F.col("table_name") != SYSTEMS, F.coalesce("dates", F.lit(0))).alias("date_count"),
-    )
+    """Rows stored, rows rejected and distinct date keys of the five tables, as the load read them back."""
+    counts = [
+        (name, rows, warehouse.notes.get(name, {}).get("rejected", 0), dates)
+        for name, (rows, dates) in warehouse.notes["read_back"].items()
+    ]
+    schema = "table_name string, row_count bigint, rejected_count bigint, date_count bigint"
+    return literal_table(warehouse.spark, counts, schema)
+
+
+def read_stacked_facts(warehouse: Snapshot) -> DataFrame:
+    """The rows of all three facts under their ``table_name``, each with the month of its date key."""
+    facts = (warehouse.read(fact).withColumn("table_name", F.lit(fact)) for fact in FACTS)
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), facts)
+    keys = ["table_name", "market_id", "date_id", "report_month", "system_id"]
+    measures = stacked.drop(*keys, "id", "created_at", "article_id", "article_month").columns
+    months = F.broadcast(warehouse.read(DATES).select("date_id", "report_month"))
+    return stacked.join(months, "date_id", "left").select(*keys, *measures)
 
 
 def reject_counts(warehouse: Snapshot) -> DataFrame:
@@ -154,6 +162,13 @@ def read_drill_across(warehouse: Snapshot) -> DataFrame:
     return star.drill_across(*map(warehouse.read, (SYSTEMS_FACT, MONTHLY_FACT, NEWS_FACT, DATES, SYSTEMS)))
 
 
+def _write_dimension(draft: Draft, name: str, rows: DataFrame) -> tuple[str, set[int]]:
+    """Store a dimension, and return the name of its key with the values read back."""
+    draft.replace(name, rows)
+    key = _DIMENSION_KEYS[name]
+    return key, {value for (value,) in draft.read(name).select(key).collect()}
+
+
 def _write_fact(draft: Draft, fact: str, checked: DataFrame) -> None:
     undated = F.count_if(F.col("rejection.reject_reason") == "no_date_key").alias("no_date_key")
     draft.notes[fact] = draft.replace_checked(fact, star.as_fact(checked, fact, rejection(*checked.columns)), [undated])

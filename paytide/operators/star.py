@@ -13,7 +13,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 from paytide.functions.fiscal import calendar_parts
 from paytide.functions.fraud import NOT_FRAUD
 from paytide.functions.systems import PAYMENT_SYSTEMS
-from paytide.operators.constraints import fits, max_length, not_null, reject_reason
+from paytide.operators.constraints import RowRule, fits, max_length, not_null, reject_reason
 from paytide.operators.news import with_article_month
 from paytide.operators.series import FIGURES, GROWTH, METRICS
 from paytide.operators.shares import SHARES
@@ -24,16 +24,18 @@ MAX_LABEL_LENGTH = 50
 
 _ARTICLE_COLUMNS = """
     article_id bigint, headline string, date_text string, fraud_type string, source string,
-    article_url string, scraped_at timestamp_ntz"""
+    article_url string, scraped_at timestamp_ntz, file_path string, record string, reject_reason string"""
+# Where an article without an id of its own came from: a card of a page, or a record of a file.
+_ARTICLE_ORIGINS = (("page_id", "card_no"), ("file_path", "record_no"))
 
 
 def conform_to_schema(rows: DataFrame, schema: str, defaults: Mapping[str, object] | None = None) -> DataFrame:
-    """Select and cast the declared columns. NaN becomes null, and an absent column its default."""
+    """Select and cast the declared columns. NaN and misfits become null, and an absent column its default."""
     present = set(rows.columns)
 
     def conformed(field: StructField) -> Column:
         source = F.col(field.name) if field.name in present else F.lit((defaults or {}).get(field.name))
-        value = source.cast(field.dataType)
+        value = source.try_cast(field.dataType)
         return (F.nanvl(value, F.lit(None)) if field.dataType == DoubleType() else value).alias(field.name)
 
     return rows.select(*map(conformed, StructType.fromDDL(schema)))
@@ -68,7 +70,7 @@ def check_monthly_rows(series: DataFrame, dates: DataFrame) -> DataFrame:
         fits("growth_too_large", schema, *GROWTH),
         fits("ticket_too_large", schema, "avg_txn_value_rs"),
     ]
-    return lookup_date_key(series, dates).withColumn("reject_reason", reject_reason(rules))
+    return _with_reject_reason(lookup_date_key(series, dates), rules)
 
 
 def check_system_rows(panel: DataFrame, dates: DataFrame, systems: DataFrame) -> DataFrame:
@@ -83,23 +85,28 @@ def check_system_rows(panel: DataFrame, dates: DataFrame, systems: DataFrame) ->
     ]
     system_keys = systems.select("system_id", F.col("system_name").alias("payment_system"))
     keyed = lookup_date_key(panel, dates).join(F.broadcast(system_keys), "payment_system", "left")
-    return keyed.withColumn("reject_reason", reject_reason(rules))
+    return _with_reject_reason(keyed, rules)
 
 
 def check_news_rows(articles: DataFrame, dates: DataFrame) -> DataFrame:
     """Date and key tagged articles, whichever columns they have, with a ``reject_reason``.
 
-    An article whose month is unknown is still stored, without a date key.
+    An article whose month is unknown is still stored, without a date key. One that comes without an
+    ``article_id`` gets a hash of its origin, which is the same in every load.
     """
     rules = [
+        not_null("no_article_id", "article_id"),
         not_null("no_headline", "headline"),
         not_null("no_fraud_type", "fraud_type"),
         max_length("source_too_long", "source", MAX_LABEL_LENGTH),
         max_length("fraud_type_too_long", "fraud_type", MAX_LABEL_LENGTH),
     ]
     renamed = articles.withColumnsRenamed({"url": "article_url", "date": "date_text"})
+    for origin in _ARTICLE_ORIGINS:
+        if "article_id" not in renamed.columns and set(origin) <= set(renamed.columns):
+            renamed = renamed.withColumn("article_id", F.xxhash64(*origin))
     dated = with_article_month(conform_to_schema(renamed, _ARTICLE_COLUMNS, {"fraud_type": NOT_FRAUD}))
-    return lookup_date_key(dated, dates, "article_month").withColumn("reject_reason", reject_reason(rules))
+    return _with_reject_reason(lookup_date_key(dated, dates, "article_month"), rules)
 
 
 def as_fact(checked: DataFrame, fact: str, *more: Column) -> DataFrame:
@@ -168,5 +175,11 @@ def drill_across(
     )
 
 
+def _with_reject_reason(rows: DataFrame, rules: list[RowRule]) -> DataFrame:
+    """A reason that a row's reader already gave comes before those of the rules."""
+    earlier = [name for name in rows.columns if name == "reject_reason"]
+    return rows.withColumn("reject_reason", F.coalesce(*earlier, reject_reason(rules)))
+
+
 def _with_dimensions(systems_fact: DataFrame, dates: DataFrame, systems: DataFrame) -> DataFrame:
     return systems_fact.join(F.broadcast(dates), "date_id").join(F.broadcast(systems), "system_id")

@@ -1,10 +1,12 @@
 """Queries that check the feeds, load the warehouse, and read it."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from paytide.jobs import publishing, refresh, warehouse
+from paytide.jobs import cleaning, delivery, imports, publishing, refresh, warehouse
 from paytide.operators import quality, star
-from paytide.session import scratch_folder
+from paytide.session import run_together, scratch_folder
 from paytide.sources.feeds import feed_path, has_feed, read_feed, read_spread
 from paytide.sources.store import Store
 
@@ -34,6 +36,17 @@ def load_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.table_row_counts(_load(spark, data_dir, *warehouse.FACTS))
 
 
+def load_saved_masters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The facts of a warehouse that was loaded from CSV alone: both saved masters and the news exports."""
+    grid = read_feed(spark, data_dir, "sheet_rows")
+    jobs = (cleaning.save_monthly_master, cleaning.save_systems_master)
+    monthly, systems = run_together(spark, [partial(save, grid, scratch_folder(spark, "clean")) for save in jobs])
+    masters = monthly.paths(cleaning.MONTHLY_MASTER_CSV) + systems.paths(cleaning.SYSTEMS_MASTER_CSV)
+    news = feed_path(data_dir, "csv_files") if has_feed(spark, data_dir, "csv_files") else None
+    loaded = imports.load_csv_masters(spark, *masters, news, scratch_folder(spark, "warehouse"))
+    return warehouse.read_stacked_facts(loaded)
+
+
 def warehouse_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why a load left rows out: the quarantined rows of each fact, counted by reason."""
     return warehouse.reject_counts(_load(spark, data_dir, *warehouse.FACTS))
@@ -52,9 +65,15 @@ def publish_analyses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the chain from raw workbooks and pages to anomaly results, and summarise what it stored."""
-    root = scratch_folder(spark, "refresh")
-    refresh.full_refresh(spark, feed_path(data_dir, "workbook_files"), feed_path(data_dir, "news_pages"), root)
-    return refresh.refresh_summary(spark, root)
+    return refresh.refresh_summary(spark, _refreshed(spark, data_dir))
+
+
+def publish_output_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Control totals of the files that a reporting tool finds after a refresh was delivered twice."""
+    refreshed, folder = _refreshed(spark, data_dir), scratch_folder(spark, "delivery")
+    for _ in range(2):
+        delivery.deliver_outputs(spark, refreshed, folder)
+    return delivery.delivery_summary(spark, folder)
 
 
 def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,10 +95,16 @@ def reconcile_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unit_slip_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly figures that are a power of ten off from both neighbours, with a suggested value."""
+    """Monthly figures that are a power of ten off from the months around them, with a suggested value."""
     return quality.unit_slip_suspects(read_feed(spark, data_dir, "monthly_figures"))
 
 
+def _refreshed(spark: SparkSession, data_dir: str) -> str:
+    root = scratch_folder(spark, "refresh")
+    refresh.full_refresh(spark, feed_path(data_dir, "workbook_files"), feed_path(data_dir, "news_pages"), root)
+    return root
+
+
 def _figures(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_feed(spark, data_dir, "monthly_figures"), read_feed(spark, data_dir, "system_figures")
 

@@ -69,6 +69,18 @@ def test_a_load_that_breaks_a_key_replaces_nothing(spark, tmp_path):
     assert_same_rows(warehouse.table_row_counts(Store(spark, str(tmp_path))), before)
 
 
+def test_news_without_an_id_is_quarantined_and_a_repeated_id_is_refused(spark, tmp_path):
+    store = load(spark, tmp_path, [], articles=[ARTICLE, (None, *ARTICLE[1:])])
+    assert_same_rows(warehouse.reject_counts(store), [(warehouse.NEWS_FACT, "no_article_id", 1)])
+    with pytest.raises(warehouse.ConstraintViolation, match="fact_news_sentiment.key_unique: 1"):
+        load(spark, tmp_path, [], articles=[ARTICLE] * 2)
+
+
+def test_a_dangling_key_is_found(spark, tmp_path):
+    with pytest.raises(warehouse.ConstraintViolation, match="date_id_known: 1"):
+        warehouse.verify_keys(load(spark, tmp_path, figure_rows([1, 2])), warehouse.MONTHLY_FACT, {"date_id": {1}})
+
+
 def test_tasks_that_fail_and_are_retried_count_nothing_twice(spark, tmp_path):
     def fail_once(batches):
         yield from batches
@@ -147,6 +159,11 @@ def test_a_stopped_refresh_resumes_without_redoing_finished_stages(
         UNION ALL SELECT 'fact_news_sentiment', {sum(len(row[6]) <= 50 for row in sample_articles)}, NULL, NULL"""
     assert_same_rows(refresh.refresh_summary(spark, str(tmp_path)), run_sql(decoded_dir, expected)[1])
 
+    def articles():
+        return Store(spark, f"{tmp_path}/{refresh.LOAD}").read(warehouse.NEWS_FACT).select("article_id", "headline")
+
+    first_load = articles().collect()
     refresh.full_refresh(spark, *inputs, str(tmp_path))
     assert versions() == [2, 2, 2, 2]
+    assert_same_rows(articles().dropna(), first_load)
     assert_same_rows(refresh.refresh_summary(spark, str(tmp_path)), run_sql(decoded_dir, expected)[1])
