@@ -1,4 +1,4 @@
-"""Exporting the tables of PDF reports as CSV.
+"""Finding the tables of PDF reports, and exporting their cells as CSV.
 
 A folder per table would mean millions of tiny files. Tables are instead spread over shards of
 bounded size by a hash of their name, so fetching one by name reads a single shard.
@@ -7,25 +7,49 @@ bounded size by a hash of their name, so fetching one by name reads a single sha
 import logging
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from paytide.operators import report_tables
-from paytide.session import run_together
+from paytide.operators.pdf_tables import find_tables, table_audit
+from paytide.session import run_together, stage
+from paytide.sources.pdfs import read_pdf_pages
 from paytide.sources.store import Snapshot, Store
 
 logger = logging.getLogger(__name__)
 
+REPORT_TABLES = "report_tables"
+PROBLEM_FILES = "problem_files"
 TABLE_CELLS = "table_cells"
 FILES_WITHOUT_TABLES = "files_without_tables"
 
 
+def detect_pdf_tables(spark: SparkSession, reports: str, output: str) -> Store:
+    """Publish the tables of the ``*.pdf`` files in a folder or packed table, in the shape of ``report_tables``.
+
+    Files that are damaged or yield no table are listed in ``problem_files``, and counted in its note.
+    """
+    pages = stage(read_pdf_pages(spark, reports))
+    if pages.isEmpty():
+        logger.warning("No PDF files in %s.", reports)
+    by_problem = [F.count_if(F.col("problem") == name).alias(name) for name in ("damaged", "no_tables")]
+    store = Store(spark, output)
+    with store.revise() as draft:
+        draft.replace(REPORT_TABLES, find_tables(pages))
+        problems = table_audit(pages, draft.read(REPORT_TABLES))
+        draft.notes[PROBLEM_FILES] = draft.replace(PROBLEM_FILES, problems, measures=by_problem)
+    logger.info("%s: %s", PROBLEM_FILES, store.notes[PROBLEM_FILES])
+    return store
+
+
 def export_tables(tables: DataFrame, output: str, tables_per_shard: int = 100_000) -> Store:
     """Publish the cells of each report's usable tables, and list the reports that have none."""
-    shards = max(tables.sparkSession.sparkContext.defaultParallelism, tables.count() // tables_per_shard)
-    kept = report_tables.kept_tables(tables).withColumn("shard", _shard(F.col("table_name"), shards))
+    counted = Observation()
+    sizes = stage(report_tables.table_sizes(tables).observe(counted, F.count("*").alias("tables")))
+    shards = max(tables.sparkSession.sparkContext.defaultParallelism, counted.get["tables"] // tables_per_shard)
+    kept = report_tables.kept_tables(tables, sizes).withColumn("shard", _shard(F.col("table_name"), shards))
     cells = report_tables.promote_table_headers(kept.hint("rebalance", "shard"))
-    audit = report_tables.extractor_fallback_audit(tables)
+    audit = report_tables.extractor_fallback_audit(sizes)
     barren = audit.where(F.col("chosen") == report_tables.NO_EXTRACTOR).select("source_file", "skipped_tables")
     store = Store(tables.sparkSession, output)
     with store.revise(shards=shards) as draft:

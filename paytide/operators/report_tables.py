@@ -15,18 +15,25 @@ _IDENTITY = ("source_file", "extractor", "_page", "table_index")
 _TABLES_PER_BLOCK = 256
 
 
-def kept_tables(tables: DataFrame) -> DataFrame:
+def table_sizes(tables: DataFrame) -> DataFrame:
+    """What identifies each distinct table of a ``.pdf`` file, with its number of ``data_rows``."""
+    return _pdf_tables(tables).select(*_IDENTITY, _data_rows().alias("data_rows")).distinct()
+
+
+def kept_tables(tables: DataFrame, sizes: DataFrame | None = None) -> DataFrame:
     """Each report's usable tables, once each, with a ``table_name`` that numbers them from 0.
 
     A table needs a header and a data row. The fallback extractor's tables are used only for
-    reports in which the primary one found nothing usable.
+    reports in which the primary one found nothing usable. Pass the tables' ``table_sizes`` if they
+    are at hand, which saves a scan.
     """
     usable = _pdf_tables(tables).where((_data_rows() > 0) & F.col("extractor").isin(PRIMARY, FALLBACK))
+    listed = usable if sizes is None else sizes.where("data_rows > 0").where(F.col("extractor").isin(PRIMARY, FALLBACK))
     name = F.concat(table_slug(F.col("source_file")), F.lit("_table_"), F.col("_number").cast("string"))
     return (
         usable.dropDuplicates(_IDENTITY)
-        .join(_number_tables(usable), list(_IDENTITY))
-        .select("source_file", name.alias("table_name"), "page_number", "table_index", "table_rows")
+        .join(_number_tables(listed), list(_IDENTITY))
+        .select("source_file", name.alias("table_name"), "extractor", "page_number", "table_index", "table_rows")
     )
 
 
@@ -35,7 +42,7 @@ def promote_table_headers(kept: DataFrame) -> DataFrame:
 
     Cells are kept in long form because headers may be null, empty or repeated, and rows ragged.
     """
-    origin = kept.drop("table_rows").columns
+    origin = kept.drop("extractor", "table_rows").columns
     nothing = F.array().cast("array<string>")
     pairs = F.arrays_zip(
         F.coalesce("header", nothing).alias("column_name"), F.coalesce("cells", nothing).alias("cell_value")
@@ -47,6 +54,28 @@ def promote_table_headers(kept: DataFrame) -> DataFrame:
     )
 
 
+def wide_records(kept: DataFrame) -> DataFrame:
+    """Each table's ``records``: its rows, padded with empty text to one length, and then their origin.
+
+    The header names the origin ``_source_file``, ``_page_number`` and ``_table_index``. The fallback
+    extractor knows no pages, so its tables have no such field.
+    """
+
+    def origin(source: Column, page: Column, index: Column) -> Column:
+        return F.when(F.col("extractor") == FALLBACK, F.array(source, index)).otherwise(F.array(source, page, index))
+
+    def record(cells: Column, row_no: Column) -> Column:
+        names = ("source_file", "page_number", "table_index")
+        headings = origin(*(F.lit(f"_{name}") for name in names))
+        values = origin(*(F.coalesce(F.col(name).cast("string"), F.lit("")) for name in names))
+        padded = F.zip_with(F.coalesce(cells, F.array()), "blanks", lambda cell, blank: F.coalesce(cell, blank))
+        return F.concat(padded, F.when(row_no == 0, headings).otherwise(values))
+
+    width = F.array_max(F.transform("table_rows", lambda cells: F.coalesce(F.array_size(cells), F.lit(0))))
+    sized = with_columns_once(kept, {"blanks": F.array_repeat(F.lit(""), width)})
+    return sized.select("source_file", "table_name", F.transform("table_rows", record).alias("records"))
+
+
 def report_tables_to_series(kept: DataFrame) -> DataFrame:
     """The typed rows of those tables that have a month, a volume and a value column."""
 
@@ -67,10 +96,9 @@ def report_tables_to_series(kept: DataFrame) -> DataFrame:
     )
 
 
-def extractor_fallback_audit(tables: DataFrame) -> DataFrame:
-    """Per report: the usable tables of each extractor, the skipped ones, and the choice made."""
+def extractor_fallback_audit(sizes: DataFrame) -> DataFrame:
+    """Per report of ``table_sizes``: the usable tables of each extractor, the skipped ones, and the choice made."""
     rows = F.col("data_rows")
-    sizes = _pdf_tables(tables).select(*_IDENTITY, _data_rows().alias("data_rows")).distinct()
     primary, fallback = ((F.col("extractor") == name) & (rows > 0) for name in (PRIMARY, FALLBACK))
     chosen = F.when(F.bool_or(primary), PRIMARY).when(F.bool_or(fallback), FALLBACK)
     return sizes.groupBy("source_file").agg(

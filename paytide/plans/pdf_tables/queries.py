@@ -1,21 +1,38 @@
-"""Queries over the tables that were extracted from PDF reports."""
+"""Queries that find, choose and export the tables of PDF reports."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from paytide.jobs.report_tables import export_tables, read_exported
+from paytide.jobs import report_tables as jobs
+from paytide.jobs import wide_tables
 from paytide.operators import report_tables
 from paytide.session import scratch_folder
-from paytide.sources.feeds import read_feed
+from paytide.sources.feeds import feed_path, read_feed
+
+
+def detect_pdf_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of every ruled table of the PDF reports or, in a report without one, of its aligned tables."""
+    store = jobs.detect_pdf_tables(spark, feed_path(data_dir, "pdf_files"), scratch_folder(spark, "tables"))
+    rows = F.posexplode("table_rows").alias("row_no", "cells")
+    return store.read(jobs.REPORT_TABLES).select("*", rows).drop("table_rows")
 
 
 def normalize_report_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells of each report's usable tables under their headers, as exported by table name."""
-    return read_exported(export_tables(read_feed(spark, data_dir, "report_tables"), scratch_folder(spark, "tables")))
+    tables, output = read_feed(spark, data_dir, "report_tables"), scratch_folder(spark, "tables")
+    return jobs.read_exported(jobs.export_tables(tables, output))
+
+
+def export_wide_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each usable table exported as a CSV file of its own, with the records read back from those files."""
+    tables, output = read_feed(spark, data_dir, "report_tables"), scratch_folder(spark, "tables")
+    return wide_tables.read_wide_records(wide_tables.export_wide_tables(tables, output))
 
 
 def extractor_fallback_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which extractor's tables each report uses, how many were skipped, and which yield nothing."""
-    return report_tables.extractor_fallback_audit(read_feed(spark, data_dir, "report_tables"))
+    sizes = report_tables.table_sizes(read_feed(spark, data_dir, "report_tables"))
+    return report_tables.extractor_fallback_audit(sizes)
 
 
 def report_tables_to_series(spark: SparkSession, data_dir: str) -> DataFrame:

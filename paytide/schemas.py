@@ -9,6 +9,7 @@ FEEDS = {
     "workbook_files": """
         file_path string, market_id bigint, arrived_at timestamp_ntz, content binary""",
     "csv_files": "file_path string, dataset string, content string",
+    "pdf_files": "source_file string, content binary",
     "report_tables": """
         source_file string, extractor string, page_number int, table_index int,
         table_rows array<array<string>>""",

@@ -12,6 +12,7 @@ _COSTLY_TASK_BYTES = 64 * _KIB
 # For each feed that has costly work: the size per core below which that work repays a shuffle.
 _SPREAD_BELOW = {
     "workbook_files": 64 * _MIB,
+    "pdf_files": 64 * _MIB,
     "news_pages": 64 * _MIB,
     "csv_files": 8 * _MIB,
     "news_articles": 2 * _MIB,

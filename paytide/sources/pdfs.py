@@ -1,90 +1,222 @@
-"""Running PDF table extractors over a folder of reports, one file per call and many per task.
+"""Bulk decoding of PDF reports into the words and rules of each page.
 
-Finding tables on a page is left to a PDF library. The default extractors need the optional
-``pdfplumber`` package on the executors; any function with the same signature can replace them.
+This reads what report generators write: unencrypted files with a plain cross-reference table, plain
+or Flate streams, and upright Courier text in WinAnsi encoding. A file's task only cuts out its pages,
+which are then shared out, so one long report holds up no task.
 """
 
-import io
-from collections.abc import Callable, Iterable, Iterator
+import re
+import zlib
+from collections.abc import Iterator
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-
-from paytide.operators.report_tables import FALLBACK, PRIMARY
-from paytide.schemas import FEEDS
-from paytide.sources.landing import relative_path, scan_binary_files
-
-# Takes a file's bytes, and yields the page number (if known), index and rows of each table.
-Extractor = Callable[[bytes], Iterable[tuple[int | None, int, list | None]]]
-
-_TABLE = pa.struct(
-    {
-        "source_file": pa.string(),
-        "extractor": pa.string(),
-        "page_number": pa.int32(),
-        "table_index": pa.int32(),
-        "table_rows": pa.list_(pa.list_(pa.string())),
-    }
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from paytide.sources.feeds import scan_spread
+from paytide.sources.landing import is_packed
+from paytide.sources.listing import list_files, with_content
+
+# Positions are in points, with y growing downwards. A rule runs from ``begin`` to ``end`` along the line ``at``.
+_WORD = pa.struct({**dict.fromkeys(["y", "left", "right", "size"], pa.float64()), "text": pa.string()})
+_RULE = pa.struct({"upright": pa.bool_(), **dict.fromkeys(["at", "begin", "end"], pa.float64())})
+_PAGE = {"source_file": pa.string(), "page_number": pa.int32(), "damaged": pa.bool_()}
+_DRAWINGS = pa.schema({**_PAGE, "drawing": pa.binary()})
+_MARKS = pa.schema({**_PAGE, "words": pa.list_(_WORD), "rules": pa.list_(_RULE)})
+
+_CHARACTER_WIDTH = 0.6
+_WORD_GAP = 2
+_THICKEST_RULE = 1
+_DAMAGE = (zlib.error, ArithmeticError, LookupError, TypeError, ValueError)
+
+_REFERENCE = re.compile(rb"(\d+)\s+\d+\s+R")
+_TOKEN = re.compile(
+    rb"""([-+]?(?:\d+\.?\d*|\.\d+))       # a number
+       | <([0-9A-Fa-f\s]*)>               # a string in hexadecimal
+       | ([A-Za-z'"][A-Za-z*]*|\()        # an operator, or the start of a string
+       | %[^\r\n]* | /[^\s/\[\]()<>%]*    # a comment or a name, which are not needed""",
+    re.VERBOSE,
 )
+_STRING_PIECE = re.compile(rb"\\([0-7]{1,3})|\\(\r\n|.)|([()])|[^\\()]+", re.DOTALL)
+_ESCAPES = {b"n": b"\n", b"r": b"\r", b"t": b"\t", b"b": b"\b", b"f": b"\f", b"\n": b"", b"\r": b"", b"\r\n": b""}
 
 
-def ruled_tables(content: bytes) -> Iterator[tuple[int, int, list]]:
-    """Tables that are drawn with lines, numbered within each page."""
-    for page_number, tables in enumerate(_tables_by_page(content, "lines"), start=1):
-        for index, rows in enumerate(tables):
-            yield page_number, index, rows
-
-
-def aligned_tables(content: bytes) -> Iterator[tuple[None, int, list]]:
-    """Tables that only the alignment of their text reveals, numbered through the file."""
-    tables = (rows for page in _tables_by_page(content, "text") for rows in page)
-    for index, rows in enumerate(tables):
-        yield None, index, rows
+def read_pdf_pages(spark: SparkSession, path: str) -> DataFrame:
+    """The ``words`` and ``rules`` of each page of the ``*.pdf`` files in a folder or a packed table.
 
-
-def extract_pdf_tables(
-    spark: SparkSession, folder: str, primary: Extractor = ruled_tables, fallback: Extractor = aligned_tables
-) -> DataFrame:
-    """The tables of all ``*.pdf`` files below a folder, in the shape of the ``report_tables`` feed.
-
-    The fallback runs only on files in which the primary extractor finds no table with a data row.
-    An extractor that fails on a file, or finds nothing in it, gives one null table, so that the
-    file still shows up in the audit.
+    A file that cannot be read gives one row without a page number that is marked ``damaged``. So is
+    a page whose drawing makes no sense, and it has no words or rules.
     """
-
-    def tables_in(path: str, content: bytes) -> Iterator[tuple]:
-        for name, extractor in ((PRIMARY, primary), (FALLBACK, fallback)):
-            found = _attempt(extractor, content) or [(None, 0, None)]
-            yield from ((path, name, *table) for table in found)
-            if any(len(rows or []) > 1 for _, _, rows in found):
-                return
-
-    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for files in batches:
-            for path, content in zip(files["source_file"], files["content"]):
-                tables = pa.array(list(tables_in(path.as_py(), content.as_py())), _TABLE)
-                yield pa.RecordBatch.from_struct_array(tables)
-
-    scan = scan_binary_files(spark, folder, "*.pdf")
-    files = scan.select(relative_path(spark, folder).alias("source_file"), "content")
-    return files.mapInArrow(extract, FEEDS["report_tables"])
-
-
-def _attempt(extractor: Extractor, content: bytes) -> list[tuple]:
-    """A damaged file can make a PDF library raise anything, but a broken setup must stop the job."""
-    try:
-        return list(extractor(content))
-    except (ImportError, MemoryError):
-        raise
-    except Exception:
-        return []
-
-
-def _tables_by_page(content: bytes, strategy: str) -> Iterator[list[list]]:
-    try:
-        import pdfplumber
-    except ImportError as missing:
-        raise ImportError("Reading PDF files needs the pdfplumber package: install paytide[pdf].") from missing
-    with pdfplumber.open(io.BytesIO(content)) as document:
-        for page in document.pages:
-            yield page.extract_tables({"vertical_strategy": strategy, "horizontal_strategy": strategy})
+    is_pdf = F.col("file_path").endswith(".pdf")
+    if is_packed(path):
+        files = scan_spread(spark, path, "pdf_files").toDF("file_path", "content").where(is_pdf)
+    else:
+        files = with_content(list_files(spark, path).where(is_pdf), path)
+    pages = files.mapInArrow(_split_files, from_arrow_schema(_DRAWINGS)).repartition("source_file", "page_number")
+    return pages.mapInArrow(_draw_pages, from_arrow_schema(_MARKS))
+
+
+def _split_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for files in batches:
+        for path, content in zip(files["file_path"].to_pylist(), files["content"]):
+            try:
+                drawings = enumerate(_drawings(content.as_py() or b""), start=1)
+                pages = [{"page_number": number, "drawing": drawing} for number, drawing in drawings]
+            except _DAMAGE:
+                pages = []
+            rows = [{"source_file": path, "damaged": not pages, **page} for page in pages or [{}]]
+            yield pa.RecordBatch.from_pylist(rows, _DRAWINGS)
+
+
+def _drawings(content: bytes) -> Iterator[bytes]:
+    """The drawing instructions of each page, in the order of the page tree."""
+    if not content.startswith(b"%PDF-"):
+        raise ValueError("not a PDF file")
+    table = int(re.findall(rb"startxref\s+(\d+)\s+%%EOF", content)[-1])
+    entries, _, trailer = content[table:].partition(b"trailer")
+    offsets, number = {}, 0
+    for first, _, use in re.findall(rb"(\d+)\s+(\d+)(?:\s+([nf]))?", entries):
+        if use == b"n":
+            offsets[number] = int(first)
+        number = number + 1 if use else int(first)
+    ends = dict(pairwise(sorted({*offsets.values(), table, len(content)})))
+
+    def linked(item: bytes, key: bytes) -> list[bytes]:
+        links = re.search(rb"/%s\s*(\[[^\]]*\]|\d+\s+\d+\s+R)" % key, item)
+        begins = [offsets[int(number)] for number in _REFERENCE.findall(links[1] if links else b"")]
+        return [content[begin : ends[begin]] for begin in begins]
+
+    def stream(item: bytes) -> bytes:
+        head, data = re.split(rb"stream\r?\n", item, maxsplit=1)
+        return zlib.decompress(data) if b"/FlateDecode" in head else data.rpartition(b"endstream")[0]
+
+    waiting, seen = linked(linked(trailer, b"Root")[0], b"Pages"), set()
+    while waiting:
+        node = waiting.pop()
+        if node in seen:
+            raise ValueError("the page tree has a loop")
+        seen.add(node)
+        if b"/Kids" in node:
+            waiting += linked(node, b"Kids")[::-1]
+        else:
+            yield b"\n".join(map(stream, linked(node, b"Contents")))
+
+
+def _draw_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for pages in (batch.slice(at, 200).to_pylist() for batch in batches for at in range(0, len(batch), 200)):
+        for page in pages:
+            try:
+                canvas = _Canvas(page["drawing"] or b"")
+                page.update(words=canvas.words(), rules=canvas.rules)
+            except _DAMAGE:
+                page["damaged"] = True
+        yield pa.RecordBatch.from_pylist(pages, _MARKS)
+
+
+def _instructions(drawing: bytes) -> Iterator[tuple[str, list]]:
+    """Each operator with the numbers and strings before it."""
+    operands, position = [], 0
+    while token := _TOKEN.search(drawing, position):
+        position, (number, digits, word) = token.end(), token.groups()
+        if number:
+            operands.append(float(number))
+        elif digits is not None:
+            digits = b"".join(digits.split()).decode()
+            operands.append(bytes.fromhex(digits + "0" * (len(digits) % 2)))
+        elif word == b"(":
+            pieces, depth = [], 1
+            while depth:
+                piece = _STRING_PIECE.match(drawing, position)
+                depth += (piece[3] == b"(") - (piece[3] == b")")
+                octal, escaped = piece[1], piece[2]
+                pieces.append(bytes([int(octal, 8) % 256]) if octal else _ESCAPES.get(escaped, escaped or piece[0]))
+                position = piece.end()
+            operands.append(b"".join(pieces[:-1]))
+        elif word:
+            yield word.decode(), operands
+            operands = []
+
+
+class _Canvas:
+    """The characters and rules that a drawing leaves. Nothing is rotated, so a matrix is two scales and a shift."""
+
+    def __init__(self, drawing: bytes):
+        self.characters: list[tuple] = []
+        self.rules: list[tuple] = []
+        self.state = {"cm": (1, -1, 0, 0), "Tf": 1, "Tc": 0, "Tw": 0, "Tz": 100, "TL": 0}
+        self.line = self.cursor = (1, 1, 0, 0)
+        saved, paths = [], []
+        for operator, operands in _instructions(drawing):
+            match operator, operands:
+                case "Tj" | "TJ", _:
+                    self._show(operands)
+                case "Td" | "TD", [x, y]:
+                    self.line = self.cursor = _within(self.line, 1, 1, x, y)
+                    self.state["TL"] = -y if operator == "TD" else self.state["TL"]
+                case "Tm", [wide, _, _, high, x, y]:
+                    self.line = self.cursor = (wide, high, x, y)
+                case "BT", _:
+                    self.line = self.cursor = (1, 1, 0, 0)
+                case "T*" | "'" | '"', _:
+                    self.state.update(zip(["Tw", "Tc"], operands[:-1]))
+                    self.line = self.cursor = _within(self.line, 1, 1, 0, -self.state["TL"])
+                    self._show(operands[-1:])
+                case "Tf" | "Tc" | "Tw" | "Tz" | "TL", [value]:
+                    self.state[operator] = value
+                case "cm", [wide, _, _, high, x, y]:
+                    self.state["cm"] = _within(self.state["cm"], wide, high, x, y)
+                case "q", _:
+                    saved.append(dict(self.state))
+                case "Q", _ if saved:
+                    self.state = saved.pop()
+                case "m", [x, y]:
+                    paths.append([(x, y)])
+                case "l", [x, y]:
+                    paths[-1].append((x, y))
+                case "h", _:
+                    paths[-1].append(paths[-1][0])
+                case "re", [x, y, width, height]:
+                    paths.append([(x, y), (x + width, y), (x + width, y + height), (x, y + height), (x, y)])
+                case "S" | "s" | "B" | "B*" | "b" | "b*" | "f" | "F" | "f*" | "n", _:
+                    for path in paths if operator != "n" else ():
+                        self._paint(path + path[:1] * (operator[0] in "sb"), is_stroked=operator[0] not in "fF")
+                    paths = []
+
+    def words(self) -> list[tuple]:
+        words, is_open = [], False
+        for y, left, right, size, character in sorted(self.characters):
+            if is_open and not character.isspace() and y == words[-1][0] and left - words[-1][2] < _WORD_GAP:
+                words[-1] = (y, words[-1][1], right, size, words[-1][4] + character)
+            elif is_open := not character.isspace():
+                words.append((y, left, right, size, character))
+        return words
+
+    def _show(self, pieces: list) -> None:
+        wide, high, x, y = _within(self.state["cm"], *self.cursor)
+        size, stretch, moved = self.state["Tf"], self.state["Tz"] / 100, 0.0
+        baseline, width = round(y, 2), _CHARACTER_WIDTH * size * stretch
+        for piece in pieces:
+            if isinstance(piece, float):
+                moved -= piece / 1000 * size * stretch
+                continue
+            for character in piece.decode("cp1252", "replace"):
+                left = x + wide * moved
+                self.characters.append((baseline, left, left + wide * width, abs(size * high), character))
+                moved += width + (self.state["Tc"] + self.state["Tw"] * (character == " ")) * stretch
+        self.cursor = _within(self.cursor, 1, 1, moved, 0)
+
+    def _paint(self, path: list[tuple], is_stroked: bool) -> None:
+        """A stroked path gives its straight sides as rules, and a filled one itself if it is thin."""
+        points = [_within(self.state["cm"], 1, 1, *point)[2:] for point in path]
+        for shape in pairwise(points) if is_stroked else [points]:
+            xs, ys = zip(*shape)
+            for upright, across, along in ((True, xs, ys), (False, ys, xs)):
+                if max(across) - min(across) < _THICKEST_RULE <= max(along) - min(along):
+                    self.rules.append((upright, (min(across) + max(across)) / 2, min(along), max(along)))
+
+
+def _within(outer: tuple, wide: float, high: float, x: float, y: float) -> tuple:
+    """The matrix that first scales and shifts as given, and then applies ``outer``."""
+    return outer[0] * wide, outer[1] * high, outer[0] * x + outer[2], outer[1] * y + outer[3]

@@ -5,7 +5,11 @@ import re
 import pytest
 
 from paytide.operators.picking import keep_first
+from paytide.operators.report_tables import kept_tables, table_sizes
+from paytide.operators.shares import with_shares
+from paytide.operators.star import dim_date
 from paytide.plans.catalog import named_queries
+from paytide.session import stage
 from paytide.sources.feeds import read_feed
 from tests.support.compare import physical_plan
 
@@ -45,6 +49,18 @@ def test_filters_and_column_choices_reach_the_scan(spark, sample_dir):
     assert not re.search("payer_id|received_at|market_id", scan)
 
 
+def test_a_load_scans_the_panel_once_for_its_fact_and_only_its_months_for_the_calendar(spark, sample_dir):
+    panel = with_shares(read_feed(spark, sample_dir, "system_figures"))
+    assert physical_plan(panel).count("FileScan") == 1
+    assert re.findall("ReadSchema: (.*)", physical_plan(dim_date(panel))) == ["struct<report_month:date>"]
+
+
+def test_tables_are_scanned_once_when_their_sizes_are_at_hand(spark, sample_dir):
+    tables = read_feed(spark, sample_dir, "report_tables")
+    plan = physical_plan(kept_tables(tables, stage(table_sizes(tables))))
+    assert len(re.findall(r"FileScan parquet \S*table_rows", plan)) == 1
+
+
 def test_keeping_first_rows_limits_each_key_before_the_shuffle(spark, sample_dir):
     plan = physical_plan(keep_first(read_feed(spark, sample_dir, "payments"), ["market_id"], ["paid_at"]))
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)

@@ -1,15 +1,15 @@
-"""Extracting and exporting the tables of PDF reports."""
+"""Exporting the tables of PDF reports."""
 
 from paytide.jobs.report_tables import FILES_WITHOUT_TABLES, export_tables, read_exported
-from paytide.sources.pdfs import extract_pdf_tables
-from tests.support.builders import feed, write_files
+from paytide.jobs.wide_tables import export_wide_tables, read_wide_records, read_wide_table
+from tests.support.builders import feed
 from tests.support.compare import assert_same_rows, physical_plan
 
 
 def test_an_exported_table_is_fetched_by_name_from_one_shard(spark, tmp_path):
     tables = [
         ("Q1 Report.pdf", "primary", 1, 0, [["only a header"]]),
-        ("Q1 Report.pdf", "fallback", None, 3, [["a", None], ["1"]]),
+        ("Q1 Report.pdf", "fallback", None, 3, [["\ufdd0", None], ['a\ufdd1"b,']]),
         ("other.pdf", "primary", 1, 0, [["b"], ["2"]]),
         ("barren.pdf", "primary", 1, 0, None),
     ]
@@ -17,7 +17,7 @@ def test_an_exported_table_is_fetched_by_name_from_one_shard(spark, tmp_path):
 
     fetched = read_exported(store, "q1_report_table_0")
     origin = ("Q1 Report.pdf", "q1_report_table_0", None, 3)
-    assert_same_rows(fetched, [(*origin, 1, 0, "a", "1"), (*origin, 1, 1, None, None)])
+    assert_same_rows(fetched, [(*origin, 1, 0, "\ufdd0", 'a\ufdd1"b,'), (*origin, 1, 1, None, None)])
     assert "PartitionFilters: [isnotnull(shard" in physical_plan(fetched)
     assert_same_rows(store.read(FILES_WITHOUT_TABLES), [("barren.pdf", 1)])
 
@@ -25,22 +25,26 @@ def test_an_exported_table_is_fetched_by_name_from_one_shard(spark, tmp_path):
     assert_same_rows(read_exported(again).select("table_name"), [("other_table_0",)])
 
 
-def test_the_fallback_runs_only_where_the_primary_extractor_finds_nothing(spark, tmp_path):
-    # Made-up files and stand-in extractors, so that the test needs no PDF library.
-    def primary(content):
-        return {b"ruled": [(1, 0, [["a"], ["1"]])], b"aligned": [(1, 0, [["a"]])]}[content]
-
-    def fallback(content):
-        return [] if content == b"damaged" else [(None, 0, [["b"], ["2"]])]
-
-    files = {"a.pdf": b"ruled", "more/b.pdf": b"aligned", "c.pdf": b"damaged", "d.txt": b"ruled"}
+def test_each_table_is_exported_in_its_own_shape(spark, tmp_path):
+    text = ' "a",\r\n\ufdd0\ufdd1\0₹ '
+    tables = [
+        ("A b.pdf", "primary", 2, 1, [["Bank", "Value"], [text], None, ["x", None]]),
+        ("a_b.pdf", "fallback", None, 4, [["\ufeff", ""], ["1", "2", "3"]]),
+        ("../_c.pdf", "primary", None, 0, [[], ["y"]]),
+    ]
+    store = export_wide_tables(feed(spark, "report_tables", tables * 2), str(tmp_path))
     assert_same_rows(
-        extract_pdf_tables(spark, write_files(tmp_path, files), primary, fallback),
+        read_wide_records(store),
         [
-            ("a.pdf", "primary", 1, 0, [["a"], ["1"]]),
-            ("more/b.pdf", "primary", 1, 0, [["a"]]),
-            ("more/b.pdf", "fallback", None, 0, [["b"], ["2"]]),
-            ("c.pdf", "primary", None, 0, None),
-            ("c.pdf", "fallback", None, 0, None),
+            ("A b.pdf", "a_b_table_0", 0, ["Bank", "Value", "_source_file", "_page_number", "_table_index"]),
+            ("A b.pdf", "a_b_table_0", 1, [text, "", "A b.pdf", "2", "1"]),
+            ("A b.pdf", "a_b_table_0", 2, ["", "", "A b.pdf", "2", "1"]),
+            ("A b.pdf", "a_b_table_0", 3, ["x", "", "A b.pdf", "2", "1"]),
+            ("a_b.pdf", "a_b_table_0", 0, ["\ufeff", "", "", "_source_file", "_table_index"]),
+            ("a_b.pdf", "a_b_table_0", 1, ["1", "2", "3", "a_b.pdf", "4"]),
+            ("../_c.pdf", "../_c_table_0", 0, ["", "_source_file", "_page_number", "_table_index"]),
+            ("../_c.pdf", "../_c_table_0", 1, ["y", "../_c.pdf", "", "0"]),
         ],
     )
+    assert_same_rows(read_wide_table(store, "A b.pdf", "a_b_table_0").select("Bank"), [(text,), ("",), ("x",)])
+    assert read_wide_records(export_wide_tables(feed(spark, "report_tables", tables[2:]), str(tmp_path))).count() == 2
