@@ -8,34 +8,33 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from paytide.jobs import cleaning, detection, imports, publishing, refresh, report_tables
+from paytide.jobs import cleaning, delivery, detection, imports, publishing, refresh, report_tables
 from paytide.jobs.news import extract_fraud_news
 from paytide.jobs.warehouse import table_row_counts
+from paytide.jobs.wide_tables import export_wide_tables
 from paytide.plans.catalog import named_queries
-from paytide.session import build_session, stage
+from paytide.session import build_session
 from paytide.sources.feeds import scan_parquet
 from paytide.sources.formats import FORMATS
 from paytide.sources.jdbc import mirror_store
-from paytide.sources.landing import is_packed, stream_landing
-from paytide.sources.pdfs import extract_pdf_tables
+from paytide.sources.landing import is_packed
 from paytide.sources.store import Store, publish
 from paytide.streaming.arrivals import stream_feed
-from paytide.streaming.figures import ingest_workbooks, track_system_shares
+from paytide.streaming.figures import follow_landing, track_system_shares
 from paytide.streaming.news import follow_fraud_news
 from paytide.streaming.payments import roll_up_payments
 
 # The streaming jobs that need nothing but their feed.
 STREAMS = {
-    "workbook_files": ingest_workbooks,
     "system_figures": track_system_shares,
     "news_pages": follow_fraud_news,
     "payments": roll_up_payments,
 }
 
 
-def clean(spark: SparkSession, landing: str, output: str) -> None:
+def clean(spark: SparkSession, landing: str, output: str, market_level: int | None = None) -> None:
     """Turn a landing folder of workbooks into the monthly and payment-system masters."""
-    cleaning.clean_workbooks(spark, landing, output)
+    cleaning.clean_workbooks(spark, landing, output, market_level=market_level)
 
 
 def news(spark: SparkSession, pages: str, output: str) -> None:
@@ -43,13 +42,17 @@ def news(spark: SparkSession, pages: str, output: str) -> None:
     extract_fraud_news(spark, pages, output)
 
 
-def tables(spark: SparkSession, reports: str, output: str) -> None:
-    """Export the tables of a folder of PDF reports, or of a Parquet table of extracted ones."""
-    if is_packed(reports):
-        extracted = scan_parquet(spark, reports, "report_tables")
-    else:
-        extracted = stage(extract_pdf_tables(spark, reports))
-    report_tables.export_tables(extracted, output)
+def pdfs(spark: SparkSession, reports: str, output: str) -> None:
+    """Find the tables in a folder of PDF reports."""
+    report_tables.detect_pdf_tables(spark, reports, output)
+
+
+def tables(spark: SparkSession, extracted: str, output: str, shape: str = "long") -> None:
+    """Export the output of pdfs, or a Parquet table like it, as long-form cells or as a CSV file per table."""
+    name = report_tables.REPORT_TABLES
+    found = scan_parquet(spark, extracted, name) if is_packed(extracted) else Store(spark, extracted).read(name)
+    export = export_wide_tables if shape == "wide" else report_tables.export_tables
+    export(found, output)
 
 
 def load(spark: SparkSession, cleaned: str, warehouse: str, articles: str | None = None) -> None:
@@ -84,10 +87,25 @@ def full_refresh(spark: SparkSession, landing: str, pages: str, output: str) ->
     refresh.refresh_summary(spark, output).show()
 
 
-def stream(spark: SparkSession, feed: str, inbox: str, output: str, interval: str | None = None) -> None:
+def deliver(spark: SparkSession, refreshed: str, folder: str) -> None:
+    """Copy the results of full-refresh to CSV and JSON files at paths that never change."""
+    delivery.deliver_outputs(spark, refreshed, folder)
+    delivery.delivery_summary(spark, folder).show()
+
+
+def stream(
+    spark: SparkSession,
+    feed: str,
+    inbox: str,
+    output: str,
+    interval: str | None = None,
+    market_level: int | None = None,
+) -> None:
     """Process the files of a feed that have arrived in an inbox; with an interval, keep watching."""
-    arrivals = stream_landing(spark, inbox) if feed == "workbook_files" else stream_feed(spark, inbox, feed)
-    STREAMS[feed](arrivals, output, interval).awaitTermination()
+    if feed == "workbook_files":
+        follow_landing(spark, inbox, output, interval, market_level)
+    else:
+        STREAMS[feed](stream_feed(spark, inbox, feed), output, interval).awaitTermination()
 
 
 def query(
@@ -114,12 +132,33 @@ def mirror(spark: SparkSession, folder: str, jdbc_url: str) -> None:
     mirror_store(Store(spark, folder), jdbc_url)
 
 
-COMMANDS = (clean, news, tables, load, load_csv, analyse, detect, report, full_refresh, stream, query, describe, mirror)
+COMMANDS = (
+    clean,
+    news,
+    pdfs,
+    tables,
+    load,
+    load_csv,
+    analyse,
+    detect,
+    report,
+    full_refresh,
+    deliver,
+    stream,
+    query,
+    describe,
+    mirror,
+)
 
 
 def build_parser() -> argparse.ArgumentParser:
     """A subcommand per command. Parameters with a default become options."""
-    choices = {"name": sorted(named_queries()), "file_format": FORMATS, "feed": sorted(STREAMS)}
+    choices = {
+        "name": sorted(named_queries()),
+        "file_format": FORMATS,
+        "shape": ["long", "wide"],
+        "feed": [*STREAMS, "workbook_files"],
+    }
     parser = argparse.ArgumentParser(prog="paytide", description="Payment statistics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
     for command in COMMANDS:
@@ -130,7 +169,8 @@ def build_parser() -> argparse.ArgumentParser:
                 options.add_argument(name, choices=choices.get(name))
             else:
                 flag = "--" + name.replace("_", "-")
-                options.add_argument(flag, default=parameter.default, choices=choices.get(name))
+                kind = int if parameter.annotation == int | None else str
+                options.add_argument(flag, default=parameter.default, choices=choices.get(name), type=kind)
     return parser
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from paytide.functions.choices import all_of, first_match
 from paytide.operators.picking import keep_first
-from paytide.operators.series import FIGURES, GROWTH, MONTH_KEY, series_metrics
+from paytide.operators.series import FIGURES, GROWTH, METRICS, MONTH_KEY, series_metrics
 from paytide.session import stage
 
 INSERTED, UPDATED, DELETED, RECOMPUTED, NOTED = "inserted", "updated", "deleted", "recomputed", "noted"
@@ -106,11 +106,12 @@ def revision_history(
 
 
 def figures_as_of(history: DataFrame, moment: datetime) -> DataFrame:
-    """The figures that stood at a zoneless ``moment``, to reproduce a report from that time."""
+    """The series and its growth as they were known at a zoneless ``moment``, to reproduce a report."""
     then = F.lit(moment.isoformat()).cast("timestamp_ntz")
     had_begun = F.isnull("valid_from") | (F.col("valid_from") <= then)
     had_ended = F.isnotnull("valid_to") & (F.col("valid_to") <= then)
-    return standing(history.where(had_begun & ~had_ended)).select(*MONTH_KEY, *FIGURES)
+    series = series_metrics(standing(history.where(had_begun & ~had_ended)))
+    return series.select(*MONTH_KEY, *FIGURES, *METRICS, "financial_year", "version_no", "revision_id", "valid_from")
 
 
 def _dated(revisions: DataFrame) -> DataFrame:

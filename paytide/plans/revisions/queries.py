@@ -1,12 +1,17 @@
 """Queries that bring later messages into the stored monthly series."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from paytide.jobs import revisions
+from paytide.operators import revisions as versions
 from paytide.operators.series import FIGURES, METRICS, MONTH_KEY
 from paytide.session import scratch_folder
 from paytide.sources.feeds import read_feed
 
+AS_OF = datetime(2026, 6, 15)
+
 
 def upsert_monthly_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored series after all corrections, new months and withdrawals, with fresh growth."""
@@ -26,6 +31,12 @@ def revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return revisions.save_revision_history(figures, messages, scratch_folder(spark, "history")).read(revisions.HISTORY)
 
 
+def figures_as_of(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The monthly series and its growth as they were known at an earlier time."""
+    history = versions.revision_history(read_feed(spark, data_dir, "monthly_figures"), _messages(spark, data_dir))
+    return versions.figures_as_of(history, as_of)
+
+
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_feed(spark, data_dir, "monthly_revisions")
 
