@@ -10,7 +10,8 @@ import pytest
 @contextmanager
 def started_ahead(request: pytest.FixtureRequest, run: Callable) -> Iterator[dict[str, Future]]:
     """Call ``run`` with the parameters of each selected test of the module; futures are by test name."""
-    selected = [item for item in request.session.items if item.module is request.module]
+    in_module = (item for item in request.session.items if item.module is request.module)
+    selected = [item for item in in_module if request.fixturename in item.fixturenames]
     pool = ThreadPoolExecutor(4)
     try:
         yield {item.name: pool.submit(run, **item.callspec.params) for item in selected}

@@ -1,12 +1,17 @@
-"""Empty feeds stop no query."""
+"""Empty feeds stop no query, and every query returns its declared columns."""
+
+import tomllib
+from pathlib import Path
 
 import pytest
+from pyspark.sql.types import StructType
 
 from paytide.plans.catalog import named_queries
 from tests.support.background import started_ahead
 from tests.support.builders import write_data_folder
 
 QUERIES = named_queries()
+COLUMNS = tomllib.loads(Path(__file__).with_name("support").joinpath("result_columns.toml").read_text())
 
 # Reports that have a row for every table, rule or question, even when there is nothing to count.
 FIXED_ROWS = {
@@ -15,16 +20,25 @@ FIXED_ROWS = {
     "load_star_schema": 5,
     "news_anomaly_correlation": 24,
     "publish_analyses": 6,
+    "publish_output_files": 5,
 }
 
 
 @pytest.fixture(scope="module")
 def results(request, spark, tmp_path_factory):
     empty_dir = write_data_folder(tmp_path_factory.mktemp("empty"), {})
-    with started_ahead(request, lambda name: QUERIES[name](spark, empty_dir).collect()) as futures:
+
+    def run(name: str):
+        result = QUERIES[name](spark, empty_dir)
+        return result.schema, result.collect()
+
+    with started_ahead(request, run) as futures:
         yield futures
 
 
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_runs_on_empty_feeds(request, results, name):
-    assert len(results[request.node.name].result()) == FIXED_ROWS.get(name, 0)
+    schema, rows = results[request.node.name].result()
+    assert len(rows) == FIXED_ROWS.get(name, 0)
+    if name in COLUMNS:
+        assert schema.simpleString() == StructType.fromDDL(COLUMNS[name]).simpleString()
