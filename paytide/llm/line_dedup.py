@@ -2,7 +2,7 @@
 
 A line's words are ordered rarest first. Similar lines must then share one of their first few words
 (the prefix filter), early enough for the rest to suffice (the positional filter), and have similar
-sizes (the length filter); see Xiao et al., 2008. A 128-bit parity sketch rules out most other
+sizes (the length filter); see Xiao et al., 2008. A parity sketch rules out most other
 chance meetings, and the words themselves decide the remaining ones. No filter loses a match.
 
 A line needs only one earlier match. So the lines of a large family, whose prefixes end alike, first
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from paytide.functions.choices import any_of
 from paytide.llm.staging import settle
-from paytide.llm.text import SPACED_WORD
+from paytide.llm.text import SPACES
 
 # A word's token is its hash with the logarithm of its count, its level, in the top bits. Words that
 # share a counter or a token cost time but no match, since any one order of the words is exact.
@@ -33,13 +33,17 @@ _FAMILIES_PER_LINE = 3
 _LARGE_FAMILY = 16
 # Lines are fetched through a sieve of this many 32-bit cells. A full one only lets more lines reach the join.
 _SIEVE_CELLS = 2**17
-_OTHER_SPACES = "\t\x0b\x0c\r"
+# The parity sketch has 64 bits, and 128 for lines with at least this many distinct words.
+_LONG_LINE = 64
+_SPACES = SPACES.decode()
 
 _LINE = ["doc_id", "place"]
 _OTHER = ["other_doc_id", "other_place"]
 
 
-def remove_similar_lines(documents: DataFrame, min_percent: int = 80, rarity_bits: int = 20, slices: int = 3) -> DataFrame:
+def remove_similar_lines(
+    documents: DataFrame, min_percent: int = 80, rarity_bits: int = 20, slices: int = 3
+) -> DataFrame:
     """Remove each line whose word set has a Jaccard similarity of ``min_percent`` or more with an earlier line's.
 
     Lines end at ``\\n`` and are ordered by ``doc_id`` and line number. The earlier line counts even if
@@ -57,7 +61,7 @@ def remove_similar_lines(documents: DataFrame, min_percent: int = 80, rarity_bit
     texts = documents.select("doc_id", "text")
     lines = _lines(texts)
     firsts = lines.groupBy(F.xxhash64("line"), "line").agg(F.min(F.struct(*_LINE)).alias("first"))
-    tokens = _tokens(firsts.select("first.*", "line"), _rarity_table(lines, rarity_bits), rarity_bits)
+    tokens = _tokens(firsts.select("first.*", "line"), _rarity_table(texts, rarity_bits), rarity_bits)
     distinct = settle(_with_prefixes(tokens, min_percent))
 
     settled = _settle_in_families(distinct, lines, min_percent).withColumn("settled", F.lit(True))
@@ -72,22 +76,29 @@ def _lines(texts: DataFrame) -> DataFrame:
     named = texts.where(F.col("doc_id").isNotNull()).withColumn("text_hash", F.hash("text").cast("long"))
     lines = named.select("doc_id", "text_hash", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     place = F.shiftleft("text_hash", 32) + F.col("line_no")
-    return lines.where(F.col("line").rlike(SPACED_WORD)).select("doc_id", place.alias("place"), "line")
+    return lines.where(_has_word(F.col("line"))).select("doc_id", place.alias("place"), "line")
 
 
-def _pieces(line: str) -> Column:
-    """The lower-cased words of a line, and empty pieces between adjacent spaces."""
-    has_other_space = any_of(F.col(line).contains(space) for space in _OTHER_SPACES)
-    spaced = F.when(has_other_space, F.regexp_replace(line, f"[{_OTHER_SPACES}]", " ")).otherwise(F.col(line))
-    return F.split(F.lower(spaced), " ")
+def _has_word(line: Column) -> Column:
+    """Most lines are decided by their first character."""
+    return (line > "!") | (F.btrim(line, F.lit(_SPACES)) != "")
+
+
+def _all_words(line: str) -> Column:
+    """The lower-cased words of a line. A regular expression is needed only if they are not parted by single spaces."""
+    text = F.col(line)
+    has_other_gap = any_of(text.contains(gap) for gap in ["  ", *_SPACES.replace(" ", "")])
+    is_uneven = text.startswith(" ") | text.endswith(" ") | has_other_gap
+    evened = F.trim(F.regexp_replace(text, f"[{_SPACES}]+", " "))
+    return F.split(F.lower(F.when(is_uneven, evened).otherwise(text)), " ")
 
 
 def _words(line: str) -> Column:
-    return F.array_remove(F.array_distinct(_pieces(line)), "")
+    return F.array_distinct(_all_words(line))
 
 
 def _table(cells: DataFrame, size: int) -> Column:
-    """An array of ``size`` integers that each task gets once. Each is the XOR of the ``bits`` given for its ``cell``."""
+    """An array of ``size`` integers, sent to each task once. Each is the XOR of the ``bits`` of its ``cell``."""
     blank = cells.sparkSession.range(size).select("id", F.lit(0))
     merged = cells.union(blank).groupBy("cell").agg(F.bit_xor("bits").cast("long").alias("bits"))
     in_order = F.sort_array(F.collect_list(F.shiftleft("cell", 32) + F.col("bits")))
@@ -95,10 +106,11 @@ def _table(cells: DataFrame, size: int) -> Column:
     return settle(merged.agg(values.alias("values"))).scalar()
 
 
-def _rarity_table(lines: DataFrame, bits: int) -> Column:
+def _rarity_table(texts: DataFrame, bits: int) -> Column:
     """For each counter, what to XOR into the hashes of its words so that their top bits become its level."""
     counter = F.shiftrightunsigned(F.hash("word"), 32 - bits).alias("cell")
-    counts = lines.select(F.explode(_pieces("line")).alias("word")).groupBy(counter).count()
+    flowing = texts.select(F.replace("text", F.lit("\n"), F.lit(" ")).alias("line"))
+    counts = flowing.select(F.explode_outer(_all_words("line")).alias("word")).groupBy(counter).count()
     level = F.least(F.log2("count").cast("int") + _LOWEST_LEVEL, F.lit(~_LOWEST_LEVEL))
     change = level.bitwiseXOR(F.shiftright("cell", bits - _LEVEL_BITS))
     return _table(counts.select("cell", F.shiftleft(change, _HASH_BITS).alias("bits")), 2**bits)
@@ -116,18 +128,20 @@ def _tokens(lines: DataFrame, rarity: Column, bits: int) -> DataFrame:
 
 
 def _with_prefixes(lines: DataFrame, min_percent: int) -> DataFrame:
-    """Replace ``tokens`` by their number, their ``prefix``, and the two halves of their parity sketch."""
-
-    def parities(bit_of: Callable[[Column], Column]) -> Column:
-        return F.aggregate("tokens", F.lit(0).cast("long"), lambda bits, token: bits.bitwiseXOR(bit_of(token)))
-
-    one, zero = F.lit(1).cast("long"), F.lit(0).cast("long")
-    odd = parities(lambda token: _shifted(F.when(token.bitwiseAND(64) == 0, zero).otherwise(one), token))
-    size = F.size("tokens").cast("long")
-    prefix = F.slice("tokens", 1, (F.floor(size * (100 - min_percent) / 100) + 1).cast("int"))
-    both = parities(lambda token: _shifted(one, token))
-    sketched = lines.select(*_LINE, size.alias("size"), prefix.alias("prefix"), odd.alias("odd"), both.alias("both"))
-    return sketched.withColumn("even", F.col("both").bitwiseXOR(F.col("odd"))).drop("both")
+    """Replace ``tokens`` by their number, their ``prefix``, and the ``parities`` of all and of half of them."""
+    one, zero, size = F.lit(1).cast("long"), F.lit(0).cast("long"), F.size("tokens").cast("long")
+
+    def parities(counts: Callable[[Column], Column]) -> Column:
+        return F.aggregate("tokens", zero, lambda bits, token: bits.bitwiseXOR(_shifted(counts(token), token)))
+
+    of_half = parities(lambda token: F.when(token.bitwiseAND(64) == 0, zero).otherwise(one))
+    return lines.select(
+        *_LINE,
+        size.alias("size"),
+        F.slice("tokens", 1, (F.floor(size * (100 - min_percent) / 100) + 1).cast("int")).alias("prefix"),
+        parities(lambda token: one).alias("parities"),
+        F.when(size >= _LONG_LINE, of_half).alias("half_parities"),
+    )
 
 
 def _settle_in_families(distinct: DataFrame, lines: DataFrame, min_percent: int) -> DataFrame:
@@ -147,8 +161,8 @@ def _settle_in_families(distinct: DataFrame, lines: DataFrame, min_percent: int)
 
 def _candidate_pairs(lines: DataFrame, min_percent: int, part: int, slices: int) -> DataFrame:
     """Unsettled lines, each with an earlier one that passes all filters under a token of one slice."""
-    entries = lines.select("*", F.posexplode("prefix").alias("position", "token")).where(F.pmod("token", slices) == part)
-    entries = entries.withColumn("rest", F.col("size") - F.col("position")).drop("prefix", "position")
+    entries = lines.select("*", F.posexplode("prefix").alias("position", "token"))
+    entries = entries.where(F.pmod("token", slices) == part).withColumn("rest", F.col("size") - F.col("position"))
 
     # Under a common token, settled lines probe a lane of their own that lists only unsettled lines.
     token, settled = F.col("token").cast("long"), F.col("settled")
@@ -156,15 +170,25 @@ def _candidate_pairs(lines: DataFrame, min_percent: int, part: int, slices: int)
     larger = entries.withColumn("token", F.when(is_common & settled, own_lane).otherwise(token))
     lanes = F.when(is_common & ~settled, F.array(token, own_lane)).otherwise(F.array(token))
     smaller = entries.where((100 + min_percent) * F.col("rest") >= 2 * min_percent * F.col("size"))
+    smaller = smaller.withColumn("token", F.explode(lanes))
+
+    # Every field of a shuffled row takes eight bytes, so three small ones travel as one.
+    packed = F.expr("(size << 32) | (rest << 1) | bigint(settled)").alias("packed")
+    shuffled = ["token", *_LINE, "parities", "half_parities", packed]
+    unpacked = {
+        f"{side}{name}": F.expr(formula.format(f"{side}packed"))
+        for name, formula in (("size", "{} >> 32"), ("rest", "({} << 32) >>> 33"), ("settled", "({} & 1) = 1"))
+        for side in ("", "other_")
+    }
+    index = _as_other(smaller.select(shuffled)).hint("shuffle_hash")
+    met = larger.select(shuffled).join(index, F.col("token") == F.col("other_token")).withColumns(unpacked)
 
     size, other_size = F.col("size"), F.col("other_size")
-    pairs = larger.join(
-        _as_other(smaller.withColumn("token", F.explode(lanes))),
-        (F.col("token") == F.col("other_token"))
-        & _may_match(min_percent)
-        & ((other_size < size) | (other_size == size) & _is_later())
+    pairs = met.where(
+        ((other_size < size) | (other_size == size) & _is_later())
         & ((100 + min_percent) * F.least("rest", "other_rest") >= min_percent * (size + other_size))
-        & ~F.when(_is_later(), settled).otherwise(F.col("other_settled")),
+        & _may_match(min_percent)
+        & ~F.when(_is_later(), settled).otherwise(F.col("other_settled"))
     )
     ends = F.struct(*_LINE), F.struct(*(F.col(other).alias(name) for other, name in zip(_OTHER, _LINE)))
     ordered = pairs.select(F.greatest(*ends).alias("later"), F.least(*ends).alias("earlier"))
@@ -202,7 +226,8 @@ def _is_later() -> Column:
 
 def _may_match(min_percent: int) -> Column:
     """The length filter, and the parity filter: each differing bit needs a word that only one line has."""
-    differing = sum(F.bit_count(F.col(half).bitwiseXOR(F.col(f"other_{half}"))) for half in ("odd", "even"))
+    in_all, in_half = (F.col(name).bitwiseXOR(F.col(f"other_{name}")) for name in ("parities", "half_parities"))
+    differing = F.coalesce(F.bit_count(in_half) + F.bit_count(in_all.bitwiseXOR(in_half)), F.bit_count(in_all))
     few_differ = (100 + min_percent) * differing <= (100 - min_percent) * (F.col("size") + F.col("other_size"))
     return few_differ & (100 * F.least("size", "other_size") >= min_percent * F.greatest("size", "other_size"))
 
@@ -218,16 +243,17 @@ def _keep_lines(texts: DataFrame, kept: DataFrame) -> DataFrame:
     lists = kept.groupBy(F.col("doc_id").alias("kept_id"), F.shiftright(place, 32).cast("int").alias("text_hash"))
     lists = lists.agg(F.collect_list(place.bitwiseAND(2**32 - 1).cast("int")).alias("kept"))
     joined = texts.join(lists, (F.col("doc_id") == F.col("kept_id")) & (F.hash("text") == F.col("text_hash")), "left")
-    split = joined.select("doc_id", "kept", F.split("text", "\n").alias("lines"))
+    split = joined.select("doc_id", "text", "kept", F.split("text", "\n").alias("lines"))
 
     lines = F.col("lines")
-    worded = F.array_compact(F.transform(lines, lambda line, number: F.when(line.rlike(SPACED_WORD), number)))
+    worded = F.array_compact(F.transform(lines, lambda line, number: F.when(_has_word(line), number)))
     removed = F.when(F.col("doc_id").isNotNull(), F.array_except(worded, F.coalesce("kept", F.array())))
     judged = split.withColumn("removed_lines", F.coalesce(removed, F.array()))
     staying = F.array_except(F.sequence(F.lit(0), F.array_size(lines) - 1), "removed_lines")
+    shortened = F.array_join(F.transform(staying, lambda number: lines[number]), "\n")
     return judged.select(
         "doc_id",
-        F.array_join(F.transform(staying, lambda number: lines[number]), "\n").alias("text"),
+        F.when(F.size("removed_lines") > 0, shortened).otherwise(F.col("text")).alias("text"),
         F.coalesce(F.array_size(lines), F.lit(0)).cast("long").alias("n_lines"),
         F.size("removed_lines").cast("long").alias("n_removed"),
         "removed_lines",

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from paytide.session import scratch_folder
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# These tables hold mostly texts and hashes, for which a dictionary only costs time.
+_COMPACT = {"compression": "zstd", "parquet.compression.codec.zstd.level": 1, "parquet.enable.dictionary": False}
 
 
 def settle(frame: DataFrame) -> DataFrame:
@@ -21,7 +23,7 @@ def settle(frame: DataFrame) -> DataFrame:
     spark = frame.sparkSession
     path = f"{scratch_folder(spark, 'corpus')}/rows"
     with _setting(spark, _RELEASE_SHUFFLES, "true"):
-        frame.write.option("parquet.compression.codec.zstd.level", 1).parquet(path, compression="zstd")
+        frame.write.options(**_COMPACT).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 

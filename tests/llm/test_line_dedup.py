@@ -21,7 +21,7 @@ def cleaned(rows: list[tuple], percent: int) -> list[tuple]:
             words = frozenset(re.findall(SPACED_WORD, line.lower()))
             sizes = range(len(words) * percent // 100, len(words) * 100 // percent + 1)
             earlier = (other for size in sizes for other in earlier_by_size.get(size, ()))
-            if words and any((100 + percent) * len(words & other) >= percent * (len(words) + len(other)) for other in earlier):
+            if words and any(100 * len(words & other) >= percent * len(words | other) for other in earlier):
                 removed.append(number)
             earlier_by_size.setdefault(len(words), set()).add(words)
         rest = "\n".join(lines[number] for number in sorted(set(range(len(lines))) - set(removed)))
@@ -43,7 +43,7 @@ def test_exactly_the_lines_with_an_earlier_match_go(spark, percent, bits, slices
 def test_chains_thresholds_and_odd_ids_in_spark_sql_alone(spark, monkeypatch):
     plans = []
     monkeypatch.setattr(line_dedup, "settle", lambda frame: plans.append(physical_plan(frame)) or settle(frame))
-    rows = [(1, "a b c d"), (2, "A b c d e\n\nb c d e f a\na b c x"), (None, "a b c d"), (3, "d c b a\nz"), (3, "d c b a\nz")]
+    rows = [(1, "a b c d"), (2, "A b c d e\n\nb c d e f a\na b c x"), (None, "a b c d"), *[(3, " d  c\tb a \nz")] * 2]
     result = remove_similar_lines(table(spark, rows), rarity_bits=6)
     assert_same_rows(
         result.select("doc_id", "text", "removed_lines"),
@@ -58,4 +58,5 @@ def test_no_documents(spark):
 
 def test_sample(spark, data_root):
     data_dir = str(data_root / "sf0.001")
-    assert_same_rows(queries.line_dedup(spark, data_dir), cleaned(stored_rows(data_dir, "documents", "doc_id", "text"), 80))
+    expected = cleaned(stored_rows(data_dir, "documents", "doc_id", "text"), 80)
+    assert_same_rows(queries.line_dedup(spark, data_dir), expected)
