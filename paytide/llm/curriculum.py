@@ -21,7 +21,9 @@ FADE_TO_HEAVY = ((1.5, 1.25, 0.0), (2.0, 2.0, 2.0), (2.5, 2.75, 4.0))
 Schedules = DataFrame | Sequence[Sequence[float]]
 
 
-def plan_mix(documents: DataFrame, schedules: Schedules = FADE_TO_HEAVY, max_epochs: int = 3, seed: int = 0) -> DataFrame:
+def plan_mix(
+    documents: DataFrame, schedules: Schedules = FADE_TO_HEAVY, max_epochs: int = 3, seed: int = 0
+) -> DataFrame:
     """Decide how often and when training sees each document (``doc_id``, ``source``, ``text``).
 
     ``schedules`` is a frame with one row of ``source`` and ``schedule`` per source, or a list of
@@ -43,7 +45,8 @@ def plan_mix(documents: DataFrame, schedules: Schedules = FADE_TO_HEAVY, max_epo
     targets = _with_targets(settle(_with_schedules(sources, schedules)), max_epochs)
 
     middle = F.col("before") - F.col("source_start") + F.col("size") / 2
-    demands = F.transform(F.sequence(F.lit(0), F.lit(max_epochs - 1)), lambda epoch: epoch * F.col("source_size") + middle)
+    epochs = F.sequence(F.lit(0), F.lit(max_epochs - 1))
+    demands = F.transform(epochs, lambda epoch: epoch * F.col("source_size") + middle)
     due = F.filter(demands, lambda demand: (demand < F.col("target")) & (F.col("size") > 0))
     positions = F.transform(due, lambda demand: _position_of(demand / F.col("target") * F.col("weight")))
     placed = _join_by_source(queued, targets).withColumn("positions", positions)
@@ -93,7 +96,8 @@ def _with_schedules(sources: DataFrame, schedules: Schedules) -> DataFrame:
         summed = F.aggregate(F.slice(knots, 1, at + 1), F.lit(0.0), lambda total, each: total + each)
         return (summed - (knots[0] + weight) / 2) / (F.size(knots) - 1)
 
-    return scheduled.withColumn("integrals", F.transform(knots, integral)).withColumn("weight", F.array_max("integrals"))
+    integrated = scheduled.withColumn("integrals", F.transform(knots, integral))
+    return integrated.withColumn("weight", F.array_max("integrals"))
 
 
 def _with_targets(sources: DataFrame, max_epochs: int) -> DataFrame:

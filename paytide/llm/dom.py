@@ -49,7 +49,14 @@ _RAW_TEXT_END = {
     for tag in ("script", "style", "title", "textarea", "noscript", "noframes", "iframe")
 }
 # Start tags that end an open element, looking up through no others than these.
-_ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
+_ENDS = {
+    "li": {"li"},
+    "dt": {"dt", "dd"},
+    "dd": {"dt", "dd"},
+    "td": {"td", "th"},
+    "th": {"td", "th"},
+    "tr": {"td", "th", "tr"},
+}
 
 _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:--!?>|\Z))
@@ -183,5 +190,6 @@ class Forest:
         if self._pieces:
             text = self.texts[len(self.nodes)] = "".join(self._pieces)
             size = len(" ".join(text.split()))
-            self.nodes.append(Node(self._path[-1][1], len(self._path), TEXT, 0, 0, self._block, size, min(self._linked, size)))
+            parent, linked = self._path[-1][1], min(self._linked, size)
+            self.nodes.append(Node(parent, len(self._path), TEXT, block=self._block, characters=size, linked=linked))
             self._pieces, self._linked = [], 0

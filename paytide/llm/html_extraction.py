@@ -41,7 +41,9 @@ def extract_main_text(pages: DataFrame, model: BoostedTrees | None = None) -> Da
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
 
 
-def train_extractor(labelled: DataFrame, max_pages: int = 2000, boosting: TreeBoosting = TreeBoosting()) -> BoostedTrees:
+def train_extractor(
+    labelled: DataFrame, max_pages: int = 2000, boosting: TreeBoosting = TreeBoosting()
+) -> BoostedTrees:
     """Fit a model to at most ``max_pages`` rows of ``html`` and ``main_text``, chosen by hash.
 
     Rows with a null are ignored. Without any other rows, the result is the general model.

@@ -55,7 +55,8 @@ def score_documents(
     replies = []
     for length in range(1, smoothing.order + 1):
         requests = blocks.drop("doc_ids").mapInArrow(partial(_request, length=length, shards=shards), _REQUESTS)
-        replies.append(settle(requests.groupBy("shard").applyInArrow(_reply, _REPLIES)).withColumn("length", F.lit(length)))
+        answered = settle(requests.groupBy("shard").applyInArrow(_reply, _REPLIES))
+        replies.append(answered.withColumn("length", F.lit(length)))
 
     word_shards = replies[0].select("shard", "shard_total", "shard_distinct").distinct()
     tokens, distinct = word_shards.agg(F.sum("shard_total"), F.sum("shard_distinct")).first()

@@ -41,10 +41,10 @@ def find_near_duplicates(documents: DataFrame, minhash: MinHash = MinHash()) ->
     sets = settle(measure_texts(texts, minhash.full_sets, "shingles array<long>", keep=["node"]))
 
     groups = connected_components(_links_with_centres(members, sets, minhash))
-    grouped = members.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    merged = connected_components(_links_across_groups(settle(grouped), sets, minhash)).toDF("root", "merged_root")
+    grouped = settle(_with_roots(members, groups))
+    merged = connected_components(_links_across_groups(grouped, sets, minhash)).toDF("root", "merged_root")
 
-    labelled = nodes.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node")).join(merged, "root", "left")
+    labelled = _with_roots(nodes, groups).join(merged, "root", "left")
     labels = labelled.select(*_SAME_SET, F.coalesce("merged_root", "root").alias("least_id"))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("least_id", "doc_id"))
     return sketches.join(labels, _SAME_SET, "left").select(
@@ -66,6 +66,10 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
     return settle(nodes.drop("buckets").join(found, ["node", "digest"]))
 
 
+def _with_roots(nodes: DataFrame, groups: DataFrame) -> DataFrame:
+    return nodes.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
+
+
 def _entries(members: DataFrame) -> DataFrame:
     return members.withColumn("bucket", F.explode("buckets")).drop("buckets")
 

@@ -36,17 +36,21 @@ class _Page:
 
     def html(self) -> str:
         column = [*self._some(0.15, self._menu, self._advert), self._article()]
-        column += [*self._some(0.2, self._sidebar, self._advert, self._form, self._social), *self._some(0.45, self._comments)]
+        column += self._some(0.2, self._sidebar, self._advert, self._form, self._social)
+        column += self._some(0.45, self._comments)
         middle = [*self._some(0.2, self._sidebar), self._wrapped("".join(column)), *self._some(0.4, self._sidebar)]
         if self._chance(0.08):
             middle = ["<table><tr>", *(f"<td>{part}</td>" for part in middle), "</tr></table>"]
         top = self._some(0.5, self._header, self._menu, self._notice, self._advert)
-        bottom = [*self._some(0.15, self._form, self._advert), *self._some(0.8, self._footer), *self._some(0.2, self._notice)]
+        bottom = self._some(0.15, self._form, self._advert) + self._some(0.8, self._footer)
+        bottom += self._some(0.2, self._notice)
         body = self._wrapped("".join([*top, self._wrapped("".join(middle)), *bottom]))
         return f"<html><head><meta charset=utf-8><title>{self._words(3, 9)}</title></head><body>{body}</body></html>"
 
     def _article(self) -> str:
-        title = self._main(self._random.choice(["h1"] * 5 + ["h2"]), 1, self._random.choice([3, 14])) if self._chance(0.85) else ""
+        title = ""
+        if self._chance(0.85):
+            title = self._main(self._random.choice(["h1"] * 5 + ["h2"]), 1, self._random.choice([3, 14]))
         title += "".join(self._some(0.2 * self._named, self._byline))
         if title and self._chance(0.15):
             title = f"<header>{title}</header>"
@@ -56,7 +60,8 @@ class _Page:
         body = self._paragraph() + "".join(self._random.choice(makers)() for _ in range(count))
         if self._chance(0.3):
             body = self._region("content", body)
-        ending = self._some(0.12 * (self._named == 1), self._social, self._comments, self._sidebar, self._footer, self._form)
+        closers = self._social, self._comments, self._sidebar, self._footer, self._form
+        ending = self._some(0.12 * (self._named == 1), *closers)
         if self._chance(0.5 if not self._furnished else 0.12 * (self._named == 1)):
             return title + body
         if self._chance(0.07):
@@ -111,7 +116,8 @@ class _Page:
     def _header(self) -> str:
         name = self._random.choice(['<a href="/">{}</a>', "<div>{}</div>", '<h1><a href="/">{}</a></h1>'])
         name = "<h1>{}</h1>" if self._named == 1 and self._chance(0.3) else name
-        return self._region("header", name.format(self._words(1, 4)) + "".join(self._some(0.5, self._menu, self._blurb)))
+        inside = name.format(self._words(1, 4)) + "".join(self._some(0.5, self._menu, self._blurb))
+        return self._region("header", inside)
 
     def _footer(self) -> str:
         return self._region("footer", "".join(self._some(0.3, self._menu, self._blurb)) + self._blurb())
@@ -120,7 +126,8 @@ class _Page:
         return self._region("notice", self._blurb(50) + self._random.choice(["", "<button>ok</button>", self._link(3)]))
 
     def _advert(self) -> str:
-        return self._region("advert", self._random.choice([self._blurb(), self._link(15), self._blurb(60) + self._link(3)]))
+        pitches = [self._blurb(), self._link(15), self._blurb(60) + self._link(3)]
+        return self._region("advert", self._random.choice(pitches))
 
     def _form(self) -> str:
         return self._region("form", f"{self._blurb()}<input name=a><button>{self._words(1, 2)}</button>")
@@ -137,10 +144,12 @@ class _Page:
         tag, most = self._random.choice(["div", "div", "li", "article", ""]), self._random.choice([15, 60, 200])
         name = f' class="{self._name("comments")}"' if self._chance(0.7 * self._named) else ""
         author = self._random.choice(["", "<b>{}</b>", "<div>{}</div>", '<a href="/">{}</a>'])
-        frame = self._random.choice(["{}", "{}", f'<div class="{self._name("content")}">{{}}</div>' if self._named else "{}"])
+        named = f'<div class="{self._name("content")}">{{}}</div>' if self._named else "{}"
+        frame = self._random.choice(["{}", "{}", named])
 
         def comment() -> str:
-            said = author.format(self._words(1, 4)) + frame.format(self._several(1, 2, lambda: f"<p>{self._words(2, most)}</p>"))
+            said = author.format(self._words(1, 4))
+            said += frame.format(self._several(1, 2, lambda: f"<p>{self._words(2, most)}</p>"))
             return f"<{tag}{name}>{said}</{tag}>" if tag else said
 
         thread = self._several(1, 7, comment)

@@ -23,7 +23,8 @@ def train_quality_model(
     score is one half. The model does not depend on row order or partitioning.
     """
     known = labels.select("doc_id", F.col(label).cast("int").alias("label")).where("label IN (0, 1)")
-    known = known.join(documents.select("doc_id"), "doc_id", "left_semi").groupBy("doc_id").agg(F.min("label").alias("label"))
+    known = known.join(documents.select("doc_id"), "doc_id", "left_semi")
+    known = known.groupBy("doc_id").agg(F.min("label").alias("label"))
     draw = [F.xxhash64("doc_id"), "doc_id"]
     chosen = documents.select("doc_id", "text").join(F.broadcast(known.orderBy(*draw).limit(max_examples)), "doc_id")
     examples = measure_texts(chosen, _feature_lists, "features array<double>", keep=["doc_id", "label"])

@@ -6,16 +6,13 @@ lost executor leaves behind is never read.
 """
 
 import struct
-import uuid
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
-from urllib.parse import quote
+from contextlib import AbstractContextManager
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
-from paytide.sources.filesystem import Location
+from paytide.sources.filesystem import Location, create_in_task, task_filesystem
 
 _MANIFEST = "manifest.parquet"
 _BUFFER_BYTES = 2**20
@@ -29,15 +26,10 @@ def new_folder(spark: SparkSession, folder: str) -> str:
     return location.qualified()
 
 
-@contextmanager
-def create_file(folder: str, name: str) -> Iterator[pa.NativeFile]:
-    """Open a file for writing in a folder from ``new_folder``."""
-    files, path = _resolve(folder)
-    files.create_dir(path)
-    pending = f"{path}/.{name}.{uuid.uuid4().hex}"
-    with files.open_output_stream(pending, compression=None, buffer_size=_BUFFER_BYTES) as stream:
-        yield stream
-    files.move(pending, f"{path}/{name}")
+def create_file(folder: str, name: str) -> AbstractContextManager[pa.NativeFile]:
+    """Inside a task, open a file for writing in a folder from ``new_folder``."""
+    storage, path = task_filesystem(folder)
+    return create_in_task(storage, f"{path}/{name}")
 
 
 def write_manifest(files: DataFrame, folder: str) -> DataFrame:
@@ -54,9 +46,9 @@ def read_files(
     manifest = spark.read.parquet(f"{address}/{_MANIFEST}")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, path = _resolve(address)
+        storage, path = task_filesystem(address)
         for entry in (entry for batch in batches for entry in batch.to_pylist()):
-            with files.open_input_stream(f"{path}/{entry['file']}", None, _BUFFER_BYTES) as stream:
+            with storage.open_input_stream(f"{path}/{entry['file']}", None, _BUFFER_BYTES) as stream:
                 yield from decode(stream, entry)
 
     return manifest.repartitionByRange(max(manifest.count(), 1), "file").mapInArrow(run, schema)
@@ -73,7 +65,3 @@ def read_exactly(stream: pa.NativeFile, size: int) -> bytes:
 def read_fields(stream: pa.NativeFile, layout: str) -> tuple:
     """The next values of a stream, laid out as a ``struct`` format says."""
     return struct.unpack(layout, read_exactly(stream, struct.calcsize(layout)))
-
-
-def _resolve(folder: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(quote(folder.replace("s3a://", "s3://", 1), safe=":/@"))

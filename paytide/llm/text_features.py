@@ -21,10 +21,8 @@ _CHARACTER_CLASSES = {
 }
 _CONTINUATION = len(_CHARACTER_CLASSES)
 _CLASS_COUNT = _CONTINUATION + 2
-_CLASS_OF = bytes(
-    next((kind for kind, members in enumerate([*_CHARACTER_CLASSES.values(), CONTINUATIONS]) if byte in members), _CLASS_COUNT - 1)
-    for byte in range(256)
-)
+_LISTED = {byte: kind for kind, members in enumerate([*_CHARACTER_CLASSES.values(), CONTINUATIONS]) for byte in members}
+_CLASS_OF = bytes(_LISTED.get(byte, _CLASS_COUNT - 1) for byte in range(256))
 _IS_LETTER = np.isin(np.arange(_CLASS_COUNT), [*b"aA\xc3\x80".translate(_CLASS_OF)])
 
 FEATURES = (
@@ -57,7 +55,8 @@ def text_features(texts: list[bytes]) -> np.ndarray:
     def mean(values: np.ndarray) -> np.ndarray:
         return reduce_each(np.add, values, words.bounds) / n_words
 
-    characters = np.array([np.bincount(np.frombuffer(text.translate(_CLASS_OF), np.uint8), minlength=_CLASS_COUNT) for text in texts])
+    kinds_by_text = (np.frombuffer(text.translate(_CLASS_OF), np.uint8) for text in texts)
+    characters = np.array([np.bincount(own, minlength=_CLASS_COUNT) for own in kinds_by_text])
     code_points = np.maximum(characters.sum(axis=1) - characters[:, _CONTINUATION], 1)
     distinct, most = _gram_counts(words, hashes, 1)
     lines = [[line for line in map(bytes.strip, text.split(b"\n")) if line] for text in texts]

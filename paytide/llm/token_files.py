@@ -60,7 +60,8 @@ def write_token_files(
     dtype = "<u2" if id_count <= 2**16 else "<u4"
 
     place = F.struct(*order, F.xxhash64("text").alias("text_hash"))
-    keyed = documents.select(place.alias("place"), F.col("doc_id").cast("long"), utf8(F.make_valid_utf8("text")).alias("ids"))
+    text = utf8(F.make_valid_utf8("text"))
+    keyed = documents.select(place.alias("place"), F.col("doc_id").cast("long"), text.alias("ids"))
     shared = spark.sparkContext.broadcast({"definition": definition})
     tokenize = partial(_tokenize, shared=shared, special_as_text=special_as_text, end_id=end_id, dtype=dtype)
     encoded = settle(keyed.mapInArrow(tokenize, keyed.schema))

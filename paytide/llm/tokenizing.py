@@ -84,7 +84,8 @@ class Encoder:
         return np.stack([first + offsets_of(sizes)[:-1], sizes], axis=1)
 
     def _encode_apart(self, pieces: list[bytes]) -> Encoded:
-        encoded = self._tokenizer.encode(list(map(bytes.decode, pieces)), is_pretokenized=True, add_special_tokens=False)
+        texts = list(map(bytes.decode, pieces))
+        encoded = self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
         return np.array(encoded.ids, int), np.bincount(np.array(encoded.word_ids, int), minlength=len(pieces))
 
     def _encode_as_one(self, pieces: list[bytes]) -> Encoded:
@@ -121,9 +122,13 @@ def _byte_classes(settings: dict) -> bytes:
         + _WORD_START * (byte > ord(" ") and byte not in doubtful)
         for byte in range(256)
     )
-    splitter = settings["pre_tokenizer"] or {}
-    is_plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) and not splitter["add_prefix_space"]
-    looks_around = any(token[rule] for token in settings["added_tokens"] for rule in ("lstrip", "rstrip", "single_word"))
-    is_split = any(_cuts(token, classes)[0].any() for token in added)
-    has_every_byte = is_plain and all(byte in settings["model"]["vocab"] for byte in ByteLevel.alphabet())
-    return classes if has_every_byte and not (settings["normalizer"] or looks_around or is_split) else bytes(256)
+    splitter, context_rules = settings["pre_tokenizer"] or {}, ("lstrip", "rstrip", "single_word")
+    is_safe = (
+        splitter.get("type") == "ByteLevel"
+        and splitter.get("use_regex", True)
+        and not (splitter["add_prefix_space"] or settings["normalizer"])
+        and all(byte in settings["model"]["vocab"] for byte in ByteLevel.alphabet())
+        and not any(token[rule] for token in settings["added_tokens"] for rule in context_rules)
+        and not any(_cuts(token, classes)[0].any() for token in added)
+    )
+    return classes if is_safe else bytes(256)

@@ -108,7 +108,8 @@ def restore_pages(records: DataFrame) -> DataFrame:
 def _revisits(listed: DataFrame, options: ArchiveOptions) -> DataFrame:
     """The pages that repeat an earlier page's payload, each with that ``original``."""
     eligible = listed.where((F.col("size") >= options.min_revisit_bytes) & F.col("page_id").isNotNull())
-    groups = eligible.groupBy("digest").agg(F.min(F.struct("page_id", "url")).alias("original"), F.count("*").alias("n"))
+    original = F.min(F.struct("page_id", "url")).alias("original")
+    groups = eligible.groupBy("digest").agg(original, F.count("*").alias("n"))
     copies = eligible.join(settle(groups.where("n > 1")), "digest").where("page_id > original.page_id")
     return settle(copies.select("page_id", "digest", "original").distinct())
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Names that operators use for their own working and result columns.
-CLASHING = "block bucket draw kept line node place position range_no row_no score size text_bytes unwanted_id use".split()
+CLASHING = "block draw kept line node place position range_no row_no score size text_bytes unwanted_id use".split()
 
 ODD_TEXTS = [
     None,
@@ -53,7 +53,8 @@ def table(spark: SparkSession, rows: list[tuple], columns: str = "doc_id text")
 
 
 def stored_rows(data_dir: str, name: str, *columns: str) -> list[tuple]:
-    return [tuple(row.values()) for row in pq.read_table(Path(data_dir, f"{name}.parquet"), columns=list(columns)).to_pylist()]
+    stored = pq.read_table(Path(data_dir, f"{name}.parquet"), columns=list(columns))
+    return [tuple(row.values()) for row in stored.to_pylist()]
 
 
 def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:

@@ -1,7 +1,5 @@
 """Targets, repeats and training positions of the source mix."""
 
-from collections import Counter
-
 import numpy as np
 import pytest
 
@@ -22,13 +20,15 @@ def test_excess_is_shared_out_until_no_source_is_above_its_limit(spark):
     # Weights are 1, 2, 3 and 1. "é" is full at once, and "a" only after getting some of its excess.
     plan = plan_mix(table(spark, corpus(Z=500, a=110, é=10, null=380), DOCUMENT))
     totals = plan.groupBy("source", "source_size", "target").sum("taken")
-    assert_same_rows(totals, [("Z", 5000, 3200.0, 3200), ("a", 1100, 3300.0, 3300), ("é", 100, 300.0, 300), (None, 3800, 3200.0, 3200)])
+    targets = [("Z", 5000, 3200), ("a", 1100, 3300), ("é", 100, 300), (None, 3800, 3200)]
+    assert_same_rows(totals, [(source, size, float(target), target) for source, size, target in targets])
 
 
 def test_positions_invert_the_integrated_schedule(spark):
     given = {"rising": [0.0, 2.0], "gap": [4.0, 0.0, 0.0, 2.0], "steady": [2.0], "off": [0.0, 0.0]}
     schedules = spark.createDataFrame(list(given.items()), "source string, schedule array<double>")
-    plan = plan_mix(table(spark, corpus(rising=100, gap=60, steady=160, off=40, unlisted=40), DOCUMENT), schedules).collect()
+    documents = table(spark, corpus(rising=100, gap=60, steady=160, off=40, unlisted=40), DOCUMENT)
+    plan = plan_mix(documents, schedules).collect()
     assert {row.source for row in plan if row.taken} == {"rising", "gap", "steady"}
     times = np.linspace(0, 1, 100_001)
     for source, uses in (("rising", 100), ("gap", 100), ("steady", 200)):
@@ -43,7 +43,8 @@ def test_the_mix_holds_the_planned_rows_in_order_whatever_the_partitioning(spark
     rows += [rows[90], (None, "c", "no id"), (300, "wordless", None), (301, "a", prose(0, 100_000))]
     documents = table(spark, rows, DOCUMENT)
     plan = plan_mix(table(spark, rows[::-1], DOCUMENT).repartition(5)).collect()
-    assert Counter((row.doc_id, row.size) for row in plan) == Counter((n, len((text or "").encode().split())) for n, _, text in rows)
+    sizes = [(doc_id, len((text or "").encode().split())) for doc_id, _, text in rows]
+    assert_same_rows([(row.doc_id, row.size) for row in plan], sizes)
 
     mixed = mix_sources(documents)
     assert mixed.columns == documents.columns

@@ -34,7 +34,8 @@ def overlap(doc_id: int, text: str | None, items: list[tuple]) -> tuple:
 def test_every_shared_window_is_found_and_nothing_else(spark, gram_words):
     random = Random(1)
     items = [(n, prose(n, n + 1, 4 if n % 2 else 1000)) for n in range(1, 30)]
-    items += [(40, None), (41, "?!"), (42, "Tick " * 12), (43, "one"), items[20], (None, prose(50, 14)), (20, prose(51, 11))]
+    items += [(40, None), (41, "?!"), (42, "Tick " * 12), (43, "one")]
+    items += [items[20], (None, prose(50, 14)), (20, prose(51, 11))]
     texts = [*ODD_TEXTS, *(prose(100 + n, 300, 4) for n in range(8)), prose(7, 100_000) + " " + prose(28, 29, 1000)]
     for n, (_, item) in enumerate(items * 3):
         own = (item or "").split()
@@ -48,7 +49,8 @@ def test_every_shared_window_is_found_and_nothing_else(spark, gram_words):
 def test_hits_are_extended_to_whole_spans_and_their_documents_go(spark):
     item = prose(1, 40).split()
     text = " ".join([prose(2, 5), *item[3:30], prose(3, 7), *item[:9], "gap", *item[30:]])
-    documents, benchmark = table(spark, [(1, text), (2, prose(4, 50))]), table(spark, [(7, " ".join(item))], "item_id text")
+    documents = table(spark, [(1, text), (2, prose(4, 50))])
+    benchmark = table(spark, [(7, " ".join(item))], "item_id text")
     spans = dict(find_contamination(documents, benchmark).select("doc_id", "spans").collect())
     assert spans == {1: [(5, 32), (49, 59)], 2: []}
     assert_same_rows(drop_contaminated(documents, benchmark), documents.where("doc_id = 2"))

@@ -24,7 +24,8 @@ STORY, STORY_TEXT = f"<h1>The title</h1><p>{A}</p><p>Short.</p><p>{B}</p>", f"Th
 PAGES = {
     "semantic": (
         f"""<header><h1>Site</h1><nav><ul>{LINKS}</ul></nav></header><main><article>{STORY}</article>
-        <section id="comments"><h2>Comments</h2><article><p>{TALK}</p></article><article><p>{TALK}</p></article></section>
+        <section id="comments"><h2>Comments</h2><article><p>{TALK}</p></article><article><p>{TALK}</p></article>
+        </section>
         </main><aside><p>{C}</p></aside><footer>All rights reserved</footer>""",
         STORY_TEXT,
     ),
@@ -34,9 +35,15 @@ PAGES = {
         <div class="commentList"><div class="comment"><p>{TALK}</p></div></div><div id="footer">Contact us</div>""",
         STORY_TEXT,
     ),
-    "nameless boxes": (f"<div><ul>{LINKS}</ul></div><div>{STORY}</div><div><ul>{LINKS}</ul>Since 2020</div>", STORY_TEXT),
+    "nameless boxes": (
+        f"<div><ul>{LINKS}</ul></div><div>{STORY}</div><div><ul>{LINKS}</ul>Since 2020</div>",
+        STORY_TEXT,
+    ),
     "table layout": (f"<table><tr><td><ul>{LINKS}</ul><td>{STORY}</table>", STORY_TEXT),
-    "one form": (f'<form id="all"><input name="state"><nav>{LINKS}</nav><div id="content">{STORY}</div></form>', STORY_TEXT),
+    "one form": (
+        f'<form id="all"><input name="state"><nav>{LINKS}</nav><div id="content">{STORY}</div></form>',
+        STORY_TEXT,
+    ),
     "bare": (f"<html><body>{STORY}</body></html>", STORY_TEXT),
     "bare between furniture": (f"<nav><ul>{LINKS}</ul></nav>{STORY}<footer>{B}</footer>", STORY_TEXT),
     "furniture inside": (
@@ -101,7 +108,8 @@ def test_decoding_finds_the_best_consistent_choice(nodes):
 def test_odd_rows_and_no_rows(spark):
     lines = [prose(n, 40) for n in range(4000)]
     long_page = f"<nav>{LINKS}</nav><article><p>{'<p>'.join(lines)}</article>"
-    cases = [(1, None, None, ""), (None, "u", "", ""), *[(2, "u", STORY, STORY_TEXT)] * 2, (3, "u", long_page, "\n".join(lines))]
+    cases = [(1, None, None, ""), (None, "u", "", ""), *[(2, "u", STORY, STORY_TEXT)] * 2]
+    cases += [(3, "u", long_page, "\n".join(lines))]
     cases += [(4, "u", "<article><p>😀\x00é &#" + "9" * 5000 + ";", "😀\x00é �")]
     extracted = extract_main_text(table(spark, [case[:3] for case in cases], "page_id url html"))
     assert_same_rows(extracted, [(page_id, url, text, len(text)) for page_id, url, _, text in cases])
@@ -119,5 +127,6 @@ def test_sample_pages_give_their_articles(spark, sample_dir):
         blocks = re.split("<p>|</h1>", re.search("<article>(.*)</article>", html, re.DOTALL)[1])
         return "\n".join(filter(None, (" ".join(unescape(re.sub("<[^>]*>", "", block)).split()) for block in blocks)))
 
-    expected = [(page_id, url, article(html)) for page_id, url, html in stored_rows(sample_dir, "pages", "page_id", "url", "html")]
+    pages = stored_rows(sample_dir, "pages", "page_id", "url", "html")
+    expected = [(page_id, url, article(html)) for page_id, url, html in pages]
     assert_same_rows(queries.page_texts(spark, sample_dir).drop("n_chars"), expected)

@@ -19,7 +19,8 @@ def scores(rows: list[tuple], is_training, order: int) -> list[tuple]:
         tokens = ["begin", *(text or "").encode().lower().split(), "end"]
         return [tuple(tokens[max(at + 1 - order, 0) : at + 1]) for at in range(1, len(tokens))]
 
-    seen = [gram[cut:] for doc_id, text in rows if is_training(doc_id) for gram in grams(text) for cut in range(len(gram))]
+    longest = [gram for doc_id, text in rows if is_training(doc_id) for gram in grams(text)]
+    seen = [gram[cut:] for gram in longest for cut in range(len(gram))]
     counts, histories = Counter(seen), Counter(gram[:-1] for gram in seen)
     distinct = sum(len(gram) == 1 for gram in counts)
 

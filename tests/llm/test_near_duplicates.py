@@ -33,7 +33,8 @@ def groups(rows: list[tuple]) -> list[tuple]:
 def tangled_rows() -> list[tuple]:
     """Copies near the threshold, a chain, texts around one passage, and a pair exactly at the threshold."""
     drifting, long_text = prose(1, 700).split(), prose(2, 100_000)
-    texts = [*ODD_TEXTS, *ODD_TEXTS, long_text, edited(long_text, 0, 900), prose(3, 34), prose(3, 44), prose(4, 33), prose(4, 44)]
+    texts = [*ODD_TEXTS, *ODD_TEXTS, long_text, edited(long_text, 0, 900)]
+    texts += [prose(3, 34), prose(3, 44), prose(4, 33), prose(4, 44)]
     texts += [edited(prose(5 + n % 3, 120), n, n % 7) for n in range(210)]
     texts += [" ".join(drifting[at : at + 100]) for at in range(0, 600, 12)]
     texts += [f"{prose(9, 70)} {prose(100 + n, 6 + n % 30)}" for n in range(90)]
@@ -46,7 +47,9 @@ def test_groups_are_those_of_all_pairs(spark):
 
 def test_the_second_sweep_finds_whatever_the_first_leaves(spark, monkeypatch):
     first_sweep = near_duplicates._links_with_centres
-    monkeypatch.setattr(near_duplicates, "_links_with_centres", lambda *given: first_sweep(*given).where("node % 3 = 0"))
+    monkeypatch.setattr(
+        near_duplicates, "_links_with_centres", lambda *given: first_sweep(*given).where("node % 3 = 0")
+    )
     assert_same_rows(find_near_duplicates(table(spark, tangled_rows())), groups(tangled_rows()))
 
 

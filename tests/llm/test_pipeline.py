@@ -42,7 +42,8 @@ def test_each_stage_removes_its_cases_and_tokens_follow_the_mix(spark, tmp_path)
     assert [row.doc_id for row in reported] == survivors[3]
     assert corpus_pipeline.run(spark, data_dir, f"{tmp_path}/tokens").orderBy("start").collect() == reported
     tokenizer = Tokenizer.from_file(default_tokenizer())
-    assert all(tokenizer.decode(row.ids[:-1]) == clean[row.doc_id] for row in read_token_files(spark, f"{tmp_path}/tokens").collect())
+    written = read_token_files(spark, f"{tmp_path}/tokens").collect()
+    assert all(tokenizer.decode(row.ids[:-1]) == clean[row.doc_id] for row in written)
 
 
 def test_empty_tables(spark, tmp_path):

@@ -16,7 +16,7 @@ LABELS = "doc_id long, quality int"
 def test_a_pair_table_learns_what_single_features_cannot():
     features = np.random.default_rng(0).uniform(-1, 1, (6000, 5))
     labels = (features[:, 1] * features[:, 3] > 0).astype(int)
-    single, paired = (fit_additive_model(features[:4000], labels[:4000], CyclicBoosting(pairs=pairs)) for pairs in (0, 1))
+    single, paired = (fit_additive_model(features[:4000], labels[:4000], CyclicBoosting(pairs=n)) for n in (0, 1))
     assert list(paired.tables)[-1] == (1, 3)
     assert np.mean((single.predict(features[4000:]) >= 0.5) == labels[4000:]) < 0.6
     assert np.mean((paired.predict(features[4000:]) >= 0.5) == labels[4000:]) > 0.93

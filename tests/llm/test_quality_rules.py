@@ -78,6 +78,7 @@ def test_no_documents(spark):
 
 def test_sample_is_measured_and_its_good_documents_are_kept(spark, sample_dir):
     judged = queries.quality_rules(spark, sample_dir)
-    assert_same_rows(judged.select(MEASURES), [measures(*row) for row in stored_rows(sample_dir, "documents", "doc_id", "text")])
+    rows = stored_rows(sample_dir, "documents", "doc_id", "text")
+    assert_same_rows(judged.select(MEASURES), [measures(*row) for row in rows])
     labels = dict(stored_rows(sample_dir, "labels", "doc_id", "quality"))
     assert all(row.kept != row.base_failed for row in judged.collect() if labels.get(row.doc_id))

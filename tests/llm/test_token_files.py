@@ -17,7 +17,7 @@ from paytide.llm.tokenizing import Encoder, default_tokenizer
 from tests.llm.corpora import ODD_TEXTS, numbered, prose, stored_rows, table
 from tests.support.compare import assert_same_rows
 
-FRAGMENTS = [*" \n\t\x1c\x85  　.,!)'|<é日😀\x007", "  ", "'s", "'ll", "the", "Re", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\x1c\x85\xa0\u2003\u3000.,!)'|<é日😀\x007", "  ", "'s", "'ll", "the", "Re", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -46,7 +46,8 @@ def test_integers_survive_the_coding(values):
 
 
 @pytest.mark.parametrize(
-    ("name", "special_as_text"), [("byte_bpe_50k.json", False), ("byte_bpe_50k.json", True), ("word_bpe_49k.json", False)]
+    ("name", "special_as_text"),
+    [("byte_bpe_50k.json", False), ("byte_bpe_50k.json", True), ("word_bpe_49k.json", False)],
 )
 def test_remembering_pieces_changes_no_id(monkeypatch, name, special_as_text):
     monkeypatch.setattr(tokenizing, "_SLOTS", 64)
@@ -77,7 +78,8 @@ def test_odd_rows_come_back_in_order_from_several_shards(spark, tokenizer, tmp_p
     assert all((folder / entry.file).stat().st_size == entry.n_bytes for entry in manifest)
     counts, shard = Counter(token for *_, ids in expected for token in ids), (folder / manifest[0].file).read_bytes()
     assert shard.startswith(MAGIC)
-    assert np.frombuffer(shard, "<u4", len(counts), 12).tolist() == sorted(counts, key=lambda token: (-counts[token], token))
+    by_frequency = sorted(counts, key=lambda token: (-counts[token], token))
+    assert np.frombuffer(shard, "<u4", len(counts), 12).tolist() == by_frequency
 
 
 def test_a_used_folder_is_refused_and_a_cut_shard_is_noticed(spark, tmp_path):
