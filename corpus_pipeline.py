@@ -44,7 +44,9 @@ def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, folder: str
     Without a ``folder``, the shards last until the application exits.
     """
     folder = folder or scratch_folder(spark, "tokens")
-    stored_order = [F.input_file_name(), F.input_file_block_start(), F.monotonically_increasing_id()]
+    # A part number of more digits makes a longer name, which must sort after the shorter ones.
+    file = F.input_file_name()
+    stored_order = [F.length(file), file, F.input_file_block_start(), F.monotonically_increasing_id()]
     write_token_files(docs, folder, END_ID, order=stored_order)
     return token_checksums(spark, folder)
 
