@@ -65,7 +65,7 @@ def ruled_tables(pages: DataFrame) -> DataFrame:
 def aligned_tables(pages: DataFrame) -> DataFrame:
     """Runs of two or more text lines with several cells each, numbered through the file.
 
-    Cells that overlap horizontally share a column, and a line without a cell there has a null.
+    Cells that overlap horizontally share a column, where a line has its cells joined, or else a null.
     """
     line, table = [*_PAGE, "y"], [*_PAGE, "run"]
     reach = F.col("right") + CELL_GAP * F.col("size") + _MARGIN
@@ -77,7 +77,8 @@ def aligned_tables(pages: DataFrame) -> DataFrame:
     run = F.count_if("is_alone").over(Window.partitionBy(*_PAGE).orderBy("y"))
     in_runs = cells.withColumn("is_alone", is_alone).withColumn("run", run).where("NOT is_alone")
     in_columns = _with_stretches(in_runs, "column", table, "left", F.col("right") - _MARGIN)
-    tables = stage(_assemble(in_columns, table, row="y", column="column").where(F.size("table_rows") > 1))
+    texts = in_columns.groupBy(*table, "y", "column").agg(_joined("left", " "))
+    tables = stage(_assemble(texts, table, row="y", column="column").where(F.size("table_rows") > 1))
 
     # One report may hold much of the input, so its window sees only where its tables are.
     index = F.row_number().over(Window.partitionBy("source_file").orderBy("page_number", "run")) - 1

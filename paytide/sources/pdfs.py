@@ -31,7 +31,7 @@ _WORD_GAP = 2
 _THICKEST_RULE = 1
 _DAMAGE = (zlib.error, ArithmeticError, LookupError, TypeError, ValueError)
 
-_REFERENCE = re.compile(rb"(\d+)\s+\d+\s+R")
+_LINK = re.compile(rb"(\d+)\s+\d+\s+R")
 _TOKEN = re.compile(
     rb"""([-+]?(?:\d+\.?\d*|\.\d+))       # a number
        | <([0-9A-Fa-f\s]*)>               # a string in hexadecimal
@@ -83,10 +83,13 @@ def _drawings(content: bytes) -> Iterator[bytes]:
         number = number + 1 if use else int(first)
     ends = dict(pairwise(sorted({*offsets.values(), table, len(content)})))
 
+    def objects(links: bytes) -> list[bytes]:
+        begins = [offsets[int(number)] for number in _LINK.findall(links)]
+        return [content[begin : ends[begin]] for begin in begins]
+
     def linked(item: bytes, key: bytes) -> list[bytes]:
         links = re.search(rb"/%s\s*(\[[^\]]*\]|\d+\s+\d+\s+R)" % key, item)
-        begins = [offsets[int(number)] for number in _REFERENCE.findall(links[1] if links else b"")]
-        return [content[begin : ends[begin]] for begin in begins]
+        return objects(links[1] if links else b"")
 
     def stream(item: bytes) -> bytes:
         head, data = re.split(rb"stream\r?\n", item, maxsplit=1)
@@ -101,7 +104,8 @@ def _drawings(content: bytes) -> Iterator[bytes]:
         if b"/Kids" in node:
             waiting += linked(node, b"Kids")[::-1]
         else:
-            yield b"\n".join(map(stream, linked(node, b"Contents")))
+            parts = (([item] if b"stream" in item else objects(item)) for item in linked(node, b"Contents"))
+            yield b"\n".join(stream(item) for listed in parts for item in listed)
 
 
 def _draw_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

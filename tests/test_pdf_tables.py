@@ -2,13 +2,16 @@
 
 import logging
 import zlib
+from itertools import groupby
 from random import Random
 
 from paytide.jobs.report_tables import PROBLEM_FILES, REPORT_TABLES, detect_pdf_tables
 from paytide.plans.pdf_tables import queries
+from paytide.sources.feeds import feed_path
 from paytide.sources.pdfs import read_pdf_pages
 from tests.support.builders import write_feed, write_files
 from tests.support.compare import assert_same_rows
+from tests.support.page_tables import aligned_runs, ruled_grids
 
 
 def pdf(*drawings: str) -> bytes:
@@ -41,6 +44,7 @@ def test_ruled_grids_come_first_and_aligned_text_only_without_them(spark, tmp_pa
     files = {
         "ruled.pdf": pdf(aligned, one_row + merged + thin),
         "_more/aligned.pdf": pdf(one_row + aligned, "", aligned),
+        "wide.pdf": pdf(text((0, 20, "one wide heading"), (200, 20, "x"), (0, 10, "a"), (70, 10, "b"))),
         "prose.pdf": pdf(text((0, 0, "only prose"))),
         "cut.pdf": pdf(merged)[:-20],
         "empty.pdf": b"",
@@ -56,6 +60,7 @@ def test_ruled_grids_come_first_and_aligned_text_only_without_them(spark, tmp_pa
             ("ruled.pdf", "primary", 2, 2, [["", ""], ["", "z"]]),
             ("_more/aligned.pdf", "fallback", None, 0, columns),
             ("_more/aligned.pdf", "fallback", None, 1, columns),
+            ("wide.pdf", "fallback", None, 0, [["one wide heading", "x"], ["a b", None]]),
         ],
     )
     problems = [("prose.pdf", "no_tables"), ("cut.pdf", "damaged"), ("empty.pdf", "damaged")]
@@ -76,8 +81,14 @@ def test_a_folder_without_pdf_files_is_reported(spark, tmp_path, caplog):
     assert store.read(REPORT_TABLES).isEmpty()
 
 
-def test_sample_tables_are_rectangular_and_headed(spark, sample_dir):
-    rows = queries.detect_pdf_tables(spark, sample_dir).collect()
-    headers = {row[:4]: row.cells for row in rows if row.row_no == 0}
-    assert {row.extractor for row in rows} == {"primary", "fallback"}
-    assert all(len(row.cells) == len(headers[row[:4]]) > 1 for row in rows)
+def test_sample_tables_are_those_found_page_by_page_in_plain_python(spark, sample_dir):
+    pages = read_pdf_pages(spark, feed_path(sample_dir, "pdf_files")).orderBy("source_file", "page_number").collect()
+    expected = []
+    for name, own in ((name, list(own)) for name, own in groupby(pages, lambda page: page.source_file)):
+        grids = [("primary", page.page_number, *numbered) for page in own for numbered in enumerate(ruled_grids(page))]
+        aligned = (run for page in own for run in aligned_runs(page))
+        runs = [("fallback", None, *numbered) for numbered in enumerate(aligned)]
+        for *place, rows in [grid for grid in grids if len(grid[-1]) > 1] or runs:
+            expected += [(name, *place, *numbered) for numbered in enumerate(rows)]
+    assert {row[1] for row in expected} == {"primary", "fallback"}
+    assert_same_rows(queries.detect_pdf_tables(spark, sample_dir), expected)
