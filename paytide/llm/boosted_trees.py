@@ -15,7 +15,7 @@ from paytide.llm.boosting import bin_edges, cut_gains, histogram, leaf_value, pr
 class TreeBoosting:
     """How trees are grown. Each chooses its questions on ``search_rows`` rows, and its leaf values on all."""
 
-    trees: int = 120
+    trees: int = 160
     depth: int = 6
     bins: int = 24
     learning_rate: float = 0.3

@@ -72,7 +72,10 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 
 
 class Node(NamedTuple):
-    """An element or a run of text. Runs with the same ``block`` belong to one line of the page."""
+    """An element or a run of text. Runs with the same ``block`` belong to one line of the page.
+
+    Elements with equal start tags have the same ``look``, which is odd if they have a class.
+    """
 
     parent: int
     depth: int
@@ -156,13 +159,13 @@ class Forest:
         self._in_link &= tag != "a" and tag not in _KIND_OF
 
     def _describe(self, tag: str, attributes: str) -> tuple[int, int, bool]:
-        """A start tag's hint bits, a number that equal tags share, and whether readers cannot see the element."""
+        """A start tag's hint bits, its look, and whether readers cannot see the element."""
         if (tag, attributes) not in self._described:
             values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
             names = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop"))
             hints = sum({_HINT_OF.get(word.lower(), 0) for word in _NAME_PART.findall(f"{tag} {names}")})
             unseen = tag in _UNSEEN or "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
-            self._described[tag, attributes] = hints, len(self._described) + 1, unseen
+            self._described[tag, attributes] = hints, 2 * len(self._described) + 2 + ("class" in values), unseen
         return self._described[tag, attributes]
 
     def _push(self, tag: str, kind: int, hints: int, look: int, unseen: bool) -> None:

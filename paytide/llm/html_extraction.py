@@ -19,7 +19,7 @@ from paytide.llm.node_features import Shape, node_features
 from paytide.llm.page_layouts import labelled_pages
 from paytide.llm.text import measure_texts
 
-_GENERATED_PAGES = 1500
+_GENERATED_PAGES = 2500
 
 
 def extract_main_text(pages: DataFrame, model: BoostedTrees | None = None) -> DataFrame:

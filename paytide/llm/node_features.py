@@ -50,15 +50,20 @@ def node_features(forest: Forest, shape: Shape) -> np.ndarray:
     size = len(shape.numbers)
     characters, plain = shape.within(node.characters), node.characters - node.linked
     tags = shape.within(np.bincount(np.array(forest.inline_parents, int), minlength=size) + 1)
-    is_title = node.kind == KINDS.index("title")
+    is_box = node.kind == KINDS.index("box")
     is_main, is_furniture = node.hints & _MAIN_HINTS > 0, node.hints & ~_MAIN_HINTS > 0
     is_article = (node.hints >> HINTS.index("article") & 1 > 0) & ~is_furniture
+    page_share = shape.within(plain) / np.maximum(shape.within(plain)[root], 1)
+    furniture, is_content = shape.nearest(is_furniture), is_main & ~is_furniture
+    # A top heading in a small piece of furniture outside the content is the site's name.
+    is_site_name = is_furniture[furniture] & (page_share[furniture] < 0.5) & ~is_content[shape.nearest(is_content)]
+    is_title = (node.kind == KINDS.index("title")) & ~is_site_name
 
     subtree = [
         np.log1p(characters),
         np.log1p(characters / tags),
         shape.within(node.linked) / np.maximum(characters, 1),
-        page_share := shape.within(plain) / np.maximum(shape.within(plain)[root], 1),
+        page_share,
         titles := np.minimum(shape.within(is_title), 2),
         articles := np.minimum(shape.within(is_article), 2),
         shape.within(np.bincount(np.array(forest.control_parents, int), minlength=size)) > 0,
@@ -75,11 +80,12 @@ def node_features(forest: Forest, shape: Shape) -> np.ndarray:
         shape.within(is_title)[root] > shape.before(is_title) + shape.within(is_title),
         titles[root],
         articles[root],
+        np.minimum(shape.within(is_furniture)[root], 4),
+        shape.within(is_content)[root] > 0,
     ]
 
     ancestors = [node.kind[parent], *(values[parent] for values in subtree)]
-    furniture = shape.nearest(is_furniture)
-    for marked in (is_furniture, is_main & ~is_furniture, is_article, titles > 0, page_share > 0.5):
+    for marked in (is_furniture, is_content, is_article, titles > 0, page_share > 0.5, is_box):
         above = shape.nearest(marked)
         distance = np.where(marked[above], np.minimum(node.depth - node.depth[above], 8), 9)
         ancestors += [distance, page_share[above], titles[above], node.depth[above] > node.depth[furniture]]
@@ -97,6 +103,9 @@ def node_features(forest: Forest, shape: Shape) -> np.ndarray:
         np.log1p(shape.among_siblings(node.kind == KINDS.index("paragraph"))),
         np.log1p(alike[look]),
         np.log1p(alike[look][parent]),
+        np.bincount(look, page_share)[look][shape.nearest(is_box)],
+        np.bincount(look, titles * (node.look % 2))[look][branch] > 0,
+        np.minimum(shape.among_siblings(is_furniture), 3)[branch],
         characters / np.maximum(characters[parent], 1),
         *(np.append(values, -1)[neighbour] for values in subtree[:3] for neighbour in (preceding, following)),
     ]

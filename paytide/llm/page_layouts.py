@@ -30,6 +30,7 @@ class _Page:
         self._random = random
         self._semantic = random.choice([0, 0, 0.5, 1, 1])
         self._named = random.choice([0, 0.7, 1, 1, 1])
+        self._has_classes = bool(self._named) or self._chance(0.5)
         self._furnished = random.choice([0, 0.5, 0.5, 1, 1, 1, 1, 1.3])
         self._paragraph_tag = random.choice(["p", "p", "p", "p", "p", "div"])
         self._paragraph_words = random.choice([6, 20, 50, 50, 120, 400])
@@ -40,7 +41,8 @@ class _Page:
         column += self._some(0.45, self._comments)
         middle = [*self._some(0.2, self._sidebar), self._wrapped("".join(column)), *self._some(0.4, self._sidebar)]
         if self._chance(0.08):
-            middle = ["<table><tr>", *(f"<td>{part}</td>" for part in middle), "</tr></table>"]
+            below = f'<tr><td class="{self._name("footer")}">{self._blurb()}</td></tr>' * self._chance(self._named)
+            middle = ["<table><tr>", *(f"<td>{part}</td>" for part in middle), "</tr>", below, "</table>"]
         top = self._some(0.5, self._header, self._menu, self._notice, self._advert)
         bottom = self._some(0.15, self._form, self._advert) + self._some(0.8, self._footer)
         bottom += self._some(0.2, self._notice)
@@ -48,33 +50,43 @@ class _Page:
         return f"<html><head><meta charset=utf-8><title>{self._words(3, 9)}</title></head><body>{body}</body></html>"
 
     def _article(self) -> str:
+        if self._chance(0.04 * (self._named == 1)):
+            return self._region("article", "")
         title = ""
-        if self._chance(0.85):
+        if self._chance(0.72):
             title = self._main(self._random.choice(["h1"] * 5 + ["h2"]), 1, self._random.choice([3, 14]))
         title += "".join(self._some(0.2 * self._named, self._byline))
         if title and self._chance(0.15):
             title = f"<header>{title}</header>"
-        makers = [self._paragraph] * 14 + [self._subheading, self._list, self._quote, self._table, self._insert]
-        makers = makers if self._chance(0.6) else [self._paragraph]
-        count = self._random.choice([0, 1, 2, 3, 5, 8, 12, 30])
-        body = self._paragraph() + "".join(self._random.choice(makers)() for _ in range(count))
+        body = self._body()
+        if self._chance(0.14):
+            parts = [title + body, *(self._body() for _ in range(self._random.randint(1, 2)))]
+            return self._wrapped(self._divider().join(f'<div class="part">{part}</div>' for part in parts))
         if self._chance(0.3):
             body = self._region("content", body)
         closers = self._social, self._comments, self._sidebar, self._footer, self._form
         ending = self._some(0.12 * (self._named == 1), *closers)
-        if self._chance(0.5 if not self._furnished else 0.12 * (self._named == 1)):
+        if self._chance(0.5 if not self._furnished else 0.17 * (self._named == 1)):
             return title + body
         if self._chance(0.07):
             return title + self._region("article", body)
         return self._region(self._random.choice(["article", "article", "content"]), "".join([title, body, *ending]))
 
+    def _body(self) -> str:
+        makers = [self._paragraph] * self._random.choice([4, 14])
+        makers += [self._subheading, self._list, self._quote, self._table, self._insert] * self._chance(0.65)
+        count = self._random.choice([0, 0, 1, 2, 3, 5, 8, 12, 30])
+        return self._paragraph() + "".join(self._random.choice(makers)() for _ in range(count))
+
     def _main(self, tag: str, fewest: int, most: int) -> str:
         """A block of the main text, at times with a link or emphasis."""
         words = self._words(fewest, most).split()
         self.main_blocks.append(" ".join(words))
         for _ in range(self._random.choice([0, 0, 0, 1, 1, 4]) if len(words) > 4 else 0):
-            at = self._random.randrange(len(words))
-            words[at] = self._random.choice(['<a href="/">{}</a>', "<b>{}</b>", "<em>{}</em>"]).format(words[at])
+            at = self._random.randrange(1, max(len(words), 2))
+            marked = slice(at, at + self._random.choice([1, 1, 3, 9]))
+            markup = self._random.choice(['<a href="/">{}</a>', "<b>{}</b>", "<em>{}</em>"])
+            words[marked] = [markup.format(" ".join(words[marked]))]
         return f"<{tag}>{' '.join(words)}</{tag}>" if tag else " ".join(words)
 
     def _paragraph(self) -> str:
@@ -92,7 +104,7 @@ class _Page:
     def _quote(self) -> str:
         if self._chance(0.5):
             return self._main(self._random.choice(["blockquote", "pre"]), 2, 60)
-        outer, inner = self._random.choice([("blockquote", "p"), ("figure", "figcaption")])
+        outer, inner = self._random.choice([("blockquote", "p"), ("blockquote", "p"), ("figure", "figcaption")])
         return f"<{outer}>{self._main(inner, 3, 40)}</{outer}>"
 
     def _table(self) -> str:
@@ -104,6 +116,9 @@ class _Page:
         named = [self._advert, self._advert, self._notice, self._sidebar] if self._named == 1 else []
         return self._random.choice([*named, self._social, self._form])()
 
+    def _divider(self) -> str:
+        return self._advert() if self._named == 1 else self._random.choice(["", self._social()])
+
     def _byline(self) -> str:
         return f'<{self._paragraph_tag} class="{self._name("social")}">{self._words(2, 8)}</{self._paragraph_tag}>'
 
@@ -115,7 +130,7 @@ class _Page:
 
     def _header(self) -> str:
         name = self._random.choice(['<a href="/">{}</a>', "<div>{}</div>", '<h1><a href="/">{}</a></h1>'])
-        name = "<h1>{}</h1>" if self._named == 1 and self._chance(0.3) else name
+        name = "<h1>{}</h1>" if self._named == 1 and self._chance(0.5) else name
         inside = name.format(self._words(1, 4)) + "".join(self._some(0.5, self._menu, self._blurb))
         return self._region("header", inside)
 
@@ -159,10 +174,13 @@ class _Page:
     def _region(self, purpose: str, inside: str) -> str:
         if purpose in _SEMANTIC_TAGS and self._chance(self._semantic):
             tag, attribute = self._random.choice(_SEMANTIC_TAGS[purpose]), ""
-        else:
+        elif self._chance(self._named):
             tag = self._random.choice(["div", "div", "div", "section", "div" if "<" in inside else "p"])
-            name = self._name(purpose) if self._chance(self._named) else f"c{self._random.randrange(3)}"
-            tag, attribute = "div" if name[-1].isdigit() else tag, f' class="{name}"'
+            attribute = f' class="{self._name(purpose)}"'
+        else:
+            tag, attribute = "div", f' class="c{self._random.randrange(999)}"' * self._has_classes
+        if tag == "article" and self._chance(0.2 * self._named):
+            attribute = f' class="post topic-{self._name(self._random.choice(["advert", "social", "form"]))}"'
         return f"<{tag}{attribute}>{inside}</{tag}>"
 
     def _wrapped(self, inside: str) -> str:

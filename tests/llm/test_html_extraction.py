@@ -55,6 +55,11 @@ PAGES = {
         f'<nav>{LINKS}</nav><article><p>{A}</p><p>See <a href="/x">the whole report</a>.</p><p>{B}</p></article>',
         f"{A}\nSee the whole report.\n{B}",
     ),
+    "in parts": (
+        f'<nav>{LINKS}</nav><div class="x">{STORY}</div><div class="ad">{TALK}</div><div class="x"><p>{C}</p></div>',
+        f"{STORY_TEXT}\n{C}",
+    ),
+    "untitled": (f"<header><h1>Site</h1></header><article><p>{B}</p></article><aside><p>{TALK}</p></aside>", B),
     "furniture only": (f'<nav><ul>{LINKS}</ul></nav><div class="ad">{B}</div><footer>{A}</footer>', ""),
     "empty article": (f"<nav>{LINKS}</nav><article></article><footer>{A}</footer>", ""),
     "one paragraph": ("<p>Hello there</p>", "Hello there"),
