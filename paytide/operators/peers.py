@@ -72,7 +72,7 @@ def draw_seeds(mixes: DataFrame, groups: int, seed: int, restarts: int) -> list[
 def refine(mixes: DataFrame, starts: list[Centres]) -> tuple[DataFrame, Centres]:
     """Run Lloyd's algorithm from each start until it settles, and give the result of ``cluster_mixes`` for the best.
 
-    A group that empties starts again from the market that lies farthest from its centre.
+    A group that empties starts again from the market that lies farthest from all other centres.
     """
     count = len(starts[0])
     running, settled = [{"centres": centres, "earlier": None} for centres in starts], []
@@ -82,8 +82,9 @@ def refine(mixes: DataFrame, starts: list[Centres]) -> tuple[DataFrame, Centres]
             moved, markets, cost = (sum(group[name] for group in summary) for name in ("moved", "markets", "cost"))
             means = [group.mean for group in summary]
             if len(summary) < count:
-                outliers = [group.farthest.mix for group in sorted(summary, key=lambda group: group.farthest)[::-1]]
-                following.append({"centres": (means + outliers * count)[:count], "earlier": None})
+                while len(means) < count:
+                    means.append(_farthest(mixes, means))
+                following.append({"centres": means, "earlier": None})
             elif moved <= _SETTLED * markets:
                 settled.append((cost, restart["earlier"], restart["centres"], restart["first_markets"]))
             else:
@@ -119,6 +120,11 @@ def _nearest(centres: str, count: int) -> Column:
     return F.array_position(distances, F.array_min(distances)).cast("int") - 1
 
 
+def _farthest(mixes: DataFrame, centres: Centres) -> list[float]:
+    gap = F.array_min(_squared_distances("centres", len(centres)))
+    return _for_each(mixes, [{"centres": centres}]).orderBy(gap.desc(), "mix").first().mix
+
+
 def _summarise(mixes: DataFrame, restarts: list[dict], count: int) -> list[list[Row]]:
     """One pass: for each restart, a row per non-empty group with its mean and how many markets are new to it.
 
@@ -138,6 +144,5 @@ def _summarise(mixes: DataFrame, restarts: list[dict], count: int) -> list[list[
         F.count_if(~F.equal_null("own", "former")).alias("moved"),
         F.sum(F.col("gap").cast("decimal(38, 9)")).alias("cost"),
         F.min("market_id").alias("first_market"),
-        F.max(F.struct("gap", "mix")).alias("farthest"),
     )
     return [list(own) for _, own in groupby(sorted(groups.collect()), lambda group: group.restart)]
