@@ -5,6 +5,8 @@ stored as Parquet for the next. All but the last return the columns of the docum
 a null or empty text goes in the first stage; the operators say how they treat other unusual rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from paytide.llm.quality_rules import drop_low_quality
 from paytide.llm.queries import END_ID, read_table, token_checksums
 from paytide.llm.staging import settle
 from paytide.llm.token_files import write_token_files
-from paytide.session import scratch_folder
+from paytide.session import build_session, scratch_folder
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,3 +68,16 @@ def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFram
     for _, stage in STAGES[:-1]:
         docs = settle(stage(spark, docs, sf_dir))
     return write_tokens(spark, docs, sf_dir, folder)
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into token shards for training.")
+    parser.add_argument("data_dir", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the shards")
+    arguments = parser.parse_args()
+    written = run(build_session("corpus_pipeline"), arguments.data_dir, arguments.output)
+    written.agg(F.count("*").alias("documents"), F.sum("n_tokens").alias("tokens")).show()
+
+
+if __name__ == "__main__":
+    main()
