@@ -57,7 +57,7 @@ def draw_seeds(mixes: DataFrame, groups: int, seed: int, restarts: int) -> list[
     """For each restart, distinct mixes drawn in proportion to their squared distance from those drawn before."""
     starts: list[Centres] = [[] for _ in range(restarts)]
     for drawn in range(groups):
-        weight = F.array_min(_squared_distances("centres", drawn)) if drawn else F.lit(1.0)
+        weight = F.array_min("gaps") if drawn else F.lit(1.0)
         ticket = F.xxhash64(F.lit(seed), F.lit(drawn), "restart", "market_id")
         waiting_time = -F.log((F.shiftrightunsigned(ticket, 11) + 1) / float(2**53)) / weight
         rows = _for_each(mixes, [{"centres": centres} for centres in starts]).where(weight > 0)
@@ -78,7 +78,7 @@ def refine(mixes: DataFrame, starts: list[Centres]) -> tuple[DataFrame, Centres]
     running, settled = [{"centres": centres, "earlier": None} for centres in starts], []
     while running:
         following = []
-        for restart, summary in zip(running, _summarise(mixes, running, count)):
+        for restart, summary in zip(running, _summarise(mixes, running)):
             moved, markets, cost = (sum(group[name] for group in summary) for name in ("moved", "markets", "cost"))
             means = [group.mean for group in summary]
             if len(summary) < count:
@@ -94,55 +94,51 @@ def refine(mixes: DataFrame, starts: list[Centres]) -> tuple[DataFrame, Centres]
 
     _, dividers, means, first_markets = min(settled)
     order = sorted(range(count), key=first_markets.__getitem__)
-    members = _for_each(mixes, [{"centres": means, "earlier": dividers}]).withColumn("own", _nearest("earlier", count))
-    number = F.array_position(F.lit(order), F.col("own")).cast("int") - 1
-    distance = F.sqrt(F.get(_squared_distances("centres", count), "own"))
+    # The means are those of the groups that the earlier centres formed, so those groups are the result.
+    members = _for_each(mixes, [{"centres": means, "earlier": dividers}])
+    number = F.array_position(F.lit(order), F.col("former")).cast("int") - 1
+    distance = F.sqrt(F.get("gaps", "former"))
     numbered = members.select(*mixes.columns, number.alias("cluster_no"), distance.alias("distance"))
     return numbered, [means[group] for group in order]
 
 
 def _for_each(mixes: DataFrame, restarts: list[dict]) -> DataFrame:
-    """Each market once per restart, beside that restart's ``centres`` and ``earlier`` centres."""
+    """Each market once per restart, with its squared ``gaps`` to that restart's ``centres``.
+
+    ``own`` is the nearest of those, and ``former`` the nearest of the restart's ``earlier`` centres.
+    """
     schema = "array<struct<centres: array<array<double>>, earlier: array<array<double>>>>"
     states = F.posexplode(F.from_json(F.lit(json.dumps(restarts)), schema)).alias("restart", "state")
-    return mixes.select("*", states).select(*mixes.columns, "restart", "state.*")
-
-
-def _squared_distances(centres: str, count: int) -> Column:
-    """From ``mix`` to each centre. Written as SQL, which is far quicker to build on every pass."""
-    systems = range(len(SYSTEM_NAMES))
-    gaps = (" + ".join(f"pow(mix[{at}] - {centres}[{group}][{at}], 2)" for at in systems) for group in range(count))
-    return F.expr(f"array({', '.join(gaps)})")
-
-
-def _nearest(centres: str, count: int) -> Column:
-    distances = _squared_distances(centres, count)
-    return F.array_position(distances, F.array_min(distances)).cast("int") - 1
+    # Written as SQL, which is far quicker to build on every pass.
+    squared = " + ".join(f"pow(mix[{at}] - centre[{at}], 2)" for at in range(len(SYSTEM_NAMES)))
+    measured = mixes.select("*", states).selectExpr(
+        *mixes.columns,
+        "restart",
+        f"transform(state.centres, centre -> {squared}) AS gaps",
+        f"transform(state.earlier, centre -> {squared}) AS earlier_gaps",
+    )
+    return measured.selectExpr(
+        "*",
+        "int(array_position(gaps, array_min(gaps))) - 1 AS own",
+        "int(array_position(earlier_gaps, array_min(earlier_gaps))) - 1 AS former",
+    )
 
 
 def _farthest(mixes: DataFrame, centres: Centres) -> list[float]:
-    gap = F.array_min(_squared_distances("centres", len(centres)))
-    return _for_each(mixes, [{"centres": centres}]).orderBy(gap.desc(), "mix").first().mix
+    return _for_each(mixes, [{"centres": centres}]).orderBy(F.array_min("gaps").desc(), "mix").first().mix
 
 
-def _summarise(mixes: DataFrame, restarts: list[dict], count: int) -> list[list[Row]]:
+def _summarise(mixes: DataFrame, restarts: list[dict]) -> list[list[Row]]:
     """One pass: for each restart, a row per non-empty group with its mean and how many markets are new to it.
 
     Sums are taken as decimals, so that the order in which tasks finish cannot change them.
     """
     means = (f"double(sum(mix[{at}]::decimal(38, 18))) / count(*)" for at in range(len(SYSTEM_NAMES)))
-    assigned = _for_each(mixes, restarts).withColumns(
-        {
-            "own": _nearest("centres", count),
-            "former": _nearest("earlier", count),
-            "gap": F.array_min(_squared_distances("centres", count)),
-        }
-    )
-    groups = assigned.groupBy("restart", "own").agg(
+    groups = _for_each(mixes, restarts).groupBy("restart", "own").agg(
         F.expr(f"array({', '.join(means)})").alias("mean"),
         F.count("*").alias("markets"),
         F.count_if(~F.equal_null("own", "former")).alias("moved"),
-        F.sum(F.col("gap").cast("decimal(38, 9)")).alias("cost"),
+        F.sum(F.array_min("gaps").cast("decimal(38, 9)")).alias("cost"),
         F.min("market_id").alias("first_market"),
     )
     return [list(own) for _, own in groupby(sorted(groups.collect()), lambda group: group.restart)]

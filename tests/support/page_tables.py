@@ -27,8 +27,10 @@ def ruled_grids(page: Row) -> list[list[list]]:
     def neighbours(square: tuple[int, int]) -> set:
         return cell_of.keys() & set(product(*((at - 1, at, at + 1) for at in square)))
 
+    places = {word: cell_of.get((bisect(ys, word.y) - 1, bisect(xs, word.left) - 1)) for word in page.words}
+
     def text(cell: tuple[int, int]) -> str:
-        inside = (word for word in page.words if cell_of.get((bisect(ys, word.y) - 1, bisect(xs, word.left) - 1)) == cell)
+        inside = (word for word, place in places.items() if place == cell)
         return "\n".join(" ".join(word.text for word in line) for line in _lines(inside))
 
     grids = [{cell_of[square] for square in area} for area in _areas(cell_of, neighbours)]

@@ -5,7 +5,6 @@ from datetime import date, datetime
 from itertools import groupby, product
 from random import Random
 
-import pytest
 from pyspark.sql import functions as F
 
 from paytide.jobs import models

@@ -21,7 +21,8 @@ PAIRS = "name string, number int"
 
 @pytest.mark.parametrize("file_format", ["csv", "json"])
 def test_text_formats_change_no_value(spark, tmp_path, file_format):
-    pieces = ["", " ", '"', ",", "\\", "\n", "\r", "\t", "#", "\0", "₹🙂", "\ufeff", "null", "\ufdd0", "\ufdd1", "\uffff"]
+    pieces = ["", " ", '"', ",", "\\", "\n", "\r", "\t", "#", "\0", "₹🙂", "\ufeff", "null"]
+    pieces += ["\ufdd0", "\ufdd1", "\uffff"]
     texts = [None, *{"".join(parts) for parts in product(pieces, repeat=3)}]
     every = [chr(code) for code in range(0x20000) if not 0xD800 <= code < 0xE000]
     Random(0).shuffle(every)
