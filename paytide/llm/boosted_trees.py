@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from paytide.llm.boosting import bin_edges, cut_gains, histogram, leaf_value, prior_logit, probability, slopes
+from paytide.llm.boosting import bin_edges, cut_gains, histogram, leaf_value, prior_logit, slopes
 
 
 @dataclass(frozen=True)
