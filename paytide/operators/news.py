@@ -12,6 +12,7 @@ from paytide.session import literal_table, stage, with_columns_once
 
 ALL_FRAUD = "all_fraud"
 NEWS_LAGS = (-1, 0, 1)
+_CRAWL_PARTS = 1024
 
 # The page columns that ``page_articles`` and ``crawl_stop_audit`` need ``parse_pages`` to keep.
 ARTICLE_PAGE_COLUMNS = ("page_id", "source", "fetched_at")
@@ -96,14 +97,19 @@ def news_anomaly_correlation(tagged: DataFrame, zscores: DataFrame) -> DataFrame
 
 
 def crawl_stop_audit(parsed_pages: DataFrame) -> DataFrame:
-    """Each crawl's first failed or cardless page, and the articles before and after it."""
-    pages = stage(parsed_pages.withColumn("articles", F.size("articles")))
-    first_problem = F.min(F.struct("page_no", "page_id", "problem"))
-    stops = pages.dropna(subset="problem").groupBy("crawl_id").agg(first_problem.alias("stop"))
+    """Each crawl's first failed or cardless page, and the articles before and after it.
+
+    A crawl is split into parts by a hash of the page, so that no task has to take a long one whole.
+    """
+    part = F.pmod(F.xxhash64("page_id"), F.lit(_CRAWL_PARTS))
+    pages = stage(parsed_pages.withColumns({"articles": F.size("articles"), "part": part}))
+    first_problem = F.min(F.when(F.isnotnull("problem"), F.struct("page_no", "page_id", "problem")))
+    in_parts = pages.groupBy("crawl_id", "part").agg(first_problem.alias("stop"))
+    stops = in_parts.withColumn("stop", F.min("stop").over(Window.partitionBy("crawl_id")))
     stop, articles = F.col("stop"), F.col("articles")
     is_later = F.struct("page_no", "page_id", "problem") > stop
     return (
-        pages.join(stops, "crawl_id", "left")
+        pages.join(stops, ["crawl_id", "part"], "left")
         .groupBy("crawl_id", stop.page_no.alias("stop_page_no"), stop.problem.alias("stop_reason"))
         .agg(
             F.count("*").alias("page_count"),
