@@ -61,12 +61,12 @@ def mix_sources(
 
     It has the columns of ``documents``. Of rows that agree in id, source and text, one stands for all.
     """
-    draw, use = unused_name(documents, "draw"), unused_name(documents, "use")
+    key, place = unused_name(documents, "key"), unused_name(documents, "place")
     plan = plan_mix(documents, schedules, max_epochs, seed).withColumn("position", F.explode("positions"))
-    uses = settle(plan.select(F.struct("position", "draw", "doc_id").alias(use)))
-    distinct = documents.withColumn(draw, F.struct(_draw(seed).alias("draw"), "doc_id")).dropDuplicates([draw])
-    used = distinct.join(uses, F.col(draw) == F.col(use).dropFields("position"))
-    return used.orderBy(F.col(use)["position"], F.col(use)["draw"]).drop(draw, use)
+    uses = settle(plan.select(F.concat_ws(" ", "draw", "doc_id").alias(key), F.struct("position", "draw").alias(place)))
+    # With one plain key, dropping copies and the join share a single shuffle of the texts.
+    distinct = documents.withColumn(key, F.concat_ws(" ", _draw(seed), "doc_id")).dropDuplicates([key])
+    return distinct.join(uses, key).orderBy(F.col(place)["position"], F.col(place)["draw"]).drop(key, place)
 
 
 def _draw(seed: int) -> Column:

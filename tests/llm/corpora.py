@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Names that operators use for their own working and result columns.
-CLASHING = "block draw kept line node place position range_no row_no score size text_bytes unwanted_id use".split()
+CLASHING = "block draw kept key line node place position range_no row_no score size text_bytes unwanted_id".split()
 
 ODD_TEXTS = [
     None,

@@ -6,7 +6,7 @@ import pytest
 from paytide.llm import queries
 from paytide.llm.curriculum import mix_sources, plan_mix
 from tests.llm.corpora import ODD_TEXTS, prose, stored_rows, table
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, physical_plan
 
 DOCUMENT = "doc_id source text"
 
@@ -52,6 +52,13 @@ def test_the_mix_holds_the_planned_rows_in_order_whatever_the_partitioning(spark
     assert [row.doc_id for row in mixed.collect()] == [doc_id for *_, doc_id in uses]
 
 
+def test_texts_are_shuffled_once_to_meet_their_plan_and_once_into_order(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    plan = physical_plan(mix_sources(table(session, corpus(a=9), DOCUMENT)))
+    assert (plan.count("Exchange hashpartitioning"), plan.count("Exchange rangepartitioning")) == (2, 1)
+
+
 def test_no_documents_or_no_words(spark):
     assert mix_sources(table(spark, [], DOCUMENT)).count() == 0
     assert_same_rows(plan_mix(table(spark, [(1, None, None)], DOCUMENT)).drop("draw"), [(1, 0, 0, 0.0, 0, None, [])])
