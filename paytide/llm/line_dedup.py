@@ -24,11 +24,12 @@ from paytide.llm.text import SPACES
 
 # A word's token is its hash with the logarithm of its count, its level, in the top bits. Words that
 # share a counter or a token cost time but no match, since any one order of the words is exact.
-_LEVEL_BITS = 5
+_LEVEL_BITS = 6
+_LEVELS_PER_DOUBLING = 2
 _HASH_BITS = 32 - _LEVEL_BITS
 _LOWEST_LEVEL = -(2 ** (_LEVEL_BITS - 1))
 # From this level on, which is 256 occurrences, settled lines are kept from meeting each other.
-_COMMON_LEVEL = _LOWEST_LEVEL + 8
+_COMMON_LEVEL = _LOWEST_LEVEL + 8 * _LEVELS_PER_DOUBLING
 _FAMILIES_PER_LINE = 3
 _LARGE_FAMILY = 16
 # Lines are fetched through a sieve of this many 32-bit cells. A full one only lets more lines reach the join.
@@ -84,17 +85,13 @@ def _has_word(line: Column) -> Column:
     return (line > "!") | (F.btrim(line, F.lit(_SPACES)) != "")
 
 
-def _all_words(line: str) -> Column:
-    """The lower-cased words of a line. A regular expression is needed only if they are not parted by single spaces."""
+def _words(line: str) -> Column:
+    """A line's distinct lower-cased words. A regular expression is needed only for gaps other than one space."""
     text = F.col(line)
-    has_other_gap = any_of(text.contains(gap) for gap in ["  ", *_SPACES.replace(" ", "")])
+    has_other_gap = any_of(text.contains(gap) for gap in ["  ", *sorted(set(_SPACES) - set(" \n"))])
     is_uneven = text.startswith(" ") | text.endswith(" ") | has_other_gap
     evened = F.trim(F.regexp_replace(text, f"[{_SPACES}]+", " "))
-    return F.split(F.lower(F.when(is_uneven, evened).otherwise(text)), " ")
-
-
-def _words(line: str) -> Column:
-    return F.array_distinct(_all_words(line))
+    return F.array_distinct(F.split(F.lower(F.when(is_uneven, evened).otherwise(text)), " "))
 
 
 def _table(cells: DataFrame, size: int) -> Column:
@@ -109,9 +106,10 @@ def _table(cells: DataFrame, size: int) -> Column:
 def _rarity_table(texts: DataFrame, bits: int) -> Column:
     """For each counter, what to XOR into the hashes of its words so that their top bits become its level."""
     counter = F.shiftrightunsigned(F.hash("word"), 32 - bits).alias("cell")
-    flowing = texts.select(F.replace("text", F.lit("\n"), F.lit(" ")).alias("line"))
-    counts = flowing.select(F.explode_outer(_all_words("line")).alias("word")).groupBy(counter).count()
-    level = F.least(F.log2("count").cast("int") + _LOWEST_LEVEL, F.lit(~_LOWEST_LEVEL))
+    # Counts only order the words, so the rare kinds of white space need not part them here.
+    lines = texts.select(F.explode_outer(F.split("text", "\n")).alias("line"))
+    counts = lines.select(F.explode_outer(F.split(F.lower("line"), " ")).alias("word")).groupBy(counter).count()
+    level = F.least((F.log2("count") * _LEVELS_PER_DOUBLING).cast("int") + _LOWEST_LEVEL, F.lit(~_LOWEST_LEVEL))
     change = level.bitwiseXOR(F.shiftright("cell", bits - _LEVEL_BITS))
     return _table(counts.select("cell", F.shiftleft(change, _HASH_BITS).alias("bits")), 2**bits)
 
@@ -180,7 +178,7 @@ def _candidate_pairs(lines: DataFrame, min_percent: int, part: int, slices: int)
         for name, formula in (("size", "{} >> 32"), ("rest", "({} << 32) >>> 33"), ("settled", "({} & 1) = 1"))
         for side in ("", "other_")
     }
-    index = _as_other(smaller.select(shuffled)).hint("shuffle_hash")
+    index = _as_other(smaller.select(shuffled))
     met = larger.select(shuffled).join(index, F.col("token") == F.col("other_token")).withColumns(unpacked)
 
     size, other_size = F.col("size"), F.col("other_size")

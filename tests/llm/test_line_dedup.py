@@ -29,7 +29,7 @@ def cleaned(rows: list[tuple], percent: int) -> list[tuple]:
     return results
 
 
-@pytest.mark.parametrize(("percent", "bits", "slices"), [(80, 12, 3), (55, 5, 1)])
+@pytest.mark.parametrize(("percent", "bits", "slices"), [(80, 12, 3), (55, 6, 1)])
 def test_exactly_the_lines_with_an_earlier_match_go(spark, percent, bits, slices):
     lines = [prose(n, 1 + n % 14, 16) for n in range(700)]
     lines += [edited(prose(n % 5, 10 + 30 * (n % 5)), n, n % 17) for n in range(1500)]
