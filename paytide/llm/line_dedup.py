@@ -11,16 +11,18 @@ with many matches is all but sure to be settled there, and only the others look
 full join. Everything runs as Spark SQL.
 """
 
+import math
 from collections.abc import Callable
 from functools import reduce
-from itertools import pairwise
+from itertools import pairwise, starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paytide.functions.choices import any_of
-from paytide.llm.staging import settle
+from paytide.llm.staging import setting, settle
 from paytide.llm.text import SPACES
+from paytide.session import with_columns_once
 
 # A word's token is its hash with the logarithm of its count, its level, in the top bits. Words that
 # share a counter or a token cost time but no match, since any one order of the words is exact.
@@ -28,8 +30,8 @@ _LEVEL_BITS = 6
 _LEVELS_PER_DOUBLING = 2
 _HASH_BITS = 32 - _LEVEL_BITS
 _LOWEST_LEVEL = -(2 ** (_LEVEL_BITS - 1))
-# From this level on, which is 256 occurrences, settled lines are kept from meeting each other.
-_COMMON_LEVEL = _LOWEST_LEVEL + 8 * _LEVELS_PER_DOUBLING
+# Under a token with this many occurrences, settled lines are kept from meeting each other.
+_COMMON_TOKEN = 256
 _FAMILIES_PER_LINE = 3
 _LARGE_FAMILY = 16
 # Lines are fetched through a sieve of this many 32-bit cells. A full one only lets more lines reach the join.
@@ -37,6 +39,8 @@ _SIEVE_CELLS = 2**17
 # The parity sketch has 64 bits, and 128 for lines with at least this many distinct words.
 _LONG_LINE = 64
 _SPACES = SPACES.decode()
+# Spark's quickest aggregation table holds 2**16 keys unless told otherwise, and there are more word counters.
+_QUICK_KEY_BITS = "spark.sql.codegen.aggregate.fastHashMap.capacityBit", "20"
 
 _LINE = ["doc_id", "place"]
 _OTHER = ["other_doc_id", "other_place"]
@@ -65,11 +69,11 @@ def remove_similar_lines(
     tokens = _tokens(firsts.select("first.*", "line"), _rarity_table(texts, rarity_bits), rarity_bits)
     distinct = settle(_with_prefixes(tokens, min_percent))
 
-    settled = _settle_in_families(distinct, lines, min_percent).withColumn("settled", F.lit(True))
-    marked = settle(distinct.join(settled, _LINE, "left").fillna(False))
+    settled = settle(_settle_in_families(distinct, lines, min_percent))
+    marked = _with_settled(distinct, settled)
     pairs = [settle(_candidate_pairs(marked, min_percent, part, slices)) for part in range(slices)]
     matched = _verify(reduce(DataFrame.union, pairs), lines, min_percent)
-    return _keep_lines(texts, settle(marked.where(~F.col("settled")).select(_LINE).join(matched, _LINE, "left_anti")))
+    return _keep_lines(texts, settle(distinct.select(_LINE).join(settled.union(matched), _LINE, "left_anti")))
 
 
 def _lines(texts: DataFrame) -> DataFrame:
@@ -86,12 +90,11 @@ def _has_word(line: Column) -> Column:
 
 
 def _words(line: str) -> Column:
-    """A line's distinct lower-cased words. A regular expression is needed only for gaps other than one space."""
+    """A line's distinct lower-cased words. A regular expression is needed only for gaps other than spaces."""
     text = F.col(line)
-    has_other_gap = any_of(text.contains(gap) for gap in ["  ", *sorted(set(_SPACES) - set(" \n"))])
-    is_uneven = text.startswith(" ") | text.endswith(" ") | has_other_gap
-    evened = F.trim(F.regexp_replace(text, f"[{_SPACES}]+", " "))
-    return F.array_distinct(F.split(F.lower(F.when(is_uneven, evened).otherwise(text)), " "))
+    has_other_gap = any_of(text.contains(gap) for gap in sorted(set(_SPACES) - set(" \n")))
+    spaced = F.when(has_other_gap, F.regexp_replace(text, f"[{_SPACES}]+", " ")).otherwise(text)
+    return F.array_except(F.split(F.lower(spaced), " "), F.lit([""]))
 
 
 def _table(cells: DataFrame, size: int) -> Column:
@@ -103,6 +106,18 @@ def _table(cells: DataFrame, size: int) -> Column:
     return settle(merged.agg(values.alias("values"))).scalar()
 
 
+def _sieve(wanted: DataFrame, *keys: list[str]) -> Column:
+    """A test of fixed size that holds for all rows that agree with a wanted one in ``keys``, and for few others."""
+
+    def cell(code: Column) -> Column:
+        return F.shiftrightunsigned(code, 5) % _SIEVE_CELLS
+
+    codes, one, listed = [F.hash(*key) for key in keys], F.lit(1), F.col("code")
+    cells = wanted.select(F.explode(F.array(*codes)).alias("code")).groupBy(cell(listed).alias("cell"))
+    table = _table(cells.agg(F.bit_or(_shifted(one, listed)).alias("bits")), _SIEVE_CELLS)
+    return ~any_of(F.get(table, cell(code)).bitwiseAND(_shifted(one, code)) == 0 for code in codes)
+
+
 def _rarity_table(texts: DataFrame, bits: int) -> Column:
     """For each counter, what to XOR into the hashes of its words so that their top bits become its level."""
     counter = F.shiftrightunsigned(F.hash("word"), 32 - bits).alias("cell")
@@ -111,20 +126,28 @@ def _rarity_table(texts: DataFrame, bits: int) -> Column:
     counts = lines.select(F.explode_outer(F.split(F.lower("line"), " ")).alias("word")).groupBy(counter).count()
     level = F.least((F.log2("count") * _LEVELS_PER_DOUBLING).cast("int") + _LOWEST_LEVEL, F.lit(~_LOWEST_LEVEL))
     change = level.bitwiseXOR(F.shiftright("cell", bits - _LEVEL_BITS))
-    return _table(counts.select("cell", F.shiftleft(change, _HASH_BITS).alias("bits")), 2**bits)
+    with setting(texts.sparkSession, *_QUICK_KEY_BITS):
+        return _table(counts.select("cell", F.shiftleft(change, _HASH_BITS).alias("bits")), 2**bits)
 
 
 def _tokens(lines: DataFrame, rarity: Column, bits: int) -> DataFrame:
     """Replace each ``line`` by the ``tokens`` of its distinct words, rarest first."""
 
     def token(word_hash: Column) -> Column:
-        return F.get("rarity", F.shiftrightunsigned(word_hash, 32 - bits)).bitwiseXOR(word_hash)
+        # No counter is missing, but only an array that cannot hold nulls is sorted as plain integers.
+        change = F.coalesce(F.get("rarity", F.shiftrightunsigned(word_hash, 32 - bits)), F.lit(0))
+        return change.bitwiseXOR(word_hash)
 
     hashes = F.transform(_words("line"), lambda word: F.hash(word))
     # Catalyst folds this column into its one use, so the table is not copied into rows.
     return lines.withColumn("rarity", rarity).select(*_LINE, F.sort_array(F.transform(hashes, token)).alias("tokens"))
 
 
+def _occurs(token: Column, times: int) -> Column:
+    """Whether a token's counter has reached the level of ``times`` occurrences."""
+    return F.shiftright(token, _HASH_BITS) >= _LOWEST_LEVEL + int(math.log2(times) * _LEVELS_PER_DOUBLING)
+
+
 def _with_prefixes(lines: DataFrame, min_percent: int) -> DataFrame:
     """Replace ``tokens`` by their number, their ``prefix``, and the ``parities`` of all and of half of them."""
     one, zero, size = F.lit(1).cast("long"), F.lit(0).cast("long"), F.size("tokens").cast("long")
@@ -145,18 +168,31 @@ def _with_prefixes(lines: DataFrame, min_percent: int) -> DataFrame:
 def _settle_in_families(distinct: DataFrame, lines: DataFrame, min_percent: int) -> DataFrame:
     """The lines with an earlier match in a large family: those with two neighbouring tokens late in their prefixes.
 
-    Edits are mostly rare words, which sort before those tokens.
+    Edits are mostly rare words, which sort before those tokens. A family is no larger than the count
+    of its rarer token, so those of rare tokens are not counted.
     """
+
+    def family(token: Column, before: Column) -> Column:
+        return F.when(_occurs(F.coalesce(before, token), _LARGE_FAMILY), F.xxhash64(token, before))
+
     ending = [F.try_element_at("prefix", F.lit(-back)) for back in range(1, _FAMILIES_PER_LINE + 2)]
-    families = F.array(*(F.when(token.isNotNull(), F.xxhash64(token, before)) for token, before in pairwise(ending)))
+    families = F.array(*starmap(family, pairwise(ending)))
     entries = distinct.withColumn("family", F.explode(families)).dropna(subset="family").drop("prefix")
     large = settle(entries.groupBy("family").count().where(F.col("count") >= _LARGE_FAMILY))
-    members = settle(_with_words(settle(entries.join(large, "family", "left_semi")), lines))
+    members = _with_lines(settle(entries.join(large, "family", "left_semi")), lines)
+    members = settle(members.withColumn("words", _words("line")).drop("line"))
     is_match = _is_later() & _may_match(min_percent) & _matches(min_percent)
     found = members.join(_as_other(members), (F.col("family") == F.col("other_family")) & is_match, "left_semi")
     return found.select(_LINE).distinct()
 
 
+def _with_settled(distinct: DataFrame, settled: DataFrame) -> DataFrame:
+    """Add whether each line is ``settled``. Only those that a sieve cannot rule out are shuffled."""
+    is_likely = _sieve(settled, _LINE)
+    likely = distinct.where(is_likely).join(settled.withColumn("settled", F.lit(True)), _LINE, "left")
+    return distinct.where(~is_likely).withColumn("settled", F.lit(False)).unionByName(settle(likely.fillna(False)))
+
+
 def _candidate_pairs(lines: DataFrame, min_percent: int, part: int, slices: int) -> DataFrame:
     """Unsettled lines, each with an earlier one that passes all filters under a token of one slice."""
     entries = lines.select("*", F.posexplode("prefix").alias("position", "token"))
@@ -164,7 +200,7 @@ def _candidate_pairs(lines: DataFrame, min_percent: int, part: int, slices: int)
 
     # Under a common token, settled lines probe a lane of their own that lists only unsettled lines.
     token, settled = F.col("token").cast("long"), F.col("settled")
-    is_common, own_lane = F.shiftright(token, _HASH_BITS) >= _COMMON_LEVEL, token + 2**32
+    is_common, own_lane = _occurs(token, _COMMON_TOKEN), token + 2**32
     larger = entries.withColumn("token", F.when(is_common & settled, own_lane).otherwise(token))
     lanes = F.when(is_common & ~settled, F.array(token, own_lane)).otherwise(F.array(token))
     smaller = entries.where((100 + min_percent) * F.col("rest") >= 2 * min_percent * F.col("size"))
@@ -195,18 +231,15 @@ def _candidate_pairs(lines: DataFrame, min_percent: int, part: int, slices: int)
 
 def _verify(pairs: DataFrame, lines: DataFrame, min_percent: int) -> DataFrame:
     """The later lines of the pairs whose words reach the threshold."""
-    sets = settle(_with_words(settle(pairs.select(_LINE).union(pairs.select(_OTHER)).distinct()), lines))
-    both = pairs.distinct().join(sets, _LINE).join(_as_other(sets), _OTHER)
-    return both.where(_matches(min_percent)).select(_LINE).distinct()
-
-
-def _with_words(wanted: DataFrame, lines: DataFrame) -> DataFrame:
-    """Add the ``words`` of some lines. A sieve keeps most other lines out of the shuffle."""
-    code = F.hash(*_LINE)
-    cell, bit = F.shiftrightunsigned(code, 5) % _SIEVE_CELLS, _shifted(F.lit(1), code)
-    sieve = _table(wanted.groupBy(cell.alias("cell")).agg(F.bit_or(bit).alias("bits")), _SIEVE_CELLS)
-    likely = lines.where(F.get(sieve, cell).bitwiseAND(bit) != 0)
-    return wanted.join(likely, _LINE).withColumn("words", _words("line")).drop("line")
+    texts = settle(_with_lines(settle(pairs.select(_LINE).union(pairs.select(_OTHER)).distinct()), lines))
+    both = pairs.distinct().join(texts, _LINE).join(_as_other(texts), _OTHER)
+    sets = with_columns_once(both, {"words": _words("line"), "other_words": _words("other_line")})
+    return sets.where(_matches(min_percent)).select(_LINE).distinct()
+
+
+def _with_lines(wanted: DataFrame, lines: DataFrame) -> DataFrame:
+    """Add the text of some lines. A sieve spares most other documents the split, and most other lines the shuffle."""
+    return wanted.join(lines.where(_sieve(wanted, ["doc_id"], _LINE)), _LINE)
 
 
 def _as_other(rows: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ def settle(frame: DataFrame) -> DataFrame:
     """
     spark = frame.sparkSession
     path = f"{scratch_folder(spark, 'corpus')}/rows"
-    with _setting(spark, _RELEASE_SHUFFLES, "true"):
+    with setting(spark, _RELEASE_SHUFFLES, "true"):
         frame.write.options(**_COMPACT).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
@@ -58,7 +58,8 @@ def unused_name(frame: DataFrame, name: str) -> str:
 
 
 @contextmanager
-def _setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change a setting of the session for the actions inside the block."""
     before = spark.conf.get(key)
     spark.conf.set(key, value)
     try:
