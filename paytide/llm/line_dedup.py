@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paytide.functions.choices import any_of
-from paytide.llm.staging import setting, settle
+from paytide.llm.staging import checkpointed, setting, settle
 from paytide.llm.text import SPACES
 from paytide.session import with_columns_once
 
@@ -32,6 +32,7 @@ _HASH_BITS = 32 - _LEVEL_BITS
 _LOWEST_LEVEL = -(2 ** (_LEVEL_BITS - 1))
 # Under a token with this many occurrences, settled lines are kept from meeting each other.
 _COMMON_TOKEN = 256
+_PARTITIONS_PER_COUNT = 8
 _FAMILIES_PER_LINE = 3
 _LARGE_FAMILY = 16
 # Lines are fetched through a sieve of this many 32-bit cells. A full one only lets more lines reach the join.
@@ -52,10 +53,10 @@ def remove_similar_lines(
     """Remove each line whose word set has a Jaccard similarity of ``min_percent`` or more with an earlier line's.
 
     Lines end at ``\\n`` and are ordered by ``doc_id`` and line number. The earlier line counts even if
-    it is removed itself. Words lie between ASCII white space and are compared in lower case. All words
-    are counted in ``2**rarity_bits`` counters, and the join runs in ``slices`` one after another, which
-    divides its need for disk; neither changes the result. Returns ``doc_id``, the remaining ``text``,
-    ``n_lines``, ``n_removed`` and ``removed_lines`` (their numbers, from 0).
+    it is removed itself. Words lie between ASCII white space and are compared in lower case. The words
+    of all distinct lines are counted in ``2**rarity_bits`` counters, and the join runs in ``slices`` one
+    after another, which divides its need for disk; neither changes the result. Returns ``doc_id``, the
+    remaining ``text``, ``n_lines``, ``n_removed`` and ``removed_lines`` (their numbers, from 0).
 
     Lines without words always stay. A null text stays null and has no lines. A row with a null id
     is left as it is and removes nothing. Equal rows get equal results, and different texts under one
@@ -66,7 +67,8 @@ def remove_similar_lines(
     texts = documents.select("doc_id", "text")
     lines = _lines(texts)
     firsts = lines.groupBy(F.xxhash64("line"), "line").agg(F.min(F.struct(*_LINE)).alias("first"))
-    tokens = _tokens(firsts.select("first.*", "line"), _rarity_table(texts, rarity_bits), rarity_bits)
+    hashed = checkpointed(firsts.select("first.*", F.transform(_words("line"), lambda w: F.hash(w)).alias("hashes")))
+    tokens = _tokens(hashed, _rarity_table(hashed, rarity_bits), rarity_bits)
     distinct = settle(_with_prefixes(tokens, min_percent))
 
     settled = settle(_settle_in_families(distinct, lines, min_percent))
@@ -118,29 +120,29 @@ def _sieve(wanted: DataFrame, *keys: list[str]) -> Column:
     return ~any_of(F.get(table, cell(code)).bitwiseAND(_shifted(one, code)) == 0 for code in codes)
 
 
-def _rarity_table(texts: DataFrame, bits: int) -> Column:
+def _rarity_table(lines: DataFrame, bits: int) -> Column:
     """For each counter, what to XOR into the hashes of its words so that their top bits become its level."""
-    counter = F.shiftrightunsigned(F.hash("word"), 32 - bits).alias("cell")
-    # Counts only order the words, so the rare kinds of white space need not part them here.
-    lines = texts.select(F.explode_outer(F.split("text", "\n")).alias("line"))
-    counts = lines.select(F.explode_outer(F.split(F.lower("line"), " ")).alias("word")).groupBy(counter).count()
+    spark = lines.sparkSession
+    # A task sends up to all its counters however little it read, so each reads several partitions.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions")) // _PARTITIONS_PER_COUNT
+    words = lines.coalesce(max(tasks, spark.sparkContext.defaultParallelism)).select(F.explode("hashes").alias("word"))
+    counts = words.groupBy(F.shiftrightunsigned("word", 32 - bits).alias("cell")).count()
     level = F.least((F.log2("count") * _LEVELS_PER_DOUBLING).cast("int") + _LOWEST_LEVEL, F.lit(~_LOWEST_LEVEL))
     change = level.bitwiseXOR(F.shiftright("cell", bits - _LEVEL_BITS))
-    with setting(texts.sparkSession, *_QUICK_KEY_BITS):
+    with setting(spark, *_QUICK_KEY_BITS):
         return _table(counts.select("cell", F.shiftleft(change, _HASH_BITS).alias("bits")), 2**bits)
 
 
 def _tokens(lines: DataFrame, rarity: Column, bits: int) -> DataFrame:
-    """Replace each ``line`` by the ``tokens`` of its distinct words, rarest first."""
+    """Replace the ``hashes`` of each line's distinct words by their ``tokens``, rarest first."""
 
     def token(word_hash: Column) -> Column:
         # No counter is missing, but only an array that cannot hold nulls is sorted as plain integers.
         change = F.coalesce(F.get("rarity", F.shiftrightunsigned(word_hash, 32 - bits)), F.lit(0))
         return change.bitwiseXOR(word_hash)
 
-    hashes = F.transform(_words("line"), lambda word: F.hash(word))
     # Catalyst folds this column into its one use, so the table is not copied into rows.
-    return lines.withColumn("rarity", rarity).select(*_LINE, F.sort_array(F.transform(hashes, token)).alias("tokens"))
+    return lines.withColumn("rarity", rarity).select(*_LINE, F.sort_array(F.transform("hashes", token)).alias("tokens"))
 
 
 def _occurs(token: Column, times: int) -> Column:

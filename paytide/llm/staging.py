@@ -27,6 +27,20 @@ def settle(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def checkpointed(frame: DataFrame) -> DataFrame:
+    """Like ``settle``, but in Spark's own row format, which stores long arrays of numbers without encoding each.
+
+    A session without a checkpoint folder is given one. The files of a cluster's own folder go when
+    ``spark.cleaner.referenceTracking.cleanCheckpoints`` or a retention policy removes them.
+    """
+    spark = frame.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(scratch_folder(spark, "checkpoints"))
+    with setting(spark, _RELEASE_SHUFFLES, "true"):
+        # A frame takes this setting when it is made, so the one that is stored is made here.
+        return frame.select("*").checkpoint()
+
+
 def with_total_before(frame: DataFrame, name: str, amount: Column, order: Sequence[str | Column]) -> DataFrame:
     """Add the sum of the whole number ``amount`` over all rows that come earlier in ``order``.
 

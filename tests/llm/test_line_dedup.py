@@ -7,7 +7,7 @@ import pytest
 
 from paytide.llm import line_dedup, queries
 from paytide.llm.line_dedup import remove_similar_lines
-from paytide.llm.staging import settle
+from paytide.llm.staging import checkpointed, settle
 from paytide.llm.text import SPACED_WORD
 from tests.llm.corpora import ODD_TEXTS, edited, numbered, prose, stored_rows, table
 from tests.support.compare import assert_same_rows, physical_plan
@@ -42,7 +42,12 @@ def test_exactly_the_lines_with_an_earlier_match_go(spark, percent, bits, slices
 
 def test_chains_thresholds_and_odd_ids_in_spark_sql_alone(spark, monkeypatch):
     plans = []
-    monkeypatch.setattr(line_dedup, "settle", lambda frame: plans.append(physical_plan(frame)) or settle(frame))
+
+    def recording(store):
+        return lambda frame: plans.append(physical_plan(frame)) or store(frame)
+
+    for store in (settle, checkpointed):
+        monkeypatch.setattr(line_dedup, store.__name__, recording(store))
     rows = [(1, "a b c d"), (2, "A b c d e\n\nb c d e f a\na b c x"), (None, "a b c d"), *[(3, " d  c\tb a \nz")] * 2]
     result = remove_similar_lines(table(spark, rows), rarity_bits=6)
     assert_same_rows(
@@ -52,6 +57,16 @@ def test_chains_thresholds_and_odd_ids_in_spark_sql_alone(spark, monkeypatch):
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop|AS rarity", "".join([*plans, physical_plan(result)]))
 
 
+def test_full_sieves_and_uneven_gaps_change_no_result(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "_SIEVE_CELLS", 1)
+    gaps = [" ", "  ", "\t", " \x0b", "\x0c\r"]
+    lines = [edited(prose(n % 3, 40), n, n % 7) for n in range(300)] + [prose(n, 12) for n in range(10, 110)]
+    lines = [f" {line} ".replace(" ", gaps[n % len(gaps)]) for n, line in enumerate(lines)]
+    Random(1).shuffle(lines)
+    rows = numbered(["\n".join(lines[at : at + 5]) for at in range(0, len(lines), 5)])
+    assert_same_rows(remove_similar_lines(table(spark, rows), rarity_bits=12, slices=1), cleaned(rows, 80))
+
+
 def test_no_documents(spark):
     assert remove_similar_lines(table(spark, []), rarity_bits=6).count() == 0
 
