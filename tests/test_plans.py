@@ -1,9 +1,12 @@
 """The shapes of plans that the library's behaviour at scale rests on."""
 
 import re
+from threading import Lock
 
 import pytest
 
+from paytide.jobs.publishing import ANALYSES, publish_analyses
+from paytide.jobs.warehouse import load_feeds
 from paytide.operators.picking import keep_first
 from paytide.operators.report_tables import kept_tables, table_sizes
 from paytide.operators.shares import with_shares
@@ -11,6 +14,7 @@ from paytide.operators.star import dim_date
 from paytide.plans.catalog import named_queries
 from paytide.session import stage
 from paytide.sources.feeds import read_feed
+from paytide.sources.store import Draft
 from tests.support.compare import physical_plan
 
 QUERIES = named_queries()
@@ -55,6 +59,24 @@ def test_a_load_scans_the_panel_once_for_its_fact_and_only_its_months_for_the_ca
     assert re.findall("ReadSchema: (.*)", physical_plan(dim_date(panel))) == ["struct<report_month:date>"]
 
 
+def test_published_analyses_read_their_cached_fact_without_another_shuffle(spark, sample_dir, tmp_path, monkeypatch):
+    feeds = (read_feed(spark, sample_dir, name) for name in ("monthly_figures", "system_figures"))
+    warehouse, plans = load_feeds(*feeds, None, str(tmp_path / "warehouse")), {}
+    # The analyses run in threads, and plans are read from the standard output that these share.
+    printing = Lock()
+
+    def record(draft, name, rows, file_format):
+        with printing:
+            plans[name] = physical_plan(rows)
+
+    monkeypatch.setattr(Draft, "replace", record)
+    publish_analyses(spark, warehouse.root, str(tmp_path / "published"))
+    assert set(plans) == set(ANALYSES)
+    for name, plan in plans.items():
+        own_steps, cached_fact, _ = plan.partition("InMemoryTableScan")
+        assert cached_fact and not re.search("Exchange|FileScan", own_steps), name
+
+
 def test_tables_are_scanned_once_when_their_sizes_are_at_hand(spark, sample_dir):
     tables = read_feed(spark, sample_dir, "report_tables")
     plan = physical_plan(kept_tables(tables, stage(table_sizes(tables))))
