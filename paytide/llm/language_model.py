@@ -16,9 +16,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paytide.llm.automaton import BackoffAutomaton, Block, Smoothing
-from paytide.llm.staging import settle
-from paytide.llm.text import lists_of, pack, reduce_each, run_starts, text_chunks, unpack, utf8
-
+from paytide.llm.staging import setting, settle
+from paytide.llm.text import (
+    lists_of,
+    pack,
+    pack_counts,
+    reduce_each,
+    run_starts,
+    text_chunks,
+    unpack,
+    unpack_counts,
+    utf8,
+)
+
+# A batch on its way to Python is held several times over, and outside the heap.
+_SMALL_BATCHES = ("spark.sql.execution.arrow.maxBytesPerBatch", "8m")
 _BLOCKS = "doc_ids array<long>, training array<boolean>, texts array<binary>, n_bytes long"
 _REQUESTS = "shard long, block long, keys binary, counts binary"
 _REPLIES = "shard long, block long, counts binary, shard_total long, shard_distinct long"
@@ -49,18 +61,21 @@ def score_documents(
     """
     rows = documents.select(F.col("doc_id").cast("long"), F.coalesce(training, F.lit(False)), utf8("text"))
     packed = rows.mapInArrow(partial(_pack_blocks, block_bytes=block_bytes), _BLOCKS)
-    blocks = settle(packed.withColumn("block", F.monotonically_increasing_id()))
+    with setting(documents.sparkSession, *_SMALL_BATCHES):
+        blocks = settle(packed.withColumn("block", F.monotonically_increasing_id()), large_rows=True)
     shards = (blocks.agg(F.sum("n_bytes")).first()[0] or 0) // shard_bytes + 1
 
-    replies = []
-    for length in range(1, smoothing.order + 1):
+    replies = {}
+    # The longest n-grams make the largest shuffle, so they go while no replies take up disk.
+    for length in range(smoothing.order, 0, -1):
         requests = blocks.drop("doc_ids").mapInArrow(partial(_request, length=length, shards=shards), _REQUESTS)
-        answered = settle(requests.groupBy("shard").applyInArrow(_reply, _REPLIES))
-        replies.append(answered.withColumn("length", F.lit(length)))
+        with setting(documents.sparkSession, *_SMALL_BATCHES):
+            answered = settle(requests.groupBy("shard").applyInArrow(_reply, _REPLIES))
+        replies[length] = answered.withColumn("length", F.lit(length))
 
-    word_shards = replies[0].select("shard", "shard_total", "shard_distinct").distinct()
+    word_shards = replies[1].select("shard", "shard_total", "shard_distinct").distinct()
     tokens, distinct = word_shards.agg(F.sum("shard_total"), F.sum("shard_distinct")).first()
-    counts = reduce(DataFrame.unionByName, replies).select("block", "length", "shard", "counts")
+    counts = reduce(DataFrame.unionByName, replies.values()).select("block", "length", "shard", "counts")
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
         return _score_block(block, answers, smoothing, tokens, distinct)
@@ -106,7 +121,7 @@ def _reply(requests: pa.Table) -> pa.Table:
         {
             "shard": requests["shard"],
             "block": requests["block"],
-            "counts": pack(answers, sizes),
+            "counts": pack_counts(answers, sizes),
             "shard_total": np.full(len(sizes), totals.sum()),
             "shard_distinct": np.full(len(sizes), np.count_nonzero(totals)),
         }
@@ -117,7 +132,7 @@ def _score_block(stored: pa.Table, answers: pa.Table, smoothing: Smoothing, toke
     [row] = stored.to_pylist()
     block = Block(row["texts"])
     grams = [block.grams(length) for length in range(1, smoothing.order + 1)]
-    totals, _ = unpack(answers.sort_by([("length", "ascending"), ("shard", "ascending")])["counts"], "<i8")
+    totals = unpack_counts(answers.sort_by([("length", "ascending"), ("shard", "ascending")])["counts"])
     counts = np.split(totals, np.cumsum([len(level.keys) for level in grams[:-1]]))
 
     labels, added = grams[0].at, smoothing.pseudo_count

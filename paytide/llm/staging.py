@@ -12,18 +12,22 @@ from paytide.session import scratch_folder
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # These tables hold mostly texts and hashes, for which a dictionary only costs time.
 _COMPACT = {"compression": "zstd", "parquet.compression.codec.zstd.level": 1, "parquet.enable.dictionary": False}
+_ROW_BY_ROW = _COMPACT | {"parquet.block.row.count.limit": 1}
 
 
-def settle(frame: DataFrame) -> DataFrame:
+def settle(frame: DataFrame, large_rows: bool = False) -> DataFrame:
     """Compute a frame once into a compact table below ``spark.checkpoint.dir``.
 
     The table survives lost executors, so Spark may release the shuffle files that led to it at
     once. An operator's need for disk is then that of its largest step, not of all its steps.
+
+    Spark reads thousands of rows of a row group at once, whatever their size. Rows of megabytes
+    therefore need ``large_rows``, which gives each a row group of its own.
     """
     spark = frame.sparkSession
     path = f"{scratch_folder(spark, 'corpus')}/rows"
     with setting(spark, _RELEASE_SHUFFLES, "true"):
-        frame.write.options(**_COMPACT).parquet(path)
+        frame.write.options(**(_ROW_BY_ROW if large_rows else _COMPACT)).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 

@@ -24,6 +24,7 @@ CHUNK_BYTES = 2**19
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 _LONG_WORD = 32
+_VARINT_LIMITS = 128 ** np.arange(1, 9)
 
 
 class Words:
@@ -137,6 +138,31 @@ def unpack(packed: pa.Array | pa.ChunkedArray, dtype: str) -> tuple[np.ndarray,
     return np.frombuffer(packed.buffers()[2], dtype, sizes.sum()), sizes
 
 
+def pack_counts(counts: np.ndarray, sizes: np.ndarray) -> pa.BinaryArray:
+    """Like ``pack`` for 64-bit counts, but seven bits to a byte (LEB128), so that a small count takes one byte."""
+    offsets = offsets_of(np.searchsorted(_VARINT_LIMITS, counts, side="right") + 1)
+    data, at = np.empty(offsets[-1], np.uint8), offsets[:-1]
+    while len(counts):
+        longer = np.flatnonzero(counts >= 128)
+        data[at] = counts.astype(np.uint8)
+        data[at[longer]] |= 128
+        counts, at = counts[longer] >> 7, at[longer] + 1
+    return pack(data, np.diff(offsets[offsets_of(sizes)]))
+
+
+def unpack_counts(packed: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """The counts that were given to ``pack_counts``."""
+    data, _ = unpack(packed, "u1")
+    lasts = np.flatnonzero(data < 128)
+    counts, earlier = data[lasts].astype(np.int64), lasts - 1
+    longer = np.flatnonzero(data[earlier] >= 128)
+    while len(longer):
+        counts[longer] = (counts[longer] << 7) | (data[earlier[longer]] & 127)
+        earlier[longer] -= 1
+        longer = longer[data[earlier[longer]] >= 128]
+    return counts
+
+
 def utf8(text: str | Column) -> Column:
     """The bytes of a text column. Null has none."""
     return F.coalesce(text, F.lit("")).cast("binary")

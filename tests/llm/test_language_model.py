@@ -1,18 +1,37 @@
 """The sharded automaton against the smoothing formula applied token by token."""
 
+import json
 import math
+import subprocess
+import sys
 import zlib
 from collections import Counter
+from pathlib import Path
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from paytide.llm import queries
 from paytide.llm.automaton import Smoothing
 from paytide.llm.language_model import score_documents
+from paytide.llm.text import pack_counts, unpack_counts
 from tests.llm.corpora import ODD_TEXTS, numbered, prose, stored_rows, table
 from tests.support.compare import assert_same_rows
 
+# 300 MB of made-up texts in one partition: each is one of 100 words of 10,000 characters.
+SMALL_HEAP_JOB = """
+import json
+from pyspark.sql import SparkSession, functions as F
+from paytide.llm.language_model import score_documents
+
+settings = {"spark.driver.memory": "512m", "spark.sql.shuffle.partitions": "8", "spark.ui.enabled": "false"}
+spark = SparkSession.builder.master("local[1]").config(map=settings).getOrCreate()
+texts = spark.range(30_000, numPartitions=1).selectExpr("id AS doc_id", "repeat(string(1000 + id % 100), 2500) AS text")
+scored = score_documents(texts, F.lit(True))
+print(json.dumps(scored.groupBy("n_tokens", "n_known", "train_tokens", "base_score", "score").count().collect()))
+"""
+
 
 def scores(rows: list[tuple], is_training, order: int) -> list[tuple]:
     def grams(text: str | None) -> list[tuple]:
@@ -53,6 +72,21 @@ def test_scores_follow_the_formula_over_many_blocks_and_shards(spark, order):
     assert_same_rows(scored.drop("perplexity"), expected, tolerance=1e-7)
 
 
+def test_a_large_partition_is_scored_within_a_small_heap():
+    root = Path(__file__).parents[2]
+    job = subprocess.run([sys.executable, "-c", SMALL_HEAP_JOB], cwd=root, capture_output=True, text=True, timeout=600)
+    assert job.returncode == 0, job.stderr
+    _, _, *expected = scores([(n, f"w{n % 100}") for n in range(30_000)], lambda doc_id: True, 3)[0]
+    assert json.loads(job.stdout.splitlines()[-1]) == [pytest.approx([*expected, 30_000], abs=1e-7)]
+
+
+def test_counts_of_any_size_survive_packing_and_small_ones_take_one_byte():
+    edges = [2**bits + step for bits in range(1, 63) for step in (-1, 0)]
+    packed = pack_counts(np.array([0, 1, 127, 2**63 - 1, *edges]), np.array([3, 0, 1, len(edges)]))
+    assert [len(piece) for piece in packed.to_pylist()[:3]] == [3, 0, 9]
+    assert unpack_counts(packed.take([2, 0, 1, 3])).tolist() == [2**63 - 1, 0, 1, 127, *edges]
+
+
 def test_word_order_counts(spark):
     phrase = "the cat sat on the mat"
     rows = [(0, phrase), (1, "mat the on sat cat the"), *((n, phrase) for n in range(2, 60))]
