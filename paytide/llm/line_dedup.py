@@ -30,8 +30,10 @@ _LEVEL_BITS = 6
 _LEVELS_PER_DOUBLING = 2
 _HASH_BITS = 32 - _LEVEL_BITS
 _LOWEST_LEVEL = -(2 ** (_LEVEL_BITS - 1))
-# Under a token with this many occurrences, settled lines are kept from meeting each other.
+# Under a token with this many occurrences, settled lines are kept from meeting each other, as are unlike sizes.
 _COMMON_TOKEN = 256
+_LEAST_BAND_RATIO = 1.25
+_LANE_STEP = 0x9E3779B1
 _PARTITIONS_PER_COUNT = 8
 _FAMILIES_PER_LINE = 3
 _LARGE_FAMILY = 16
@@ -46,6 +48,18 @@ _QUICK_KEY_BITS = "spark.sql.codegen.aggregate.fastHashMap.capacityBit", "20"
 _LINE = ["doc_id", "place"]
 _OTHER = ["other_doc_id", "other_place"]
 
+# Every field of a shuffled row takes eight bytes, so the small ones travel as one. A string has fewer than
+# 2**31 bytes, so 30 bits hold the size of any line.
+_MOST_WORDS = 2**30 - 1
+_PACKED = "(size << 33) | (reach << 3) | (int(indexed) << 2) | (int(probes) << 1) | int(settled)"
+_UNPACKED = {
+    "size": "{} >> 33",
+    "reach": f"({{}} >> 3) & {_MOST_WORDS}",
+    "indexed": "({} & 4) != 0",
+    "probes": "({} & 2) != 0",
+    "settled": "({} & 1) != 0",
+}
+
 
 def remove_similar_lines(
     documents: DataFrame, min_percent: int = 80, rarity_bits: int = 20, slices: int = 3
@@ -75,7 +89,7 @@ def remove_similar_lines(
     marked = _with_settled(distinct, settled)
     pairs = [settle(_candidate_pairs(marked, min_percent, part, slices)) for part in range(slices)]
     matched = _verify(reduce(DataFrame.union, pairs), lines, min_percent)
-    return _keep_lines(texts, settle(distinct.select(_LINE).join(settled.union(matched), _LINE, "left_anti")))
+    return _keep_lines(texts, distinct.select(_LINE), settled.union(settle(matched)))
 
 
 def _lines(texts: DataFrame) -> DataFrame:
@@ -91,12 +105,17 @@ def _has_word(line: Column) -> Column:
     return (line > "!") | (F.btrim(line, F.lit(_SPACES)) != "")
 
 
-def _words(line: str) -> Column:
-    """A line's distinct lower-cased words. A regular expression is needed only for gaps other than spaces."""
+def _pieces(line: str) -> Column:
+    """A line in lower case, cut at its gaps. A regular expression is needed only for gaps other than spaces."""
     text = F.col(line)
     has_other_gap = any_of(text.contains(gap) for gap in sorted(set(_SPACES) - set(" \n")))
     spaced = F.when(has_other_gap, F.regexp_replace(text, f"[{_SPACES}]+", " ")).otherwise(text)
-    return F.array_except(F.split(F.lower(spaced), " "), F.lit([""]))
+    return F.split(F.lower(spaced), " ")
+
+
+def _words(line: str) -> Column:
+    """A line's distinct lower-cased words."""
+    return F.array_except(_pieces(line), F.lit([""]))
 
 
 def _table(cells: DataFrame, size: int) -> Column:
@@ -134,7 +153,7 @@ def _rarity_table(lines: DataFrame, bits: int) -> Column:
 
 
 def _tokens(lines: DataFrame, rarity: Column, bits: int) -> DataFrame:
-    """Replace the ``hashes`` of each line's distinct words by their ``tokens``, rarest first."""
+    """Add to the ``hashes`` of each line's distinct words their ``tokens``, rarest first."""
 
     def token(word_hash: Column) -> Column:
         # No counter is missing, but only an array that cannot hold nulls is sorted as plain integers.
@@ -142,7 +161,8 @@ def _tokens(lines: DataFrame, rarity: Column, bits: int) -> DataFrame:
         return change.bitwiseXOR(word_hash)
 
     # Catalyst folds this column into its one use, so the table is not copied into rows.
-    return lines.withColumn("rarity", rarity).select(*_LINE, F.sort_array(F.transform("hashes", token)).alias("tokens"))
+    lines = lines.withColumn("rarity", rarity)
+    return lines.select(*_LINE, "hashes", F.sort_array(F.transform("hashes", token)).alias("tokens"))
 
 
 def _occurs(token: Column, times: int) -> Column:
@@ -151,20 +171,23 @@ def _occurs(token: Column, times: int) -> Column:
 
 
 def _with_prefixes(lines: DataFrame, min_percent: int) -> DataFrame:
-    """Replace ``tokens`` by their number, their ``prefix``, and the ``parities`` of all and of half of them."""
-    one, zero, size = F.lit(1).cast("long"), F.lit(0).cast("long"), F.size("tokens").cast("long")
-
-    def parities(counts: Callable[[Column], Column]) -> Column:
-        return F.aggregate("tokens", zero, lambda bits, token: bits.bitwiseXOR(_shifted(counts(token), token)))
-
-    of_half = parities(lambda token: F.when(token.bitwiseAND(64) == 0, zero).otherwise(one))
-    return lines.select(
-        *_LINE,
-        size.alias("size"),
-        F.slice("tokens", 1, (F.floor(size * (100 - min_percent) / 100) + 1).cast("int")).alias("prefix"),
-        parities(lambda token: one).alias("parities"),
-        F.when(size >= _LONG_LINE, of_half).alias("half_parities"),
-    )
+    """Each line's ``size``, the ``prefix`` of its tokens, and the ``parities`` of all and of half of its hashes.
+
+    Spark interprets a fold, so each hash is folded only once: a long line's are first cut in two by their sign.
+    """
+    one, zero, size = F.lit(1).cast("long"), F.lit(0).cast("long"), F.size("hashes").cast("long")
+    prefix = F.slice("tokens", 1, (F.floor(size * (100 - min_percent) / 100) + 1).cast("int"))
+    around_zero = F.when(size >= _LONG_LINE, F.sort_array(F.concat("hashes", F.lit([0]))))
+    sized = lines.withColumns({"size": size, "prefix": prefix, "around_zero": around_zero})
+
+    def parities(hashes: Column, start: Column) -> Column:
+        return F.aggregate(hashes, start, lambda bits, word_hash: bits.bitwiseXOR(_shifted(one, word_hash)))
+
+    cut = F.array_position("around_zero", 0).cast("int")
+    halved = sized.withColumn("half_parities", parities(F.slice("around_zero", 1, cut - 1), zero))
+    others = F.coalesce(F.slice("around_zero", cut + 1, F.size("hashes")), "hashes")
+    of_all = parities(others, F.coalesce("half_parities", zero))
+    return halved.select(*_LINE, "size", "prefix", of_all.alias("parities"), "half_parities")
 
 
 def _settle_in_families(distinct: DataFrame, lines: DataFrame, min_percent: int) -> DataFrame:
@@ -183,7 +206,8 @@ def _settle_in_families(distinct: DataFrame, lines: DataFrame, min_percent: int)
     large = settle(entries.groupBy("family").count().where(F.col("count") >= _LARGE_FAMILY))
     members = _with_lines(settle(entries.join(large, "family", "left_semi")), lines)
     members = settle(members.withColumn("words", _words("line")).drop("line"))
-    is_match = _is_later() & _may_match(min_percent) & _matches(min_percent)
+    common, sizes = F.array_intersect("words", "other_words"), F.col("size") + F.col("other_size")
+    is_match = _is_later() & _may_match(min_percent) & _matches(common, sizes, min_percent)
     found = members.join(_as_other(members), (F.col("family") == F.col("other_family")) & is_match, "left_semi")
     return found.select(_LINE).distinct()
 
@@ -195,48 +219,73 @@ def _with_settled(distinct: DataFrame, settled: DataFrame) -> DataFrame:
     return distinct.where(~is_likely).withColumn("settled", F.lit(False)).unionByName(settle(likely.fillna(False)))
 
 
+def _entries(lines: DataFrame, min_percent: int, part: int, slices: int) -> DataFrame:
+    """Each line under its prefix tokens of one slice, partitioned by the ``key`` under which lines meet.
+
+    An entry ``probes`` for lines that are no larger, is ``indexed`` for those that are no smaller, or both.
+    Its ``reach`` is the size of the largest line that it can match if this is their first common token.
+    """
+    entries = lines.select("*", F.posexplode("prefix").alias("position", "token"))
+    token, size, settled = F.col("token").cast("long"), F.col("size"), F.col("settled")
+    reach = F.expr(f"least({100 + min_percent} * (size - position) div {min_percent} - size, {_MOST_WORDS})")
+    entries = entries.where(F.pmod("token", slices) == part).withColumn("reach", reach)
+
+    # Under a common token, a line probes only the band of its size, and is indexed in the next too if it reaches that.
+    # A band is at least twice as wide as any reach. Settled lines probe a lane that lists only unsettled ones.
+    is_common, band_ratio = _occurs(token, _COMMON_TOKEN), max((100 / min_percent) ** 2, _LEAST_BAND_RATIO)
+    bands = {f"{of}_band": F.when(is_common, F.floor(F.log(band_ratio, of))).otherwise(0) for of in ("size", "reach")}
+    lanes = F.when(is_common, F.lit([0, 1, 2, 3])).otherwise(F.lit([0]))
+    entries = entries.withColumns(bands).withColumn("lane", F.explode(lanes))
+
+    band, for_settled = F.expr("size_band + (lane >> 1)"), F.expr("(lane & 1) = 1")
+    probes = (band == F.col("size_band")) & (for_settled == (is_common & settled))
+    indexed = (band <= F.col("reach_band")) & (size <= F.col("reach")) & ~(for_settled & settled)
+    # Keys are sorted a byte at a time, so they get only four. Lanes that share a key cost time but no match.
+    key = (token + (2 * band + for_settled.cast("long")) * _LANE_STEP).bitwiseAND(2**32 - 1)
+    entries = entries.withColumns({"key": key, "probes": probes, "indexed": indexed}).where("probes OR indexed")
+    # Neither is ever null. Saying so spares the join a test that would work out both a second time.
+    key, packed = F.coalesce("key", F.lit(0)).alias("key"), F.coalesce(F.expr(_PACKED), F.lit(0)).alias("packed")
+    return entries.select(key, *_LINE, "parities", "half_parities", packed).repartition("key")
+
+
+def _in_role(entries: DataFrame, role: str) -> DataFrame:
+    """The entries that have a role. Unlike a filter, a generator stays above the shuffle, so all roles share it."""
+    once = F.when(F.expr(_UNPACKED[role].format("packed")), F.lit([True]))
+    return entries.withColumn(role, F.explode(once)).drop(role)
+
+
 def _candidate_pairs(lines: DataFrame, min_percent: int, part: int, slices: int) -> DataFrame:
     """Unsettled lines, each with an earlier one that passes all filters under a token of one slice."""
-    entries = lines.select("*", F.posexplode("prefix").alias("position", "token"))
-    entries = entries.where(F.pmod("token", slices) == part).withColumn("rest", F.col("size") - F.col("position"))
-
-    # Under a common token, settled lines probe a lane of their own that lists only unsettled lines.
-    token, settled = F.col("token").cast("long"), F.col("settled")
-    is_common, own_lane = _occurs(token, _COMMON_TOKEN), token + 2**32
-    larger = entries.withColumn("token", F.when(is_common & settled, own_lane).otherwise(token))
-    lanes = F.when(is_common & ~settled, F.array(token, own_lane)).otherwise(F.array(token))
-    smaller = entries.where((100 + min_percent) * F.col("rest") >= 2 * min_percent * F.col("size"))
-    smaller = smaller.withColumn("token", F.explode(lanes))
-
-    # Every field of a shuffled row takes eight bytes, so three small ones travel as one.
-    packed = F.expr("(size << 32) | (rest << 1) | bigint(settled)").alias("packed")
-    shuffled = ["token", *_LINE, "parities", "half_parities", packed]
+    entries = _entries(lines, min_percent, part, slices)
+    larger, smaller = _in_role(entries, "probes"), _as_other(_in_role(entries, "indexed"))
     unpacked = {
         f"{side}{name}": F.expr(formula.format(f"{side}packed"))
-        for name, formula in (("size", "{} >> 32"), ("rest", "({} << 32) >>> 33"), ("settled", "({} & 1) = 1"))
+        for name, formula in _UNPACKED.items()
         for side in ("", "other_")
     }
-    index = _as_other(smaller.select(shuffled))
-    met = larger.select(shuffled).join(index, F.col("token") == F.col("other_token")).withColumns(unpacked)
+    met = larger.join(smaller, F.col("key") == F.col("other_key")).withColumns(unpacked)
 
+    # Most meetings fail on their sizes, which are therefore compared first and without arithmetic.
     size, other_size = F.col("size"), F.col("other_size")
     pairs = met.where(
-        ((other_size < size) | (other_size == size) & _is_later())
-        & ((100 + min_percent) * F.least("rest", "other_rest") >= min_percent * (size + other_size))
+        size.between(other_size, F.col("other_reach"))
+        & (other_size <= F.col("reach"))
         & _may_match(min_percent)
-        & ~F.when(_is_later(), settled).otherwise(F.col("other_settled"))
+        & ((other_size < size) | _is_later())
+        & ~F.when(_is_later(), F.col("settled")).otherwise(F.col("other_settled"))
     )
     ends = F.struct(*_LINE), F.struct(*(F.col(other).alias(name) for other, name in zip(_OTHER, _LINE)))
-    ordered = pairs.select(F.greatest(*ends).alias("later"), F.least(*ends).alias("earlier"))
-    return ordered.select("later.*", "earlier.*").toDF(*_LINE, *_OTHER).distinct()
+    ordered = pairs.withColumns({"later": F.greatest(*ends), "earlier": F.least(*ends), "sizes": size + other_size})
+    return ordered.select("later.*", "earlier.*", "sizes").toDF(*_LINE, *_OTHER, "sizes").distinct()
 
 
 def _verify(pairs: DataFrame, lines: DataFrame, min_percent: int) -> DataFrame:
     """The later lines of the pairs whose words reach the threshold."""
     texts = settle(_with_lines(settle(pairs.select(_LINE).union(pairs.select(_OTHER)).distinct()), lines))
     both = pairs.distinct().join(texts, _LINE).join(_as_other(texts), _OTHER)
-    sets = with_columns_once(both, {"words": _words("line"), "other_words": _words("other_line")})
-    return sets.where(_matches(min_percent)).select(_LINE).distinct()
+    common = F.array_remove(F.array_intersect(_pieces("line"), _pieces("other_line")), "")
+    judged = with_columns_once(both, {"is_match": _matches(common, F.col("sizes"), min_percent)})
+    return judged.where("is_match").select(_LINE).distinct()
 
 
 def _with_lines(wanted: DataFrame, lines: DataFrame) -> DataFrame:
@@ -265,16 +314,19 @@ def _may_match(min_percent: int) -> Column:
     return few_differ & (100 * F.least("size", "other_size") >= min_percent * F.greatest("size", "other_size"))
 
 
-def _matches(min_percent: int) -> Column:
-    common = F.size(F.array_intersect("words", "other_words")).cast("long")
-    return (100 + min_percent) * common >= min_percent * (F.size("words").cast("long") + F.size("other_words"))
+def _matches(common: Column, sizes: Column, min_percent: int) -> Column:
+    """Whether the ``common`` words of two lines reach the threshold, given the sum of their ``sizes``."""
+    return (100 + min_percent) * F.size(common).cast("long") >= min_percent * sizes
 
 
-def _keep_lines(texts: DataFrame, kept: DataFrame) -> DataFrame:
-    """Rebuild each text from its wordless lines and those listed."""
-    place = F.col("place")
-    lists = kept.groupBy(F.col("doc_id").alias("kept_id"), F.shiftright(place, 32).cast("int").alias("text_hash"))
-    lists = lists.agg(F.collect_list(place.bitwiseAND(2**32 - 1).cast("int")).alias("kept"))
+def _keep_lines(texts: DataFrame, firsts: DataFrame, matched: DataFrame) -> DataFrame:
+    """Rebuild each text from its wordless lines and those of ``firsts`` that are not ``matched``."""
+    marks = firsts.withColumn("matched", F.lit(False)).union(matched.withColumn("matched", F.lit(True)))
+    owner = {"kept_id": F.col("doc_id"), "text_hash": F.shiftright("place", 32).cast("int")}
+    line_no = F.col("place").bitwiseAND(2**32 - 1).cast("int")
+    kept = F.array_except(F.collect_list(line_no), F.collect_list(F.when(F.col("matched"), line_no)))
+    # A text's lines lie scattered, so listing them before the shuffle would combine next to nothing.
+    lists = marks.withColumns(owner).repartition(*owner).groupBy(*owner).agg(kept.alias("kept"))
     joined = texts.join(lists, (F.col("doc_id") == F.col("kept_id")) & (F.hash("text") == F.col("text_hash")), "left")
     split = joined.select("doc_id", "text", "kept", F.split("text", "\n").alias("lines"))
 

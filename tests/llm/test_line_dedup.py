@@ -67,6 +67,27 @@ def test_full_sieves_and_uneven_gaps_change_no_result(spark, monkeypatch):
     assert_same_rows(remove_similar_lines(table(spark, rows), rarity_bits=12, slices=1), cleaned(rows, 80))
 
 
+def test_both_sides_of_the_join_share_one_pass_over_the_prefixes(spark):
+    hashed = spark.range(3).selectExpr("id AS doc_id", "id AS place", "sequence(1, 10 + int(id)) AS hashes")
+    distinct = settle(line_dedup._with_prefixes(hashed.selectExpr("*", "hashes AS tokens"), 80))
+    marked = line_dedup._with_settled(distinct, distinct.where("doc_id = 1").select("doc_id", "place"))
+    pairs = line_dedup._candidate_pairs(marked, 80, 0, 1)
+    assert sorted(pair[:4] for pair in pairs.collect()) == [(2, 2, 0, 0), (2, 2, 1, 1)]
+    executed, _ = physical_plan(pairs).split("\n+- == Initial Plan ==")
+    assert executed.count("posexplode(prefix") == 1
+
+
+def test_matches_at_the_threshold_are_found_across_size_bands(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "_COMMON_TOKEN", 1)
+    texts = []
+    for size in range(2, 140):
+        for missing in (size // 5, size // 5 + 1):
+            words = [f"w{size}x{missing}x{n}" for n in range(size)]
+            texts.append("\n".join(Random(size).sample([" ".join(words), " ".join(words[missing:])], 2)))
+    rows = numbered(texts)
+    assert_same_rows(remove_similar_lines(table(spark, rows), rarity_bits=16, slices=1), cleaned(rows, 80))
+
+
 def test_no_documents(spark):
     assert remove_similar_lines(table(spark, []), rarity_bits=6).count() == 0
 
