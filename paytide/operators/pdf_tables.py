detect_pdf_tables: find ruled tables within each page, without a shuffle

Symptom: 10.4 times the PDF input shuffled 13.3 times the data, and finding ruled tables took more task time than decoding the files.
Evidence: Each corner walked all horizontal rules of its page (21 task seconds), a join tried each word against each cell of its page (11), and the words of all pages were shuffled again to pick the fallback's files once their list was too long to broadcast (14.8 MB).
Fix: One pass over each page sweeps its rules and places words by bisection, and only pages without a table go on to the fallback. Files that share a name are still overlaid.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1054 -> 780 s, shuffle 0.50 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.21 GB, longest task 26 -> 25 s, peak JVM execution memory of a task 331 -> 185 MB; at 6 GB of input CPU 3276 -> 2322 s, shuffle 3.90 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 1.59 -> 1.35 GB, longest task 135 -> 111 s, peak JVM execution memory of a task 1376 -> 436 MB; with hot keys, at 1 GB of input CPU 1020 -> 724 s, shuffle 0.50 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.21 GB, longest task 25 -> 22 s, peak JVM execution memory of a task 331 -> 180 MB.

@@ -4,12 +4,17 @@ The primary extractor takes grids of ruled cells. A report without a usable grid
 that is merely aligned in columns. All work is grouped by page, so a page bounds what a task holds.
 """
 
-from collections.abc import Iterator, Sequence
+from bisect import bisect_left, bisect_right
+from collections import defaultdict, namedtuple
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import groupby, islice, product
+from math import isnan
+from operator import attrgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_type
 
 from paytide.operators.report_tables import FALLBACK, PRIMARY
 from paytide.session import stage
@@ -20,18 +25,21 @@ SNAP_POINTS = 3
 CELL_GAP = 2
 
 _PAGE = ["source_file", "page_number"]
-_BOX = ["top", "left", "bottom", "right"]
-_CELLS = pa.schema(
-    {"source_file": pa.string(), "page_number": pa.int32(), "table_index": pa.int32()}
-    | dict.fromkeys(_BOX, pa.float64())
-)
+_TABLES = pa.list_(pa.struct({"table_index": pa.int32(), "table_rows": pa.list_(pa.list_(pa.string()))}))
 _MARGIN = 1e-6
 
+_Rule = namedtuple("_Rule", "at begin end")
+_Box = namedtuple("_Box", "top left bottom right")
+# A word on the baseline ``y`` belongs to the cells that hold the point at ``x`` and ``height``.
+_Word = namedtuple("_Word", "y x text height")
+_AT, _Y, _X, _HEIGHT = map(attrgetter, ["at", "y", "x", "height"])
+
 
 def find_tables(pages: DataFrame) -> DataFrame:
     """The tables of ``read_pdf_pages``, in the shape of the ``report_tables`` feed."""
-    ruled = stage(ruled_tables(pages))
-    return ruled.union(aligned_tables(pages.join(ruled.select("source_file").distinct(), "source_file", "left_anti")))
+    searched = stage(ruled_tables(pages, with_other_pages=True))
+    ruled, others = searched.where("table_index IS NOT NULL").drop("words"), searched.where("table_index IS NULL")
+    return ruled.union(aligned_tables(others.join(ruled.select("source_file").distinct(), "source_file", "left_anti")))
 
 
 def table_audit(pages: DataFrame, tables: DataFrame) -> DataFrame:
@@ -41,25 +49,19 @@ def table_audit(pages: DataFrame, tables: DataFrame) -> DataFrame:
     return seen.groupBy("source_file").agg(problem.alias("problem")).dropna()
 
 
-def ruled_tables(pages: DataFrame) -> DataFrame:
+def ruled_tables(pages: DataFrame, with_other_pages: bool = False) -> DataFrame:
     """Grids of two or more adjoining cells, numbered within their page by top edge and then left edge.
 
     One-row grids are counted but dropped. A merged cell fills its top-left position and leaves nulls.
+    ``with_other_pages`` adds a row for each page without a table, with its ``words`` and no ``table_index``.
     """
-    boxes = _ruled_cells(pages).groupBy(*_PAGE).agg(F.sort_array(F.collect_list(F.struct(*_BOX))).alias("boxes"))
-    cells = boxes.mapInArrow(_number_grids, from_arrow_schema(_CELLS))
-
-    middle, height = (F.col("left") + F.col("right")) / 2, F.col("y") - F.col("size") * 0.3
-    words = _words(pages).select(*_PAGE, middle.alias("x"), height.alias("height"), "y", "text").alias("word")
-    holds = F.expr("x >= left AND x < right AND height >= top AND height < bottom")
-    same_page = [F.col(f"cell.{name}") == F.col(f"word.{name}") for name in _PAGE]
-    filled = cells.alias("cell").join(words, [*same_page, holds], "left").select("cell.*", "x", "y", "text")
-
-    table = [*_PAGE, "table_index"]
-    lines = filled.groupBy(*table, "top", "left", "y").agg(_joined("x", " "))
-    texts = lines.groupBy(*table, "top", "left").agg(_joined("y", "\n"))
-    tables = _assemble(texts, table, row="top", column="left").where(F.size("table_rows") > 1)
-    return tables.select("source_file", F.lit(PRIMARY).alias("extractor"), "page_number", "table_index", "table_rows")
+    marks = _each_page_once(pages.select(*_PAGE, "words", "rules"))
+    schema = marks.drop("rules").schema.toNullable().add("tables", from_arrow_type(_TABLES))
+    searched = marks.mapInArrow(_search_pages, schema)
+    origin = "source_file", F.lit(PRIMARY).alias("extractor"), "page_number"
+    if with_other_pages:
+        return searched.select(*origin, F.inline_outer("tables"), "words")
+    return searched.select(*origin, F.inline("tables"))
 
 
 def aligned_tables(pages: DataFrame) -> DataFrame:
@@ -102,61 +104,119 @@ def _with_stretches(rows: DataFrame, name: str, within: Sequence[str], begin: st
     return rows.withColumn(name, F.col(begin) > reached).withColumn(name, F.count_if(name).over(in_order))
 
 
-def _ruled_cells(pages: DataFrame) -> DataFrame:
-    """For each crossing of two rules, the smallest box of four rules that has it as its top-left corner."""
-    direction = [*_PAGE, "upright"]
-    drawn = pages.repartition(*_PAGE).select(*_PAGE, F.inline("rules"))
-    lined = _with_stretches(drawn, "line", direction, "at", F.col("at") + SNAP_POINTS + _MARGIN)
-    lined = lined.withColumn("at", F.min("at").over(Window.partitionBy(*direction, "line")))
-    pieces = _with_stretches(lined, "piece", [*direction, "line"], "begin", F.col("end") + SNAP_POINTS + _MARGIN)
-    rules = pieces.groupBy(*direction, "at", "piece").agg(
-        (F.min("begin") - SNAP_POINTS).alias("begin"), (F.max("end") + SNAP_POINTS).alias("end")
-    )
-
-    def sorted_rules(upright: bool) -> Column:
-        return F.sort_array(F.collect_list(F.when(F.col("upright") == upright, F.struct("at", "begin", "end"))))
-
-    def meet(one: Column, other: Column) -> Column:
-        return one["at"].between(other["begin"], other["end"]) & other["at"].between(one["begin"], one["end"])
-
-    top, left = F.col("top_rule"), F.col("left_rule")
-    corners = (
-        rules.groupBy(*_PAGE)
-        .agg(sorted_rules(False).alias("levels"), sorted_rules(True).alias("uprights"))
-        .withColumn("top_rule", F.explode("levels"))
-        .withColumn("uprights", F.filter("uprights", lambda rule: meet(rule, top)))
-        .withColumn("left_rule", F.explode("uprights"))
-    )
-
-    def right_side(bottom: Column) -> Column:
-        return F.get(F.filter("uprights", lambda rule: (rule["at"] > left["at"]) & meet(rule, bottom)), 0)["at"]
-
-    def first_box(found: Column, rule: Column) -> Column:
-        is_below = found["right"].isNull() & (rule["at"] > top["at"]) & meet(rule, left)
-        return F.when(is_below, F.struct(rule["at"].alias("bottom"), right_side(rule).alias("right"))).otherwise(found)
-
-    box = F.aggregate("levels", F.lit(None).cast("struct<bottom: double, right: double>"), first_box)
-    return corners.select(*_PAGE, top["at"].alias("top"), left["at"].alias("left"), F.inline(F.array(box))).dropna()
-
-
-def _number_grids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Group each page's sorted boxes that share corners, and number the groups of two or more."""
-    for page in (batch.slice(at, 1).to_pylist()[0] for batch in batches for at in range(len(batch))):
-        boxes, at_corner, grids, placed = page.pop("boxes"), {}, [], set()
-        corners = [[(box[y], box[x]) for y in _BOX[::2] for x in _BOX[1::2]] for box in boxes]
-        for number, own in enumerate(corners):
-            for corner in own:
-                at_corner.setdefault(corner, set()).add(number)
-        for first in (number for number in range(len(boxes)) if number not in placed):
-            placed.add(first)
-            grids.append([first])
-            for number in grids[-1]:
-                adjoining = set().union(*map(at_corner.get, corners[number])) - placed
-                placed |= adjoining
-                grids[-1] += adjoining
-        numbered = enumerate(grid for grid in grids if len(grid) > 1)
-        cells = [page | boxes[at] | {"table_index": index} for index, grid in numbered for at in grid]
-        yield pa.RecordBatch.from_pylist(cells, _CELLS)
+def _each_page_once(pages: DataFrame) -> DataFrame:
+    """Overlay the pages of files that share a name. Where no name repeats, words and rules stay where they are."""
+    if pages.groupBy(*_PAGE).count().where("count > 1").isEmpty():
+        return pages
+    return pages.groupBy(*_PAGE).agg(*(F.flatten(F.collect_list(name)).alias(name) for name in ("words", "rules")))
+
+
+def _search_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each page's rules by its ``tables``. Only a page without any keeps its words."""
+    for pages in (batch.slice(at, 200) for batch in batches for at in range(0, len(batch), 200)):
+        tables = list(map(_page_tables, pages["words"], pages["rules"]))
+        words = pages["words"].take(pa.array([None if own else at for at, own in enumerate(tables)], pa.int32()))
+        yield pages.select(_PAGE).append_column("words", words).append_column("tables", pa.array(tables, _TABLES))
+
+
+def _page_tables(words: pa.ListScalar, rules: pa.ListScalar) -> list[tuple[int, list]]:
+    """The number and the rows of each of a page's grids that has more than one row."""
+    boxes, tables = _ruled_cells(rules), []
+    texts = _cell_texts(boxes, words) if boxes else {}
+    for index, grid in _number_grids(boxes):
+        cells = {(box.top, box.left): texts[box] for box in grid}
+        tops, lefts = (sorted(set(edges)) for edges in zip(*cells))
+        if len(tops) > 1:
+            tables.append((index, [[cells.get((top, left)) for left in lefts] for top in tops]))
+    return tables
+
+
+def _fields(marks: pa.ListScalar, *names: str) -> list[tuple]:
+    """The named fields of a page's words or rules. A damaged page has none."""
+    if not marks.is_valid:
+        return []
+    return list(zip(*(marks.values.field(name).to_numpy(zero_copy_only=False).tolist() for name in names)))
+
+
+def _ruled_cells(rules: pa.ListScalar) -> list[_Box]:
+    """For each crossing of two rules, the smallest box of four rules that has it as its top-left corner.
+
+    The page is swept upwards, so each upright knows the levels that cross it below, the nearest last.
+    """
+    drawn = _fields(rules, "upright", *_Rule._fields)
+    levels, uprights = (_whole_rules(rule[1:] for rule in drawn if rule[0] == upright) for upright in (False, True))
+    boxes, below = [], defaultdict(list)
+    for top in reversed(levels):
+        spanned = uprights[bisect_left(uprights, top.begin, key=_AT) : bisect_right(uprights, top.end, key=_AT)]
+        sides = [rule for rule in spanned if _meet(rule, top)]
+        for after, left in enumerate(sides[:-1], start=1):
+            closed = (
+                _Box(top.at, left.at, bottom.at, right.at)
+                for bottom in reversed(below[left])
+                for right in sides[after:]
+                if bottom.at > top.at and right.at > left.at and _meet(right, bottom)
+            )
+            boxes += islice(closed, 1)
+        for side in sides:
+            below[side].append(top)
+    return sorted(boxes)
+
+
+def _whole_rules(drawn: Iterable[tuple]) -> list[_Rule]:
+    """Snap parallel rules onto lines and join those that touch. Each is lengthened by what it can reach."""
+    lines, rules = [], []
+    for at, begin, end in sorted(set(drawn)):
+        if not lines or at > lines[-1][-1].at + SNAP_POINTS + _MARGIN:
+            lines.append([])
+        lines[-1].append(_Rule(at, begin, end))
+    for line in lines:
+        pieces = []
+        for _, begin, end in sorted(line, key=attrgetter("begin")):
+            if not pieces or begin > pieces[-1][1] + SNAP_POINTS + _MARGIN:
+                pieces.append([begin, end])
+            elif end > pieces[-1][1]:
+                pieces[-1][1] = end
+        rules += [_Rule(line[0].at, begin - SNAP_POINTS, end + SNAP_POINTS) for begin, end in pieces]
+    return rules
+
+
+def _meet(one: _Rule, other: _Rule) -> bool:
+    return other.begin <= one.at <= other.end and one.begin <= other.at <= one.end
+
+
+def _cell_texts(boxes: Sequence[_Box], words: pa.ListScalar) -> dict[_Box, str]:
+    """The text in each box. Its words are found by bisection, first by height and then from left to right."""
+    drawn = _fields(words, "y", "left", "right", "size", "text")
+    placed = (_Word(y, (left + right) / 2, text, y - size * 0.3) for y, left, right, size, text in drawn)
+    downwards = sorted((word for word in placed if not (isnan(word.x) or isnan(word.height))), key=_HEIGHT)
+    texts, band = {}, attrgetter("top", "bottom")
+    for (top, bottom), row in groupby(sorted(boxes, key=band), band):
+        across = sorted(_between(downwards, _HEIGHT, top, bottom), key=_X)
+        for box in row:
+            lines = groupby(sorted(_between(across, _X, box.left, box.right)), _Y)
+            texts[box] = "\n".join([" ".join([word.text for word in line]) for _, line in lines])
+    return texts
+
+
+def _between(in_order: list[_Word], position: attrgetter, begin: float, end: float) -> list[_Word]:
+    return in_order[bisect_left(in_order, begin, key=position) : bisect_left(in_order, end, key=position)]
+
+
+def _number_grids(boxes: Sequence[_Box]) -> Iterator[tuple[int, list[_Box]]]:
+    """Group a page's sorted boxes that share corners, and number the groups of two or more."""
+    at_corner, grids, placed = defaultdict(list), [], set()
+    corners = [list(product((box.top, box.bottom), (box.left, box.right))) for box in boxes]
+    for number, own in enumerate(corners):
+        for corner in own:
+            at_corner[corner].append(number)
+    for first in (number for number in range(len(boxes)) if number not in placed):
+        placed.add(first)
+        grids.append([first])
+        for number in grids[-1]:
+            adjoining = set().union(*map(at_corner.get, corners[number])) - placed
+            placed |= adjoining
+            grids[-1] += adjoining
+    return enumerate([boxes[number] for number in grid] for grid in grids if len(grid) > 1)
 
 
 def _assemble(cells: DataFrame, table: Sequence[str], row: str, column: str) -> DataFrame:
