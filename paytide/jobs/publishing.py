@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from paytide.jobs.warehouse import read_panel, read_series
 from paytide.operators import analyses
-from paytide.operators.series import in_market_ranges
 from paytide.session import cached, run_together
 from paytide.sources.store import Snapshot, Store
 
@@ -18,7 +17,7 @@ from paytide.sources.store import Snapshot, Store
 class Analysis:
     """What to read, what to compute, the order within a market, and the value to check it by."""
 
-    source: Callable[[Snapshot], DataFrame]
+    source: Callable[..., DataFrame]
     compute: Callable[[DataFrame], DataFrame]
     order: tuple[str, ...]
     check_value: str
@@ -43,7 +42,7 @@ ANALYSES = {
 def publish_analyses(spark: SparkSession, location: str, output: str, file_format: str = "parquet") -> Store:
     """Run all six analyses on one version of the warehouse, and publish the results together.
 
-    Each fact is scanned and shuffled once, for all the analyses that read it.
+    Each fact is shuffled and joined to its dimensions once, for all the analyses that read it.
     """
     warehouse, store = Store(spark, location), Store(spark, output)
     with store.revise(warehouse_version=warehouse.version) as draft:
@@ -52,9 +51,9 @@ def publish_analyses(spark: SparkSession, location: str, output: str, file_forma
             analysis = ANALYSES[name]
             draft.replace(name, analysis.compute(rows).orderBy("market_id", *analysis.order), file_format)
 
-        def write_all(source: Callable[[Snapshot], DataFrame]) -> None:
+        def write_all(source: Callable[..., DataFrame]) -> None:
             names = [name for name, analysis in ANALYSES.items() if analysis.source is source]
-            with cached(in_market_ranges(source(warehouse))) as rows:
+            with cached(source(warehouse, ranged=True)) as rows:
                 run_together(spark, [partial(write, name, rows) for name in names])
 
         run_together(spark, [partial(write_all, source) for source in (read_series, read_panel)])

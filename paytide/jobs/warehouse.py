@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from paytide.operators import star
 from paytide.operators.constraints import not_null
 from paytide.operators.news import with_fraud_type
-from paytide.operators.series import series_metrics
+from paytide.operators.series import in_market_ranges, series_metrics
 from paytide.operators.shares import with_shares
 from paytide.schemas import WAREHOUSE
 from paytide.session import literal_table, run_together
@@ -147,14 +147,14 @@ def reject_counts(warehouse: Snapshot) -> DataFrame:
     return reduce(DataFrame.union, reasons).groupBy("table_name", "reject_reason").agg(F.count("*").alias("row_count"))
 
 
-def read_series(warehouse: Snapshot) -> DataFrame:
-    """The stored monthly fact, joined to its calendar."""
-    return star.join_fact_date(warehouse.read(MONTHLY_FACT), warehouse.read(DATES))
+def read_series(warehouse: Snapshot, ranged: bool = False) -> DataFrame:
+    """The stored monthly fact, joined to its calendar, and ``in_market_ranges`` if ``ranged``."""
+    return star.join_fact_date(_read_fact(warehouse, MONTHLY_FACT, ranged), warehouse.read(DATES))
 
 
-def read_panel(warehouse: Snapshot) -> DataFrame:
-    """The stored payment-system fact, joined to both dimensions."""
-    return star.join_star(*map(warehouse.read, (SYSTEMS_FACT, DATES, SYSTEMS)))
+def read_panel(warehouse: Snapshot, ranged: bool = False) -> DataFrame:
+    """The stored payment-system fact, joined to both dimensions, and ``in_market_ranges`` if ``ranged``."""
+    return star.join_star(_read_fact(warehouse, SYSTEMS_FACT, ranged), *map(warehouse.read, (DATES, SYSTEMS)))
 
 
 def read_drill_across(warehouse: Snapshot) -> DataFrame:
@@ -162,6 +162,11 @@ def read_drill_across(warehouse: Snapshot) -> DataFrame:
     return star.drill_across(*map(warehouse.read, (SYSTEMS_FACT, MONTHLY_FACT, NEWS_FACT, DATES, SYSTEMS)))
 
 
+def _read_fact(warehouse: Snapshot, fact: str, ranged: bool) -> DataFrame:
+    """Ranges come before the joins: Spark runs what precedes them twice, first to choose their bounds."""
+    return in_market_ranges(warehouse.read(fact)) if ranged else warehouse.read(fact)
+
+
 def _write_dimension(draft: Draft, name: str, rows: DataFrame) -> tuple[str, set[int]]:
     """Store a dimension, and return the name of its key with the values read back."""
     draft.replace(name, rows)

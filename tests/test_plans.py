@@ -75,6 +75,8 @@ def test_published_analyses_read_their_cached_fact_without_another_shuffle(spark
     for name, plan in plans.items():
         own_steps, cached_fact, _ = plan.partition("InMemoryTableScan")
         assert cached_fact and not re.search("Exchange|FileScan", own_steps), name
+        run_twice = re.search("Exchange rangepartitioning.*?FileScan", plan, re.DOTALL)[0]
+        assert "Join" not in run_twice, name
 
 
 def test_tables_are_scanned_once_when_their_sizes_are_at_hand(spark, sample_dir):

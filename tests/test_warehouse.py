@@ -13,7 +13,7 @@ from paytide.sources.feeds import feed_path
 from paytide.sources.store import Store
 from tests.support.awkward import awkward_feeds
 from tests.support.builders import MONTHLY_HEADER, feed, figure_rows, frame, month, workbook, write_feed, write_files
-from tests.support.compare import assert_same_rows, run_sql
+from tests.support.compare import assert_same_rows, column, run_sql
 
 ARTICLE = (1, "Made-up phishing story", "4 May 2023", "/a", "daily", None, None)
 STORABLE = """
@@ -115,6 +115,19 @@ def test_published_analyses_are_those_of_the_stored_facts(spark, mixed_dir):
     assert_same_rows(queries.publish_analyses(spark, mixed_dir), run_sql(mixed_dir, totals)[1])
 
 
+def test_ranged_facts_keep_their_odd_rows_and_come_in_market_order(spark, tmp_path):
+    awkward = awkward_feeds()
+    stored = load(spark, tmp_path, awkward["monthly_figures"], awkward["system_figures"])
+    readers = {warehouse.MONTHLY_FACT: warehouse.read_series, warehouse.SYSTEMS_FACT: warehouse.read_panel}
+    for fact, read in readers.items():
+        rows = stored.read(fact)
+        with stored.revise() as draft:
+            draft.replace(fact, rows.union(rows.replace(1, None, ["market_id", "date_id"])))
+        ranged = read(stored, ranged=True).sortWithinPartitions("market_id").collect()
+        assert_same_rows(ranged, read(stored))
+        assert [row.market_id for row in ranged] == column(read(stored), "market_id", "market_id")
+
+
 def test_a_refresh_quarantines_cleaned_figures_that_the_warehouse_cannot_hold(spark, tmp_path):
     months = [["May-2024", 1, 9999999999.99, 1], ["June-2024", 1, 1e10, 1], ["July-2024", 2**31, 1, 1]]
     landing = write_files(tmp_path / "landing", {"upi_Monthly.xlsx": workbook({"Data": [MONTHLY_HEADER, *months]})})
