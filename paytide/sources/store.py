@@ -30,8 +30,11 @@ MAX_FOLDERS = 32
 # A keyed table starts with this many partitions, and gets more when they outgrow the given size.
 FIRST_PARTITIONS = 8
 PARTITION_BYTES = 2**29
+# A partition's old and new rows can be twice as many as those they combine to, so no task gets more than half.
+MIN_SLICES = 2
 
 _PART = "key_part"
+_SLICE = "key_slice"
 
 Measures = dict[str, Any]
 
@@ -53,6 +56,14 @@ class _Table:
     def partitions_of(self, keys: DataFrame) -> set[int]:
         return {number for (number,) in keys.select(self.partition_number()).distinct().collect()}
 
+    def in_slices(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Give each task whole keys of one partition, so that it can combine them and then write a single file."""
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        slices = max(MIN_SLICES, tasks // self.partitions)
+        number = F.col(_PART) * slices + F.pmod(F.hash(*key), F.lit(slices))
+        numbered = rows.select(self.partition_number(), "*").withColumn(_SLICE, number)
+        return numbered.repartitionById(self.partitions * slices, _SLICE)
+
 
 class Snapshot:
     """One version of the tables in a folder, with free-form notes about it."""
@@ -191,12 +202,29 @@ class Draft(Snapshot):
             keys = new.select(*key) if cleared is None else new.select(*key).union(cleared.select(*key))
             self._update(name, keys, lambda stored: _filter_by_keys(stored, keys, "left_anti").unionByName(new))
 
-    def merge(self, name: str, rows: DataFrame, key: Sequence[str], combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Fold ``rows`` into a table. ``combine`` turns the old and any new rows of keys into what they hold now."""
+    def merge(
+        self,
+        name: str,
+        rows: DataFrame,
+        key: Sequence[str],
+        combine: Callable[[DataFrame], DataFrame],
+        sliced: bool = False,
+    ) -> None:
+        """Fold ``rows`` into a table. ``combine`` turns the old and any new rows of keys into what they hold now.
+
+        With ``sliced``, one shuffle serves both ``combine`` and the write. Nothing is combined before it, so
+        a key should have few ``rows``. They may then come with their partition number as first column and
+        their slice as last, which ``combine`` must treat as part of the key.
+        """
+
+        def rebuild(stored: DataFrame) -> DataFrame:
+            table, both = self._tables[name], rows.union(stored.select(*rows.columns))
+            return combine(table.in_slices(both, key) if sliced and table.hashed_by in key else both)
+
         if name not in self:
             self.replace_keyed(name, combine(rows), key)
         else:
-            self._update(name, rows.select(*key), lambda stored: combine(rows.union(stored.select(*rows.columns))))
+            self._update(name, rows.select(*key), rebuild)
 
     def _update(self, name: str, keys: DataFrame, rebuild: Callable[[DataFrame], DataFrame]) -> None:
         """Pass the partitions that hold ``keys`` through ``rebuild``, and leave the others as they are."""
@@ -209,8 +237,12 @@ class Draft(Snapshot):
     def _replace_partitions(self, name: str, rows: DataFrame, replaced: set[int]) -> None:
         table, folder = self._tables[name], f"{name}/write={uuid.uuid4().hex}"
         location, numbered = Location(self.spark, f"{self.root}/{folder}"), rows.select("*", table.partition_number())
-        can_rebalance = rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
-        gathered = numbered.hint("rebalance", _PART) if can_rebalance else numbered.repartition(_PART)
+        if {_PART, _SLICE} <= set(rows.columns):
+            gathered = rows.drop(_SLICE)
+        elif rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
+            gathered = numbered.hint("rebalance", _PART)
+        else:
+            gathered = numbered.repartition(_PART)
         write_files(gathered, location.path, "parquet", [_PART])
 
         written = {f"{folder}/{entry}": int(entry.partition("=")[2]) for entry in location.names() if "=" in entry}

@@ -1,6 +1,6 @@
 """Month-to-date totals from a stream of payments."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -11,6 +11,8 @@ from paytide.streaming.runner import start_stream
 
 LIVE_ROLLUP = "live_monthly_rollup"
 
+_MEASURES = ("txn_count", "amount_rs", "banks_live")
+
 
 def roll_up_payments(payments: DataFrame, location: str, interval: str | None = None) -> StreamingQuery:
     """Maintain ``live_monthly_rollup``, counting each payment once however often it is sent.
@@ -34,11 +36,15 @@ def roll_up_payments(payments: DataFrame, location: str, interval: str | None =
             F.count("bank_code").alias("banks_live"),
         )
         with cached(additions) as added:
-            draft.merge(LIVE_ROLLUP, added, ROLLUP_KEY, _add_up)
+            draft.merge(LIVE_ROLLUP, added, ROLLUP_KEY, _add_up, sliced=True)
 
     return start_stream(seen, location, apply_batch, interval, output_mode="update")
 
 
 def _add_up(totals: DataFrame) -> DataFrame:
-    measures = totals.drop(*ROLLUP_KEY).dtypes
-    return totals.groupBy(*ROLLUP_KEY).agg(*(F.sum(name).cast(kind).alias(name) for name, kind in measures))
+    """Add a key's stored and new row. A window shares the write's sort, where an aggregate needs memory of its own."""
+    same_key = Window.partitionBy(*totals.drop(*_MEASURES).columns).orderBy("txn_count")
+    whole = same_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    sums = {name: F.sum(name).over(whole).cast(kind) for name, kind in totals.select(*_MEASURES).dtypes}
+    summed = totals.withColumns({**sums, "position": F.row_number().over(same_key)})
+    return summed.where("position = 1").drop("position")

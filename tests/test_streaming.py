@@ -17,13 +17,14 @@ from paytide.operators.payments import rollup_transactions
 from paytide.operators.series import MONTH_KEY, series_metrics
 from paytide.plans.catalog import sql_definitions
 from paytide.plans.streams import queries
+from paytide.sources import store as store_module
 from paytide.sources.store import Store
 from paytide.streaming import anomalies, figures, news, payments
 from paytide.streaming.arrivals import replay_feed, stream_feed
 from tests.support import brute_force
 from tests.support.awkward import awkward_feeds
 from tests.support.builders import MONTHLY_HEADER, feed, figure_rows, month, workbook, write_feed, write_files
-from tests.support.compare import assert_same_rows, run_sql
+from tests.support.compare import assert_same_rows, physical_plan, run_sql
 
 
 @pytest.fixture
@@ -80,6 +81,39 @@ def test_payments_count_once_across_a_stop(spark, deliver, monkeypatch, after_pu
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+def test_stored_totals_are_added_up_and_written_after_one_shuffle(deliver, monkeypatch):
+    rows, plans, write_totals = awkward_feeds()["payments"], [], store_module.write_files
+
+    def record(totals, *where):
+        plans.append(physical_plan(totals))
+        write_totals(totals, *where)
+
+    deliver(payments.roll_up_payments, "payments", rows[:400])
+    monkeypatch.setattr(store_module, "write_files", record)
+    store = deliver(payments.roll_up_payments, "payments", rows[300:])
+
+    [plan] = plans
+    merging = plan.partition("Union")[0]
+    assert merging.count("Exchange") == merging.count("Sort") == merging.count("Sort [key_part") == 1
+    files = [len(list(Path(folder).glob("*.parquet"))) for folder in store.paths(payments.LIVE_ROLLUP)]
+    assert max(files) == store_module.MIN_SLICES
+
+
+def test_totals_keep_null_groups_through_repeats_and_empty_batches(deliver):
+    def paid(payment_id, market, system, bank, amount, time=datetime(2023, 4, 9)):
+        return payment_id, market, time, datetime(2023, 5, 1), system, bank, None, amount
+
+    # These payments are made up for the test.
+    first = [paid(1, 1, None, None, None), paid(2, None, "UPI", "a", 5), paid(3, 2, "UPI", "a", None)]
+    later = [paid(4, 1, None, None, None), paid(5, None, "UPI", "a", 7), paid(6, 2, "UPI", "", 1)]
+    for rows in ([], first * 2, first + later, [paid(7, 1, "UPI", "a", 1, time=None)]):
+        store = deliver(payments.roll_up_payments, "payments", rows)
+    assert_same_rows(
+        store.read(payments.LIVE_ROLLUP),
+        [(1, month(0), None, 2, None, 0), (None, month(0), "UPI", 2, 12, 1), (2, month(0), "UPI", 2, 1, 2)],
+    )
+
+
 @pytest.mark.parametrize("after_publishing", [False, True])
 def test_articles_are_appended_once_across_a_stop(deliver, monkeypatch, after_publishing):
     noon, html = datetime(2025, 3, 4, 12), "<article><h2>vishing</h2></article>" * 2
